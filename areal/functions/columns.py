@@ -22,9 +22,9 @@ def or_zero(name: str) -> Column:
 
 
 def computed_once(**fields: ColumnOrName) -> Column:
-    """Select costly `fields` so that a later filter reads them instead of computing them again.
+    """Select costly `fields` so that later steps read them instead of computing them again.
 
-    Catalyst pushes a filter through a projection by copying the projected expressions into it.
-    It does not do so through a generator, and this one yields exactly one row.
+    Catalyst copies a projected expression into the filters it pushes down, and into a lambda that
+    then runs it per element. It does neither through a generator, and this one yields one row.
     """
     return F.inline(F.array(named_struct(**fields)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
+from areal.functions.columns import computed_once
 from areal.operators.tiles import trimmed_rings
 
 Point = tuple[float, float]
@@ -30,9 +31,8 @@ def with_shared_outline(pairs: DataFrame, first: str, second: str) -> DataFrame:
             "low": F.greatest(*(geometry.lowest(shape, axis) for shape in (first, second))),
             "high": F.least(*(geometry.highest(shape, axis) for shape in (first, second))),
         }
-        pairs = pairs.withColumns(bounds).withColumns(
-            {shape: trimmed_rings(shape, axis, "low", "high") for shape in (first, second)}
-        )
+        trimmed = {shape: trimmed_rings(shape, axis, "low", "high") for shape in (first, second)}
+        pairs = pairs.withColumns(bounds).select(*carried, computed_once(**trimmed))
 
     @F.arrow_udf(geometry.RINGS)
     def outline(ones: pa.Array, others: pa.Array) -> pa.Array:

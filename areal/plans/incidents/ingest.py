@@ -106,7 +106,8 @@ def with_target_columns(files: DataFrame, code_lists: DataFrame) -> DataFrame:
         key = F.regexp_replace(F.lower(cell), "[^a-z0-9_]", "")
         return F.coalesce(F.try_element_at("aliases", key), key)
 
-    return stamp(_opened(files), aliases).withColumn("targets", F.transform("header", target))
+    targets = computed_once(targets=F.transform("header", target))
+    return stamp(_opened(files), aliases).select("*", targets)
 
 
 def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.jobs import Outcome, side_by_side
@@ -76,12 +76,16 @@ def fit_linear_model(features: DataFrame, model_path: str) -> Outcome:
 
 def _candidates(lowest: float, highest: float) -> dict[str, Pipeline]:
     """The models to choose from, simplest first. None may predict beyond the values it saw."""
-    vector = VectorAssembler(inputCols=_INPUTS, outputCol="inputs")
-    squares = PolynomialExpansion(degree=2, inputCol="inputs", outputCol="terms")
-    clip = SQLTransformer(
-        statement=f"SELECT *, round(least(greatest(prediction, {lowest!r}D), {highest!r}D), 2)"
-        " AS predicted_value FROM __THIS__"
-    )
+    clipped = f"round(least(greatest(prediction, {lowest!r}D), {highest!r}D), 2)"
+
+    # Candidates are fitted at the same time, so they must not share a stage.
+    def pipeline(*stages) -> Pipeline:
+        vector = VectorAssembler(inputCols=_INPUTS, outputCol="inputs")
+        clip = SQLTransformer(statement=f"SELECT *, {clipped} AS predicted_value FROM __THIS__")
+        return Pipeline(stages=[vector, *stages, clip])
+
+    def squares() -> PolynomialExpansion:
+        return PolynomialExpansion(degree=2, inputCol="inputs", outputCol="terms")
 
     def ridge(column: str, strength: float) -> LinearRegression:
         # Spark divides the penalty by the spread of the target, so it is given in those units.
@@ -97,16 +101,15 @@ def _candidates(lowest: float, highest: float) -> dict[str, Pipeline]:
         featureSubsetStrategy="0.6",
         seed=_SEED,
     )
-    stages = {
-        "ridge": [ridge("inputs", 0.002)],
-        "quadratic, light penalty": [squares, ridge("terms", 0.002)],
-        "quadratic, heavy penalty": [squares, ridge("terms", 0.02)],
-        "random forest": [forest],
+    return {
+        "ridge": pipeline(ridge("inputs", 0.002)),
+        "quadratic, light penalty": pipeline(squares(), ridge("terms", 0.002)),
+        "quadratic, heavy penalty": pipeline(squares(), ridge("terms", 0.02)),
+        "random forest": pipeline(forest),
     }
-    return {name: Pipeline(stages=[vector, *middle, clip]) for name, middle in stages.items()}
 
 
-def _mean_error():
+def _mean_error() -> Column:
     return F.avg(F.abs(F.col("predicted_value") - F.col(TARGET)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from areal.functions.splits import train_test_split
 from areal.functions.text import cleaned, number, trimmed
-from areal.jobs import Outcome, side_by_side
+from areal.jobs import Outcome
 from areal.plans.serving.features import is_train
 from areal.sources.scratch import measured_checkpoint, scratch_path
 from areal.sources.tables import load
@@ -56,7 +56,7 @@ def vacancy_examples(land_records: DataFrame) -> DataFrame:
 
 
 def with_vacancy_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score `vacancy_examples` with a fitted or reloaded model."""
+    """Score `vacancy_examples` with a stored model."""
     probability = F.get(vector_to_array("probability"), 1).alias("vacancy_probability")
     return model.transform(examples).select(*examples.columns, probability)
 
@@ -77,16 +77,11 @@ def fit_vacancy_model(land_records: DataFrame, model_path: str) -> Outcome:
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(examples.where(is_train()))
-    scored = with_vacancy_probability(examples, model)
-
-    def test_quality() -> float | None:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="vacancy_probability")
-        return evaluator.evaluate(scored.where("split = 'test'")) if counts["test_rows"] else None
-
-    auc, _ = side_by_side(
-        land_records.sparkSession, test_quality, lambda: model.write().overwrite().save(model_path)
-    )
+    Pipeline(stages=stages).fit(examples.where(is_train())).write().overwrite().save(model_path)
+    # A freshly fitted model holds on to its session, which tasks cannot always be sent.
+    scored = with_vacancy_probability(examples, PipelineModel.load(model_path))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="vacancy_probability")
+    auc = evaluator.evaluate(scored.where("split = 'test'")) if counts["test_rows"] else None
     return Outcome(scored.select(*_RECORD, "vacancy_probability")).report(
         "vacancy model", test_auc=auc, **counts
     )

@@ -68,7 +68,8 @@ def with_polygons(shapes: DataFrame) -> DataFrame:
         transform(members, polygon -> transform(
             polygon, k -> transform(reverse(rings[k]), v -> array(v.x, v.y))))""")
     return (
-        shapes.withColumn("ring_areas", geometry.ring_areas("rings"))
+        shapes.select(*shapes.drop("rings").columns, computed_once(rings="rings"))
+        .withColumn("ring_areas", geometry.ring_areas("rings"))
         .withColumn("members", geometry.polygon_members("rings", "ring_areas"))
         .select(*shapes.columns, "members", polygons.alias("polygons"))
     )
@@ -79,7 +80,7 @@ def read_collections(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     return texts.select(
         F.col("_metadata.file_path").alias("file"),
-        computed_once(features=F.from_json("value", _COLLECTION)),
+        computed_once(features=F.from_json("value", _COLLECTION)["features"]),
     )
 
 
@@ -111,8 +112,8 @@ def explode_features(collections: DataFrame) -> DataFrame:
     is_outer = F.expr("flatten(transform(polygons, rings -> transform(rings, (r, k) -> k = 0)))")
     wound = F.expr("transform(given, (r, k) -> IF((areas[k] > 0) = is_outer[k], r, reverse(r)))")
     return (
-        features.withColumns({"given": as_given, "is_outer": is_outer})
-        .withColumn("areas", geometry.ring_areas("given"))
+        features.withColumn("given", as_given)
+        .select("*", computed_once(areas=geometry.ring_areas("given"), is_outer=is_outer))
         .select(
             *carried,
             "properties",
