@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one header to all files and cannot say which file is broken. These
 expressions split text into records and fields instead. Lines end in LF or CRLF; a field in double
-quotes may hold commas, line breaks and doubled quotes; empty lines mean nothing. All quantifiers
+quotes may hold commas, line breaks and doubled quotes; empty lines mean nothing. Repeated groups
 are possessive, so matching takes linear time and no stack however long a file is.
 """
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from areal.functions.columns import ColumnOrName, as_column
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_PARTS = rf'(?:"({_INSIDE_QUOTES})")?+({_UNQUOTED}),'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+# A quote opens a quoted field only at the start of one; elsewhere it is an ordinary character.
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"|"|\r(?!\n))++'
+_FIELD = rf'(?>(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*)'
+_FIELD_PARTS = rf'(?:"({_INSIDE_QUOTES})")?+([^,]*),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -48,7 +48,7 @@ def is_well_formed(text: ColumnOrName, header_fields: ColumnOrName) -> Column:
     pattern = F.concat(
         F.lit(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,"),
         (F.array_size(header_fields) - 1).cast("string"),
-        F.lit(r"}+(?:\r?\n|\z))*+\z"),
+        F.lit(r"}+(?:\n|\z))*+\z"),
     )
     return F.rlike(text, pattern)
 

@@ -45,6 +45,14 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def header_key(text: ColumnOrName) -> Column:
+    """A column header lower-cased, with only a to z, digits and underscores left."""
+    # The two capitals beyond ASCII that lower-case into it. Using `lower` would load all of
+    # Unicode's case tables, which takes each executor seconds.
+    capitals = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+    return F.regexp_replace(ascii_lower(F.translate(text, capitals, "ik")), "[^a-z0-9_]", "")
+
+
 def folded_name(text: ColumnOrName) -> Column:
     """A name without ASCII case, spaces and punctuation; other scripts stay as they are."""
     return F.regexp_replace(ascii_lower(text), r"[\p{ASCII}&&[^a-z0-9]]", "")

@@ -20,6 +20,7 @@ def with_containing_shape(points: DataFrame, shapes: Tiles, label: str) -> DataF
         F.col("level") == F.col("probed"),
         F.col("cell_x") == F.floor(F.col("x") / size),
         F.col("cell_y") == F.floor(F.col("y") / size),
+        F.expr("x >= box.west AND x <= box.east AND y >= box.south AND y <= box.north"),
         geometry.covers("edges", "x", "y"),
     ]
     hits = probes.join(shapes.join_side(), inside, "left")

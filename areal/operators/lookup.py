@@ -29,6 +29,16 @@ def sized_for_join(side: DataFrame, measured_bytes: int) -> DataFrame:
     return side.hint("merge")
 
 
+def fanned_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows by `key` ahead of work that is heavy for their size.
+
+    Adaptive execution goes by bytes and would merge such rows into a few long tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+
+
 def stamp(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as a scalar subquery."""
     constants = one_row.select(F.struct("*")).scalar()

@@ -46,7 +46,7 @@ def shared_areas(left: Tiles, right: Tiles, keys: Sequence[str]) -> DataFrame:
 
 def _meet(finer: Tiles, coarser: Tiles, level_rule: str) -> DataFrame:
     """Pair each tile with those of the other layer whose cell holds its own."""
-    own = finer.rows.withColumnsRenamed({"level": "own_level", "edges": "own_edges"})
+    own = finer.rows.withColumnsRenamed({name: f"own_{name}" for name in ("level", "edges", "box")})
     probes = (
         own.withColumn("size", cell_size("own_level"))
         .withColumns({"x0": F.expr("cell_x * size"), "y0": F.expr("cell_y * size")})
@@ -56,7 +56,9 @@ def _meet(finer: Tiles, coarser: Tiles, level_rule: str) -> DataFrame:
             {name: F.expr(f"shiftright({name}, 2 * (level - own_level))") for name in CELL[1:]}
         )
     )
-    return probes.join(coarser.join_side(), CELL)
+    return probes.join(coarser.join_side(), CELL).where("""
+        own_box.west < box.east AND box.west < own_box.east
+        AND own_box.south < box.north AND box.south < own_box.north""")
 
 
 def _with_area_under_both(pairs: DataFrame) -> DataFrame:

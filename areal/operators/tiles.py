@@ -13,20 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
+from areal.functions.columns import named_struct
 from areal.operators.lookup import sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
 CELL = ["level", "cell_x", "cell_y"]
 
 # A shape gets about one more column of cells for every so many vertices.
-_VERTICES_PER_COLUMN = 32
+_VERTICES_PER_COLUMN = 64
 _BYTES_PER_EDGE = 48
 _BYTES_PER_TILE = 160
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """Stored tiles: the columns of their shape, the `CELL` columns and `edges`."""
+    """Stored tiles: the columns of their shape, the `CELL` columns, `edges` and their `box`."""
 
     rows: DataFrame
     levels: list[int]
@@ -52,8 +53,19 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
     pieces = pieces.withColumn("size", cell_size())
     for axis in "xy":
         pieces = _cut(pieces, axis)
+    box = named_struct(
+        west=geometry.lowest("rings", "x"),
+        east=geometry.highest("rings", "x"),
+        south=geometry.lowest("rings", "y"),
+        north=geometry.highest("rings", "y"),
+    )
+    # Whether a spot is inside is decided by the edges straight above it; the others can go.
+    overhead = F.expr("""
+        filter(edges, e -> greatest(e.y1, e.y2) >= cell_y * size
+            AND greatest(e.x1, e.x2) >= cell_x * size AND least(e.x1, e.x2) < (cell_x + 1) * size)""")
+    tiles = pieces.withColumn("edges", geometry.edges("rings"))
     rows, measured = measured_checkpoint(
-        pieces.select(*carried, *CELL, geometry.edges("rings").alias("edges")),
+        tiles.select(*carried, *CELL, overhead.alias("edges"), box.alias("box")),
         levels=F.collect_set("level"),
         size_bytes=F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE),
     )
@@ -80,7 +92,8 @@ def trimmed_rings(rings: str, axis: str, low: str, high: str) -> Column:
 
 def _level(smallest_cell: float) -> Column:
     width, height = (geometry.highest("rings", a) - geometry.lowest("rings", a) for a in "xy")
-    vertices = F.greatest(geometry.vertex_count("rings"), F.lit(_VERTICES_PER_COLUMN))
+    # A plain shape gets half a column, so that it often fits into a single cell.
+    vertices = F.greatest(geometry.vertex_count("rings"), F.lit(_VERTICES_PER_COLUMN // 2))
     by_detail = F.greatest(width, height) * _VERTICES_PER_COLUMN / vertices
     # The second bound keeps the number of tiles in proportion to the number of vertices.
     wanted = F.greatest(by_detail, F.sqrt(width * height / vertices), F.lit(smallest_cell))

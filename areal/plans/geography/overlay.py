@@ -14,6 +14,7 @@ from areal.functions import geometry
 from areal.functions.columns import or_zero
 from areal.functions.projection import DEGREES, UTM_METRES, converted_rings
 from areal.jobs import Outcome, side_by_side
+from areal.operators.lookup import fanned_out
 from areal.operators.outlines import with_shared_outline
 from areal.operators.overlay import shared_areas
 from areal.operators.tiles import Tiles, cut_into_tiles
@@ -126,10 +127,7 @@ def overlay_pieces(tracts: DataFrame, boundaries: DataFrame) -> DataFrame:
         .join(_in_metres(tracts, "geoid").withColumnRenamed("rings", "tract"), "geoid")
         .join(_in_metres(boundaries, "neighborhood_id"), "neighborhood_id")
     )
-    tasks = int(tracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = with_shared_outline(
-        pairs.repartition(tasks, "geoid", "neighborhood_id"), "tract", "rings"
-    )
+    pieces = with_shared_outline(fanned_out(pairs, "geoid", "neighborhood_id"), "tract", "rings")
     return pieces.select(
         *weights.columns, converted_rings("rings", UTM_METRES, DEGREES).alias("rings")
     )

@@ -9,7 +9,7 @@ from areal.functions.text import folded_name
 from areal.operators.fuzzy import closest_names
 from areal.operators.lookup import look_up
 from areal.plans.geography.neighborhoods import is_residential
-from areal.plans.incidents.features import load_crime_months
+from areal.plans.incidents.features import load_crime_features, load_crime_months
 from areal.plans.incidents.rules import MONTH, is_counted, is_non_crime, is_unfounded
 from areal.sources.scratch import checkpoint
 from areal.sources.tables import load
@@ -102,6 +102,20 @@ def late_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.withColumn("cumulative_share", share)
 
 
+def sheet_match_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the names and incidents that get a usable income from the sheet, and the rest.
+
+    A jump in the unmatched ones means that the police changed a spelling.
+    """
+    matched = (F.col("median_income") > 0).eqNullSafe(True)
+    figures = []
+    for prefix, condition in (("matched", matched), ("unmatched", ~matched)):
+        incidents = F.when(condition, F.col("total_incidents")).otherwise(0)
+        figures.append(F.count_if(condition).alias(f"{prefix}_names"))
+        figures.append(F.sum(incidents).alias(f"{prefix}_incidents"))
+    return load_crime_features(spark, data_dir).groupBy(*MONTH).agg(*figures)
+
+
 def unmatched_neighborhood_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in the crime table that get no usable income, why not, and their incidents."""
     names = (
@@ -113,6 +127,7 @@ def unmatched_neighborhood_names(spark: SparkSession, data_dir: str) -> DataFram
     sheet = load(spark, data_dir, "neighborhood_sheet").select(
         name, "income", F.lit(True).alias("in_sheet")
     )
+    land_uses = load(spark, data_dir, "neighborhoods").select(name, "land_use")
     reason = (
         F.when(F.isnull("neighborhood"), "no_name")
         .when(F.col("in_sheet"), "bad_income")
@@ -123,6 +138,6 @@ def unmatched_neighborhood_names(spark: SparkSession, data_dir: str) -> DataFram
     return (
         names.join(sheet, "neighborhood", "left")
         .where("income IS NULL OR income <= 0")
-        .join(load(spark, data_dir, "neighborhoods").select(name, "land_use"), "neighborhood", "left")
+        .join(land_uses, "neighborhood", "left")
         .select("neighborhood", reason.alias("reason"), "month_rows", "total_incidents")
     )

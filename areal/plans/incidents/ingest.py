@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areal.functions import csv_text
 from areal.functions.columns import computed_once
-from areal.functions.text import number
+from areal.functions.text import header_key, number
 from areal.jobs import Outcome, side_by_side
 from areal.operators.lookup import stamp
 from areal.operators.ordering import with_previous
@@ -103,13 +103,23 @@ def with_target_columns(files: DataFrame, code_lists: DataFrame) -> DataFrame:
     aliases = code_list(code_lists, "header").agg(F.map_from_entries(pairs).alias("aliases"))
 
     def target(cell: Column) -> Column:
-        key = F.regexp_replace(F.lower(cell), "[^a-z0-9_]", "")
+        key = header_key(cell)
         return F.coalesce(F.try_element_at("aliases", key), key)
 
     targets = computed_once(targets=F.transform("header", target))
     return stamp(_opened(files), aliases).select("*", targets)
 
 
+def _first_value(places: str) -> Column:
+    """The first of the `fields` at `places` that is not missing."""
+    # The first place nearly always decides, and looking at it directly is far faster than a lambda.
+    first = f"get(fields, get({places}, 0))"
+    filled = f"filter({places}, place -> get(fields, place) NOT IN {_MISSING})"
+    return F.expr(f"""
+        CASE WHEN {first} NOT IN {_MISSING} THEN {first}
+             WHEN size({places}) > 1 THEN get(fields, get({filled}, 0)) END""")
+
+
 def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:
     """One canonical row per data record of the given usable files.
 
@@ -119,12 +129,8 @@ def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:
     def places_of(name: Column) -> Column:
         return F.array_compact(F.transform("targets", lambda target, i: F.when(target == name, i)))
 
-    def first_value(places: Column) -> Column:
-        filled = F.filter(places, lambda place: ~F.get("fields", place).isin(*_MISSING))
-        return F.get("fields", F.get(filled, 0))
-
     def typed(index: int, name: str) -> Column:
-        value = F.get("values", index)
+        value = _first_value(f"places[{index}]")
         return (number(value) if name in COORDINATES else value).alias(name)
 
     origin = ["agency", "file_id", "landed_at"]
@@ -134,7 +140,6 @@ def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:
         .select(*origin, *_file_month(), places, "text")
         .withColumn("record", F.explode(csv_text.data_records("text")))
         .select(*origin, *MONTH, "places", computed_once(fields=csv_text.fields("record")))
-        .withColumn("values", F.transform("places", first_value))
         .select(
             *(typed(index, name) for index, name in enumerate(COLUMNS)),
             *origin,

@@ -17,13 +17,14 @@ from areal.sources.tables import load, load_spread
 _COLUMN = 2**32
 
 
+def _counted_points(incidents: DataFrame) -> DataFrame:
+    usable = incidents.where(is_counted() & in_region(*COORDINATES))
+    return usable.select(*COORDINATES).toDF("x", "y")
+
+
 def incident_spots(incidents: DataFrame) -> DataFrame:
     """The places of counted incidents in the region: x and y in metres, and their `weight`."""
-    spots = (
-        incidents.where(is_counted() & in_region(*COORDINATES))
-        .groupBy(F.col("longitude").alias("x"), F.col("latitude").alias("y"))
-        .agg(F.count("*").alias("weight"))
-    )
+    spots = _counted_points(incidents).groupBy("x", "y").agg(F.count("*").alias("weight"))
     return convert_points(spots, DEGREES, UTM_METRES)
 
 
@@ -33,9 +34,9 @@ def hot_spots(
     """The dense map cells, each with the cluster it forms with those it touches."""
     cell = (F.floor(F.col(axis) / cell_metres).alias(f"cell_{axis}") for axis in "xy")
     dense = checkpoint(
-        incident_spots(incidents)
+        convert_points(_counted_points(incidents), DEGREES, UTM_METRES)
         .groupBy(*cell)
-        .agg(F.sum("weight").alias("incident_count"))
+        .agg(F.count("*").alias("incident_count"))
         .where(F.col("incident_count") >= least_incidents)
         .withColumn("node", F.col("cell_x") * _COLUMN + F.col("cell_y"))
     )

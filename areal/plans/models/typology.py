@@ -18,11 +18,13 @@ def fit_typology(features: DataFrame, centers_path: str, types: int = 5) -> Outc
         features.select("neighborhood", F.array(*SCALED_FEATURES).alias("point")),
         rows=F.count("*"),
     )
-    if measured["rows"]:
+    # Spark's k-means fails unless its seeding finds as many different points as there are types.
+    types = points.select("point").distinct().limit(types).count()
+    if types > 1:
         vectors = in_fixed_order(points, ["neighborhood"], measured["rows"]).withColumn(
             "features", array_to_vector("point")
         )
-        kmeans = KMeans(k=types, predictionCol="type_id", maxIter=200, tol=1e-4, seed=42)
+        kmeans = KMeans(k=types, initSteps=types, maxIter=200, seed=42, predictionCol="type_id")
         typed = kmeans.fit(vectors).transform(vectors)
     else:
         typed = points.withColumn("type_id", F.lit(0))

@@ -84,6 +84,13 @@ def vacancy_tax_base_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward_figures(parcels, load(spark, data_dir, "neighborhoods"))
 
 
+def vacancy_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording of the vacancy flag and how it is read, which shows those read as occupied."""
+    flag = is_yes("vacantland").cast("int").alias("is_vacant_flag")
+    records = load(spark, data_dir, "land_records")
+    return records.groupBy("vacantland", flag).agg(F.count("*").alias("record_count"))
+
+
 def assessed_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of assessments per zoning class and overall, with approximate quartiles."""
     values = load(spark, data_dir, "land_records").select(

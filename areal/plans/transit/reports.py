@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from areal.functions.columns import named_struct
 from areal.functions.text import number
+from areal.operators.lookup import fanned_out
 from areal.operators.ordering import top_list, with_previous
 from areal.plans.geography.region import in_region
 from areal.plans.transit.feeds import (
@@ -44,7 +45,8 @@ def stop_changes(files: DataFrame) -> DataFrame:
         named_struct(file_id="file_id", is_new=F.lit(True)),
     )
     sides = pairs.where("digest != previous.digest").select(*DELIVERY, F.inline(both_files))
-    records = feed_records(stop_files.select("file_id", "body").join(sides, "file_id"), STOPS)
+    bodies = fanned_out(sides, "file_id").join(stop_files.select("file_id", "body"), "file_id", "left")
+    records = feed_records(bodies, STOPS)
 
     place = F.array(number("stop_lat"), number("stop_lon"))
     stops = records.where(F.isnotnull("stop_id")).withColumn(

@@ -80,8 +80,8 @@ def weather_days(pages: DataFrame) -> DataFrame:
     return latest_observations(observations(pages)).drop(*PRECEDENCE)
 
 
-def report_faulty_pages(pages: DataFrame, report_path: str) -> dict[str, int]:
-    """Store the pages that are unusable or hold unusable records, and return how many there are."""
+def faulty_pages(pages: DataFrame) -> DataFrame:
+    """The pages that are no JSON array of objects, or hold records without a station and day."""
 
     def is_unusable(record: Column) -> Column:
         return F.isnull(_date_if_usable(record))
@@ -92,8 +92,12 @@ def report_faulty_pages(pages: DataFrame, report_path: str) -> dict[str, int]:
         "fetched_at",
         computed_once(unusable_records=F.array_size(F.filter(_records(), is_unusable))),
     ).withColumn("is_unusable", F.isnull("unusable_records"))
-    stored = write_table(faults.where("is_unusable OR unusable_records > 0"), report_path).table
-    totals = stored.agg(
+    return faults.where("is_unusable OR unusable_records > 0")
+
+
+def report_faulty_pages(pages: DataFrame, report_path: str) -> dict[str, int]:
+    """Store the `faulty_pages` and return how many pages and records were lost."""
+    totals = write_table(faulty_pages(pages), report_path).table.agg(
         F.count_if("is_unusable").alias("unusable_pages"),
         F.zeroifnull(F.sum("unusable_records")).alias("unusable_records"),
     )
@@ -120,6 +124,11 @@ def load_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_days(load_spread(spark, data_dir, "weather_pages"))
 
 
+def weather_page_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather pages that lose some or all of their records, and so need fetching again."""
+    return faulty_pages(load_spread(spark, data_dir, "weather_pages"))
+
+
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per weather station and day, the latest revision of each."""
     pages, folder = load_spread(spark, data_dir, "weather_pages"), scratch_path(spark, "weather")

@@ -12,7 +12,7 @@ from areal.functions.dates import reported_date
 from areal.functions.exact import rounded_mean, rounded_sum
 from areal.operators.profiling import with_grand_total
 from areal.plans.incidents.rules import is_counted, with_crime_type
-from areal.plans.weather.ingest import load_weather_days
+from areal.plans.weather.ingest import MONTH, load_weather_days
 from areal.sources.tables import load
 
 # The measures that a helper station can stand in for, and the columns that tell who measured.
@@ -113,6 +113,21 @@ def weather_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_summary(load_weather_days(spark, data_dir))
 
 
+def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month with records: the days reported, missing, and with each key measure."""
+    days = F.count("*")
+    return (
+        load_weather_days(spark, data_dir)
+        .groupBy("station_id", *MONTH)
+        .agg(
+            days.alias("day_count"),
+            (F.day(F.last_day(F.min("obs_date"))) - days).alias("missing_days"),
+            F.count("tmax_c").alias("days_with_tmax"),
+            F.count("prcp").alias("days_with_prcp"),
+        )
+    )
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's complete daily series, with the main station's gaps filled from its helper."""
     return filled_series(load_weather_days(spark, data_dir))

@@ -14,6 +14,9 @@ SETTINGS = {
     # Rows that hold whole files are large, so a scan batch takes few of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Many jobs share expressions; keep their generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes plans several times slower to build.

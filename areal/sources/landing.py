@@ -4,6 +4,12 @@ Each reader also works as a stream. A file's modification time stands for the ti
 and its id is a hash of its path and that time.
 """
 
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator
+from io import BytesIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +68,37 @@ def transit_files(spark: SparkSession, folder: str, stream: bool = False) -> Dat
     The folder gives the time of the delivery, since its members are not written at one instant.
     Files outside such a folder belong to no delivery and are left out.
     """
+    return _as_members(landed_files(spark, folder, stream))
+
+
+def transit_archives(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Zipped schedule feeds, landed as `<agency>/20250106T090000Z.zip`, as their members.
+
+    A broken archive gives one member without a body, so that its delivery is seen to fail.
+    """
+    archives = landed_files(spark, folder, stream).select("path", "body")
+    members = archives.mapInArrow(_unzip, "path string, body binary")
+    return _as_members(members.withColumn("file_id", F.xxhash64("path")))
+
+
+def _unzip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, body in zip(batch["path"], batch["body"], strict=True):
+            try:
+                with zipfile.ZipFile(BytesIO(body.as_py())) as archive:
+                    names = (name for name in archive.namelist() if not name.endswith("/"))
+                    members = {name.rpartition("/")[2]: archive.read(name) for name in names}
+            except (zipfile.BadZipFile, zlib.error, EOFError):
+                members = {"unreadable": None}
+            folder = path.as_py().removesuffix(".zip")
+            for name, content in members.items():
+                row = {"path": [f"{folder}/{name}"], "body": pa.array([content], pa.binary())}
+                yield pa.record_batch(row)
+
+
+def _as_members(files: DataFrame) -> DataFrame:
     fetched_at = F.try_to_timestamp(_path_part(2), F.lit("yyyyMMdd'T'HHmmssX"))
-    members = landed_files(spark, folder, stream).select(
+    members = files.select(
         "file_id",
         _path_part(3).alias("agency"),
         fetched_at.alias("fetched_at"),

@@ -29,6 +29,7 @@ from areal.functions.projection import (
     converted_rings,
 )
 from areal.jobs import InputError
+from areal.operators.lookup import fanned_out
 from areal.sources.scratch import measured_checkpoint
 
 _RECORDS_PER_CHUNK = 1000
@@ -58,11 +59,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     blank) and `rings` in longitude and latitude, null where there is no polygon. Attributes are
     Latin-1 unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
     """
-    cores = archives.sparkSession.sparkContext.defaultParallelism
+    unzipped = archives.select("path", "body").mapInArrow(_cut_into_chunks, from_arrow_schema(_CHUNK))
     chunks, found = measured_checkpoint(
-        archives.select("path", "body")
-        .mapInArrow(_cut_into_chunks, from_arrow_schema(_CHUNK))
-        .repartition(cores, "path", "layer", "first_record"),
+        fanned_out(unzipped, "path", "layer", "first_record"),
         projections=F.collect_set("projection"),
     )
     if len(found["projections"]) > _MOST_COORDINATE_SYSTEMS:

@@ -17,9 +17,9 @@ _DIALECT = {
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A sheet whose header and values must fit `schema`."""
-    return spark.read.csv(
-        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
+    # With another null marker, a bare empty field is still null but a quoted one stays text.
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+    return spark.read.csv(path, schema, multiLine=True, **strict, **_DIALECT)
 
 
 def write_sheet(rows: DataFrame, path: str, **conditions: Column) -> Outcome:

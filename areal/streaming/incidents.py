@@ -18,6 +18,11 @@ from areal.streaming.runner import drain, stored_result
 
 _WEEK_FOLDER = ["week_year"]
 
+# A batch arrives with all columns of its stream, so the scan is narrowed before it starts.
+_ALWAYS_READ = ["incident_id", "neighborhood", "is_crime", "is_unfounded"]
+READ_FOR_MONTHS = [*_ALWAYS_READ, "ucr_category", *MONTH]
+_READ_FOR_WEEKS = [*_ALWAYS_READ, "agency", "occurred_date"]
+
 
 def follow_incident_files(files: DataFrame, code_lists: DataFrame, folder: str) -> DataFrame:
     """Load a stream of landed files into `<folder>/incidents` and return that table.
@@ -52,7 +57,11 @@ def follow_crime_months(
     """Keep `<folder>/crime_months` current from a stream of incidents and return it."""
     path = f"{folder}/crime_months"
     count = partial(crime_months, code_lists=code_lists, neighborhoods=neighborhoods)
-    drain(incidents, folder, lambda batch, number: add_to_crime_months(count(batch), number, path))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_to_crime_months(count(batch), batch_id, path)
+
+    drain(incidents.select(*READ_FOR_MONTHS), folder, add_batch)
     return stored_result(incidents, path, count)
 
 
@@ -92,7 +101,7 @@ def follow_weekly_counts(incidents: DataFrame, neighborhoods: DataFrame, folder:
         outcome = storage.write_partitions(weekly_counts(touched), path, _WEEK_FOLDER)
         outcome.report("weekly counts", batch=batch_id)
 
-    drain(incidents, folder, count_batch)
+    drain(incidents.select(*_READ_FOR_WEEKS), folder, count_batch)
     counts = stored_result(
         incidents, path, lambda batch: weekly_counts(weekly_sightings(batch, neighborhoods))
     )
@@ -101,7 +110,8 @@ def follow_weekly_counts(incidents: DataFrame, neighborhoods: DataFrame, folder:
 
 def stream_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table after loading the monthly files as a stream."""
-    files, code_lists = load_stream(spark, data_dir, "incident_files"), load(spark, data_dir, "code_lists")
+    files = load_stream(spark, data_dir, "incident_files")
+    code_lists = load(spark, data_dir, "code_lists")
     table = follow_incident_files(files, code_lists, scratch_path(spark, "stream"))
     return table.drop("landed_at", "ingested_at")
 

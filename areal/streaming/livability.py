@@ -9,7 +9,7 @@ from areal.plans.serving.summary import neighborhood_profiles
 from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.storage import publish_edition, read_latest_edition
 from areal.sources.tables import load, load_stream
-from areal.streaming.incidents import add_to_crime_months
+from areal.streaming.incidents import READ_FOR_MONTHS, add_to_crime_months
 from areal.streaming.runner import drain, empty_batch
 
 
@@ -40,7 +40,7 @@ def follow_ranking(
         edition = publish_edition(rank(months), f"{folder}/ranking", batch_id)
         edition.report("ranking edition", batch=batch_id)
 
-    drain(incidents, folder, publish)
+    drain(incidents.select(*READ_FOR_MONTHS), folder, publish)
     latest = read_latest_edition(incidents.sparkSession, f"{folder}/ranking")
     return rank(count(empty_batch(incidents))) if latest is None else latest
 

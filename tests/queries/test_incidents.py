@@ -75,15 +75,6 @@ def fold(name):
     return kept.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
-def edits_between(a, b):
-    """0, 1, or 2 for anything further apart."""
-    if a == b:
-        return 0
-    while a[:1] == b[:1]:
-        a, b = a[1:], b[1:]
-    return 1 if a[1:] == b[1:] or a[1:] == b or a == b[1:] else 2
-
-
 def test_name_suggestions_equal_comparing_every_pair(spark, data):
     official = data.rows("neighborhoods")
     known = {name for row in official for name in (row["nhd_name"], *(row["spellings"] or []))}
@@ -92,7 +83,8 @@ def test_name_suggestions_equal_comparing_every_pair(spark, data):
     for raw, count in Counter(row["neighborhood"] for row in data.rows("incidents")).items():
         if raw is not None and raw not in known:
             text = fold(raw)
-            near = grouped(folded if text else [], lambda n, t=text: edits_between(t, folded[n]))
+            distances = {name: plain.edits_between(text, folded[name]) for name in folded if text}
+            near = grouped(distances, distances.get)
             distance = min(near.keys() - {2}, default=None)
             expected.append(
                 {

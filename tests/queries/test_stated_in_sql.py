@@ -12,7 +12,7 @@ from areal.plans.transit import feeds
 from areal.plans.transit import reports as transit_reports
 from areal.plans.transit.ingest import transit_ingest
 from areal.plans.weather import reports as weather_reports
-from areal.plans.weather.ingest import weather_ingest
+from areal.plans.weather.ingest import weather_ingest, weather_page_faults
 from areal.streaming.incidents import stream_crime_month_features, stream_weekly_incident_counts
 from areal.streaming.livability import stream_livability_refresh
 from areal.streaming.transit import stream_transit_checkpoint
@@ -34,15 +34,19 @@ QUERIES = [
     audits.unparsed_date_report,
     audits.incident_filter_stats,
     audits.late_report_profile,
+    audits.sheet_match_by_month,
     audits.unmatched_neighborhood_names,
     parcel_features.parcel_features,
     parcel_features.parcel_labels,
     parcel_reports.parcel_leaderboards,
     parcel_reports.vacancy_tax_base_by_ward,
+    parcel_reports.vacancy_flag_counts,
     parcel_reports.high_vacancy_regions,
     census.census_ingest,
+    weather_page_faults,
     weather_reports.weather_station_summary,
     weather_reports.weather_gap_fill,
+    weather_reports.weather_month_coverage,
     weather_reports.heat_waves,
     weather_reports.weather_incident_days,
     transit_ingest,

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -61,3 +63,11 @@ def assert_quantile(found, values, fraction):
     slack = 0.001 * len(values) + 1
     assert first <= last, f"{found} is none of the values"
     assert first - slack <= fraction * len(values) <= last + slack, f"{found} is misplaced"
+
+
+def executed_plan(frame):
+    """The physical plan as it stands once the frame has been computed."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

@@ -39,6 +39,15 @@ def split_of(name):
     return "train" if (abs(digest) + 42) % 100 < 80 else "test"
 
 
+def edits_between(a, b):
+    """0, 1, or 2 for anything further apart."""
+    if a == b:
+        return 0
+    while a[:1] == b[:1]:
+        a, b = a[1:], b[1:]
+    return 1 if a[1:] == b[1:] or a[1:] == b or a == b[1:] else 2
+
+
 def csv_records(body):
     """All records of a file, the header first; None if it is malformed."""
     text = (body or b"").decode("utf-8", "replace").removeprefix("\N{BYTE ORDER MARK}")
