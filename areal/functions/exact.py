@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from areal.functions.columns import ColumnOrName, as_column
 
+# Twelve places hold any amount or measure, and drop the noise that arithmetic on doubles adds.
 _DECIMAL = "decimal(28,12)"
-_LARGEST_DECIMAL = 1e15
+_SUMMAND = "decimal(38,12)"
+_LARGEST_SUMMAND = 1e25
 _LARGEST_EXACT_INTEGER = 2**53
 
 
@@ -32,7 +34,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
 
 
 def _decimal_sum(value: ColumnOrName) -> Column:
-    return F.when(F.max(F.abs(value)) < _LARGEST_DECIMAL, F.try_sum(as_decimal(value)))
+    total = F.try_sum(as_column(value).try_cast(_SUMMAND))
+    return F.when(F.max(F.abs(value)) < _LARGEST_SUMMAND, total)
 
 
 def exact_sum(value: ColumnOrName) -> Column:

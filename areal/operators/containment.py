@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
+from areal.operators.lookup import fanned_out
 from areal.operators.tiles import Tiles, cell_size
 
 
+def distinct_shapes(shapes: DataFrame, label: str) -> DataFrame:
+    """Each different `rings` once, with its smallest `label`, so no point meets many copies."""
+    return fanned_out(shapes.groupBy("rings").agg(F.min(label).alias(label)), label)
+
+
 def with_containing_shape(points: DataFrame, shapes: Tiles, label: str) -> DataFrame:
     """Add the smallest `label` among the shapes that contain the point x, y; null if none does.
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areal.functions.columns import named_struct
-from areal.operators.lookup import sized_for_join
+from areal.functions.columns import computed_once, named_struct
+from areal.operators.lookup import fanned_out, sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
 _BYTES_PER_ROW = 128
@@ -89,18 +89,17 @@ def nearest_site(places: DataFrame, sites: DataFrame, labels: Sequence[str]) ->
     sites = sites.withColumns(
         {f"grid_{axis}": F.floor((F.col(axis) - (extent[axis] or 0.0)) / unit) for axis in "xy"}
     )
-    size_bytes = extent["rows"] * _BYTES_PER_ROW
     depth = _tree_depth(sites)
 
-    candidates = (
-        places.select("x", "y")
-        .distinct()
-        .withColumns({"parent": F.lit(0).cast("long"), "bound": F.lit(float("inf"))})
-    )
+    at_root = computed_once(parent=F.lit(0).cast("long"), bound=F.lit(float("inf")))
+    candidates = fanned_out(places.select("x", "y").distinct(), "x", "y").select("*", at_root)
     to_anchor = F.expr("least(bound, pow(anchor.x - x, 2) + pow(anchor.y - y, 2))")
     for level in range(1, depth + 1):
+        # The upper levels, whose few cells all places pass through, are always small.
+        most_boxes = min(extent["rows"], 4 ** (_LEVEL_BITS * level))
+        boxes = sized_for_join(_boxes(sites, level), most_boxes * _BYTES_PER_ROW)
         candidates = (
-            candidates.join(sized_for_join(_boxes(sites, level), size_bytes), "parent")
+            candidates.join(boxes, "parent")
             .withColumn("nearest", F.expr(_NEAREST))
             .where("nearest <= bound")
             .withColumn("bound", F.min(to_anchor).over(Window.partitionBy("x", "y")))
@@ -111,7 +110,7 @@ def nearest_site(places: DataFrame, sites: DataFrame, labels: Sequence[str]) ->
     leaves = sites.select(_cell(depth).alias("parent"), F.struct("x", "y").alias("at"), "site")
     squared = F.expr("pow(at.x - x, 2) + pow(at.y - y, 2)")
     return (
-        candidates.join(sized_for_join(leaves, size_bytes), "parent")
+        candidates.join(sized_for_join(leaves, extent["rows"] * _BYTES_PER_ROW), "parent")
         .where(squared <= F.col("bound"))
         .groupBy("x", "y")
         .agg(F.min(named_struct(distance=F.sqrt(squared), site="site")).alias("best"))

@@ -62,7 +62,8 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
     # Whether a spot is inside is decided by the edges straight above it; the others can go.
     overhead = F.expr("""
         filter(edges, e -> greatest(e.y1, e.y2) >= cell_y * size
-            AND greatest(e.x1, e.x2) >= cell_x * size AND least(e.x1, e.x2) < (cell_x + 1) * size)""")
+            AND greatest(e.x1, e.x2) >= cell_x * size
+            AND least(e.x1, e.x2) < (cell_x + 1) * size)""")
     tiles = pieces.withColumn("edges", geometry.edges("rings"))
     rows, measured = measured_checkpoint(
         tiles.select(*carried, *CELL, overhead.alias("edges"), box.alias("box")),

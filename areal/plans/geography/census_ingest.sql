@@ -20,7 +20,8 @@ WITH grids AS (
                AS estimates
     FROM picked
     WHERE county IN ('189', '510') AND geoid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY geoid ORDER BY fetched_at DESC, file_id DESC, place DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY geoid ORDER BY fetched_at DESC, file_id DESC,
+        place DESC) = 1
 )
 SELECT geoid, county, tract_name, nullif(estimates[1], 0) AS median_income,
        estimates[2] AS population, estimates[3] AS renter_households,

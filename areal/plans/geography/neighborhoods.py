@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions.projection import DEGREES, PLANE_FEET, converted_rings
+from areal.operators.containment import distinct_shapes
 from areal.operators.lookup import look_up
 from areal.operators.tiles import Tiles, cut_into_tiles
 from areal.plans.geography.region import SMALLEST_CELL_DEGREES
@@ -45,5 +46,6 @@ def with_official_name(rows: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
 def tiles_in_degrees(neighborhoods: DataFrame) -> Tiles:
     """All neighborhoods by `nhd_name`, ready for locating longitude/latitude points."""
-    rings = converted_rings("rings", PLANE_FEET, DEGREES).alias("rings")
-    return cut_into_tiles(neighborhoods.select("nhd_name", rings), SMALLEST_CELL_DEGREES)
+    shapes = distinct_shapes(neighborhoods, "nhd_name")
+    in_degrees = shapes.withColumn("rings", converted_rings("rings", PLANE_FEET, DEGREES))
+    return cut_into_tiles(in_degrees, SMALLEST_CELL_DEGREES)

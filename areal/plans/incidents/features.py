@@ -1,6 +1,6 @@
 """Crime counts per neighborhood and month, and the figures that enrich them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areal.functions.columns import or_zero
@@ -164,7 +164,7 @@ def build_crime_income(
     census_path: str | None = None,
     overlay_path: str | None = None,
 ) -> Outcome:
-    """Store the crime table with income from the stored census tracts and overlay, if both exist."""
+    """Store the crime table with income from the stored census and overlay, if both exist."""
     spark = neighborhoods.sparkSession
     months = crime_months(read_table(spark, incident_path), code_lists, neighborhoods)
     if all(source and has_table(spark, source) for source in (overlay_path, census_path)):

@@ -7,7 +7,9 @@ WITH lags AS (
     GROUP BY ALL
 )
 SELECT *,
-       (SELECT sum(o.row_count) FROM lags o WHERE o.agency = l.agency AND o.lag_months <= l.lag_months)
-       / (SELECT sum(o.row_count) FROM lags o WHERE o.agency = l.agency AND o.lag_months IS NOT NULL)
+       (SELECT sum(o.row_count) FROM lags o WHERE o.agency = l.agency
+           AND o.lag_months <= l.lag_months)
+       / (SELECT sum(o.row_count) FROM lags o WHERE o.agency = l.agency AND o.lag_months
+           IS NOT NULL)
            AS cumulative_share
 FROM lags l

@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT file_year, file_month, sum(total_incidents)::BIGINT AS total_incidents,
-           sum(violent_count)::BIGINT AS violent_count, sum(property_count)::BIGINT AS property_count,
+           sum(violent_count)::BIGINT AS violent_count, sum(property_count)::BIGINT
+               AS property_count,
            sum(drug_count)::BIGINT AS drug_count, sum(other_count)::BIGINT AS other_count
     FROM crime_months
     GROUP BY file_year, file_month

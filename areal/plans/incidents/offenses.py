@@ -1,10 +1,13 @@
 """The current state of every offense, in which supplements replace earlier versions."""
 
+import math
 from dataclasses import replace
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areal.functions.dates import month_number
 from areal.jobs import Outcome, side_by_side
 from areal.operators.latest import latest_per_key
 from areal.plans.incidents.rules import MONTH
@@ -43,7 +46,7 @@ def _with_folder(offenses: DataFrame, path: str) -> DataFrame:
     if not storage.has_table(spark, path):
         return offenses.withColumn(_FOLDER, F.col("file_year"))
     stored = storage.read_table(spark, path).select(*OFFENSE, _FOLDER)
-    same_offense: list[Column] = [offenses[name].eqNullSafe(stored[name]) for name in OFFENSE]
+    same_offense = [offenses[name].eqNullSafe(stored[name]) for name in OFFENSE]
     placed = offenses.join(stored, same_offense, "left").select(
         offenses["*"], F.coalesce(_FOLDER, "file_year").alias(_FOLDER)
     )
@@ -78,11 +81,17 @@ def apply_load(incidents: DataFrame, load_id: str, path: str, side_path: str) ->
     )
 
 
+def backfill(incidents: DataFrame, path: str, side_path: str, loads: int = 3) -> Outcome:
+    """Apply a history of incidents as so many loads of consecutive file months."""
+    month = month_number(*MONTH)
+    months = incidents.agg(F.sort_array(F.collect_set(month))).first()[0] or [0]
+    for period in batched(months, math.ceil(len(months) / loads)):
+        rows = incidents.where(month.between(period[0], period[-1]))
+        outcome = apply_load(rows, f"months-{period[0]}-{period[-1]}", path, side_path)
+    return outcome
+
+
 def incident_supplement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every offense, after applying the incidents year by year."""
+    """The current version of every offense, after applying the incidents in several loads."""
     incidents, folder = load(spark, data_dir, "incidents"), scratch_path(spark, "offenses")
-    years = incidents.agg(F.sort_array(F.collect_set("file_year"))).first()[0]
-    loads = {str(year): incidents.where(F.col("file_year") == year) for year in years}
-    for load_id, rows in (loads or {"empty": incidents}).items():
-        outcome = apply_load(rows, load_id, f"{folder}/current", f"{folder}/without_id")
-    return outcome.table
+    return backfill(incidents, f"{folder}/current", f"{folder}/without_id").table

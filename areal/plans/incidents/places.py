@@ -11,7 +11,7 @@ from areal.plans.geography.neighborhoods import tiles_in_degrees, with_official_
 from areal.plans.geography.region import in_region
 from areal.plans.incidents.rules import COORDINATES, is_counted
 from areal.sources.scratch import checkpoint
-from areal.sources.tables import load, load_spread
+from areal.sources.tables import load
 
 # A map cell is numbered cell_x * _COLUMN + cell_y, which orders cells by x and then by y.
 _COLUMN = 2**32
@@ -98,4 +98,4 @@ def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_geocode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported neighborhoods against the boundaries the coordinates fall in."""
     incidents = load(spark, data_dir, "incidents")
-    return geocode_audit(incidents, load_spread(spark, data_dir, "neighborhoods"))
+    return geocode_audit(incidents, load(spark, data_dir, "neighborhoods"))

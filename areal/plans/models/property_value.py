@@ -66,11 +66,9 @@ def fit_linear_model(features: DataFrame, model_path: str) -> Outcome:
         F.lit(coefficients).alias("coefficients"),
     )
     terms = F.zip_with(F.array(*_INPUTS), "coefficients", lambda value, factor: value * factor)
-    predictions = (
-        stamp(features, write_table(model, model_path).table)
-        .withColumn("predicted_value", F.aggregate(terms, "intercept", lambda sum_, term: sum_ + term))
-        .select(*_OUTPUT)
-    )
+    predicted = F.aggregate(terms, "intercept", lambda total, term: total + term)
+    with_model = stamp(features, write_table(model, model_path).table)
+    predictions = with_model.withColumn("predicted_value", predicted).select(*_OUTPUT)
     return Outcome(predictions).report("linear model", **prediction_errors(predictions))
 
 

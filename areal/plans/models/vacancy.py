@@ -23,11 +23,12 @@ def _signals() -> dict[str, Column]:
     """Numbers that hint at vacancy. Above all, vacant land has no building to be assessed."""
     land, total, area = F.col("land"), F.col("total"), F.col("area")
     amounts = {"land": land, "buildings": total - land, "area": area}
+    sizes = {name: F.least(F.greatest(x, F.lit(0.0)), F.lit(1e15)) for name, x in amounts.items()}
     return {
         "land_only": (land >= total) & (total > 0),
         "exempt": total == 0,
         "land_share": F.when((land >= 0) & (land <= total), F.try_divide(land, total)),
-        **{f"log_{name}": F.log1p(F.greatest(value, F.lit(0.0))) for name, value in amounts.items()},
+        **{f"log_{name}": F.log1p(value) for name, value in sizes.items()},
         **{f"no_{name}": F.isnull(value) for name, value in amounts.items()},
     }
 

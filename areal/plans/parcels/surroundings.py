@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areal.functions.exact import exact_sum
 from areal.functions.projection import DEGREES, UTM_METRES, convert_points
 from areal.functions.text import is_yes
-from areal.operators.containment import with_containing_shape
+from areal.operators.containment import distinct_shapes, with_containing_shape
 from areal.operators.lookup import look_up
 from areal.operators.proximity import nearest_site, weight_within
 from areal.operators.tiles import cut_into_tiles
@@ -17,7 +17,7 @@ from areal.plans.parcels.ingest import load_parcels
 from areal.plans.transit.access import stop_points
 from areal.plans.transit.feeds import STOPS, load_current
 from areal.sources.scratch import checkpoint
-from areal.sources.tables import load, load_spread
+from areal.sources.tables import load
 
 
 def _as_points(parcels: DataFrame) -> DataFrame:
@@ -32,14 +32,15 @@ def _located_in_metres(parcels: DataFrame, *columns: str) -> DataFrame:
 
 def flood_exposure(parcels: DataFrame, flood_zones: DataFrame) -> DataFrame:
     """Per neighborhood code, the parcels in a special flood hazard area and their value."""
-    hazards = flood_zones.where(F.col("sfha_tf") == "T").select(F.lit(True).alias("exposed"), "rings")
+    hazards = distinct_shapes(flood_zones.where(F.col("sfha_tf") == "T"), "fld_ar_id")
+    tiles = cut_into_tiles(hazards, SMALLEST_CELL_DEGREES)
     spots = (
         _as_points(parcels)
         .groupBy("neighborhood", "x", "y")
         .agg(F.count("*").alias("parcels"), exact_sum(positive("assessed_value")).alias("value"))
     )
-    tested = with_containing_shape(spots, cut_into_tiles(hazards, SMALLEST_CELL_DEGREES), "exposed")
-    count, exposed = F.col("parcels"), F.col("exposed")
+    tested = with_containing_shape(spots, tiles, "fld_ar_id")
+    count, exposed = F.col("parcels"), F.isnotnull("fld_ar_id")
     return tested.groupBy("neighborhood").agg(
         F.sum(count).alias("parcel_count"),
         F.sum(F.when(F.isnotnull("x"), count).otherwise(0)).alias("located_count"),
@@ -72,8 +73,7 @@ def nearby_incidents(parcels: DataFrame, incidents: DataFrame, metres: float = 1
 
 def parcel_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels and assessed value in special flood hazard areas, per neighborhood code."""
-    flood_zones = load_spread(spark, data_dir, "flood_zones")
-    return flood_exposure(load_parcels(spark, data_dir), flood_zones)
+    return flood_exposure(load_parcels(spark, data_dir), load(spark, data_dir, "flood_zones"))
 
 
 def parcel_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH sums AS (
     GROUP BY ROLLUP (ward)
 )
 SELECT area_level, ward, total_parcels, vacant_parcels,
-       (20000 * vacant_parcels + total_parcels) // nullif(2 * total_parcels, 0) / 100 AS vacancy_pct,
+       (20000 * vacant_parcels + total_parcels) // nullif(2 * total_parcels, 0) / 100
+           AS vacancy_pct,
        sign(whole) * ((abs(whole) + 5000) // 10000) / 100 AS total_assessed_value,
        sign(idle) * ((abs(idle) + 5000) // 10000) / 100 AS vacant_assessed_value
 FROM sums

@@ -1,8 +1,10 @@
 WITH keyed AS (
-    SELECT 'incidents' AS table_name, incident_id AS key_value, to_json(t) AS version FROM incidents t
+    SELECT 'incidents' AS table_name, incident_id AS key_value, to_json(t) AS version
+        FROM incidents t
     UNION ALL
     SELECT table_name,
-           nullif(nullif(regexp_replace(handle, '^[[:space:]]+|[[:space:]]+$', '', 'g'), ''), 'nan'),
+           nullif(nullif(regexp_replace(handle, '^[[:space:]]+|[[:space:]]+$', '', 'g'), ''),
+               'nan'),
            version
     FROM (SELECT 'land_records' AS table_name, handle, to_json(t) AS version FROM land_records t
           UNION ALL

@@ -1,4 +1,5 @@
-SELECT *, len([s FOR s IN [crime_standing, vacancy_standing, income_standing] IF s >= 0.75])::INTEGER
+SELECT *, len([s FOR s IN [crime_standing, vacancy_standing, income_standing]
+    IF s >= 0.75])::INTEGER
               AS distress_count,
        least(crime_standing, vacancy_standing, income_standing) >= 0.75 AS compounded
 FROM (SELECT neighborhood,

@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT unnest(['avg_assessed_value', 'avg_monthly_incidents', 'avg_violent_pct', 'flood_zone_pct',
+    SELECT unnest(['avg_assessed_value', 'avg_monthly_incidents', 'avg_violent_pct',
+           'flood_zone_pct',
                    'housing_cost_burden', 'median_income', 'vacancy_rate']) AS metric
 ), long AS (
     SELECT neighborhood, metric, value

@@ -1,5 +1,6 @@
 WITH scored AS (
-    SELECT neighborhood, livability_rank, unnest(['equal', 'public_safety', 'economic']) AS scenario,
+    SELECT neighborhood, livability_rank, unnest(['equal', 'public_safety', 'economic'])
+        AS scenario,
            (10 * (safety_score + vacancy_score + income_score + flood_score
                   + unnest([0, safety_score, income_score])))::BIGINT AS tenths,
            unnest([4, 5, 5]) AS weight

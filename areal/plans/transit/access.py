@@ -12,7 +12,7 @@ from areal.plans.geography.neighborhoods import tiles_in_degrees
 from areal.plans.geography.region import in_region
 from areal.plans.transit.feeds import STOPS, load_current
 from areal.sources.scratch import checkpoint
-from areal.sources.tables import load_spread
+from areal.sources.tables import load
 
 
 def stop_points(stops: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def gap_depths(stops: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 def stops_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transit stops in each neighborhood, and how many take wheelchairs."""
     stops = load_current(spark, data_dir, STOPS)
-    return stop_counts(stops, load_spread(spark, data_dir, "neighborhoods"))
+    return stop_counts(stops, load(spark, data_dir, "neighborhoods"))
 
 
 def transit_gap_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many borders lie between each neighborhood and the nearest one with a stop."""
     stops = load_current(spark, data_dir, STOPS)
-    return gap_depths(stops, load_spread(spark, data_dir, "neighborhoods"))
+    return gap_depths(stops, load(spark, data_dir, "neighborhoods"))

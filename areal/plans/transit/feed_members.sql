@@ -21,6 +21,8 @@ SELECT agency, fetched_at, member_name, body, grid[2:] AS records,
        coalesce(closed AND len(grid) > 1 AND list_max([len(cells) FOR cells IN grid]) = len(grid[1])
            AND list_has_all(header, CASE member_name
                WHEN 'stops.txt' THEN ['stop_id', 'stop_name', 'stop_lat', 'stop_lon']
-               WHEN 'routes.txt' THEN ['route_id', 'route_short_name', 'route_long_name', 'route_type']
-               WHEN 'trips.txt' THEN ['route_id', 'service_id', 'trip_id'] END), false) AS acceptable
+               WHEN 'routes.txt'
+                   THEN ['route_id', 'route_short_name', 'route_long_name', 'route_type']
+               WHEN 'trips.txt' THEN ['route_id', 'service_id', 'trip_id'] END), false)
+                   AS acceptable
 FROM parsed

@@ -26,7 +26,7 @@ from areal.plans.transit.feeds import (
     with_verdict,
 )
 from areal.sources import storage
-from areal.sources.scratch import checkpoint, measured_checkpoint, scratch_path
+from areal.sources.scratch import measured_checkpoint, scratch_path
 from areal.sources.tables import load
 
 _SNAPSHOT = ["agency", "fetch_date"]
@@ -80,13 +80,14 @@ def with_outcome(deliveries: DataFrame, forced: Column | None = None) -> DataFra
     return history.select(*deliveries.columns, outcome.alias("outcome"))
 
 
-def table_statuses(deliveries: DataFrame) -> DataFrame:
+def table_statuses(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Three rows per judged delivery, with each table's `status` and the rows written."""
     tables = F.array(*(named_struct(table_name=F.lit(t.name), records=t.name) for t in TABLES))
     skipped = F.col("outcome") == "unchanged"
     status = F.when(skipped, "unchanged").when(F.isnull("records"), "rejected").otherwise("written")
-    return deliveries.select(*DELIVERY, "outcome", F.inline(tables)).select(
+    return deliveries.select("*", F.inline(tables)).select(
         *DELIVERY,
+        *carried,
         "table_name",
         status.alias("status"),
         F.zeroifnull(F.when(~skipped, F.col("records"))).alias("row_count"),
@@ -117,74 +118,77 @@ def ingest_feeds(files: DataFrame, folder: str, force: bool = False) -> Outcome:
     is made up for by the next. A recorded delivery is not loaded again; `force` loads all of
     `files`, changed or not. Returns the `table_statuses` of all recorded deliveries.
     """
-    spark, record_path = files.sparkSession, f"{folder}/deliveries"
-    known = deliveries_of(inspect_members(files)).withColumn("given", F.lit(True))
-    if storage.has_table(spark, record_path):
-        storage.finish_merges(spark, record_path, ["fetch_date"])
-        known = _with_record(known, storage.read_table(spark, record_path))
-    else:
-        known = known.withColumn("recorded", F.lit(None).cast("string"))
-
-    # A late delivery can reveal that a successor once skipped does differ from its predecessor.
-    settled = F.col("recorded").isin("complete", "failed") & F.lit(not force)
-    is_due = F.col("given") & ~F.coalesce(settled, F.lit(False))
-    judged = with_outcome(known, F.col("given") if force else None).withColumns(
-        {
-            "due": is_due,
-            "outcome": F.when(is_due, F.col("outcome")).otherwise(F.col("recorded")),
-            "fetch_date": utc_date("fetched_at"),
-        }
+    record_path = f"{folder}/deliveries"
+    judged = _judged(deliveries_of(inspect_members(files)), record_path, force)
+    per_table = {
+        name: F.zeroifnull(F.sum(F.when(F.col("table_name") == name, F.col("row_count"))))
+        for name in (table.name for table in TABLES)
+    }
+    snapshots, rows = measured_checkpoint(_due_snapshots(judged), **per_table)
+    side_by_side(
+        files.sparkSession,
+        *(partial(_store, files, snapshots, table, rows[table.name], folder) for table in TABLES),
     )
-    loads = (partial(_store_snapshots, files, judged, table, folder) for table in TABLES)
-    written = side_by_side(spark, *loads)
 
-    recorded = storage.merge_partitions(
-        judged.where("due").drop("given", "recorded", "due"),
+    record = storage.merge_partitions(
+        judged.where("due").drop("due").withColumn("fetch_date", utc_date("fetched_at")),
         record_path,
         ["fetch_date"],
         lambda kept, arrived: arrived.unionByName(kept.join(arrived, DELIVERY, "anti")),
     )
-    figures = {f"{table.name}_rows": rows for table, rows in zip(TABLES, written, strict=True)}
-    statuses = table_statuses(recorded.table)
-    return Outcome(statuses).report("transit ingest", rows=sum(written), **figures)
+    figures = {f"{name}_rows": count for name, count in rows.items()}
+    outcome = Outcome(table_statuses(record.table))
+    return outcome.report("transit ingest", rows=sum(rows.values()), **figures)
+
+
+def _judged(given: DataFrame, record_path: str, force: bool) -> DataFrame:
+    """The given and the recorded deliveries, with their `outcome` and whether loading is `due`."""
+    spark = given.sparkSession
+    storage.finish_merges(spark, record_path, ["fetch_date"])
+    forced = F.col("due") if force else None
+    if not storage.has_table(spark, record_path):
+        return with_outcome(given.withColumn("due", F.lit(True)), forced)
+
+    record = storage.read_table(spark, record_path).withColumnRenamed("outcome", "recorded")
+    if not force:
+        # Skipped deliveries stay open: a late one before them can show that they are a change.
+        loaded = record.where(F.col("recorded") != "unchanged")
+        given = given.join(loaded, [*DELIVERY, "fingerprint"], "anti")
+    history = given.withColumn("due", F.lit(True)).unionByName(
+        record.withColumn("due", F.lit(False)).drop("fetch_date"), allowMissingColumns=True
+    )
+    judged = with_outcome(latest_per_key(history, DELIVERY, ["due"]), forced)
+    return judged.withColumn("outcome", F.coalesce("recorded", "outcome")).drop("recorded")
 
 
-def _with_record(given: DataFrame, record: DataFrame) -> DataFrame:
-    """The given and the recorded deliveries, with the outcome `recorded` for the same content."""
-    record = record.withColumnRenamed("outcome", "recorded").drop("fetch_date")
-    same_content = [*DELIVERY, "fingerprint"]
-    matched = given.join(record.select(*same_content, "recorded"), same_content, "left")
-    both = matched.unionByName(record.withColumn("given", F.lit(False)))
-    return checkpoint(latest_per_key(both, DELIVERY, ["given"]))
+def _due_snapshots(judged: DataFrame) -> DataFrame:
+    """The members to write: those that are due and the last acceptable of their agency and day."""
+    written = table_statuses(judged, "due").where(F.col("status") == "written")
+    dated = written.withColumn("fetch_date", utc_date("fetched_at"))
+    return latest_per_key(dated, [*_SNAPSHOT, "table_name"], ["fetched_at"]).where("due")
 
 
-def _store_snapshots(files: DataFrame, judged: DataFrame, table: FeedTable, folder: str) -> int:
-    """Write the due members that are the last of their agency and day; return their rows."""
-    loadable = judged.where((F.col("outcome") != "unchanged") & F.isnotnull(table.name))
-    last_of_day = latest_per_key(
-        loadable.select(*_SNAPSHOT, "fetched_at", "due", table.name), _SNAPSHOT, ["fetched_at"]
-    )
-    due, expected = measured_checkpoint(
-        last_of_day.where("due"), rows=F.zeroifnull(F.sum(table.name))
-    )
-    rows = feed_records(members_of(files, table).join(due, DELIVERY, "semi"), table).select(
+def _store(
+    files: DataFrame, snapshots: DataFrame, table: FeedTable, rows: int, folder: str
+) -> None:
+    """Replace the snapshots of one table, which must then hold the `rows` that were counted."""
+    path, due = f"{folder}/{table.name}", snapshots.where(F.col("table_name") == table.name)
+    records = feed_records(members_of(files, table).join(due, DELIVERY, "semi"), table).select(
         *DELIVERY,
         *table.columns,
         F.col("file_id").alias("source_file_id"),
         F.current_timestamp().alias("ingested_at"),
         utc_date("fetched_at").alias("fetch_date"),
     )
-    path = f"{folder}/{table.name}"
     stored = storage.merge_partitions(
-        rows,
+        records,
         path,
         ["fetch_date"],
         lambda kept, arrived: arrived.unionByName(kept.join(due, _SNAPSHOT, "anti")),
         touched=due,
     )
-    if stored.figures["rows"] < expected["rows"]:
-        raise CheckError(f"{path} got {stored.figures['rows']} of {expected['rows']} records")
-    return expected["rows"]
+    if stored.figures["rows"] < rows:
+        raise CheckError(f"{path} got {stored.figures['rows']} of {rows} records")
 
 
 def transit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ def stop_changes(files: DataFrame) -> DataFrame:
         named_struct(file_id="file_id", is_new=F.lit(True)),
     )
     sides = pairs.where("digest != previous.digest").select(*DELIVERY, F.inline(both_files))
-    bodies = fanned_out(sides, "file_id").join(stop_files.select("file_id", "body"), "file_id", "left")
-    records = feed_records(bodies, STOPS)
+    bodies = stop_files.select("file_id", "body")
+    records = feed_records(fanned_out(sides, "file_id").join(bodies, "file_id", "left"), STOPS)
 
     place = F.array(number("stop_lat"), number("stop_lon"))
     stops = records.where(F.isnotnull("stop_id")).withColumn(

@@ -106,10 +106,12 @@ def report_faulty_pages(pages: DataFrame, report_path: str) -> dict[str, int]:
 
 def ingest_weather(pages: DataFrame, path: str, report_path: str) -> Outcome:
     """Overwrite the daily table, in year and month folders, unless no record is usable."""
-    days = weather_days(pages).withColumn("ingested_at", F.current_timestamp())
+    records = observations(pages)
+    latest = latest_observations(records).drop(*PRECEDENCE)
+    days = latest.withColumn("ingested_at", F.current_timestamp())
 
     def store_days() -> Outcome:
-        if observations(pages).isEmpty():
+        if records.isEmpty():
             return keep_table(days, path, "no record was usable")
         return write_table(days, path, MONTH)
 

@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT site, obs_date, station_role, avg(tmax_c) AS tmax_c, avg(tmin_c) AS tmin_c, avg(prcp) AS prcp
+    SELECT site, obs_date, station_role, avg(tmax_c) AS tmax_c, avg(tmin_c) AS tmin_c, avg(prcp)
+        AS prcp
     FROM weather_days
     GROUP BY ALL
 ), calendar AS (

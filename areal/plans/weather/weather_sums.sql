@@ -1,4 +1,4 @@
--- Per station, and pooled under a null id: means and sums cut to whole millionths, to round exactly.
+-- Per station, and pooled under a null id: figures cut to whole millionths, to round exactly.
 WITH exact AS (
     SELECT station_id, [(value * 1000000)::BIGINT
                         FOR value IN [tmax_c, tmin_c, tmax_f, tmin_f, prcp, snow]] AS m

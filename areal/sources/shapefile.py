@@ -1,4 +1,4 @@
-"""Zipped shapefiles and attribute tables, as boundary, tract, flood and parcel offices publish them.
+"""Zipped shapefiles and attribute tables, as map offices and assessors publish them.
 
 A ZIP cannot be split, so one task streams through each archive and cuts it into chunks of raw
 records without decoding them. The chunks are then dealt out to the cluster, which slices the
@@ -59,7 +59,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     blank) and `rings` in longitude and latitude, null where there is no polygon. Attributes are
     Latin-1 unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
     """
-    unzipped = archives.select("path", "body").mapInArrow(_cut_into_chunks, from_arrow_schema(_CHUNK))
+    unzipped = archives.select("path", "body").mapInArrow(
+        _cut_into_chunks, from_arrow_schema(_CHUNK)
+    )
     chunks, found = measured_checkpoint(
         fanned_out(unzipped, "path", "layer", "first_record"),
         projections=F.collect_set("projection"),

@@ -122,7 +122,10 @@ def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> D
         stored = _read(spark, path, rows.schema).where(touched)
         same_row = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
         missing = rows.join(stored, same_row, "anti")
-    missing.hint("rebalance", *partition_by).write.parquet(path, "append", list(partition_by))
+    # A plain append would also commit what a crashed one left behind; a folder of its own does not.
+    marked = missing.hint("rebalance", *partition_by).withColumn("append", F.lit(str(uuid.uuid4())))
+    writer = marked.write.partitionBy(*partition_by, "append")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     files.write_note(spark, f"{path}/{_SCHEMA_NOTE}", rows.schema.json())
     return _read(spark, path, rows.schema).where(touched)
 

@@ -68,11 +68,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def load_stream(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A source table as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A stream wants a folder or a pattern; the braces make a single file a pattern too.
     return reader.parquet(source_path(data_dir, f"{{{table}}}"))

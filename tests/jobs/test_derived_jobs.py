@@ -52,7 +52,9 @@ def test_crime_tables_go_on_without_their_enrichment(source, awkward_data, tmp_p
 
 def test_weightings_are_parameters(spark):
     rows = [("safe", 100.0, 0.0, 0.1, 0.0, 25.0, 2), ("dry", 0.0, 50.0, 0.0, 100.0, 37.5, 1)]
-    ranking = spark.createDataFrame(rows, ["neighborhood", *SCORES, "livability_score", "livability_rank"])
+    ranking = spark.createDataFrame(
+        rows, ["neighborhood", *SCORES, "livability_score", "livability_rank"]
+    )
     ranks = scenario_ranks(ranking, {"own": Weights(safety=0.5, vacancy=0, income=0.5, flood=0)})
     assert set(ranks.collect()) == {("own", "safe", 50.1, 1, 1), ("own", "dry", 0.0, 2, -1)}
     with pytest.raises(InputError):
@@ -72,7 +74,9 @@ def made_up_features(spark, train_rows, test_rows=10):
 @pytest.mark.parametrize("fit", [fit_linear_model, fit_tuned_model])
 def test_predictions_depend_on_neither_test_targets_nor_partitioning(spark, tmp_path, fit):
     features = made_up_features(spark, 120)
-    altered = features.withColumn(TARGET, F.expr(f"IF(split = 'test', -1, {TARGET})")).repartition(5)
+    altered = features.withColumn(
+        TARGET, F.expr(f"IF(split = 'test', -1, {TARGET})")
+    ).repartition(5)
     first, second = fit(features, f"{tmp_path}/a"), fit(altered, f"{tmp_path}/b")
     assert_same_rows(first.table.drop(TARGET), second.table.drop(TARGET), ["predicted_value"])
     assert first.figures["test_mae"] < second.figures["test_mae"]
@@ -112,5 +116,7 @@ def test_forecasts_never_see_the_held_out_months_and_need_one_before_them(spark,
     series = crime.load_gap_free_months(spark, awkward_data.path)
     held_out = F.col("month") > F.col("last_month") - 3
     inflated = series.withColumn("total_incidents", F.col("total_incidents") + held_out.cast("int"))
-    assert_same_rows(*(backtest(rows).table.drop("actual_incidents") for rows in (series, inflated)))
+    assert_same_rows(
+        *(backtest(rows).table.drop("actual_incidents") for rows in (series, inflated))
+    )
     assert backtest(series.where(held_out)).table.isEmpty()

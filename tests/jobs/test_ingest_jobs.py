@@ -26,7 +26,9 @@ def test_a_reload_survives_a_stop_and_leaves_other_months_unwritten(source, awkw
     undelivered = set(Path(path, "file_year=2023").rglob("*"))
 
     def reload():
-        return ingest_incidents(source("incident_files"), source("code_lists"), path, f"{tmp_path}/r")
+        return ingest_incidents(
+            source("incident_files"), source("code_lists"), path, f"{tmp_path}/r"
+        )
 
     with stopping_at(storage, "write_partitions"), pytest.raises(Stopped):
         reload()
@@ -40,7 +42,9 @@ def test_a_reload_survives_a_stop_and_leaves_other_months_unwritten(source, awkw
 
 def test_a_run_without_a_usable_file_fails_and_names_the_files(spark, source, tmp_path):
     files = source("incident_files").where("body IS NULL")
-    outcome = ingest_incidents(files, source("code_lists"), f"{tmp_path}/table", f"{tmp_path}/report")
+    outcome = ingest_incidents(
+        files, source("code_lists"), f"{tmp_path}/table", f"{tmp_path}/report"
+    )
     assert outcome.failure and outcome.table.isEmpty() and not (tmp_path / "table").exists()
     statuses = storage.read_table(spark, f"{tmp_path}/report").select("status")
     assert statuses.collect() == [("empty",), ("empty",)]
@@ -66,7 +70,9 @@ def test_loads_apply_in_any_order_and_only_once(spark, source, awkward_data, tmp
 
 def test_land_records_without_a_source_column_are_refused(source, tmp_path):
     with pytest.raises(InputError, match="asmtland"):
-        ingest_parcels(source("land_records").drop("asmtland"), source("parcel_shapes"), str(tmp_path))
+        ingest_parcels(
+            source("land_records").drop("asmtland"), source("parcel_shapes"), str(tmp_path)
+        )
 
 
 def test_weather_faults_are_reported_and_a_useless_run_keeps_the_table(source, tmp_path):
@@ -90,7 +96,9 @@ def stop_snapshots(spark, folder):
     return dict(stops.groupBy(F.day("fetch_date")).count().collect())
 
 
-def test_feeds_load_in_instalments_and_a_stopped_run_is_redone(spark, source, awkward_data, tmp_path):
+def test_feeds_load_in_instalments_and_a_stopped_run_is_redone(
+    spark, source, awkward_data, tmp_path
+):
     files, folder = source("transit_files"), str(tmp_path)
     is_early = F.col("fetched_at") < at(6, 12)
     transit.ingest_feeds(files.where(is_early), folder)

@@ -10,7 +10,12 @@ import pytest
 
 from areal.plans.models import forecast, property_value, typology, vacancy
 from areal.plans.quality.outputs import feature_distributions
-from areal.plans.serving.features import FEATURES, TARGET, ml_feature_table, ml_features_train_scaled
+from areal.plans.serving.features import (
+    FEATURES,
+    TARGET,
+    ml_feature_table,
+    ml_features_train_scaled,
+)
 from tests.support import plain_jobs as plain
 from tests.support.compare import assert_quantile, assert_same_rows, grouped, keyed, pick, rows_of
 
@@ -98,7 +103,9 @@ def test_linear_model_is_the_smallest_least_squares_fit(spark, data):
 
 def test_tuned_model_scores_every_row_and_beats_the_mean_on_held_out_ones(spark, largest):
     rows = rows_of(property_value.property_value_tuned_model(spark, largest.path))
-    assert_same_rows(*([pick(r, *IDENTITY) for r in side] for side in (rows, feature_rows(largest))))
+    assert_same_rows(
+        *([pick(r, *IDENTITY) for r in side] for side in (rows, feature_rows(largest)))
+    )
     splits = grouped(rows, lambda row: row["split"])
     train_mean = statistics.fmean(row[TARGET] for row in splits["train"])
     baseline = statistics.fmean(abs(row[TARGET] - train_mean) for row in splits["test"])

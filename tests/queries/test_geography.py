@@ -19,7 +19,8 @@ def test_boundary_layer_keeps_every_vertex_in_place(spark, data):
     sources = [row for row in data.rows("neighborhoods") if row["land_use"] == "residential"]
     assert len(layer) == len(sources)
     for source in sources:
-        row, wanted = layer[int(source["nhd_num"])], geometry.points_of(source["rings"], FEET.to_degrees)
+        row = layer[int(source["nhd_num"])]
+        wanted = geometry.points_of(source["rings"], FEET.to_degrees)
         extent = [row[name] for name in ("min_lon", "min_lat", "max_lon", "max_lat")]
         assert row["neighborhood_name"] == source["nhd_name"]
         assert row["vertex_count"] == sum(map(len, wanted))
@@ -79,13 +80,17 @@ def test_overlay_pieces_enclose_the_shared_land(spark, data):
     for (geoid, code), piece in pieces.items():
         rings = geometry.points_of(piece["rings"], METRES.from_degrees)
         assert piece["area_weight"] == pytest.approx(pairs[geoid, code]["area_weight"])
-        assert geometry.area(rings) == pytest.approx(pairs[geoid, code]["intersect_area_m2"], abs=0.01)
+        assert geometry.area(rings) == pytest.approx(
+            pairs[geoid, code]["intersect_area_m2"], abs=0.01
+        )
         for stored, ring in zip(geometry.points_of(piece["rings"]), rings, strict=True):
             assert len(stored) > 3 and stored[0] == stored[-1]
             assert geometry.area([stored]) * geometry.area([ring]) > 0
         vertices = [vertex for ring in rings for vertex in ring]
         for table, key in (("tracts", geoid), ("neighborhoods", str(code))):
-            assert geometry.furthest_outside(plain.shapes_in_metres(data, table)[key], vertices) < 1e-3
+            assert geometry.furthest_outside(
+                plain.shapes_in_metres(data, table)[key], vertices
+            ) < 1e-3
 
 
 def test_census_metrics(spark, data):
@@ -118,7 +123,10 @@ def test_crime_rates(spark, data):
         expected.append(
             pick(month, "neighborhood", "file_year", "file_month", *rates.values())
             | {"population": people}
-            | {rate: month[count] / people * 1000 if people else None for rate, count in rates.items()}
+            | {
+                rate: month[count] / people * 1000 if people else None
+                for rate, count in rates.items()
+            }
         )
     result = crime_rate_per_1000(spark, data.path)
     assert_same_rows(result, expected, ["population", *rates], TOLERANCE)
@@ -129,5 +137,7 @@ def test_crime_with_tract_income(spark, data):
     for month in data.stated("crime_months"):
         values = incomes.get(month["neighborhood"], (0, []))[1]
         income = (plain.weighted_mean(values) + 0.5 + 1e-9) // 1 if values else None
-        expected.append(month | {"median_income_weighted": income, "tract_count": len(values) or None})
+        expected.append(
+            month | {"median_income_weighted": income, "tract_count": len(values) or None}
+        )
     assert_same_rows(crime_month_tract_income(spark, data.path), expected)

@@ -39,20 +39,23 @@ def test_null_rates(spark, data):
     datasets = {
         "incidents": (data.rows("incidents"), plain.COLUMNS),
         "parcels": (plain.parcels(data), parcel_columns),
-        "stops": (data.stated("transit_stops_current"), ["stop_id", "stop_name", "stop_lat", "stop_lon"]),
+        "stops": (
+            data.stated("transit_stops_current"), ["stop_id", "stop_name", "stop_lat", "stop_lon"]
+        ),
     }
     expected = []
     for dataset, (rows, columns) in datasets.items():
         for column in columns:
             nulls = sum(row[column] is None for row in rows)
             share = Decimal(100 * nulls) / max(len(rows), 1)
+            percent = float(share.quantize(Decimal("0.01"), ROUND_HALF_UP))
             expected.append(
                 {
                     "dataset": dataset,
                     "column_name": column,
                     "row_count": len(rows),
                     "null_count": nulls,
-                    "null_pct": float(share.quantize(Decimal("0.01"), ROUND_HALF_UP)) if rows else None,
+                    "null_pct": percent if rows else None,
                 }
             )
     assert_same_rows(raw_null_rates(spark, data.path), expected)
@@ -91,7 +94,9 @@ def test_flood_exposure(spark, data):
                 "parcel_count": len(rows),
                 "located_count": sum(row["latitude"] is not None for row in rows),
                 "exposed_count": len(exposed),
-                "exposed_assessed_value": sum(max(row["assessed_value"] or 0, 0) for row in exposed),
+                "exposed_assessed_value": sum(
+                    max(row["assessed_value"] or 0, 0) for row in exposed
+                ),
             }
         )
     result = surroundings.parcel_flood_exposure(spark, data.path)
@@ -99,7 +104,9 @@ def test_flood_exposure(spark, data):
 
 
 def test_nearest_stop(spark, data):
-    stops = sorted(plain.stops(data), key=lambda s: (s["agency"], s["stop_id"] is None, s["stop_id"]))
+    stops = sorted(
+        plain.stops(data), key=lambda s: (s["agency"], s["stop_id"] is None, s["stop_id"])
+    )
     sites = as_complex(geometry.METRES.from_degrees([stop["point"] for stop in stops]))
     expected = []
     for parcel, place in located_parcels(data):
@@ -128,7 +135,9 @@ def test_nearby_incidents(spark, data):
 
 
 def test_assessed_value_distribution(spark, data):
-    records = [row for row in data.rows("land_records") if plain.number(row["asmttotal"]) is not None]
+    records = [
+        row for row in data.rows("land_records") if plain.number(row["asmttotal"]) is not None
+    ]
     groups = grouped(records, lambda row: ("zoning", row["zoning"]))
     groups |= grouped(records, lambda row: ("region", None))
     found = keyed(reports.assessed_value_distribution(spark, data.path), "area_level", "zoning")
@@ -152,7 +161,9 @@ def test_stops_per_neighborhood(spark, data):
                 "land_use": place["land_use"],
                 "stop_count": len(own),
                 "accessible_stop_count": sum(
-                    any(stop["wheelchair_boarding"] == "1" for stop in rows) for rows in own.values()
+                    any(
+                        stop["wheelchair_boarding"] == "1" for stop in rows
+                    ) for rows in own.values()
                 ),
             }
         )
@@ -171,7 +182,8 @@ def test_gap_depth_equals_a_breadth_first_search(spark, data):
             for there, ways in grouped(onward, lambda border: border["there"]).items()
         }
     found = keyed(access.transit_gap_depth(spark, data.path), "neighborhood_name")
-    assert {name: (row["border_crossings"], row["nearest_served"]) for name, row in found.items()} == {
+    depths = {name: (row["border_crossings"], row["nearest_served"]) for name, row in found.items()}
+    assert depths == {
         row["nhd_name"]: reached.get(row["nhd_name"], (None, None))
         for row in data.rows("neighborhoods")
     }

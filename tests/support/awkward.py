@@ -14,7 +14,9 @@ from tests.support.plain_geometry import FEET, box, star
 WEST, SOUTH, BLOCK = 800_000, 1_000_000, 2000
 COLUMNS, ROWS = 12, 3
 
-ODD_NAMES = ["Hub", "hub ", "Écluse", 'Say "Hi", Hill', "Ward 1", "Ward 2", "Ward 11", "Aab", "𝔸 End"]
+ODD_NAMES = [
+    "Hub", "hub ", "Écluse", 'Say "Hi", Hill', "Ward 1", "Ward 2", "Ward 11", "Aab", "𝔸 End"
+]
 NUMBERS = ["100", "100.005", " 250.5\t", "1e3", "+7.", ".5", "0", "-20.125", "33333", "1200.75"]
 NOT_NUMBERS = [None, "", "nan", "NaN", "Infinity", "1e999", "$50", "1,200", "T", "1d", "0x10", "١٢"]
 OFFENSES = {"Assault": "violent", "Theft": "property", "theft ": "violent", "Pills": "drug"}
@@ -25,7 +27,9 @@ def at(day, hour=0):
 
 
 def blocks(west, south, east, north):
-    return box(WEST + west * BLOCK, SOUTH + south * BLOCK, WEST + east * BLOCK, SOUTH + north * BLOCK)
+    return box(
+        WEST + west * BLOCK, SOUTH + south * BLOCK, WEST + east * BLOCK, SOUTH + north * BLOCK
+    )
 
 
 def degrees(x, y):
@@ -40,12 +44,18 @@ def neighborhoods():
     shapes = [[blocks(x, y, x + 1, y + 1)] for y in range(ROWS) for x in range(COLUMNS)]
     lake = blocks(1.2, 0.2, 1.8, 0.8)
     # A lake with an island that has a pond, with the rings in no helpful order.
-    shapes[1] = [blocks(1.45, 0.45, 1.55, 0.55)[::-1], lake[::-1], blocks(1.4, 0.4, 1.6, 0.6), *shapes[1]]
+    shapes[1] = [
+        blocks(1.45, 0.45, 1.55, 0.55)[::-1], lake[::-1], blocks(1.4, 0.4, 1.6, 0.6), *shapes[1]
+    ]
     shapes[2] += [blocks(20, 0, 20.5, 0.5), blocks(2.25, 0.25, 2.75, 0.75)[::-1]]
     shapes += [[blocks(2.25, 0.25, 2.75, 0.75)], None, [], [blocks(12, 3, 13, 4)]]
     shapes += [[blocks(12, 0, 13, 1)]] * 3
-    names = ODD_NAMES + [f"Place {chr(65 + i % 26)}{i * 7}" for i in range(len(ODD_NAMES), len(shapes))]
-    spellings = {0: ["HUB", "HUB", None, "Twice"], 2: ["Ecluse", "Twice"], 4: ["Ward 2"], 6: ["Ward 11"]}
+    names = (
+        ODD_NAMES + [f"Place {chr(65 + i % 26)}{i * 7}" for i in range(len(ODD_NAMES), len(shapes))]
+    )
+    spellings = {
+        0: ["HUB", "HUB", None, "Twice"], 2: ["Ecluse", "Twice"], 4: ["Ward 2"], 6: ["Ward 11"]
+    }
     return [
         {
             "nhd_num": str(index + 1),
@@ -126,12 +136,20 @@ def incidents(random, names):
     rows = []
     for _ in range(2400):
         is_hot = random.random() < 1 / 3
-        x, y = (random.uniform(0, 6), 0.5) if is_hot else (random.uniform(-1, 13), random.uniform(0, 3))
+        x, y = (
+            (random.uniform(0, 6), 0.5)
+            if is_hot
+            else (random.uniform(-1, 13), random.uniform(0, 3))
+        )
         place = random.choice([degrees(x, y)] * 8 + [degrees(0.5, 0.5), random.choice(nowhere)])
-        year, month = random.choice([(2023, 11), (2023, 12), (2024, 1), (2024, 3), (2024, 12), (2025, 1)])
+        year, month = random.choice(
+            [(2023, 11), (2023, 12), (2024, 1), (2024, 3), (2024, 12), (2025, 1)]
+        )
         rows.append(
             {
-                "incident_id": random.choice([None, "", "hot", "hot", *map(str, random.sample(range(300), 9))]),
+                "incident_id": random.choice(
+                    [None, "", "hot", "hot", *map(str, random.sample(range(300), 9))]
+                ),
                 "occurred_date": random.choice(dates * 3 + bad_dates),
                 "occurred_time": random.choice(times),
                 "address": random.choice([None, "", f"{random.randrange(90)} Main St"]),
@@ -156,7 +174,8 @@ def incidents(random, names):
 
 def incident_files():
     usual = b"Report No.,Date,X,Y\n1,2024-01-15,-90.5,38.6\n"
-    merged = b'Date,ID,Report No.,"Long,\n""Name""",,id,X\r\nNA,,2,a,,,nan\r\n\r\nN/A,NULL,,,,3, 1e1 \r\nx'
+    merged = b'Date,ID,Report No.,"Long,\n""Name""",,id,X\r\n'
+    merged += b'NA,,2,a,,,nan\r\n\r\nN/A,NULL,,,,3, 1e1 \r\nx'
     files = [
         ("north", "January2024.csv", 1, usual),
         ("north", "January2024.csv", 2, usual),
@@ -165,7 +184,12 @@ def incident_files():
         ("north", "March2024.csv", 1, usual + b"1,2,3,4,5\n"),
         ("north", "April2025.csv", 5, b"\xef\xbb\xbf\n\n" + merged),
         ("north", "April2025.csv", 4, usual),
-        ("a/b=c", "January2025.csv", 1, b'"ID",address\n"a ""b""",5" pipe\\\n" NA",\xc9\xe2\x82\n"",""\n'),
+        (
+            "a/b=c",
+            "January2025.csv",
+            1,
+            b'"ID",address\n"a ""b""",5" pipe\\\n" NA",\xc9\xe2\x82\n"",""\n',
+        ),
         ("a/b=c", "May2025.csv", 1, b'address\n"line\r\n\nbreak"\n""\n \n'),
         ("south", "January2024.csv", 1, usual),
         ("south", "May2025.csv", 1, None),
@@ -205,10 +229,14 @@ def land_records(random):
             {
                 "handle": random.choice([f"{index // 2:04d}"] * 12 + [" 0001\n", None, "nan", " "]),
                 "siteaddr": random.choice([None, f" {index} Main St"]),
-                "nbrhd": random.choice([str(code)] * 12 + [f" {code}.0 ", f"0{code}", "0", None, "9" * 19]),
+                "nbrhd": random.choice(
+                    [str(code)] * 12 + [f" {code}.0 ", f"0{code}", "0", None, "9" * 19]
+                ),
                 "ward": random.choice(["1", "1.0", " 2", "2.00", ".0", "nan", None]),
                 "asmtland": land,
-                "asmttotal": "0" if code == 20 else land if is_vacant else random.choice(NUMBERS + [None]),
+                "asmttotal": (
+                    "0" if code == 20 else land if is_vacant else random.choice([*NUMBERS, None])
+                ),
                 "vacantland": random.choice(flags),
                 "landarea": random.choice(NUMBERS + NOT_NUMBERS),
                 "zoning": random.choice(["R1", "r1", "", None]),
@@ -223,7 +251,9 @@ def parcel_shapes(random):
         x, y = random.uniform(-0.5, 13), random.choice([0.5, random.uniform(0, 3)])
         lot = star(random, WEST + x * BLOCK, SOUTH + y * BLOCK, 60, 6)
         odd = [None, [], [[lot[0]] * 4], [lot[::-1]], [blocks(500, 300, 500.1, 300.1)]]
-        odd += [[blocks(x, y, x + 0.1, y + 0.1), blocks(x + 0.01, y + 0.01, x + 0.05, y + 0.05)[::-1]]]
+        odd += [
+            [blocks(x, y, x + 0.1, y + 0.1), blocks(x + 0.01, y + 0.01, x + 0.05, y + 0.05)[::-1]]
+        ]
         handle = random.choice([f"{index:04d}"] * 9 + [f"{index:04d} ", "0001", None, "nan"])
         rows.append({"handle": handle, "rings": random.choice([[lot]] * 30 + odd)})
     return rows + rows[:5]
@@ -239,11 +269,19 @@ def census_files(random):
         return [f"Tract {index}", *values, "09", county, f"{index:06d}"]
 
     rows = [row(index, ("189", "510")[index % 2]) for index in (0, 1, 2, 4, 5, 6, 8, 0)]
-    rows += [header, row(12, "099"), row(3, " 510"), row(3, "510")[:-1], [*row(3, "510")[:-1], None]]
-    other_order = [["tract", "county", "state", None, "tract"], ["000002", "189", "09", "x", "000009"]]
-    bodies = [json.dumps([header, *rows]), json.dumps(other_order), json.dumps([header, row(1, "510")])]
+    rows += [
+        header, row(12, "099"), row(3, " 510"), row(3, "510")[:-1], [*row(3, "510")[:-1], None]
+    ]
+    other_order = [
+        ["tract", "county", "state", None, "tract"], ["000002", "189", "09", "x", "000009"]
+    ]
+    bodies = [
+        json.dumps([header, *rows]), json.dumps(other_order), json.dumps([header, row(1, "510")])
+    ]
     late = json.dumps([header, row(4, "189")])
-    bodies += [None, "", "[]", "error", late[:-1], late + "x", late[:-1] + ",null]", late[:-1] + ",5]"]
+    bodies += [
+        None, "", "[]", "error", late[:-1], late + "x", late[:-1] + ",null]", late[:-1] + ",5]"
+    ]
     return [
         {"file_id": index, "fetched_at": at(1 if index == 2 else 2), "body": body}
         for index, body in enumerate(bodies)
@@ -266,7 +304,9 @@ def weather_pages(random):
         return json.dumps(records + [{**records[0], "TMAX": "1"}])
 
     start = date(2023, 12, 20)
-    unusable = [{"STATION": "A", "DATE": day} for day in ("2024-02-30", "2024-1-5", "2024-01-05 ", None)]
+    unusable = [
+        {"STATION": "A", "DATE": day} for day in ("2024-02-30", "2024-1-5", "2024-01-05 ", None)
+    ]
     unusable += [{"STATION": "", "DATE": "2024-01-05"}, {"station": "A", "DATE": "2024-01-05"}, {}]
     pages = [
         ("east", "main", 2, page("A", start, 40)),
@@ -301,12 +341,21 @@ def transit_files():
         return f"{key},{name},{latitude:.6f},{longitude:.6f},{accessible}\n"
 
     head = "stop_id, stop_name ,stop_lat,stop_lon,wheelchair_boarding\n"
-    first = head + stop("01", "Mill", 0.5, 0.5, 1) + stop("02", "Pier", 0.2, 2.5) + "03,Same,38.5,-90.5\n"
+    first = (
+        head
+        + stop("01", "Mill", 0.5, 0.5, 1)
+        + stop("02", "Pier", 0.2, 2.5)
+        + "03,Same,38.5,-90.5\n"
+    )
     second = head + stop("01", "Old", 9, 9) + stop("01", '"Mill, East"', 0.5, 0.5, 1)
     second += stop("02", "", 0.3, 2.5) + "03,Same,38.50,-9.05e1\n" + stop("", "No id", 0.5, 0.5)
-    second += stop("04", "Lake", 1.3, 0.3) + "05,Zero,0,0\n06,Text,north,-90\n07,Short\n08,Far, 44 ,-87\n"
-    routes = "route_id,route_short_name,route_long_name,route_type,route_id\nR1,1,Loop,3,x\nR1,1,,0\nR2,2,B,\n,3,C,1\n"
-    trips = "\N{BYTE ORDER MARK}trip_id,route_id,service_id\r\n1,R1,WK\r\n1,R1,WK\r\n2,R2,\r\n3,R9,WK\r\n4,,WK"
+    second += (
+        stop("04", "Lake", 1.3, 0.3) + "05,Zero,0,0\n06,Text,north,-90\n07,Short\n08,Far, 44 ,-87\n"
+    )
+    routes = "route_id,route_short_name,route_long_name,route_type,route_id\n"
+    routes += "R1,1,Loop,3,x\nR1,1,,0\nR2,2,B,\n,3,C,1\n"
+    trips = "\N{BYTE ORDER MARK}trip_id,route_id,service_id\r\n"
+    trips += "1,R1,WK\r\n1,R1,WK\r\n2,R2,\r\n3,R9,WK\r\n4,,WK"
     whole = {"stops.txt": first, "routes.txt": routes, "trips.txt": trips, "notes.txt": None}
     deliveries = [
         ("bus", at(1), whole),

@@ -65,10 +65,22 @@ def shape_file(shapes):
 @pytest.mark.parametrize(
     ("table", "name", "fields"),
     [
-        ("incident_files", "2/north side/May2024.csv", {"agency": "north side", "file_name": "May2024.csv"}),
+        (
+            "incident_files",
+            "2/north side/May2024.csv",
+            {"agency": "north side", "file_name": "May2024.csv"},
+        ),
         ("census_files", "tracts.json", {"body": "é"}),
-        ("weather_pages", "east/main/200.json", {"site": "east", "station_role": "main", "page_offset": 200}),
-        ("transit_files", "bus/20250106T090000Z/stops.txt", {"fetched_at": datetime(2025, 1, 6, 9, tzinfo=UTC)}),
+        (
+            "weather_pages",
+            "east/main/200.json",
+            {"site": "east", "station_role": "main", "page_offset": 200},
+        ),
+        (
+            "transit_files",
+            "bus/20250106T090000Z/stops.txt",
+            {"fetched_at": datetime(2025, 1, 6, 9, tzinfo=UTC)},
+        ),
     ],
 )
 def test_landed_folders_read_as_source_tables(spark, tmp_path, table, name, fields):
@@ -97,17 +109,23 @@ def test_shapefiles_come_in_degrees_with_their_attributes_decoded(spark, tmp_pat
         "in/Lots.prj": UTM_PRJ,
         "readme.txt": "no layer",
     }
-    owners = {"owners.dbf": attribute_table([" Café       7".encode()] * 2500), "owners.cpg": "utf-8"}
+    owners = {
+        "owners.dbf": attribute_table([" Café       7".encode()] * 2500), "owners.cpg": "utf-8"
+    }
     land(tmp_path, "lots.zip", zipped(lots))
     land(tmp_path, "owners.zip", zipped(owners))
 
-    found = keyed(shapefile.read_archives(landing.landed_files(spark, str(tmp_path))), "layer", "record")
+    found = keyed(
+        shapefile.read_archives(landing.landed_files(spark, str(tmp_path))), "layer", "record"
+    )
     assert found.keys() == {("Lots", 0), ("Lots", 2), *(("owners", n) for n in range(2500))}
     assert dict(found["Lots", 0]["attributes"]) == {"NAME": "Café", "VALUE": "12.5"}
     assert dict(found["Lots", 2]["attributes"]) == {"NAME": None, "VALUE": None}
     assert dict(found["owners", 2499]["attributes"]) == {"NAME": "Café", "VALUE": "7"}
     assert found["Lots", 2]["rings"] is None and found["owners", 0]["rings"] is None
-    np.testing.assert_allclose(plain.points_of(found["Lots", 0]["rings"]), rings, atol=1e-10, rtol=0)
+    np.testing.assert_allclose(
+        plain.points_of(found["Lots", 0]["rings"]), rings, atol=1e-10, rtol=0
+    )
 
 
 def test_an_unknown_projection_is_refused():
@@ -137,7 +155,9 @@ def test_a_layer_nests_its_holes_and_reads_back_unchanged(spark, tmp_path):
     assert keyed(outcome.table, "name") == keyed(shapes, "name")
     assert outcome.figures == {"rows": 2, "with_geometry": 1}
 
-    lines = (line for part in tmp_path.glob("layer/part*") for line in part.read_bytes().splitlines())
+    lines = (
+        line for part in tmp_path.glob("layer/part*") for line in part.read_bytes().splitlines()
+    )
     written = {f["properties"]["name"]: f["geometry"] for f in map(json.loads, lines)}
     areas = [[-plain.area([ring]) for ring in polygon] for polygon in written["É"]["coordinates"]]
     assert areas == [[81, -49], [9, -1]] and written["none"] is None

@@ -28,7 +28,9 @@ def check(spark, settings, request):
 
 def test_numbers(check):
     numbers = {"1": 1, " -2.5\t\n": -2.5, "+.5": 0.5, "7.": 7, "1E-2": 0.01}
-    others = [None, "", ".", "nan", "inf", "1e999", "1,200", "$5", "1f", "0x1p3", "1 2", "١", "\x001"]
+    others = [
+        None, "", ".", "nan", "inf", "1e999", "1,200", "$5", "1f", "0x1p3", "1 2", "١", "\x001"
+    ]
     check(text.number, numbers | dict.fromkeys(others))
 
 
@@ -62,7 +64,9 @@ def test_reported_dates(check):
 
 
 def test_hours(check):
-    check(dates.hour_of_day, {"00:00": 0, "23:59:59": 23, "24:00": None, "7:30": None, "07:30 ": None})
+    check(
+        dates.hour_of_day, {"00:00": 0, "23:59:59": 23, "24:00": None, "7:30": None, "07:30 ": None}
+    )
 
 
 def test_weeks_start_on_sunday(check):
@@ -77,7 +81,9 @@ def test_utc_date_ignores_the_session_time_zone(check, settings):
 
 
 def test_only_one_whole_json_array_is_accepted(check):
-    broken = [None, "", "null", '["a"]', '[["a"]', '[["a"]] x', '[["a"]],[]', '[["a"],null]', "[['a']]"]
+    broken = [
+        None, "", "null", '["a"]', '[["a"]', '[["a"]] x', '[["a"]],[]', '[["a"],null]', "[['a']]"
+    ]
     cases = {' [["a", null], []]\n': [["a", None], []], "[]": []} | dict.fromkeys(broken)
     check(lambda body: complete_array(body, "array<string>"), cases)
 
@@ -91,7 +97,9 @@ def test_ratios_round_halves_away_from_zero(check):
     def rounded(top, bottom):
         return float((Decimal(top) / bottom).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    cases = {(top, bottom): rounded(top, bottom) for top in range(-210, 210) for bottom in (3, 8, 200)}
+    cases = {
+        (top, bottom): rounded(top, bottom) for top in range(-210, 210) for bottom in (3, 8, 200)
+    }
     check(
         lambda pair: exact.rounded_ratio(f"{pair}.top", f"{pair}.bottom", 2),
         cases | {(1, 0): None, (None, 1): None},
@@ -132,7 +140,20 @@ def parsed_files(spark, bodies):
 
 def test_csv_parsing_agrees_with_the_standard_library_on_random_text(spark):
     random = Random(1)
-    pieces = [b"a", b"a", b" ", b",", b'"', b'"', b"\n", b"\r\n", b"\\", b"\xc3\xa9", b"\xed\xa0", b"\xf0\x9f"]
+    pieces = [
+        b"a",
+        b"a",
+        b" ",
+        b",",
+        b'"',
+        b'"',
+        b"\n",
+        b"\r\n",
+        b"\\",
+        b"\xc3\xa9",
+        b"\xed\xa0",
+        b"\xf0\x9f",
+    ]
     starts = [b"", b"a,b,c\n", b"\xef\xbb\xbf"]
     bodies = [
         random.choice(starts) + b"".join(random.choices(pieces, k=random.randrange(16)))

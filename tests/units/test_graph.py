@@ -16,7 +16,9 @@ def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, links_per_task
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(501, 700))]
     links += [(700, 701), (701, 700), (702, 702)]
     found = with_component(
-        spark.range(704).toDF("node"), spark.createDataFrame(links, "a long, b long"), links_per_task
+        spark.range(704).toDF("node"), spark.createDataFrame(
+            links, "a long, b long"
+        ), links_per_task
     )
     groups = grouped(found.collect(), lambda row: row.component).values()
     expected = [range(500), range(500, 700), (700, 701), (702,), (703,)]
@@ -35,7 +37,9 @@ def test_nearest_sources_on_a_grid(spark, links_per_task):
     links.append(("island", "reef", 1, 99.0, 99.0))
     sources = {"b": (0, 0), "a": (2, 6)}
     found = nearest_sources(
-        spark.createDataFrame([(str(at), name) for name, at in sources.items()], ["node", "source"]),
+        spark.createDataFrame(
+            [(str(at), name) for name, at in sources.items()], ["node", "source"]
+        ),
         spark.createDataFrame(links, "a string, b string, length int, x double, y double"),
         links_per_task,
     )
@@ -47,7 +51,9 @@ def test_nearest_sources_on_a_grid(spark, links_per_task):
 
 def test_stacked_shapes_are_neighbors_without_being_paired_off(spark):
     shapes = [(f"copy {number}", [box(0, 0, 1, 1)]) for number in range(200)]
-    shapes += [("side", [box(1, 0, 2, 1)]), ("next", [box(2, 0, 3, 1)]), ("corner", [box(3, 1, 4, 2)])]
+    shapes += [
+        ("side", [box(1, 0, 2, 1)]), ("next", [box(2, 0, 3, 1)]), ("corner", [box(3, 1, 4, 2)])
+    ]
     links = border_links(spark.createDataFrame(shapes, f"node string, rings {RINGS}"))
     assert links.count() < 5 * len(shapes)
 

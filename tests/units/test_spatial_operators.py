@@ -40,7 +40,9 @@ KNOWN = {
 
 
 def tiled(spark, shapes, key):
-    return cut_into_tiles(spark.createDataFrame(shapes.items(), f"{key} string, rings {RINGS}"), 0.01)
+    return cut_into_tiles(
+        spark.createDataFrame(shapes.items(), f"{key} string, rings {RINGS}"), 0.01
+    )
 
 
 def overlaid(spark, ones, others):
@@ -75,7 +77,9 @@ def test_projection_is_right_to_a_micrometre_across_the_region(spark, system, gr
 
 
 def test_shared_areas_of_known_shapes(spark):
-    found = overlaid(spark, *({name: case[side] for name, case in KNOWN.items()} for side in (0, 1)))
+    found = overlaid(
+        spark, *({name: case[side] for name, case in KNOWN.items()} for side in (0, 1))
+    )
     for name, (_, _, area, _) in KNOWN.items():
         assert found.get((name, name), 0) == pytest.approx(area), name
 
@@ -159,5 +163,7 @@ def test_nearest_site_is_exact_for_crowds_remote_places_and_ties(spark, either_j
 @pytest.mark.parametrize("sites", [[], [(3.0, 4.0, "only")]])
 def test_nearest_site_with_at_most_one_site(spark, sites):
     places = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
-    found = nearest_site(places, spark.createDataFrame(sites, "x double, y double, n string"), ["n"])
+    found = nearest_site(
+        places, spark.createDataFrame(sites, "x double, y double, n string"), ["n"]
+    )
     assert found.collect() == [(0.0, 0.0, "only", 5.0)] * len(sites)

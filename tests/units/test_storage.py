@@ -19,7 +19,9 @@ def add(changes, path, change_id):
     def summed(stored, arrived):
         return stored.unionByName(arrived).groupBy("month").agg(F.sum("total").alias("total"))
 
-    return sorted(storage.merge_partitions(changes, path, ["month"], summed, change_id).table.collect())
+    return sorted(
+        storage.merge_partitions(changes, path, ["month"], summed, change_id).table.collect()
+    )
 
 
 @pytest.fixture
@@ -91,7 +93,9 @@ def test_a_folder_that_exists_is_never_taken_for_ones_own(spark, tmp_path):
 
 def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
     def cluster(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(
+            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str
+        )
         return SimpleNamespace(conf=conf, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"

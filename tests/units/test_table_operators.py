@@ -17,12 +17,17 @@ from tests.support.plain_jobs import edits_between
 @pytest.fixture
 def many_slices(settings):
     settings(
-        {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "9",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
 
 
 def test_a_hot_group_is_cut_into_slices_and_keeps_its_order(spark, many_slices):
-    rows = [("hot", turn, None if turn % 7 == 0 else turn) for turn in range(300)] + [("rare", 0, 5)]
+    rows = (
+        [("hot", turn, None if turn % 7 == 0 else turn) for turn in range(300)] + [("rare", 0, 5)]
+    )
     frame = spark.createDataFrame(rows, "key string, turn int, value int")
     sizes = ordering.with_slices(frame, ["key", "turn"]).groupBy("slice").count().collect()
     assert max(size for _, size in sizes) < 100
@@ -35,7 +40,10 @@ def test_a_hot_group_is_cut_into_slices_and_keeps_its_order(spark, many_slices):
 
 def test_standings_across_slices(spark, many_slices):
     random = Random(1)
-    rows = [(random.choice("aaab"), random.choice([0.0, random.randint(-40, 40) / 4])) for _ in range(400)]
+    rows = [
+        (random.choice("aaab"), random.choice([0.0, random.randint(-40, 40) / 4]))
+        for _ in range(400)
+    ]
     found = ordering.with_standing(spark.createDataFrame(rows, ["key", "value"]), ["key"], "value")
     assert found.count() == len(rows)
     for key, value, *standing in found.collect():
@@ -58,7 +66,9 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(90_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id)")
+    rows = spark.range(90_000, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "hash(id)"
+    )
     lookup = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
     assert "skew=true" in executed_plan(look_up(rows, lookup, "key"))
 
@@ -92,7 +102,9 @@ def test_scaling_of_varying_constant_and_empty_columns(spark):
 
 
 def test_rules_count_violations_but_not_nulls(spark):
-    frame = spark.createDataFrame([(None, 0.5), (None, 2.0), ("a", None)], "key string, share double")
+    frame = spark.createDataFrame(
+        [(None, 0.5), (None, 2.0), ("a", None)], "key string, share double"
+    )
     in_range = profiling.check_rules(frame, in_range=F.col("share").between(0, 1))
     assert in_range.collect() == [("in_range", 3, 1, False)]
     assert profiling.check_grain(frame, ["key"], "unique").collect() == [("unique", 3, 2, False)]
