@@ -90,9 +90,15 @@ def _verdicts(counts: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
     """Non-null keys in several rows: `key_value`, `row_count` and `version_count`.
 
-    Versions are the different rows among them, so plain copies have one.
+    Versions are the different rows among them, so plain copies have one. Rows are told apart by
+    128 bits of hash, so that only those and the key are shuffled.
     """
-    keyed = rows.withColumn("key_value", key).where(F.isnotnull("key_value"))
+    # A hash passes over nulls and over the bounds of inner arrays, so both are spelled out.
+    parts = [*rows.columns, *map(F.isnull, rows.columns)]
+    nested = (name for name, kind in rows.dtypes if kind.startswith("array<array"))
+    parts += (F.transform(name, F.array_size) for name in nested)
+    hashes = (F.xxhash64(F.lit(salt), *parts).alias(f"hash_{salt}") for salt in (1, 2))
+    keyed = rows.select(key.alias("key_value"), *hashes).where(F.isnotnull("key_value"))
     versions = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy("key_value")

@@ -1,6 +1,7 @@
 """Exact distance joins between points with plane coordinates x and y."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +31,43 @@ def _bounds() -> list[Column]:
     return [pick(axis).alias(f"{axis}_{name}") for axis in "xy" for name, pick in extremes.items()]
 
 
-def weight_within(centres: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+@dataclass(frozen=True)
+class PointIndex:
+    """Stored points, ready for searches within `radius`."""
+
+    points: DataFrame
+    count: int
+    radius: float
+
+
+@dataclass(frozen=True)
+class SiteTree:
+    """Stored sites in a tree of ever smaller cells, as deep as their densest spot needs."""
+
+    sites: DataFrame
+    count: int
+    depth: int
+    labels: Sequence[str]
+
+
+def index_points(points: DataFrame, radius: float) -> PointIndex:
+    """Prepare points with a `weight` for `weight_within`."""
+    box_size = radius / 2**_BOX_BITS
+    stored, measured = measured_checkpoint(
+        points.withColumns({f"box_{axis}": F.floor(F.col(axis) / box_size) for axis in "xy"}),
+        rows=F.count("*"),
+    )
+    return PointIndex(stored, measured["rows"], radius)
+
+
+def weight_within(centres: DataFrame, index: PointIndex) -> DataFrame:
     """For each different centre with points in reach: x, y and their summed `weight`.
 
     Points are first summed up in small boxes. A centre takes the sum of a box that lies wholly
     in its circle and looks at single points only in boxes on the rim, so its work does not grow
     in step with the crowd around it.
     """
-    box_size = radius / 2**_BOX_BITS
-    points, measured = measured_checkpoint(
-        points.withColumns({f"box_{axis}": F.floor(F.col(axis) / box_size) for axis in "xy"}),
-        rows=F.count("*"),
-    )
-    size_bytes = measured["rows"] * _BYTES_PER_ROW
+    points, radius, size_bytes = index.points, index.radius, index.count * _BYTES_PER_ROW
     boxes = points.groupBy("box_x", "box_y").agg(F.sum("weight").alias("weight"), *_bounds())
 
     probes = centres.select("x", "y").distinct()
@@ -65,16 +90,8 @@ def weight_within(centres: DataFrame, points: DataFrame, radius: float) -> DataF
     return whole.unionByName(on_rim).groupBy("x", "y").agg(F.sum("weight").alias("weight"))
 
 
-def nearest_site(places: DataFrame, sites: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """For each different place: x, y, the `labels` of the nearest site and its `distance`.
-
-    There is no distance limit. Of equally near sites the one with the smallest labels wins, nulls
-    last. Without sites there are no rows.
-
-    The sites form a tree of ever smaller boxes that is as deep as their densest spot needs. All
-    places descend it together, one join per level, keeping only the boxes that could beat a site
-    they have already seen. A place thus meets a few boxes per level, however remote it is.
-    """
+def index_sites(sites: DataFrame, labels: Sequence[str]) -> SiteTree:
+    """Prepare sites, named by their `labels`, for `nearest_site`."""
     precedence = {}
     for label in labels:
         precedence |= {f"no_{label}": F.isnull(label), label: label}
@@ -89,15 +106,25 @@ def nearest_site(places: DataFrame, sites: DataFrame, labels: Sequence[str]) ->
     sites = sites.withColumns(
         {f"grid_{axis}": F.floor((F.col(axis) - (extent[axis] or 0.0)) / unit) for axis in "xy"}
     )
-    depth = _tree_depth(sites)
+    return SiteTree(sites, extent["rows"], _tree_depth(sites), labels)
 
+
+def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
+    """For each different place: x, y, the labels of the nearest site and its `distance`.
+
+    There is no distance limit. Of equally near sites the one with the smallest labels wins, nulls
+    last. Without sites there are no rows.
+
+    All places descend the tree together, one join per level, keeping only the cells that could beat
+    a site they have already seen. A place thus meets a few cells per level, however remote it is.
+    """
     at_root = computed_once(parent=F.lit(0).cast("long"), bound=F.lit(float("inf")))
     candidates = fanned_out(places.select("x", "y").distinct(), "x", "y").select("*", at_root)
     to_anchor = F.expr("least(bound, pow(anchor.x - x, 2) + pow(anchor.y - y, 2))")
-    for level in range(1, depth + 1):
+    for level in range(1, tree.depth + 1):
         # The upper levels, whose few cells all places pass through, are always small.
-        most_boxes = min(extent["rows"], 4 ** (_LEVEL_BITS * level))
-        boxes = sized_for_join(_boxes(sites, level), most_boxes * _BYTES_PER_ROW)
+        most_boxes = min(tree.count, 4 ** (_LEVEL_BITS * level))
+        boxes = sized_for_join(_boxes(tree.sites, level), most_boxes * _BYTES_PER_ROW)
         candidates = (
             candidates.join(boxes, "parent")
             .withColumn("nearest", F.expr(_NEAREST))
@@ -107,14 +134,16 @@ def nearest_site(places: DataFrame, sites: DataFrame, labels: Sequence[str]) ->
             .select("x", "y", "bound", F.col("cell").alias("parent"))
         )
 
-    leaves = sites.select(_cell(depth).alias("parent"), F.struct("x", "y").alias("at"), "site")
+    leaves = tree.sites.select(
+        _cell(tree.depth).alias("parent"), F.struct("x", "y").alias("at"), "site"
+    )
     squared = F.expr("pow(at.x - x, 2) + pow(at.y - y, 2)")
     return (
-        candidates.join(sized_for_join(leaves, extent["rows"] * _BYTES_PER_ROW), "parent")
+        candidates.join(sized_for_join(leaves, tree.count * _BYTES_PER_ROW), "parent")
         .where(squared <= F.col("bound"))
         .groupBy("x", "y")
         .agg(F.min(named_struct(distance=F.sqrt(squared), site="site")).alias("best"))
-        .select("x", "y", *(f"best.site.{label}" for label in labels), "best.distance")
+        .select("x", "y", *(f"best.site.{label}" for label in tree.labels), "best.distance")
     )
 
 

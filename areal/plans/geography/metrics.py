@@ -19,7 +19,9 @@ METRICS_SCHEMA = """
 def weighted_mean(value: str) -> Column:
     """Aggregate: the mean by `area_weight`. A tract without the value takes its weight along."""
     weight = F.col("area_weight")
-    return F.try_divide(F.sum(F.col(value) * weight), F.sum(F.when(F.isnotnull(value), weight)))
+    mean = F.try_divide(F.sum(F.col(value) * weight), F.sum(F.when(F.isnotnull(value), weight)))
+    # Without the bounds, neighborhoods within one tract would differ in their last bit.
+    return F.least(F.greatest(mean, F.min(value)), F.max(value))
 
 
 def apportioned(value: str) -> Column:
@@ -48,8 +50,7 @@ def census_metrics(weights: DataFrame, census: DataFrame, flood_shares: DataFram
 
 def tract_incomes(weights: DataFrame, census: DataFrame) -> DataFrame:
     """Income in whole dollars and the tracts behind it, where any tract reports an income."""
-    # Rounding twice keeps the noise of the weights from pulling an exact half downwards.
-    income = F.round(F.round(weighted_mean("median_income"), 7))
+    income = F.round(weighted_mean("median_income"))
     incomes = _per_neighborhood(
         weights, census, median_income_weighted=income, tract_count=F.count("median_income")
     )

@@ -57,11 +57,18 @@ def flood_tiles(flood_zones: DataFrame) -> Tiles:
     return cut_into_tiles(_in_metres(flood_zones, "fld_ar_id", "fld_zone"), SMALLEST_CELL_METRES)
 
 
+def _overlaps(left: Tiles, right: Tiles, keys: Sequence[str], whole: str) -> DataFrame:
+    """The `shared_areas` beyond slivers. One that is the `whole` but for noise is exactly that."""
+    shared = F.col("shared_area")
+    exact = F.when(shared > F.col(whole) * (1 - 1e-10), F.col(whole)).otherwise(shared)
+    pairs = shared_areas(left, right, keys).withColumn("shared_area", exact)
+    return pairs.where(shared > _LARGEST_SLIVER)
+
+
 def tract_weights(tracts: Tiles, boundaries: Tiles) -> DataFrame:
     """One row per overlapping tract and neighborhood; `area_weight` is its share of the tract."""
     keys = ["geoid", "countyfp", "neighborhood_id", "neighborhood_name", "tract_area_m2"]
-    pairs = shared_areas(tracts, boundaries, keys).where(F.col("shared_area") > _LARGEST_SLIVER)
-    return pairs.select(
+    return _overlaps(tracts, boundaries, keys, whole="tract_area_m2").select(
         *keys,
         F.col("shared_area").alias("intersect_area_m2"),
         F.try_divide("shared_area", "tract_area_m2").alias("area_weight"),
@@ -74,9 +81,8 @@ def flood_shares(flood_zones: Tiles, boundaries: Tiles, *by: str) -> DataFrame:
     Shapes that overlap each other each count, so a share can exceed 1.
     """
     keys = ["neighborhood_name", "neighborhood_area_m2", *by]
-    pairs = shared_areas(flood_zones, boundaries, [*keys, "fld_ar_id"])
     return (
-        pairs.where(F.col("shared_area") > _LARGEST_SLIVER)
+        _overlaps(flood_zones, boundaries, [*keys, "fld_ar_id"], whole="neighborhood_area_m2")
         .groupBy(*keys)
         .agg(F.count("*").alias("shape_count"), F.sum("shared_area").alias("flood_area_m2"))
         .withColumn("flood_share", F.try_divide("flood_area_m2", "neighborhood_area_m2"))

@@ -15,6 +15,7 @@ from areal.functions.text import header_key, number
 from areal.jobs import Outcome, side_by_side
 from areal.operators.lookup import stamp
 from areal.operators.ordering import with_previous
+from areal.operators.records import explode_records, has_giants
 from areal.plans.incidents.rules import COLUMNS, COORDINATES, MONTH, code_list
 from areal.sources import storage
 from areal.sources.scratch import checkpoint, measured_checkpoint, scratch_path
@@ -120,10 +121,11 @@ def _first_value(places: str) -> Column:
              WHEN size({places}) > 1 THEN get(fields, get({filled}, 0)) END""")
 
 
-def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:
+def incident_rows(files: DataFrame, code_lists: DataFrame, spread: bool = False) -> DataFrame:
     """One canonical row per data record of the given usable files.
 
-    Where several columns of a file mean the same thing, the first with a value counts.
+    Where several columns of a file mean the same thing, the first with a value counts. With
+    `spread`, records are shuffled before they are parsed, to share out the largest files.
     """
 
     def places_of(name: Column) -> Column:
@@ -135,17 +137,12 @@ def incident_rows(files: DataFrame, code_lists: DataFrame) -> DataFrame:
 
     origin = ["agency", "file_id", "landed_at"]
     places = F.transform(F.lit(list(COLUMNS)), places_of).alias("places")
-    return (
-        with_target_columns(files, code_lists)
-        .select(*origin, *_file_month(), places, "text")
-        .withColumn("record", F.explode(csv_text.data_records("text")))
-        .select(*origin, *MONTH, "places", computed_once(fields=csv_text.fields("record")))
-        .select(
-            *(typed(index, name) for index, name in enumerate(COLUMNS)),
-            *origin,
-            F.current_timestamp().alias("ingested_at"),
-            *MONTH,
-        )
+    texts = with_target_columns(files, code_lists).select(*origin, *_file_month(), places, "text")
+    return explode_records(texts, spread_by=["file_id"] if spread else []).select(
+        *(typed(index, name) for index, name in enumerate(COLUMNS)),
+        *origin,
+        F.current_timestamp().alias("ingested_at"),
+        *MONTH,
     )
 
 
@@ -173,7 +170,10 @@ def ingest_incidents(
     """
     spark = files.sparkSession
     inspected, seen = measured_checkpoint(
-        inspect_files(files), files=F.count("*"), unusable_files=F.count("fault")
+        inspect_files(files),
+        files=F.count("*"),
+        unusable_files=F.count("fault"),
+        has_giants=has_giants(spark, "record_count"),
     )
     storage.finish_merges(spark, path, MONTH)
     if storage.has_table(spark, path):
@@ -187,7 +187,7 @@ def ingest_incidents(
         return arrived.unionByName(kept.join(loaded, AGENCY_MONTH, "anti"))
 
     def store_rows() -> Outcome:
-        rows = incident_rows(files.join(loaded, "file_id", "semi"), code_lists)
+        rows = incident_rows(files.join(loaded, "file_id", "semi"), code_lists, seen["has_giants"])
         if seen["files"] == seen["unusable_files"]:
             return storage.keep_table(rows, path, "no file was usable")
         return storage.merge_partitions(rows, path, MONTH, replace_months, touched=loaded)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from areal.functions.exact import exact_sum
 from areal.functions.projection import DEGREES, UTM_METRES, convert_points
 from areal.functions.text import is_yes
+from areal.jobs import side_by_side
 from areal.operators.containment import distinct_shapes, with_containing_shape
 from areal.operators.lookup import look_up
-from areal.operators.proximity import nearest_site, weight_within
+from areal.operators.proximity import index_points, index_sites, nearest_site, weight_within
 from areal.operators.tiles import cut_into_tiles
 from areal.plans.geography.region import SMALLEST_CELL_DEGREES
 from areal.plans.incidents.places import incident_spots
@@ -51,19 +52,25 @@ def flood_exposure(parcels: DataFrame, flood_zones: DataFrame) -> DataFrame:
 
 def nearest_stops(parcels: DataFrame, stops: DataFrame) -> DataFrame:
     """Each located parcel with the stop nearest to it in a straight line, and the metres to it."""
-    places = _located_in_metres(parcels, "parcel_id", "address")
     sites = convert_points(stop_points(stops), DEGREES, UTM_METRES)
-    nearest = nearest_site(places, sites, ["agency", "stop_id"])
-    return look_up(places, nearest, ["x", "y"]).select(
+    places, tree = side_by_side(
+        parcels.sparkSession,
+        lambda: _located_in_metres(parcels, "parcel_id", "address"),
+        lambda: index_sites(sites, ["agency", "stop_id"]),
+    )
+    return look_up(places, nearest_site(places, tree), ["x", "y"]).select(
         "parcel_id", "address", "agency", "stop_id", F.col("distance").alias("distance_m")
     )
 
 
 def nearby_incidents(parcels: DataFrame, incidents: DataFrame, metres: float = 100) -> DataFrame:
     """Each located parcel with the number of counted incidents within `metres` of its centroid."""
-    places = _located_in_metres(parcels, "parcel_id", "address", "is_vacant")
-    counts = weight_within(places, incident_spots(incidents), metres)
-    return look_up(places, counts, ["x", "y"]).select(
+    places, spots = side_by_side(
+        parcels.sparkSession,
+        lambda: _located_in_metres(parcels, "parcel_id", "address", "is_vacant"),
+        lambda: index_points(incident_spots(incidents), metres),
+    )
+    return look_up(places, weight_within(places, spots), ["x", "y"]).select(
         "parcel_id",
         "address",
         is_yes("is_vacant").alias("vacant"),

@@ -14,8 +14,7 @@ from areal.plans.incidents.features import COUNTS, GRAIN, load_crime_features
 from areal.plans.parcels.features import load_parcel_features
 from areal.plans.serving.features import TARGET, feature_table, is_within_unit_range
 from areal.plans.serving.livability import with_scores
-from areal.plans.serving.summary import neighborhood_profiles, regional_weather
-from areal.plans.weather.ingest import load_weather_days
+from areal.plans.serving.summary import load_regional_weather, neighborhood_profiles
 from areal.sources.scratch import checkpoint
 
 
@@ -85,7 +84,7 @@ def load_derived_tables(spark: SparkSession, data_dir: str) -> DerivedTables:
         spark,
         lambda: checkpoint(load_crime_features(spark, data_dir)),
         lambda: checkpoint(load_parcel_features(spark, data_dir)),
-        lambda: checkpoint(regional_weather(load_weather_days(spark, data_dir))),
+        lambda: load_regional_weather(spark, data_dir),
     )
     summary = checkpoint(stamp(neighborhood_profiles(crime, parcels), weather))
     return DerivedTables(crime, parcels, with_scores(summary), feature_table(summary))

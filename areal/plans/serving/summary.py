@@ -15,6 +15,7 @@ from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.storage import read_table, write_table
 
 _CENSUS_FIGURES = ("median_income", "housing_cost_burden", "flood_zone_pct")
+_WEATHER_MEASURES = ("tmax_f", "tmin_f", "prcp", "snow")
 
 
 def neighborhood_profiles(crime_features: DataFrame, parcel_features: DataFrame) -> DataFrame:
@@ -78,12 +79,17 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(neighborhood_profiles(crime, parcels))
 
 
+def load_regional_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `regional_weather` of a folder of source tables, computed once for reuse."""
+    return checkpoint(regional_weather(load_weather_days(spark, data_dir, _WEATHER_MEASURES)))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a folder of source tables, computed once for reuse."""
     profiles, weather = side_by_side(
         spark,
         lambda: load_profiles(spark, data_dir),
-        lambda: checkpoint(regional_weather(load_weather_days(spark, data_dir))),
+        lambda: load_regional_weather(spark, data_dir),
     )
     return stamp(profiles, weather)
 
@@ -94,7 +100,7 @@ def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = {
         f"{folder}/crime": load_crime_features,
         f"{folder}/parcels": load_parcel_features,
-        f"{folder}/weather": load_weather_days,
+        f"{folder}/weather": partial(load_weather_days, measures=_WEATHER_MEASURES),
     }
 
     def store(path: str) -> Outcome:

@@ -10,6 +10,7 @@ from areal.functions.columns import computed_once
 from areal.functions.text import trimmed
 from areal.jobs import Outcome
 from areal.operators.latest import latest_per_key
+from areal.operators.records import explode_records
 from areal.sources.scratch import scratch_path
 from areal.sources.storage import write_table
 from areal.sources.tables import load
@@ -94,10 +95,11 @@ def with_verdict(files: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(files: DataFrame, table: FeedTable) -> DataFrame:
+def feed_records(files: DataFrame, table: FeedTable, spread: bool = True) -> DataFrame:
     """Replace the `body` of acceptable files by each record's `position` and the table's columns.
 
-    All are untrimmed text, so ids keep their leading zeros; empty and absent fields are null.
+    All are untrimmed text, so ids keep their leading zeros; empty and absent fields are null. With
+    `spread`, records are shuffled before they are parsed, to share out the largest files.
     """
     carried = [name for name in files.columns if name != "body"]
     places = F.transform(F.lit(table.columns), lambda name: F.array_position("header", name) - 1)
@@ -105,14 +107,13 @@ def feed_records(files: DataFrame, table: FeedTable) -> DataFrame:
         F.nullif(F.get("fields", F.get("places", index)), F.lit("")).alias(name)
         for index, name in enumerate(table.columns)
     )
-    return (
+    texts = (
         files.withColumn("text", csv_text.decoded("body"))
         .select("*", computed_once(header=F.transform(csv_text.header("text"), trimmed)))
-        .withColumn("places", places.cast("array<int>"))
-        .select("*", F.posexplode(csv_text.data_records("text")).alias("position", "record"))
-        .select(*carried, "position", "places", computed_once(fields=csv_text.fields("record")))
-        .select(*carried, "position", *values)
+        .select(*carried, places.cast("array<int>").alias("places"), "text")
     )
+    records = explode_records(texts, spread_by=DELIVERY if spread else [])
+    return records.select(*carried, "position", *values)
 
 
 def current_rows(files: DataFrame, table: FeedTable) -> DataFrame:

@@ -17,6 +17,7 @@ from areal.functions.dates import utc_date
 from areal.jobs import CheckError, Outcome, side_by_side
 from areal.operators.latest import latest_per_key
 from areal.operators.ordering import with_previous
+from areal.operators.records import has_giants
 from areal.plans.transit.feeds import (
     DELIVERY,
     TABLES,
@@ -118,17 +119,23 @@ def ingest_feeds(files: DataFrame, folder: str, force: bool = False) -> Outcome:
     is made up for by the next. A recorded delivery is not loaded again; `force` loads all of
     `files`, changed or not. Returns the `table_statuses` of all recorded deliveries.
     """
-    record_path = f"{folder}/deliveries"
+    spark, record_path = files.sparkSession, f"{folder}/deliveries"
     judged = _judged(deliveries_of(inspect_members(files)), record_path, force)
     per_table = {
         name: F.zeroifnull(F.sum(F.when(F.col("table_name") == name, F.col("row_count"))))
         for name in (table.name for table in TABLES)
     }
-    snapshots, rows = measured_checkpoint(_due_snapshots(judged), **per_table)
-    side_by_side(
-        files.sparkSession,
-        *(partial(_store, files, snapshots, table, rows[table.name], folder) for table in TABLES),
+    snapshots, rows = measured_checkpoint(
+        _due_snapshots(judged), **per_table, spread=has_giants(spark, "row_count")
     )
+    spread = rows.pop("spread")
+
+    def store(table: FeedTable) -> None:
+        due = snapshots.where(F.col("table_name") == table.name)
+        records = feed_records(members_of(files, table).join(due, DELIVERY, "semi"), table, spread)
+        _replace_snapshots(records, due, rows[table.name], f"{folder}/{table.name}")
+
+    side_by_side(spark, *(partial(store, table) for table in TABLES))
 
     record = storage.merge_partitions(
         judged.where("due").drop("due").withColumn("fetch_date", utc_date("fetched_at")),
@@ -168,20 +175,14 @@ def _due_snapshots(judged: DataFrame) -> DataFrame:
     return latest_per_key(dated, [*_SNAPSHOT, "table_name"], ["fetched_at"]).where("due")
 
 
-def _store(
-    files: DataFrame, snapshots: DataFrame, table: FeedTable, rows: int, folder: str
-) -> None:
-    """Replace the snapshots of one table, which must then hold the `rows` that were counted."""
-    path, due = f"{folder}/{table.name}", snapshots.where(F.col("table_name") == table.name)
-    records = feed_records(members_of(files, table).join(due, DELIVERY, "semi"), table).select(
-        *DELIVERY,
-        *table.columns,
-        F.col("file_id").alias("source_file_id"),
-        F.current_timestamp().alias("ingested_at"),
-        utc_date("fetched_at").alias("fetch_date"),
+def _replace_snapshots(records: DataFrame, due: DataFrame, rows: int, path: str) -> None:
+    """Store the records of the `due` snapshots, which must come to the `rows` that were counted."""
+    sourced = records.drop("member_name", "position").withColumnRenamed("file_id", "source_file_id")
+    dated = sourced.withColumns(
+        {"ingested_at": F.current_timestamp(), "fetch_date": utc_date("fetched_at")}
     )
     stored = storage.merge_partitions(
-        records,
+        dated,
         path,
         ["fetch_date"],
         lambda kept, arrived: arrived.unionByName(kept.join(due, _SNAPSHOT, "anti")),

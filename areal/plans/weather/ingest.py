@@ -1,5 +1,7 @@
 """Daily weather per station, from the saved pages of a weather service."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +21,23 @@ MONTH = ["obs_year", "obs_month"]
 # Of several records for a station day, the greatest in this order replaces the others whole.
 PRECEDENCE = ["fetched_at", "page_id", "position"]
 
-# The service's keys and their columns: degrees Celsius, millimetres and metres per second.
+# The service's key for each column. It reports degrees Celsius, millimetres and metres per second.
 _MEASURES = {
-    "TMAX": "tmax_c",
-    "TMIN": "tmin_c",
-    "PRCP": "prcp",
-    "SNOW": "snow",
-    "SNWD": "snwd",
-    "AWND": "awnd",
+    "tmax_c": "TMAX",
+    "tmin_c": "TMIN",
+    "tmax_f": "TMAX",
+    "tmin_f": "TMIN",
+    "prcp": "PRCP",
+    "snow": "SNOW",
+    "snwd": "SNWD",
+    "awnd": "AWND",
 }
+_IN_FAHRENHEIT = ("tmax_f", "tmin_f")
 
 
-def fahrenheit(celsius: str) -> Column:
-    """The temperature in the named column, in degrees Fahrenheit."""
-    return F.col(celsius) * 9 / 5 + 32
+def _measure(name: str) -> Column:
+    reported = F.col(_MEASURES[name])
+    return (reported * 9 / 5 + 32 if name in _IN_FAHRENHEIT else reported).alias(name)
 
 
 def _records(*keys: str) -> Column:
@@ -44,26 +49,21 @@ def _date_if_usable(record: Column) -> Column:
     return F.when(record["STATION"] != "", iso_date(record["DATE"]))
 
 
-def observations(pages: DataFrame) -> DataFrame:
-    """Every usable record, typed, with its `PRECEDENCE`; a station day may occur several times."""
-    records = pages.select("*", F.posexplode(_records(*_MEASURES)).alias("position", "record"))
-    measures = {name: number(f"record.{key}") for key, name in _MEASURES.items()}
-    typed = records.select(
-        "*", computed_once(obs_date=_date_if_usable(F.col("record")), **measures)
-    )
+def observations(pages: DataFrame, measures: Collection[str] = _MEASURES) -> DataFrame:
+    """Every usable record, typed, with its `PRECEDENCE`; a station day may occur several times.
+
+    Only the `measures` asked for are parsed and carried along.
+    """
+    keys = dict.fromkeys(_MEASURES[name] for name in measures)
+    records = pages.select("*", F.posexplode(_records(*keys)).alias("position", "record"))
+    numbers = {key: number(f"record.{key}") for key in keys}
+    typed = records.select("*", computed_once(obs_date=_date_if_usable(F.col("record")), **numbers))
     return typed.where(F.isnotnull("obs_date")).select(
         F.col("record.STATION").alias("station_id"),
         "obs_date",
         F.year("obs_date").alias("obs_year"),
         F.month("obs_date").alias("obs_month"),
-        "tmax_c",
-        "tmin_c",
-        fahrenheit("tmax_c").alias("tmax_f"),
-        fahrenheit("tmin_c").alias("tmin_f"),
-        "prcp",
-        "snow",
-        "snwd",
-        "awnd",
+        *map(_measure, measures),
         "site",
         "station_role",
         *PRECEDENCE,
@@ -75,9 +75,9 @@ def latest_observations(records: DataFrame) -> DataFrame:
     return latest_per_key(records, STATION_DAY, PRECEDENCE)
 
 
-def weather_days(pages: DataFrame) -> DataFrame:
+def weather_days(pages: DataFrame, measures: Collection[str] = _MEASURES) -> DataFrame:
     """One row per station and day, in both temperature units."""
-    return latest_observations(observations(pages)).drop(*PRECEDENCE)
+    return latest_observations(observations(pages, measures)).drop(*PRECEDENCE)
 
 
 def faulty_pages(pages: DataFrame) -> DataFrame:
@@ -121,9 +121,9 @@ def ingest_weather(pages: DataFrame, path: str, report_path: str) -> Outcome:
     return outcome.report("weather ingest", **faults)
 
 
-def load_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather_days(spark: SparkSession, data_dir: str, measures: Collection[str]) -> DataFrame:
     """The `weather_days` of a folder of source tables."""
-    return weather_days(load_spread(spark, data_dir, "weather_pages"))
+    return weather_days(load_spread(spark, data_dir, "weather_pages"), measures)
 
 
 def weather_page_faults(spark: SparkSession, data_dir: str) -> DataFrame:

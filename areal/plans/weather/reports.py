@@ -19,15 +19,16 @@ from areal.sources.tables import load
 _FILLED = {"tmax_c": "tmax_source", "tmin_c": "tmin_source", "prcp": "prcp_source"}
 _ROLES = ("main", "helper")
 
+_TEMPERATURES = ("tmax_c", "tmin_c", "tmax_f", "tmin_f")
+
 
 def station_summary(days: DataFrame) -> DataFrame:
     """Temperature, rain and snow per station, and pooled in a row with a null `station_id`."""
-    temperatures = ("tmax_c", "tmin_c", "tmax_f", "tmin_f")
     return with_grand_total(
         days,
         "station_id",
         F.count("obs_date").alias("day_count"),
-        *(rounded_mean(name, 2).alias(f"avg_{name}") for name in temperatures),
+        *(rounded_mean(name, 2).alias(f"avg_{name}") for name in _TEMPERATURES),
         rounded_mean("prcp", 2).alias("avg_prcp_mm"),
         F.round(F.max("prcp"), 2).alias("max_prcp_mm"),
         F.round(F.max("snow"), 2).alias("max_snow_mm"),
@@ -110,14 +111,14 @@ def days_with_incidents(days: DataFrame, incidents: DataFrame, code_lists: DataF
 
 def weather_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, rain and snow per weather station and over all stations."""
-    return station_summary(load_weather_days(spark, data_dir))
+    return station_summary(load_weather_days(spark, data_dir, [*_TEMPERATURES, "prcp", "snow"]))
 
 
 def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month with records: the days reported, missing, and with each key measure."""
     days = F.count("*")
     return (
-        load_weather_days(spark, data_dir)
+        load_weather_days(spark, data_dir, ["tmax_c", "prcp"])
         .groupBy("station_id", *MONTH)
         .agg(
             days.alias("day_count"),
@@ -130,15 +131,16 @@ def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's complete daily series, with the main station's gaps filled from its helper."""
-    return filled_series(load_weather_days(spark, data_dir))
+    return filled_series(load_weather_days(spark, data_dir, _FILLED))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of three or more days in a row at 90 °F or above."""
-    return hot_spells(load_weather_days(spark, data_dir))
+    return hot_spells(load_weather_days(spark, data_dir, ["tmax_f"]))
 
 
 def weather_incident_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incident counts beside region-wide heat and rain."""
     incidents, code_lists = load(spark, data_dir, "incidents"), load(spark, data_dir, "code_lists")
-    return days_with_incidents(load_weather_days(spark, data_dir), incidents, code_lists)
+    days = load_weather_days(spark, data_dir, ["tmax_f", "prcp"])
+    return days_with_incidents(days, incidents, code_lists)

@@ -11,7 +11,7 @@ from areal.functions.geometry import RINGS
 from areal.operators.containment import with_containing_shape
 from areal.operators.outlines import with_shared_outline
 from areal.operators.overlay import shared_areas
-from areal.operators.proximity import nearest_site, weight_within
+from areal.operators.proximity import index_points, index_sites, nearest_site, weight_within
 from areal.operators.tiles import cut_into_tiles
 from tests.support import plain_geometry as plain
 from tests.support.plain_geometry import box, star
@@ -134,11 +134,8 @@ def test_weight_within_is_exact_in_and_around_a_crowd(spark, either_join):
     random = Random(6)
     spots = scatter(random, 3000, 90, 0, 5) + scatter(random, 500, 0, 0, 300) + [(60.0, 80.0)]
     centres = scatter(random, 200, 0, 0, 120) + [(0.0, 0.0), (0.0, 0.0), (9e4, 0.0)]
-    found = weight_within(
-        spark.createDataFrame(centres, "x double, y double"),
-        spark.createDataFrame([(*spot, 2) for spot in spots], "x double, y double, weight long"),
-        radius=100,
-    )
+    points = spark.createDataFrame([(*spot, 2) for spot in spots], ["x", "y", "weight"])
+    found = weight_within(spark.createDataFrame(centres, ["x", "y"]), index_points(points, 100))
     expected = {c: 2 * sum(math.dist(c, spot) <= 100 for spot in spots) for c in centres}
     assert sorted(found.collect()) == sorted((*c, total) for c, total in expected.items() if total)
 
@@ -149,11 +146,8 @@ def test_nearest_site_is_exact_for_crowds_remote_places_and_ties(spark, either_j
     sites = [(*spot, f"s{index}") for index, spot in enumerate(spots)]
     sites += [(9000.0, 1.0, None), (9000.0, 1.0, "b"), (9000.0, -1.0, "a"), (-9000.0, 0.0, None)]
     places = scatter(random, 100, 0, 0, 50) + scatter(random, 100, 0, 0, 1e6) + [(9000.0, 0.0)]
-    found = nearest_site(
-        spark.createDataFrame(places, "x double, y double"),
-        spark.createDataFrame(sites, "x double, y double, name string"),
-        ["name"],
-    ).collect()
+    tree = index_sites(spark.createDataFrame(sites, "x double, y double, name string"), ["name"])
+    found = nearest_site(spark.createDataFrame(places, ["x", "y"]), tree).collect()
     assert len(found) == len(places)
     for x, y, name, distance in found:
         best = min((math.dist((x, y), site[:2]), site[2] is None, site[2]) for site in sites)
@@ -163,7 +157,6 @@ def test_nearest_site_is_exact_for_crowds_remote_places_and_ties(spark, either_j
 @pytest.mark.parametrize("sites", [[], [(3.0, 4.0, "only")]])
 def test_nearest_site_with_at_most_one_site(spark, sites):
     places = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
-    found = nearest_site(
-        places, spark.createDataFrame(sites, "x double, y double, n string"), ["n"]
-    )
+    tree = index_sites(spark.createDataFrame(sites, "x double, y double, name string"), ["name"])
+    found = nearest_site(places, tree)
     assert found.collect() == [(0.0, 0.0, "only", 5.0)] * len(sites)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from areal.operators import ordering, profiling
 from areal.operators.fuzzy import closest_names
 from areal.operators.lookup import look_up, sized_for_join
+from areal.operators.records import explode_records, has_giants
 from areal.operators.scaling import Scale, fit_ranges, with_scaled
 from tests.support.compare import executed_plan, grouped
 from tests.support.plain_jobs import edits_between
@@ -78,6 +79,26 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, size, join):
     assert join in executed_plan(spark.range(9).join(sized_for_join(spark.range(9), size), "id"))
 
 
+def test_a_giant_file_is_spread_over_tasks_and_keeps_its_positions(spark, many_slices):
+    sizes = {"giant": 40_000, "small": 3}
+    texts = [(name, size, "\n".join(map(str, range(-1, size)))) for name, size in sizes.items()]
+    files = spark.createDataFrame(texts, ["name", "size", "text"])
+    assert files.agg(has_giants(spark, "size")).first()[0]
+    assert not files.where("name = 'small'").agg(has_giants(spark, "size")).first()[0]
+
+    records = explode_records(files, ["name"]).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(name, n, [str(n)]) for name, size in sizes.items() for n in range(size)]
+    assert sorted((row.name, row.position, row.fields) for row in records) == expected
+    assert len({row.task for row in records}) > 3
+
+
+def test_versions_differ_by_the_place_of_a_null_and_by_inner_bounds(spark):
+    rows = [("k", "x", None, [[1], [2]]), ("k", None, "x", [[1], [2]]), ("k", None, "x", [[1, 2]])]
+    rows += [rows[0], ("once", "", "", []), (None, "", "", []), (None, "", "", [])]
+    frame = spark.createDataFrame(rows, "key string, a string, b string, c array<array<int>>")
+    assert profiling.repeated_keys(frame, F.col("key")).collect() == [("k", 4, 3)]
+
+
 def test_closest_names_among_all_short_words(spark):
     words = ["".join(letters) for size in range(6) for letters in product("a𝔸", repeat=size)]
     names = [(word, f"name {index}") for index, word in enumerate(Random(2).choices(words, k=14))]
