@@ -7,6 +7,8 @@ The functions take the name of a column and are written in SQL, where nested lam
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from areal.functions.columns import named_struct
+
 RINGS = "array<array<struct<x:double,y:double>>>"
 
 
@@ -55,6 +57,16 @@ def highest(rings: str, axis: str) -> Column:
     return F.expr(f"array_max(transform({rings}, ring -> array_max(ring.{axis})))")
 
 
+def bounds(rings: str) -> Column:
+    """A struct of the shape's `west`, `east`, `south` and `north` extremes."""
+    return named_struct(
+        west=lowest(rings, "x"),
+        east=highest(rings, "x"),
+        south=lowest(rings, "y"),
+        north=highest(rings, "y"),
+    )
+
+
 def edges(rings: str) -> Column:
     """The directed edges of all rings, as structs of x1, y1, x2 and y2."""
     return F.expr(f"flatten(transform({rings}, ring -> {_ring_edges('ring')}))")

@@ -4,9 +4,10 @@ Spark pairs the shapes and trims each to the other's bounds. Linking edges into
 sequential, so a small Python sweep does that for one pair at a time.
 """
 
+from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import pairwise, product
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.functions.columns import computed_once
+from areal.functions.columns import computed_once, named_struct
+from areal.operators.lookup import fanned_out, look_up
 from areal.operators.tiles import trimmed_rings
 
 Point = tuple[float, float]
@@ -23,24 +25,42 @@ Point = tuple[float, float]
 _THINNEST = 1e-7
 
 
-def with_shared_outline(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Replace the two named ring columns by `rings`, the outline of their intersection."""
-    carried = [name for name in pairs.columns if name not in (first, second)]
-    for axis in "xy":
-        bounds = {
-            "low": F.greatest(*(geometry.lowest(shape, axis) for shape in (first, second))),
-            "high": F.least(*(geometry.highest(shape, axis) for shape in (first, second))),
-        }
-        trimmed = {shape: trimmed_rings(shape, axis, "low", "high") for shape in (first, second)}
-        pairs = pairs.withColumns(bounds).select(*carried, computed_once(**trimmed))
+def with_shared_outline(
+    pairs: DataFrame, layers: Mapping[str, DataFrame], block_size: float
+) -> DataFrame:
+    """Replace the `window` of `shared_areas` by `rings`, the outline of the intersection.
 
-    @F.arrow_udf(geometry.RINGS)
-    def outline(ones: pa.Array, others: pa.Array) -> pa.Array:
-        vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-        shapes = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-        return pa.array([shared_rings(*pair) for pair in shapes], pa.list_(pa.list_(vertex)))
+    `layers` gives the two frames of `rings`, each under the name of the column that joins it to
+    `pairs`. A shape is trimmed once per block of the map before it is handed to the pairs there,
+    so a very detailed one is not copied whole to each of its many partners.
+    """
+    block = F.array(*(F.floor(F.col(f"window.{side}") / block_size) for side in ("west", "south")))
+    blocked = joined = pairs.withColumn("block", block)
+    outer = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
+    reach = named_struct(**{side: pick(f"window.{side}") for side, pick in outer.items()})
+    for name, (key, shapes) in zip(("one", "other"), layers.items(), strict=True):
+        wanted = blocked.groupBy(key, "block").agg(reach.alias("window"))
+        parts = _trimmed(shapes.withColumnRenamed("rings", name).join(wanted, key), name)
+        joined = look_up(joined, parts.select(key, "block", name), [key, "block"])
 
-    return pairs.select(*carried, outline(first, second).alias("rings"))
+    near = _trimmed(fanned_out(joined, *layers), "one", "other")
+    outline = F.arrow_udf(_outlines, geometry.RINGS)("one", "other")
+    return near.select(*pairs.drop("window").columns, outline.alias("rings"))
+
+
+def _trimmed(rows: DataFrame, *shapes: str) -> DataFrame:
+    """`rows` with the named ring columns trimmed to the `window`."""
+    others = rows.drop(*shapes).columns
+    for span in ("x", "window.west", "window.east"), ("y", "window.south", "window.north"):
+        cut = {name: trimmed_rings(name, *span) for name in shapes}
+        rows = rows.select(*others, computed_once(**cut))
+    return rows
+
+
+def _outlines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+    shapes = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+    return pa.array([_shared_rings(*pair) for pair in shapes], pa.list_(pa.list_(vertex)))
 
 
 class _Edge(NamedTuple):
@@ -67,7 +87,7 @@ class _Stretch(NamedTuple):
     edge: _Edge
 
 
-def shared_rings(one: list, other: list) -> list[list[Point]]:
+def _shared_rings(one: list, other: list) -> list[list[Point]]:
     """The closed rings around what two shapes share: outer ones clockwise, holes the other way."""
     edges = []
     for shape, rings in enumerate((one, other)):
@@ -86,14 +106,20 @@ def _slabs(edges: list[_Edge]) -> Iterator[tuple[float, float, list[_Edge]]]:
         active = [edge for edge in active if edge.x2 > west]
         while waiting and waiting[-1].x1 <= west:
             active.append(waiting.pop())
-        ones, others = ([edge for edge in active if edge.shape == shape] for shape in (0, 1))
-        cuts = {west, east} if ones and others else set()
-        for e, f in product(ones, others):
-            gap_west, gap_east = e.at(west) - f.at(west), e.at(east) - f.at(east)
-            if gap_west * gap_east < 0:
-                cuts.add(min(east, west + (east - west) * gap_west / (gap_west - gap_east)))
-        for start, end in pairwise(sorted(cuts)):
-            yield start, end, active
+        if len({edge.shape for edge in active}) == 2:
+            for start, end in pairwise(sorted({west, east, *_crossings(west, east, active)})):
+                yield start, end, active
+
+
+def _crossings(west: float, east: float, edges: list[_Edge]) -> Iterator[float]:
+    """Where edges cross: an edge meets those that start below it and end above it."""
+    lower = []
+    for at_west, at_east in sorted((edge.at(west), edge.at(east)) for edge in edges):
+        place = bisect(lower, (at_east, at_west))
+        for other_east, other_west in lower[place:]:
+            lead, lag = at_west - other_west, other_east - at_east
+            yield min(east, west + (east - west) * lead / (lead + lag))
+        lower.insert(place, (at_east, at_west))
 
 
 def _stretches(west: float, east: float, edges: list[_Edge]) -> Iterator[_Stretch]:

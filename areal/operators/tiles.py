@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.functions.columns import named_struct
 from areal.operators.lookup import sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
@@ -27,7 +26,7 @@ _BYTES_PER_TILE = 160
 
 @dataclass(frozen=True)
 class Tiles:
-    """Stored tiles: the columns of their shape, the `CELL` columns, `edges` and their `box`."""
+    """Stored tiles: the columns and bounding `box` of their shape, the `CELL` and `edges`."""
 
     rows: DataFrame
     levels: list[int]
@@ -49,16 +48,13 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
     few specks from adding levels of their own.
     """
     carried = [name for name in shapes.columns if name != "rings"]
-    pieces = shapes.select(*carried, "rings", _level(smallest_cell).alias("level"))
-    pieces = pieces.withColumn("size", cell_size())
+    pieces = (
+        shapes.withColumn("box", geometry.bounds("rings"))
+        .withColumn("level", _level(smallest_cell))
+        .withColumn("size", cell_size())
+    )
     for axis in "xy":
         pieces = _cut(pieces, axis)
-    box = named_struct(
-        west=geometry.lowest("rings", "x"),
-        east=geometry.highest("rings", "x"),
-        south=geometry.lowest("rings", "y"),
-        north=geometry.highest("rings", "y"),
-    )
     # Whether a spot is inside is decided by the edges straight above it; the others can go.
     overhead = F.expr("""
         filter(edges, e -> greatest(e.y1, e.y2) >= cell_y * size
@@ -66,7 +62,7 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
             AND least(e.x1, e.x2) < (cell_x + 1) * size)""")
     tiles = pieces.withColumn("edges", geometry.edges("rings"))
     rows, measured = measured_checkpoint(
-        tiles.select(*carried, *CELL, overhead.alias("edges"), box.alias("box")),
+        tiles.select(*carried, "box", *CELL, overhead.alias("edges")),
         levels=F.collect_set("level"),
         size_bytes=F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE),
     )
@@ -92,7 +88,7 @@ def trimmed_rings(rings: str, axis: str, low: str, high: str) -> Column:
 
 
 def _level(smallest_cell: float) -> Column:
-    width, height = (geometry.highest("rings", a) - geometry.lowest("rings", a) for a in "xy")
+    width, height = F.expr("box.east - box.west"), F.expr("box.north - box.south")
     # A plain shape gets half a column, so that it often fits into a single cell.
     vertices = F.greatest(geometry.vertex_count("rings"), F.lit(_VERTICES_PER_COLUMN // 2))
     by_detail = F.greatest(width, height) * _VERTICES_PER_COLUMN / vertices

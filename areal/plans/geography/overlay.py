@@ -14,7 +14,6 @@ from areal.functions import geometry
 from areal.functions.columns import or_zero
 from areal.functions.projection import DEGREES, UTM_METRES, converted_rings
 from areal.jobs import Outcome, side_by_side
-from areal.operators.lookup import fanned_out
 from areal.operators.outlines import with_shared_outline
 from areal.operators.overlay import shared_areas
 from areal.operators.tiles import Tiles, cut_into_tiles
@@ -28,6 +27,9 @@ from areal.sources.tables import load, load_spread
 # Shapes that share no more than this many square metres merely touch.
 _LARGEST_SLIVER = 1.0
 
+# Pieces within a block of this many metres share one trimmed copy of each shape.
+_OUTLINE_BLOCK = 2000.0
+
 
 def county_tracts(tracts: DataFrame, counties: Sequence[str] = COUNTIES) -> DataFrame:
     """The tracts of the counties under study."""
@@ -65,13 +67,14 @@ def _overlaps(left: Tiles, right: Tiles, keys: Sequence[str], whole: str) -> Dat
     return pairs.where(shared > _LARGEST_SLIVER)
 
 
-def tract_weights(tracts: Tiles, boundaries: Tiles) -> DataFrame:
+def tract_weights(tracts: Tiles, boundaries: Tiles, *carried: str) -> DataFrame:
     """One row per overlapping tract and neighborhood; `area_weight` is its share of the tract."""
     keys = ["geoid", "countyfp", "neighborhood_id", "neighborhood_name", "tract_area_m2"]
     return _overlaps(tracts, boundaries, keys, whole="tract_area_m2").select(
         *keys,
         F.col("shared_area").alias("intersect_area_m2"),
         F.try_divide("shared_area", "tract_area_m2").alias("area_weight"),
+        *carried,
     )
 
 
@@ -126,17 +129,14 @@ def build_overlay(tracts: DataFrame, boundaries: DataFrame, path: str) -> Outcom
 
 def overlay_pieces(tracts: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each tract weight with the outline of the shared land, in longitude and latitude."""
-    weights = tract_overlay(tracts, boundaries).select("geoid", "neighborhood_id", "area_weight")
-    # Stored pairs reach the joins through a plain shuffle, where a much-shared shape can be split.
-    pairs = (
-        checkpoint(weights)
-        .join(_in_metres(tracts, "geoid").withColumnRenamed("rings", "tract"), "geoid")
-        .join(_in_metres(boundaries, "neighborhood_id"), "neighborhood_id")
-    )
-    pieces = with_shared_outline(fanned_out(pairs, "geoid", "neighborhood_id"), "tract", "rings")
-    return pieces.select(
-        *weights.columns, converted_rings("rings", UTM_METRES, DEGREES).alias("rings")
-    )
+    weights = tract_weights(*_tile_both(tracts, boundaries), "window")
+    pairs = checkpoint(weights.select("geoid", "neighborhood_id", "area_weight", "window"))
+    layers = {
+        "geoid": _in_metres(tracts, "geoid"),
+        "neighborhood_id": _in_metres(boundaries, "neighborhood_id"),
+    }
+    pieces = with_shared_outline(pairs, layers, _OUTLINE_BLOCK)
+    return pieces.withColumn("rings", converted_rings("rings", UTM_METRES, DEGREES))
 
 
 def publish_overlay_pieces(tracts: DataFrame, boundaries: DataFrame, path: str) -> Outcome:

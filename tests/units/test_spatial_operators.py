@@ -47,7 +47,17 @@ def tiled(spark, shapes, key):
 
 def overlaid(spark, ones, others):
     found = shared_areas(tiled(spark, ones, "a"), tiled(spark, others, "b"), ["a", "b"])
-    return {(a, b): size for a, b, size in found.collect() if abs(size) > 1e-7}
+    return {(a, b): size for a, b, size, _ in found.collect() if abs(size) > 1e-7}
+
+
+def outlined(spark, ones, others):
+    layers = {
+        key: spark.createDataFrame(shapes.items(), f"{key} string, rings {RINGS}")
+        for key, shapes in (("a", ones), ("b", others))
+    }
+    pairs = shared_areas(*(cut_into_tiles(layer, 0.01) for layer in layers.values()), list(layers))
+    found = with_shared_outline(pairs.drop("shared_area"), layers, block_size=4)
+    return {(a, b): plain.points_of(rings) for a, b, rings in found.collect()}
 
 
 def random_shapes(random, count):
@@ -85,10 +95,9 @@ def test_shared_areas_of_known_shapes(spark):
 
 
 def test_outlines_of_known_shapes_have_no_seams(spark):
-    rows = [(name, one, other) for name, (one, other, _, _) in KNOWN.items()]
-    pairs = spark.createDataFrame(rows, f"name string, one {RINGS}, other {RINGS}")
-    for name, stored in with_shared_outline(pairs, "one", "other").collect():
-        rings = plain.points_of(stored)
+    found = outlined(spark, *({name: case[i] for name, case in KNOWN.items()} for i in (0, 1)))
+    for name in KNOWN:
+        rings = found.get((name, name), [])
         assert (plain.area(rings), len(rings)) == pytest.approx(KNOWN[name][2:]), name
 
 
@@ -99,11 +108,9 @@ def test_shared_areas_of_random_shapes_equal_clipping(spark, either_join):
 
 def test_outlines_of_random_shapes_enclose_their_shared_area(spark):
     ones, others = random_shapes(Random(3), 8), random_shapes(Random(3), 10)
-    areas = plain.overlaps(ones, others, 1e-7)
-    rows = [(area, ones[a], others[b]) for (a, b), area in areas.items()]
-    pairs = spark.createDataFrame(rows, f"area double, one {RINGS}, other {RINGS}")
-    for area, rings in with_shared_outline(pairs, "one", "other").collect():
-        assert plain.area(plain.points_of(rings)) == pytest.approx(area)
+    found = outlined(spark, ones, others)
+    areas = {pair: plain.area(rings) for pair, rings in found.items() if rings}
+    assert areas == pytest.approx(plain.overlaps(ones, others, 1e-7))
 
 
 def test_a_long_river_is_cut_into_light_tiles(spark):
