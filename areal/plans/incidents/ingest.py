@@ -22,6 +22,7 @@ from areal.sources.scratch import checkpoint, measured_checkpoint, scratch_path
 from areal.sources.tables import load, load_spread
 
 AGENCY_MONTH = ["agency", *MONTH]
+_FOLDERS = [*MONTH, storage.SHARD]
 
 # Files are named like January2024.csv.
 _MONTH_NAMES = [
@@ -156,7 +157,8 @@ def store_history(incidents: DataFrame, path: str) -> Outcome:
         "ingested_at",
         *MONTH,
     )
-    return storage.write_table(history, path, MONTH).report("incident history")
+    sharded = storage.with_shard(history, path, "agency")
+    return storage.write_table(sharded, path, _FOLDERS).report("incident history")
 
 
 def ingest_incidents(
@@ -170,14 +172,14 @@ def ingest_incidents(
     """
     spark = files.sparkSession
     inspected, seen = measured_checkpoint(
-        inspect_files(files),
+        storage.with_shard(inspect_files(files), path, "agency"),
         files=F.count("*"),
         unusable_files=F.count("fault"),
         has_giants=has_giants(spark, "record_count"),
     )
-    storage.finish_merges(spark, path, MONTH)
+    storage.finish_merges(spark, path, _FOLDERS)
     if storage.has_table(spark, path):
-        stored = storage.read_partitions(path, inspected.where(F.isnull("fault")).select(*MONTH))
+        stored = storage.read_partitions(path, inspected.where(F.isnull("fault")).select(*_FOLDERS))
         statuses = checkpoint(with_status(inspected, stored))
     else:
         statuses = with_status(inspected)
@@ -190,10 +192,12 @@ def ingest_incidents(
         rows = incident_rows(files.join(loaded, "file_id", "semi"), code_lists, seen["has_giants"])
         if seen["files"] == seen["unusable_files"]:
             return storage.keep_table(rows, path, "no file was usable")
-        return storage.merge_partitions(rows, path, MONTH, replace_months, touched=loaded)
+        sharded = storage.with_shard(rows, path, "agency")
+        return storage.merge_partitions(sharded, path, _FOLDERS, replace_months, touched=loaded)
 
     outcome, _ = side_by_side(spark, store_rows, lambda: storage.write_table(statuses, report_path))
-    return replace(outcome, table=outcome.table.drop("landed_at")).report("incident ingest", **seen)
+    table = outcome.table.drop("landed_at", storage.SHARD)
+    return replace(outcome, table=table).report("incident ingest", **seen)
 
 
 def load_report(files: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _PRECEDENCE = [*MONTH, "ingested_at", "is_supplement", *_DETAILS]
 
 # An offense stays in the folder it was first stored in, so a load rewrites only the folders that
 # hold offenses it supplements, and no update ever has to empty a folder.
-_FOLDER = "first_year"
+_FOLDERS = ["first_month", storage.SHARD]
 
 
 def latest_versions(incidents: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def _newest(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, OFFENSE, _PRECEDENCE, version_count=F.sum("version_count"))
 
 
-def _with_folder(offenses: DataFrame, path: str) -> DataFrame:
-    spark = offenses.sparkSession
+def _with_first_month(offenses: DataFrame, path: str) -> DataFrame:
+    spark, own_month = offenses.sparkSession, month_number(*MONTH)
     if not storage.has_table(spark, path):
-        return offenses.withColumn(_FOLDER, F.col("file_year"))
-    stored = storage.read_table(spark, path).select(*OFFENSE, _FOLDER)
+        return offenses.withColumn("first_month", own_month)
+    stored = storage.read_table(spark, path).select(*OFFENSE, "first_month")
     same_offense = [offenses[name].eqNullSafe(stored[name]) for name in OFFENSE]
     placed = offenses.join(stored, same_offense, "left").select(
-        offenses["*"], F.coalesce(_FOLDER, "file_year").alias(_FOLDER)
+        offenses["*"], F.coalesce("first_month", own_month).alias("first_month")
     )
     return checkpoint(placed)
 
@@ -61,11 +61,12 @@ def apply_load(incidents: DataFrame, load_id: str, path: str, side_path: str) ->
     spark = incidents.sparkSession
 
     def upsert() -> Outcome:
-        storage.finish_merges(spark, path, [_FOLDER])
+        storage.finish_merges(spark, path, _FOLDERS)
+        offenses = _with_first_month(latest_versions(incidents), path)
         return storage.merge_partitions(
-            _with_folder(latest_versions(incidents), path),
+            storage.with_shard(offenses, path, "agency"),
             path,
-            [_FOLDER],
+            _FOLDERS,
             lambda stored, arrived: _newest(stored.unionByName(arrived)),
             change_id=load_id,
         )

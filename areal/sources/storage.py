@@ -1,10 +1,9 @@
 """Stored Parquet tables: checked overwrites, restartable merges and whole editions."""
 
 import json
-import operator
+import math
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,12 @@ from pyspark.sql.types import StructType
 from areal.jobs import CheckError, Outcome
 from areal.sources import files
 
-# Written after the data. It keeps the order of the columns and makes an empty table readable.
+# Keeps the order of the columns and makes an empty table readable. An overwrite notes it last.
 _SCHEMA_NOTE = "_schema.json"
 
+SHARD = "shard"
+_CORES_PER_SHARD = 16
+
 
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether anything has been stored at `path`."""
@@ -26,10 +28,8 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, whether this library stored it or not."""
-    note = files.read_note(spark, f"{path}/{_SCHEMA_NOTE}")
-    if note is None:
-        return spark.read.parquet(path)
-    return _read(spark, path, StructType.fromJson(json.loads(note)))
+    schema = _noted_schema(spark, path)
+    return _read(spark, path, schema) if schema else spark.read.parquet(path)
 
 
 def read_partitions(path: str, wanted: DataFrame) -> DataFrame:
@@ -37,6 +37,19 @@ def read_partitions(path: str, wanted: DataFrame) -> DataFrame:
     return read_table(wanted.sparkSession, path).where(_in_partitions(wanted.distinct().collect()))
 
 
+def with_shard(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Add `SHARD`, a last folder level by `key`, so that a small change rewrites little.
+
+    A new table gets shards in proportion to its cluster and keeps that number in its schema.
+    """
+    spark = rows.sparkSession
+    layout = {"shards": math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_SHARD)}
+    if schema := _noted_schema(spark, path):
+        layout = schema[SHARD].metadata or layout
+    shard = F.pmod(F.hash(key), F.lit(layout["shards"]))
+    return rows.select("*", shard.alias(SHARD, metadata=layout))
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **conditions: Column
 ) -> Outcome:
@@ -88,6 +101,8 @@ def merge_partitions(
     elif change_id:
         merged = changes
     else:
+        # Noted first, so that a stop cannot leave rows behind without their number of shards.
+        _note_schema(changes, path)
         return write_partitions(changes, path, partition_by)
 
     stage = uuid.uuid4().hex
@@ -126,7 +141,7 @@ def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> D
     marked = missing.hint("rebalance", *partition_by).withColumn("append", F.lit(str(uuid.uuid4())))
     writer = marked.write.partitionBy(*partition_by, "append")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    files.write_note(spark, f"{path}/{_SCHEMA_NOTE}", rows.schema.json())
+    _note_schema(rows, path)
     return _read(spark, path, rows.schema).where(touched)
 
 
@@ -138,7 +153,7 @@ def publish_edition(rows: DataFrame, path: str, edition: int) -> Outcome:
 def read_latest_edition(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest edition that was written completely, if any."""
     for name in reversed(files.names_in(spark, path)):
-        if files.read_note(spark, f"{path}/{name}/{_SCHEMA_NOTE}"):
+        if _noted_schema(spark, f"{path}/{name}"):
             return read_table(spark, f"{path}/{name}")
     return None
 
@@ -157,6 +172,16 @@ def _publish(
     return outcome
 
 
+def _noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    note = files.read_note(spark, f"{path}/{_SCHEMA_NOTE}")
+    return StructType.fromJson(json.loads(note)) if note else None
+
+
+def _note_schema(rows: DataFrame, path: str) -> None:
+    if not _noted_schema(rows.sparkSession, path):
+        files.write_note(rows.sparkSession, f"{path}/{_SCHEMA_NOTE}", rows.schema.json())
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -165,15 +190,8 @@ def _in_partitions(partitions: Sequence[Row]) -> Column:
     """A filter on partition columns, so that only those folders are read."""
     if not partitions:
         return F.lit(False)
-    *leading, last = partitions[0].asDict()
-    groups: dict[tuple, list] = {}
-    for *prefix, value in partitions:
-        groups.setdefault(tuple(prefix), []).append(value)
-    terms = (
-        reduce(operator.and_, map(operator.eq, map(F.col, leading), prefix), F.col(last).isin(tail))
-        for prefix, tail in groups.items()
-    )
-    return reduce(operator.or_, terms)
+    folder = F.concat_ws("/", *(F.col(name).cast("string") for name in partitions[0].asDict()))
+    return folder.isin(["/".join(map(str, values)) for values in partitions])
 
 
 def _write(
@@ -195,7 +213,7 @@ def _write(
     writer = rows.observe(observation, *measures).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode="overwrite")
     written = observation.get
-    files.write_note(spark, f"{path}/{_SCHEMA_NOTE}", rows.schema.json())
+    _note_schema(rows, path)
 
     table = new_rows = _read(spark, path, rows.schema)
     if overwrite_mode == "dynamic":

@@ -36,7 +36,8 @@ def follow_incident_files(files: DataFrame, code_lists: DataFrame, folder: str)
         ingest_incidents(spread(batch), code_lists, path, f"{folder}/files/batch={batch_id}")
 
     drain(files, folder, load_batch)
-    return stored_result(files, path, partial(incident_rows, code_lists=code_lists))
+    table = stored_result(files, path, partial(incident_rows, code_lists=code_lists))
+    return table.drop(storage.SHARD)
 
 
 def add_to_crime_months(counts: DataFrame, batch_id: int, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areal.jobs import Outcome, side_by_side
 from areal.plans.weather.ingest import MONTH, latest_observations, observations, report_faulty_pages
 from areal.sources.scratch import checkpoint, scratch_path
-from areal.sources.storage import merge_partitions
+from areal.sources.storage import SHARD, merge_partitions, with_shard
 from areal.sources.tables import load_stream, spread
 from areal.streaming.runner import drain, stored_result
 
@@ -20,9 +20,9 @@ def follow_weather(pages: DataFrame, folder: str) -> DataFrame:
 
     def upsert(batch: DataFrame) -> Outcome:
         return merge_partitions(
-            checkpoint(latest_observations(observations(batch))),
+            with_shard(checkpoint(latest_observations(observations(batch))), path, "station_id"),
             path,
-            MONTH,
+            [*MONTH, SHARD],
             lambda stored, arrived: latest_observations(stored.unionByName(arrived)),
         )
 
@@ -36,7 +36,7 @@ def follow_weather(pages: DataFrame, folder: str) -> DataFrame:
         outcome.report("weather upsert", batch=batch_id, **faults)
 
     drain(pages, folder, load_batch)
-    return stored_result(pages, path, observations)
+    return stored_result(pages, path, observations).drop(SHARD)
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

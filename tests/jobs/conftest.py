@@ -2,9 +2,16 @@ from functools import partial
 
 import pytest
 
+from areal.sources import storage
 from areal.sources.tables import load
 
 
+@pytest.fixture(autouse=True)
+def several_shards(monkeypatch):
+    """Tables are laid out as they would be on a cluster."""
+    monkeypatch.setattr(storage, "_CORES_PER_SHARD", 1)
+
+
 @pytest.fixture
 def source(spark, awkward_data):
     """Loads a table of the made-up town by name."""

@@ -52,8 +52,7 @@ def test_a_run_without_a_usable_file_fails_and_names_the_files(spark, source, tm
 
 def test_a_period_report_opens_no_folder_outside_its_range(spark, source, tmp_path):
     store_history(source("incidents"), str(tmp_path))
-    for part in tmp_path.glob("file_year=2024/file_month=3/*.parquet"):
-        part.write_bytes(b"spoilt on purpose")
+    next(tmp_path.glob("file_year=2024/file_month=3/*/*.parquet")).write_bytes(b"spoilt on purpose")
     report = period_report(spark, str(tmp_path), (2023, 12), (2024, 2))
     assert {(row.file_year, row.file_month) for row in report.collect()} == {(2023, 12), (2024, 1)}
 

@@ -71,6 +71,22 @@ def test_a_half_written_stage_is_ignored(spark, path):
     assert add(counts(spark, (1, 1)), path, "second") == [(1, 6)]
 
 
+def test_a_table_keeps_its_shards_on_a_cluster_of_another_size(spark, path, monkeypatch):
+    def replace(*rows):
+        def merge(stored, arrived):
+            return stored.join(arrived, "total", "anti").unionByName(arrived)
+
+        sharded = storage.with_shard(counts(spark, *rows), path, "total")
+        return storage.merge_partitions(sharded, path, ["month", storage.SHARD], merge)
+
+    monkeypatch.setattr(storage, "_CORES_PER_SHARD", spark.sparkContext.defaultParallelism / 4)
+    assert replace(*((1, key) for key in range(40))).figures == {"rows": 40, "partitions": 4}
+    monkeypatch.undo()
+    for key in (5, 6):
+        outcome = replace((1, key))
+        assert outcome.figures["rows"] < 20 and outcome.table.count() == 40
+
+
 def test_appending_known_rows_adds_nothing(spark, path):
     storage.append_missing(counts(spark, (1, None), (2, 7)), path, ["month"])
     touched = storage.append_missing(counts(spark, (1, None), (1, 3)), path, ["month"])
