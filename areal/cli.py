@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run the full refresh."""
+"""The command line: gather landed files, run a query, or run the full refresh."""
 
 import argparse
 import importlib
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areal import plans, streaming
 from areal.jobs import log
+from areal.plans.gather import gather_sources
 from areal.plans.refresh import refresh
 from areal.session import build_session
 from areal.sources.storage import write_table
@@ -40,6 +41,11 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir", help="the folder of source tables")
     query.add_argument("--output", help="overwrite this Parquet table instead of showing some rows")
+    query.add_argument("--state", help="where a stream keeps its tables, to go on from next time")
+
+    gather = commands.add_parser("gather", help="turn folders of landed files into source tables")
+    gather.add_argument("landing", help="has one folder of files per source table")
+    gather.add_argument("data_dir", help="the folder of source tables to write")
 
     full = commands.add_parser("refresh", help="build all layers, or resume a run that stopped")
     full.add_argument("data_dir", help="the folder of source tables")
@@ -50,7 +56,10 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a refresh found a source with nothing usable."""
     queries = find_queries()
-    options = _parser(queries).parse_args(arguments)
+    parser = _parser(queries)
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.state and not options.name.startswith("stream_"):
+        parser.error("--state applies to streams only")
     if options.command == "list":
         for name, query in queries.items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
@@ -63,7 +72,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         stages = refresh(spark, options.data_dir, options.output).figures
         return int(any(record["outcome"] != "complete" for record in stages.values()))
 
-    result = queries[options.name](spark, options.data_dir)
+    if options.command == "gather":
+        gather_sources(spark, options.landing, options.data_dir)
+        return 0
+
+    state = {"folder": options.state} if options.state else {}
+    result = queries[options.name](spark, options.data_dir, **state)
     if options.output:
         write_table(result, options.output).report(options.name)
     else:

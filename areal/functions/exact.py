@@ -51,12 +51,3 @@ def rounded_sum(value: ColumnOrName, places: int) -> Column:
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded mean of the non-null values; null without any."""
     return F.coalesce(rounded_ratio(_decimal_sum(value), F.count(value), places), F.avg(value))
-
-
-def rounded_position(
-    value: Column, start: Column, end: Column, places: int, length: int = 1
-) -> Column:
-    """Where `value` lies on a scale that gives `start` 0 and `end` `length`, rounded."""
-    origin = as_decimal(start)
-    exact = rounded_ratio((as_decimal(value) - origin) * length, as_decimal(end) - origin, places)
-    return F.coalesce(exact, F.round(F.try_divide(value - start, end - start) * length, places))

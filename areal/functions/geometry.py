@@ -12,16 +12,21 @@ from areal.functions.columns import named_struct
 RINGS = "array<array<struct<x:double,y:double>>>"
 
 
-def _ring_edges(ring: str, origin: str | None = None) -> str:
-    dx, dy = (f" - {origin}.x", f" - {origin}.y") if origin else ("", "")
+def _ring_edges(ring: str) -> str:
     return f"""
         transform(slice({ring}, 2, size({ring})), (head, i) -> named_struct(
-            'x1', {ring}[i].x{dx}, 'y1', {ring}[i].y{dy}, 'x2', head.x{dx}, 'y2', head.y{dy}))"""
+            'x1', {ring}[i].x, 'y1', {ring}[i].y, 'x2', head.x, 'y2', head.y))"""
 
 
-def _ring_area(ring: str) -> str:
-    sides = _ring_edges(ring, origin=f"{ring}[0]")
-    return f"aggregate({sides}, 0D, (total, e) -> total + (e.x2 * e.y1 - e.x1 * e.y2) / 2)"
+def _fan(ring: str, figures: str) -> str:
+    """The `figures` of the triangles from a ring's first vertex: their signed area and center."""
+    a, b = f"{ring}[0]", f"{ring}[i + 1]"
+    per_triangle = figures.format(
+        area=f"((c.x - {a}.x) * ({b}.y - {a}.y) - ({b}.x - {a}.x) * (c.y - {a}.y)) / 2",
+        x=f"({a}.x + {b}.x + c.x) / 3",
+        y=f"({a}.y + {b}.y + c.y) / 3",
+    )
+    return f"transform(slice({ring}, 3, greatest(size({ring}) - 3, 0)), (c, i) -> {per_triangle})"
 
 
 def _covers(sides: str, x: str, y: str) -> str:
@@ -87,7 +92,8 @@ def perimeter(rings: str) -> Column:
 
 def ring_areas(rings: str) -> Column:
     """The area of each ring: positive for outer rings, negative for holes."""
-    return F.expr(f"transform({rings}, ring -> {_ring_area('ring')})")
+    ring_area = f"aggregate({_fan('ring', '{area}')}, 0D, (total, part) -> total + part)"
+    return F.expr(f"transform({rings}, ring -> {ring_area})")
 
 
 def area(rings: str) -> Column:
@@ -98,21 +104,19 @@ def area(rings: str) -> Column:
 
 def centroid(rings: str) -> Column:
     """A struct of the shape's area and the x and y of its centroid, null if the area is zero."""
-    # Measuring from the first vertex keeps the products small, and so accurate.
-    origin = f"get(get({rings}, 0), 0)"
-    triangle = "(e.x2 * e.y1 - e.x1 * e.y2) / 2"
+    triangles = _fan("ring", "named_struct('area', {area}, 'x', {x}, 'y', {y})")
     return F.expr(f"""
         aggregate(
-            flatten(transform({rings}, ring -> {_ring_edges("ring", origin)})),
+            flatten(transform({rings}, ring -> {triangles})),
             named_struct('area', 0D, 'x', 0D, 'y', 0D),
-            (total, e) -> named_struct(
-                'area', total.area + {triangle},
-                'x', total.x + (e.x1 + e.x2) * {triangle},
-                'y', total.y + (e.y1 + e.y2) * {triangle}),
+            (total, part) -> named_struct(
+                'area', total.area + part.area,
+                'x', total.x + part.area * part.x,
+                'y', total.y + part.area * part.y),
             total -> named_struct(
                 'area', total.area,
-                'x', {origin}.x + try_divide(total.x, 3 * total.area),
-                'y', {origin}.y + try_divide(total.y, 3 * total.area)))""")
+                'x', try_divide(total.x, total.area),
+                'y', try_divide(total.y, total.area)))""")
 
 
 def polygon_members(rings: str, areas: str) -> Column:

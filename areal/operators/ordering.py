@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areal.functions.columns import ColumnOrName
+from areal.functions.columns import ColumnOrName, named_struct
 from areal.operators.lookup import look_up
 from areal.sources.scratch import checkpoint
 
@@ -64,16 +64,27 @@ def with_standing(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def with_score_rank(rows: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the rank by `score`, highest first; ties share a rank and a null score has none.
 
-    Meant for rounded scores: the window runs over one row per different score, of which a scale
-    from 0 to 100 in tenths has at most 1,001. For other values use `with_standing`.
+    Meant for rounded scores: it lists one count per different score, of which a scale from 0 to
+    100 in tenths has at most 1,001. For other values use `with_standing`.
     """
     counts = rows.where(F.isnotnull(score)).groupBy(*by, score).count()
-    as_high = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc(score)))
-    ranks = counts.select(*by, score, (as_high - F.col("count") + 1).alias(name))
+    highest_first = F.sort_array(F.collect_list(F.struct(score, "count")), asc=False)
+    rank = F.expr("aggregate(slice(scale.count, 1, pos), 1L, (rank, ahead) -> rank + ahead)")
+    ranks = (
+        counts.groupBy(*by)
+        .agg(highest_first.alias("scale"))
+        .select("*", F.posexplode(f"scale.{score}").alias("pos", score))
+        .select(*by, score, rank.alias(name))
+    )
     return rows.join(ranks, [*by, score], "left").select(*rows.columns, name)
 
 
 def top_list(rows: DataFrame, order: Sequence[ColumnOrName], length: int) -> DataFrame:
-    """The first `length` rows in `order`, numbered from 1 in a leading `list_position`."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(length).select(position.alias("list_position"), "*")
+    """The `length` rows that are least in `order`, numbered from 1 in a leading `list_position`.
+
+    Nulls are least; negate a figure to list its highest values.
+    """
+    entry = named_struct(order=F.struct(*order), row=F.struct("*"))
+    top = rows.orderBy(*order).limit(length).agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    entries = top.select(F.posexplode("top.row"))
+    return entries.select((F.col("pos") + 1).alias("list_position"), "col.*")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areal.functions.exact import rounded_position
+from areal.functions.columns import named_struct
+from areal.functions.exact import as_decimal, rounded_ratio
 from areal.operators.lookup import stamp
 
 
@@ -34,12 +35,29 @@ def with_scaled(rows: DataFrame, ranges: DataFrame, scales: Mapping[str, Scale])
     A constant column lands in the middle. Nulls stay null, and values beyond the range are not
     clipped.
     """
-    scaled = (_scaled(scale).alias(name) for name, scale in scales.items())
-    return stamp(rows, ranges).select(*rows.columns, *scaled)
+    axes = ranges.select(*(_axis(scale).alias(f"{name}_axis") for name, scale in scales.items()))
+    scaled = (_scaled(scale, F.col(f"{name}_axis")).alias(name) for name, scale in scales.items())
+    return stamp(rows, axes).select(*rows.columns, *scaled)
 
 
-def _scaled(scale: Scale) -> Column:
-    value, low, high = (F.col(scale.column + suffix) for suffix in ("", "_min", "_max"))
+def _axis(scale: Scale) -> Column:
+    """Where a scale starts and how far it runs, as doubles and as decimals."""
+    low, high = F.col(f"{scale.column}_min"), F.col(f"{scale.column}_max")
     start, end = (high, low) if scale.inverted else (low, high)
-    position = rounded_position(value, start, end, scale.places, scale.top)
-    return F.when(F.isnotnull(value) & (low == high), scale.top / 2).otherwise(position)
+    exact_start = as_decimal(start)
+    return named_struct(
+        start=start,
+        span=end - start,
+        exact_start=exact_start,
+        exact_span=as_decimal(end) - exact_start,
+    )
+
+
+def _scaled(scale: Scale, axis: Column) -> Column:
+    value = F.col(scale.column)
+    offset = (as_decimal(value) - axis.exact_start) * scale.top
+    position = F.coalesce(
+        rounded_ratio(offset, axis.exact_span, scale.places),
+        F.round(F.try_divide(value - axis.start, axis.span) * scale.top, scale.places),
+    )
+    return F.when(F.isnotnull(value) & (axis.span == 0), scale.top / 2).otherwise(position)

@@ -116,9 +116,10 @@ def _first_value(places: str) -> Column:
     """The first of the `fields` at `places` that is not missing."""
     # The first place nearly always decides, and looking at it directly is far faster than a lambda.
     first = f"get(fields, get({places}, 0))"
-    filled = f"filter({places}, place -> get(fields, place) NOT IN {_MISSING})"
+    missing = ", ".join(f"'{marker}'" for marker in _MISSING)
+    filled = f"filter({places}, place -> get(fields, place) NOT IN ({missing}))"
     return F.expr(f"""
-        CASE WHEN {first} NOT IN {_MISSING} THEN {first}
+        CASE WHEN {first} NOT IN ({missing}) THEN {first}
              WHEN size({places}) > 1 THEN get(fields, get({filled}, 0)) END""")
 
 

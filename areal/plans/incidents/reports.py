@@ -1,6 +1,6 @@
 """Reports on how much crime there is, of what kind, where and when."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.columns import computed_once
@@ -13,7 +13,7 @@ from areal.plans.geography.neighborhoods import with_official_name
 from areal.plans.incidents.features import load_crime_features, type_counts
 from areal.plans.incidents.ingest import AGENCY_MONTH, store_history
 from areal.plans.incidents.rules import MONTH, is_counted, with_crime_type
-from areal.sources.scratch import scratch_path
+from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.storage import read_table, write_table
 from areal.sources.tables import load
 
@@ -117,10 +117,12 @@ def offense_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-wide incidents per month and crime type, with the change from the month before."""
     incidents, code_lists = load(spark, data_dir, "incidents"), load(spark, data_dir, "code_lists")
-    # The window sees one row per calendar month.
-    month_before = Window.orderBy(month_number(*MONTH)).rangeBetween(-1, -1)
-    change = F.col("total_incidents") - F.max("total_incidents").over(month_before)
-    return type_counts(incidents, code_lists, *MONTH).withColumn("change_from_previous", change)
+    totals, month = checkpoint(type_counts(incidents, code_lists, *MONTH)), month_number(*MONTH)
+    before = totals.select(month + 1, "total_incidents").toDF("next_month", "previous")
+    change = F.col("total_incidents") - F.col("previous")
+    return totals.join(before, month == F.col("next_month"), "left").select(
+        *totals.columns, change.alias("change_from_previous")
+    )
 
 
 def top_incident_neighborhoods(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:
@@ -132,7 +134,8 @@ def top_incident_neighborhoods(spark: SparkSession, data_dir: str, length: int =
         .groupBy("neighborhood")
         .agg(F.sum("incidents").alias("total_incidents"))
     )
-    return top_list(totals, [F.desc("total_incidents"), F.asc_nulls_last("neighborhood")], length)
+    order = [F.negative("total_incidents"), F.isnull("neighborhood"), "neighborhood"]
+    return top_list(totals, order, length)
 
 
 def flood_crime_watchlist(
@@ -151,7 +154,7 @@ def flood_crime_watchlist(
             F.when(income > 0, F.round(income)).alias("median_income"),
         )
     )
-    return top_list(exposed, [F.desc("avg_monthly_incidents"), "neighborhood"], length)
+    return top_list(exposed, [F.negative("avg_monthly_incidents"), "neighborhood"], length)
 
 
 def incident_weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def parcel_leaderboards(spark: SparkSession, data_dir: str, length: int = 15) ->
     metrics = {"vacancy": "vacancy_rate", "value": "avg_assessed_value"}
     boards = {
         board: top_list(
-            features.where(F.isnotnull(metric)), [F.desc(metric), "neighborhood_name"], length
+            features.where(F.isnotnull(metric)), [F.negative(metric), "neighborhood_name"], length
         )
         for board, metric in metrics.items()
     }

@@ -135,18 +135,18 @@ def _extremes(spark: SparkSession, data_dir: str, order: Column, length: int) ->
     scored = with_scores(load_profiles(spark, data_dir)).select(
         "neighborhood", "livability_score", *SCORES, *_FIGURES
     )
-    listed = top_list(scored, [order, "neighborhood"], length)
+    listed = top_list(scored, [F.isnull(order), order, "neighborhood"], length)
     return listed.where(F.isnotnull("livability_score"))
 
 
 def least_livable_neighborhoods(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:
     """The lowest-scoring neighborhoods, with the scores and figures that explain their place."""
-    return _extremes(spark, data_dir, F.asc_nulls_last("livability_score"), length)
+    return _extremes(spark, data_dir, F.col("livability_score"), length)
 
 
 def most_livable_neighborhoods(spark: SparkSession, data_dir: str, length: int = 15) -> DataFrame:
     """The highest-scoring neighborhoods, with the scores and figures that explain their place."""
-    return _extremes(spark, data_dir, F.desc_nulls_last("livability_score"), length)
+    return _extremes(spark, data_dir, F.negative("livability_score"), length)
 
 
 def weighted_livability(

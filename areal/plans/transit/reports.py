@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areal.functions.columns import named_struct
+from areal.functions.columns import computed_once, named_struct
 from areal.functions.text import number
 from areal.operators.lookup import fanned_out
 from areal.operators.ordering import top_list, with_previous
@@ -99,19 +99,19 @@ def busiest_routes(spark: SparkSession, data_dir: str, length: int = 20) -> Data
     routes, trips = (load_current(spark, data_dir, table) for table in (ROUTES, TRIPS))
     counts = trips_per_route(trips.where(F.isnotnull("route_id")), routes, "route_long_name")
     listed = counts.select(*_ROUTE, "route_long_name", "trip_count")
-    return top_list(listed, [F.desc("trip_count"), *_ROUTE], length)
+    return top_list(listed, [F.negative("trip_count"), *_ROUTE], length)
 
 
 def stop_coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stops whose coordinates are missing, unreadable or outside the region."""
-    longitude, latitude = number("stop_lon"), number("stop_lat")
     problem = (
         F.when(F.isnull("stop_lon") | F.isnull("stop_lat"), "missing")
-        .when(F.isnull(longitude) | F.isnull(latitude), "not_a_number")
-        .when(~in_region(longitude, latitude), "outside_region")
+        .when(F.isnull("x") | F.isnull("y"), "not_a_number")
+        .when(~in_region("x", "y"), "outside_region")
     )
     return (
         load_current(spark, data_dir, STOPS)
+        .select("*", computed_once(x=number("stop_lon"), y=number("stop_lat")))
         .select("agency", "stop_id", "stop_lat", "stop_lon", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

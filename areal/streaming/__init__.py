@@ -1 +1,5 @@
-"""Jobs that keep stored tables current as rows arrive."""
+"""Jobs that keep stored tables current as rows arrive.
+
+The `follow_` functions take any stream; the `stream_` queries follow a source table. Given the same
+`folder` again, both go on where they stopped. A query without one starts afresh.
+"""

@@ -109,28 +109,34 @@ def follow_weekly_counts(incidents: DataFrame, neighborhoods: DataFrame, folder:
     return counts.drop(*_WEEK_FOLDER)
 
 
-def stream_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The incident table after loading the monthly files as a stream."""
     files = load_stream(spark, data_dir, "incident_files")
     code_lists = load(spark, data_dir, "code_lists")
-    table = follow_incident_files(files, code_lists, scratch_path(spark, "stream"))
+    table = follow_incident_files(files, code_lists, folder or scratch_path(spark, "stream"))
     return table.drop("landed_at", "ingested_at")
 
 
-def stream_crime_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crime_month_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Crime per neighborhood and month, kept current as incidents arrive, however late."""
     return follow_crime_months(
         load_stream(spark, data_dir, "incidents"),
         load(spark, data_dir, "code_lists"),
         load(spark, data_dir, "neighborhoods"),
-        scratch_path(spark, "stream"),
+        folder or scratch_path(spark, "stream"),
     )
 
 
-def stream_weekly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_incident_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Different incidents per neighborhood and week, from a stream of repeats and late reports."""
     return follow_weekly_counts(
         load_stream(spark, data_dir, "incidents"),
         load(spark, data_dir, "neighborhoods"),
-        scratch_path(spark, "stream"),
+        folder or scratch_path(spark, "stream"),
     )

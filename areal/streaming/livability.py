@@ -45,14 +45,16 @@ def follow_ranking(
     return rank(count(empty_batch(incidents))) if latest is None else latest
 
 
-def stream_livability_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_livability_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The livability ranking after following the incidents as a stream."""
     fixed = ("code_lists", "neighborhoods", "neighborhood_sheet")
     ranking = follow_ranking(
         load_stream(spark, data_dir, "incidents"),
         *(load(spark, data_dir, name) for name in fixed),
         load_parcel_features(spark, data_dir),
-        scratch_path(spark, "stream"),
+        folder or scratch_path(spark, "stream"),
     )
     return ranking.select(
         "neighborhood",

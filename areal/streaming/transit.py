@@ -39,7 +39,9 @@ def follow_deliveries(files: DataFrame, folder: str) -> DataFrame:
     return _checkpoints(inspect_members(empty_batch(files))) if latest is None else latest
 
 
-def stream_transit_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transit_checkpoint(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Per agency, after following the feed files as a stream: its deliveries and checkpoint."""
     files = load_stream(spark, data_dir, "transit_files")
-    return follow_deliveries(files, scratch_path(spark, "stream")).drop("fingerprint")
+    return follow_deliveries(files, folder or scratch_path(spark, "stream")).drop("fingerprint")

@@ -39,7 +39,10 @@ def follow_weather(pages: DataFrame, folder: str) -> DataFrame:
     return stored_result(pages, path, observations).drop(SHARD)
 
 
-def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The daily weather after upserting the pages as a stream, with the page each day is from."""
     pages = load_stream(spark, data_dir, "weather_pages")
-    return follow_weather(pages, scratch_path(spark, "stream")).drop("fetched_at", "position")
+    days = follow_weather(pages, folder or scratch_path(spark, "stream"))
+    return days.drop("fetched_at", "position")

@@ -17,7 +17,15 @@ from areal.plans.serving.features import (
     ml_features_train_scaled,
 )
 from tests.support import plain_jobs as plain
-from tests.support.compare import assert_quantile, assert_same_rows, grouped, keyed, pick, rows_of
+from tests.support.compare import (
+    assert_quantile,
+    assert_same_rows,
+    grouped,
+    keyed,
+    pick,
+    result_of,
+    rows_of,
+)
 
 SCALED = [f"{name}_scaled" for name in FEATURES]
 IDENTITY = ["neighborhood", "split", TARGET]
@@ -56,23 +64,26 @@ def largest(open_tables):
     return open_tables("sf0.1")
 
 
-def test_feature_table(spark, data):
-    assert_same_rows(ml_feature_table(spark, data.path), feature_rows(data))
+@result_of(ml_feature_table)
+def test_feature_table(result, data):
+    assert_same_rows(result, feature_rows(data))
 
 
-def test_features_scaled_by_training_rows(spark, data):
+@result_of(ml_features_train_scaled)
+def test_features_scaled_by_training_rows(result, data):
     expected = [pick(row, *IDENTITY, *SCALED) for row in feature_rows(data, ["train"])]
-    assert_same_rows(ml_features_train_scaled(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_feature_distributions(spark, data):
+@result_of(feature_distributions)
+def test_feature_distributions(result, data):
     sources = {
         "violent_crime_pct": "crime_months",
         "vacancy_rate": "parcel_features",
         "livability_score": "livability_ranking",
         TARGET: "model_examples",
     }
-    found = keyed(feature_distributions(spark, data.path), "metric")
+    found = keyed(result, "metric")
     assert found.keys() == sources.keys()
     for metric, row in found.items():
         values = [r[metric] for r in data.stated(sources[metric]) if r[metric] is not None]
@@ -85,7 +96,8 @@ def test_feature_distributions(spark, data):
             assert_quantile(row[f"p{percent}"], values, percent / 100)
 
 
-def test_linear_model_is_the_smallest_least_squares_fit(spark, data):
+@result_of(property_value.property_value_linear_model)
+def test_linear_model_is_the_smallest_least_squares_fit(result, data):
     rows = feature_rows(data)
     train = [row for row in rows if row["split"] == "train"]
     predictions = [None] * len(rows)
@@ -97,7 +109,6 @@ def test_linear_model_is_the_smallest_least_squares_fit(spark, data):
         pick(row, *IDENTITY) | {"predicted_value": prediction}
         for row, prediction in zip(rows, predictions, strict=True)
     ]
-    result = property_value.property_value_linear_model(spark, data.path)
     assert_same_rows(result, expected, ["predicted_value"], 1e-7)
 
 
@@ -126,7 +137,8 @@ def test_types_are_compact_and_settled(spark, largest):
     assert (own**2).sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_vacancy_model_scores_every_record(spark, data):
+@result_of(vacancy.parcel_vacancy_model)
+def test_vacancy_model_scores_every_record(result, data):
     expected = []
     for record in data.rows("land_records"):
         key = plain.cleaned(record["handle"])
@@ -134,7 +146,7 @@ def test_vacancy_model_scores_every_record(spark, data):
         known = {"Y": True, "y": True, "N": False, "n": False}.get(flag)
         split = "unlabeled" if known is None else plain.split_of(key) if key else "train"
         expected.append({"parcel_id": key, "known_vacant": known, "split": split})
-    rows = rows_of(vacancy.parcel_vacancy_model(spark, data.path))
+    rows = rows_of(result)
     assert all(0 <= row.pop("vacancy_probability") <= 1 for row in rows)
     assert_same_rows(rows, expected)
 
@@ -148,7 +160,8 @@ def test_vacant_held_out_parcels_outscore_occupied_ones(spark, largest):
     assert (np.sign(vacant[:, None] - occupied).mean() + 1) / 2 >= 0.8
 
 
-def test_forecast_covers_the_last_three_months(spark, data):
+@result_of(forecast.incident_forecast)
+def test_forecast_covers_the_last_three_months(result, data):
     expected = []
     for months in grouped(data.stated("crime_month_series"), lambda r: r["neighborhood"]).values():
         months.sort(key=lambda row: (row["file_year"], row["file_month"]))
@@ -161,7 +174,7 @@ def test_forecast_covers_the_last_three_months(spark, data):
             for month in months[-3:]
             if len(months) > 3
         ]
-    rows = rows_of(forecast.incident_forecast(spark, data.path))
+    rows = rows_of(result)
     assert all(0 <= row.pop("forecast") < math.inf for row in rows)
     assert_same_rows(rows, expected)
 

@@ -7,15 +7,16 @@ from areal.plans.geography import boundaries, metrics, overlay
 from areal.plans.incidents.features import crime_month_tract_income, crime_rate_per_1000
 from tests.support import plain_geometry as geometry
 from tests.support import plain_jobs as plain
-from tests.support.compare import assert_same_rows, grouped, keyed, pick
+from tests.support.compare import assert_same_rows, grouped, keyed, pick, result_of
 from tests.support.plain_geometry import FEET, METRES
 
 # Two ways of projecting differ by nanometres, which is this much of the thinnest overlap.
 TOLERANCE = 1e-6
 
 
-def test_boundary_layer_keeps_every_vertex_in_place(spark, data):
-    layer = keyed(boundaries.boundary_layer_build(spark, data.path), "neighborhood_id")
+@result_of(boundaries.boundary_layer_build)
+def test_boundary_layer_keeps_every_vertex_in_place(result, data):
+    layer = keyed(result, "neighborhood_id")
     sources = [row for row in data.rows("neighborhoods") if row["land_use"] == "residential"]
     assert len(layer) == len(sources)
     for source in sources:
@@ -32,7 +33,8 @@ def test_boundary_layer_keeps_every_vertex_in_place(spark, data):
             np.testing.assert_allclose(ring, wanted_ring, atol=1e-11, rtol=0)
 
 
-def test_polygon_measures(spark, data):
+@result_of(boundaries.polygon_measures)
+def test_polygon_measures(result, data):
     measures = ["area_m2", "perimeter_m", "centroid_easting", "centroid_northing"]
     expected = []
     for layer in ("neighborhoods", "tracts", "flood_zones"):
@@ -41,16 +43,17 @@ def test_polygon_measures(spark, data):
             center = geometry.centroid(rings) if sizes[0] else [None, None]
             figures = dict(zip(measures, [*sizes, *center], strict=True))
             expected.append({"layer": layer, "shape_id": key, **figures})
-    assert_same_rows(boundaries.polygon_measures(spark, data.path), expected, measures, 1e-8)
+    assert_same_rows(result, expected, measures, 1e-8)
 
 
-def test_tract_overlay(spark, data):
+@result_of(overlay.tract_overlay_build)
+def test_tract_overlay(result, data):
     areas = ["tract_area_m2", "intersect_area_m2", "area_weight"]
-    result = overlay.tract_overlay_build(spark, data.path)
     assert_same_rows(result, plain.overlay(data), areas, TOLERANCE)
 
 
-def test_weight_sums(spark, data):
+@result_of(overlay.tract_weight_sums)
+def test_weight_sums(result, data):
     pairs, expected = grouped(plain.overlay(data), lambda row: row["geoid"]), []
     for tract in data.rows("tracts"):
         weights = [pair["area_weight"] for pair in pairs.get(tract["geoid"], [])]
@@ -65,16 +68,17 @@ def test_weight_sums(spark, data):
                     "coverage": coverage if weights else "none",
                 }
             )
-    assert_same_rows(overlay.tract_weight_sums(spark, data.path), expected, ["weight_sum"])
+    assert_same_rows(result, expected, ["weight_sum"])
 
 
-def test_flood_shares(spark, data):
-    result = overlay.flood_share_by_zone(spark, data.path)
+@result_of(overlay.flood_share_by_zone)
+def test_flood_shares(result, data):
     assert_same_rows(result, plain.flood_shares(data), ["flood_area_m2", "flood_share"], TOLERANCE)
 
 
-def test_overlay_pieces_enclose_the_shared_land(spark, data):
-    pieces = keyed(overlay.overlay_piece_shapes(spark, data.path), "geoid", "neighborhood_id")
+@result_of(overlay.overlay_piece_shapes)
+def test_overlay_pieces_enclose_the_shared_land(result, data):
+    pieces = keyed(result, "geoid", "neighborhood_id")
     pairs = keyed(plain.overlay(data), "geoid", "neighborhood_id")
     assert pieces.keys() == pairs.keys()
     for (geoid, code), piece in pieces.items():
@@ -93,13 +97,14 @@ def test_overlay_pieces_enclose_the_shared_land(spark, data):
             ) < 1e-3
 
 
-def test_census_metrics(spark, data):
+@result_of(metrics.neighborhood_census_metrics)
+def test_census_metrics(result, data):
     figures = ["median_income", "housing_cost_burden", "flood_zone_pct"]
-    result = metrics.neighborhood_census_metrics(spark, data.path)
     assert_same_rows(result, plain.census_metrics(data), figures, TOLERANCE)
 
 
-def test_population(spark, data):
+@result_of(metrics.neighborhood_population)
+def test_population(result, data):
     renters = plain.tract_values(data, "renter_households")
     expected = [
         {
@@ -111,11 +116,11 @@ def test_population(spark, data):
         }
         for name, (tracts, residents) in plain.tract_values(data, "population").items()
     ]
-    result = metrics.neighborhood_population(spark, data.path)
     assert_same_rows(result, expected, ["population", "renter_households"], TOLERANCE)
 
 
-def test_crime_rates(spark, data):
+@result_of(crime_rate_per_1000)
+def test_crime_rates(result, data):
     residents, expected = plain.tract_values(data, "population"), []
     rates = {"crime_rate_per_1000": "total_incidents", "violent_rate_per_1000": "violent_count"}
     for month in data.stated("crime_months"):
@@ -128,11 +133,11 @@ def test_crime_rates(spark, data):
                 for rate, count in rates.items()
             }
         )
-    result = crime_rate_per_1000(spark, data.path)
     assert_same_rows(result, expected, ["population", *rates], TOLERANCE)
 
 
-def test_crime_with_tract_income(spark, data):
+@result_of(crime_month_tract_income)
+def test_crime_with_tract_income(result, data):
     incomes, expected = plain.tract_values(data, "median_income"), []
     for month in data.stated("crime_months"):
         values = incomes.get(month["neighborhood"], (0, []))[1]
@@ -140,4 +145,4 @@ def test_crime_with_tract_income(spark, data):
         expected.append(
             month | {"median_income_weighted": income, "tract_count": len(values) or None}
         )
-    assert_same_rows(crime_month_tract_income(spark, data.path), expected)
+    assert_same_rows(result, expected)

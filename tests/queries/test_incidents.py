@@ -8,20 +8,22 @@ from collections import Counter
 from areal.plans.incidents import audits, ingest, places, reports
 from areal.streaming.incidents import stream_incident_ingest
 from tests.support import plain_jobs as plain
-from tests.support.compare import assert_same_rows, grouped, keyed, pick
+from tests.support.compare import assert_same_rows, grouped, keyed, pick, result_of
 
 
-def test_ingest_loads_the_latest_usable_files(spark, data):
-    table = ingest.incident_ingest(spark, data.path)
-    assert table.where("ingested_at IS NULL").isEmpty()
-    assert_same_rows(table.drop("ingested_at"), plain.file_incidents(data))
+@result_of(ingest.incident_ingest)
+def test_ingest_loads_the_latest_usable_files(result, data):
+    assert result.where("ingested_at IS NULL").isEmpty()
+    assert_same_rows(result.drop("ingested_at"), plain.file_incidents(data))
 
 
-def test_streamed_ingest_loads_the_same_rows(spark, data):
-    assert_same_rows(stream_incident_ingest(spark, data.path), plain.file_incidents(data))
+@result_of(stream_incident_ingest)
+def test_streamed_ingest_loads_the_same_rows(result, data):
+    assert_same_rows(result, plain.file_incidents(data))
 
 
-def test_reload_replaces_only_delivered_agency_months(spark, data):
+@result_of(ingest.incident_month_reload)
+def test_reload_replaces_only_delivered_agency_months(result, data):
     expected = [
         pick(rows[0], "agency", "file_year", "file_month")
         | {
@@ -31,10 +33,11 @@ def test_reload_replaces_only_delivered_agency_months(spark, data):
         }
         for rows in grouped(plain.reloaded_incidents(data), plain.agency_month).values()
     ]
-    assert_same_rows(ingest.incident_month_reload(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_report(spark, data):
+@result_of(ingest.incident_load_report)
+def test_load_report(result, data):
     expected, last_body = [], {}
     for file in plain.judged_files(data):
         key, body = (file["agency"], file["file_name"]), file["body"]
@@ -48,10 +51,11 @@ def test_load_report(spark, data):
             }
         )
         last_body[key] = body
-    assert_same_rows(ingest.incident_load_report(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_header_audit(spark, data):
+@result_of(ingest.incident_header_audit)
+def test_header_audit(result, data):
     files, merged = Counter(), Counter()
     for file in plain.loaded_files(data):
         for cell, target in set(zip(file["records"][0], file["targets"], strict=True)):
@@ -67,7 +71,7 @@ def test_header_audit(spark, data):
         }
         for (cell, target), count in files.items()
     ]
-    assert_same_rows(ingest.incident_header_audit(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
 def fold(name):
@@ -75,7 +79,8 @@ def fold(name):
     return kept.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
-def test_name_suggestions_equal_comparing_every_pair(spark, data):
+@result_of(audits.name_fix_suggestions)
+def test_name_suggestions_equal_comparing_every_pair(result, data):
     official = data.rows("neighborhoods")
     known = {name for row in official for name in (row["nhd_name"], *(row["spellings"] or []))}
     folded = {row["nhd_name"]: fold(row["nhd_name"]) for row in official}
@@ -95,10 +100,11 @@ def test_name_suggestions_equal_comparing_every_pair(spark, data):
                     "candidate_count": len(near.get(distance, [])),
                 }
             )
-    assert_same_rows(audits.name_fix_suggestions(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_geocode_audit(spark, data):
+@result_of(places.incident_geocode_audit)
+def test_geocode_audit(result, data):
     rows = data.stated("standard_incidents")
     points = [(row["longitude"], row["latitude"]) for row in rows]
     usable = sorted({point for point in points if plain.in_region(*point)})
@@ -118,13 +124,12 @@ def test_geocode_audit(spark, data):
         (row["official_name"], located.get(point), outcome(row["official_name"], point))
         for row, point in zip(rows, points, strict=True)
     )
-    found = keyed(
-        places.incident_geocode_audit(spark, data.path), "reported_name", "located_name", "outcome"
-    )
+    found = keyed(result, "reported_name", "located_name", "outcome")
     assert {key: row["row_count"] for key, row in found.items()} == counts
 
 
-def test_hot_spots_equal_a_flood_fill(spark, data):
+@result_of(places.incident_hotspot_clusters)
+def test_hot_spots_equal_a_flood_fill(result, data):
     counts = Counter((int(x // 250), int(y // 250)) for x, y in plain.incident_points(data))
     waiting, expected = {cell for cell, count in counts.items() if count >= 25}, []
     while waiting:
@@ -145,18 +150,18 @@ def test_hot_spots_equal_a_flood_fill(spark, data):
             }
             for x, y in cluster
         ]
-    assert_same_rows(places.incident_hotspot_clusters(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_distinct_estimates_are_within_five_percent(spark, data):
+@result_of(reports.distinct_incident_estimates)
+def test_distinct_estimates_are_within_five_percent(result, data):
     rows = data.rows("incidents")
     periods = (
         grouped(rows, lambda row: ("month", row["file_year"], row["file_month"]))
         | grouped(rows, lambda row: ("year", row["file_year"], None))
         | grouped(rows, lambda row: ("all", None, None))
     )
-    estimates = reports.distinct_incident_estimates(spark, data.path)
-    found = keyed(estimates, "period_level", "file_year", "file_month")
+    found = keyed(result, "period_level", "file_year", "file_month")
     assert found.keys() == periods.keys()
     for period, members in periods.items():
         ids = len({row["incident_id"] for row in members} - {None})

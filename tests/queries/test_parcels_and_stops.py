@@ -12,7 +12,7 @@ from areal.plans.serving.livability import address_livability_lookup
 from areal.plans.transit import access
 from tests.support import plain_geometry as geometry
 from tests.support import plain_jobs as plain
-from tests.support.compare import assert_quantile, assert_same_rows, grouped, keyed, pick
+from tests.support.compare import assert_quantile, assert_same_rows, grouped, keyed, pick, result_of
 
 PLACE = ["longitude", "latitude"]
 
@@ -27,13 +27,14 @@ def located_parcels(data):
     return zip(rows, as_complex(points), strict=True)
 
 
-def test_snapshot(spark, data):
-    table = ingest.parcel_ingest(spark, data.path)
-    assert table.where("source_label IS NULL OR ingested_at IS NULL").isEmpty()
-    assert_same_rows(table.drop("source_label", "ingested_at"), plain.parcels(data), PLACE, 1e-12)
+@result_of(ingest.parcel_ingest)
+def test_snapshot(result, data):
+    assert result.where("source_label IS NULL OR ingested_at IS NULL").isEmpty()
+    assert_same_rows(result.drop("source_label", "ingested_at"), plain.parcels(data), PLACE, 1e-12)
 
 
-def test_null_rates(spark, data):
+@result_of(raw_null_rates)
+def test_null_rates(result, data):
     parcel_columns = ["parcel_id", "address", "neighborhood", "ward", *PLACE]
     parcel_columns += ["appraised_value", "assessed_value", "is_vacant"]
     datasets = {
@@ -58,10 +59,11 @@ def test_null_rates(spark, data):
                     "null_pct": percent if rows else None,
                 }
             )
-    assert_same_rows(raw_null_rates(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_address_lookup(spark, data):
+@result_of(address_livability_lookup)
+def test_address_lookup(result, data):
     names = plain.residential_names(data)
     ranking = keyed(data.stated("livability_ranking"), "neighborhood")
     figures = ["livability_score", "livability_rank", "total_violent", "total_property"]
@@ -74,10 +76,11 @@ def test_address_lookup(spark, data):
             | {"neighborhood_name": name}
             | {figure: ranking.get(name, {}).get(figure) for figure in figures}
         )
-    assert_same_rows(address_livability_lookup(spark, data.path), expected, PLACE)
+    assert_same_rows(result, expected, PLACE)
 
 
-def test_flood_exposure(spark, data):
+@result_of(surroundings.parcel_flood_exposure)
+def test_flood_exposure(result, data):
     hazards = {
         row["fld_ar_id"]: geometry.points_of(row["rings"])
         for row in data.rows("flood_zones")
@@ -99,11 +102,11 @@ def test_flood_exposure(spark, data):
                 ),
             }
         )
-    result = surroundings.parcel_flood_exposure(spark, data.path)
     assert_same_rows(result, expected, ["exposed_assessed_value"])
 
 
-def test_nearest_stop(spark, data):
+@result_of(surroundings.parcel_nearest_stop)
+def test_nearest_stop(result, data):
     stops = sorted(
         plain.stops(data), key=lambda s: (s["agency"], s["stop_id"] is None, s["stop_id"])
     )
@@ -116,11 +119,11 @@ def test_nearest_stop(spark, data):
             nearest = pick(stops[distances.argmin()], "agency", "stop_id")
             nearest["distance_m"] = distances.min()
         expected.append(pick(parcel, "parcel_id", "address") | nearest)
-    result = surroundings.parcel_nearest_stop(spark, data.path)
     assert_same_rows(result, expected, ["distance_m"], 1e-6)
 
 
-def test_nearby_incidents(spark, data):
+@result_of(surroundings.incidents_near_parcels)
+def test_nearby_incidents(result, data):
     spots, expected = np.sort(as_complex(plain.incident_points(data))), []
     for parcel, place in located_parcels(data):
         strip = spots[slice(*np.searchsorted(spots, [place - 101, place + 101]))]
@@ -131,16 +134,17 @@ def test_nearby_incidents(spark, data):
                 "nearby_incidents": int((np.abs(strip - place) <= 100).sum()),
             }
         )
-    assert_same_rows(surroundings.incidents_near_parcels(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_assessed_value_distribution(spark, data):
+@result_of(reports.assessed_value_distribution)
+def test_assessed_value_distribution(result, data):
     records = [
         row for row in data.rows("land_records") if plain.number(row["asmttotal"]) is not None
     ]
     groups = grouped(records, lambda row: ("zoning", row["zoning"]))
     groups |= grouped(records, lambda row: ("region", None))
-    found = keyed(reports.assessed_value_distribution(spark, data.path), "area_level", "zoning")
+    found = keyed(result, "area_level", "zoning")
     assert found.keys() == groups.keys()
     for key, row in found.items():
         values = [plain.number(record["asmttotal"]) for record in groups[key]]
@@ -151,7 +155,8 @@ def test_assessed_value_distribution(spark, data):
             assert_quantile(row[f"p{percent}"], values, percent / 100)
 
 
-def test_stops_per_neighborhood(spark, data):
+@result_of(access.stops_per_neighborhood)
+def test_stops_per_neighborhood(result, data):
     stops, expected = grouped(plain.stops(data), lambda stop: stop["nhd_name"]), []
     for place in data.rows("neighborhoods"):
         own = grouped(stops.get(place["nhd_name"], []), lambda s: (s["agency"], s["stop_id"]))
@@ -167,10 +172,11 @@ def test_stops_per_neighborhood(spark, data):
                 ),
             }
         )
-    assert_same_rows(access.stops_per_neighborhood(spark, data.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_gap_depth_equals_a_breadth_first_search(spark, data):
+@result_of(access.transit_gap_depth)
+def test_gap_depth_equals_a_breadth_first_search(result, data):
     borders = data.stated("adjacent_neighborhoods")
     served = {stop["nhd_name"] for stop in plain.stops(data)} - {None}
     reached, frontier = {}, {name: (0, name) for name in served}
@@ -181,7 +187,7 @@ def test_gap_depth_equals_a_breadth_first_search(spark, data):
             there: min((frontier[b["here"]][0] + 1, frontier[b["here"]][1]) for b in ways)
             for there, ways in grouped(onward, lambda border: border["there"]).items()
         }
-    found = keyed(access.transit_gap_depth(spark, data.path), "neighborhood_name")
+    found = keyed(result, "neighborhood_name")
     depths = {name: (row["border_crossings"], row["nearest_served"]) for name, row in found.items()}
     assert depths == {
         row["nhd_name"]: reached.get(row["nhd_name"], (None, None))

@@ -17,7 +17,7 @@ from areal.streaming.incidents import stream_crime_month_features, stream_weekly
 from areal.streaming.livability import stream_livability_refresh
 from areal.streaming.transit import stream_transit_checkpoint
 from areal.streaming.weather import stream_weather_upsert
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, result_of, rows_of
 
 # Queries whose statement has their own name.
 QUERIES = [
@@ -80,15 +80,21 @@ STREAMS = {
 UNROUNDED = {"pearson", "spearman", "mean_tmax_f", "mean_prcp_mm"}
 
 
-@pytest.mark.parametrize("query", [*QUERIES, *STREAMS], ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data, query):
-    result, expected = query(spark, data.path), data.stated(STREAMS.get(query, query.__name__))
+@pytest.mark.parametrize(
+    ("result", "statement"),
+    [*((query, query.__name__) for query in QUERIES), *STREAMS.items()],
+    indirect=["result"],
+    ids=[query.__name__ for query in (*QUERIES, *STREAMS)],
+)
+def test_query_matches_its_statement(result, data, statement):
+    expected = data.stated(statement)
     assert_same_rows(result, expected, close=UNROUNDED)
     assert all(list(row) == result.columns for row in expected[:1])
 
 
-def test_weather_ingest_stores_the_winning_records_with_one_load_time(spark, data):
-    days, expected = rows_of(weather_ingest(spark, data.path)), data.stated("weather_days")
+@result_of(weather_ingest)
+def test_weather_ingest_stores_the_winning_records_with_one_load_time(result, data):
+    days, expected = rows_of(result), data.stated("weather_days")
     load_times = {day.pop("ingested_at") for day in days}
     assert len(load_times) == bool(days) and None not in load_times
     for day in expected:

@@ -5,9 +5,15 @@ import math
 from contextlib import redirect_stdout
 from datetime import datetime
 
+import pytest
 from pyspark.sql import DataFrame
 
 
+def result_of(query):
+    """Marks a test as taking the `result` of this query."""
+    return pytest.mark.parametrize("result", [query], indirect=True)
+
+
 def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

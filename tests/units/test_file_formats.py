@@ -1,10 +1,7 @@
 """Reading and writing landed folders, GeoJSON, shapefiles and sheets. All files are made up."""
 
-import io
 import json
 import math
-import struct
-import zipfile
 from datetime import UTC, datetime
 
 import numpy as np
@@ -19,6 +16,7 @@ from areal.sources.sheets import write_sheet
 from areal.sources.tables import SCHEMAS
 from tests.support import plain_geometry as plain
 from tests.support.compare import assert_same_rows, keyed, pick, rows_of
+from tests.support.downloads import attribute_table, land, shape_file, zipped
 from tests.support.plain_geometry import box
 
 UTM_PRJ = """PROJCS["UTM 15",GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS 80",6378137,298.257222101]],
@@ -26,40 +24,7 @@ UTM_PRJ = """PROJCS["UTM 15",GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS 80",6378
     PARAMETER["Latitude_Of_Origin",0],PARAMETER["Central_Meridian",-93],
     PARAMETER["Scale_Factor",0.9996],PARAMETER["False_Easting",1000000],
     PARAMETER["False_Northing",0],UNIT["half metre",0.5]]"""
-
-
-def land(folder, name, content):
-    path = folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-
-
-def zipped(members):
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, content in members.items():
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
-def attribute_table(rows):
-    """A dBase table of an 8-character NAME and a 5-digit VALUE; rows start with their flag."""
-    head = struct.pack("<B3xIHH20x", 3, len(rows), 97, 14)
-    name = struct.pack("<11sc4xBB14x", b"NAME", b"C", 8, 0)
-    value = struct.pack("<11sc4xBB14x", b"VALUE", b"N", 5, 1)
-    return b"".join([head, name, value, b"\r", *rows, b"\x1a"])
-
-
-def shape_file(shapes):
-    content = bytes(100)
-    for number, rings in enumerate(shapes, start=1):
-        record = struct.pack("<i", 0)
-        if rings:
-            starts = np.cumsum([0, *map(len, rings)])
-            record = struct.pack(f"<i32xii{len(rings)}i", 5, len(rings), starts[-1], *starts[:-1])
-            record += np.concatenate(rings).tobytes()
-        content += struct.pack(">ii", number, len(record) // 2) + record
-    return content
+FIELDS = [(b"NAME", b"C", 8, 0), (b"VALUE", b"N", 5, 1)]
 
 
 @pytest.mark.parametrize(
@@ -104,13 +69,17 @@ def test_shapefiles_come_in_degrees_with_their_attributes_decoded(spark, tmp_pat
     rings = [box(-90.3, 38.6, -90.2, 38.7), box(-90.27, 38.62, -90.25, 38.64)[::-1]]
     in_half_metres = [2 * np.array(plain.METRES.from_degrees(ring)) for ring in rings]
     lots = {
-        "in/Lots.DBF": attribute_table([b" Caf\xe9     12.5", b"*gone        1", b" " * 14]),
+        "in/Lots.DBF": attribute_table(
+            FIELDS, [b" Caf\xe9     12.5", b"*gone        1", b" " * 14]
+        ),
         "in/Lots.shp": shape_file([in_half_metres, in_half_metres, None]),
         "in/Lots.prj": UTM_PRJ,
         "readme.txt": "no layer",
     }
     owners = {
-        "owners.dbf": attribute_table([" Café       7".encode()] * 2500), "owners.cpg": "utf-8"
+        "owners.dbf": attribute_table(
+            FIELDS, [" Café       7".encode()] * 2500
+        ), "owners.cpg": "utf-8"
     }
     land(tmp_path, "lots.zip", zipped(lots))
     land(tmp_path, "owners.zip", zipped(owners))
