@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _LARGEST_BROADCAST_BYTES = 64 << 20
 
+# What a row of a few keys and numbers takes up in a join's hash table.
+NARROW_ROW_BYTES = 128
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
     """Left-join `lookup` to `rows`, of which one key may hold any share.
@@ -21,7 +24,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column
 def sized_for_join(side: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side of known size for broadcast if it is small, else for a sort-merge join.
 
-    For sides that come out of an explode, whose size Spark's own estimate understates.
+    Spark's own estimate is far too low after an explode and far too high after dropping a body.
     """
     allowed = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     if allowed and measured_bytes <= _LARGEST_BROADCAST_BYTES:

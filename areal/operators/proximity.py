@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions.columns import computed_once, named_struct
-from areal.operators.lookup import fanned_out, sized_for_join
+from areal.operators.lookup import NARROW_ROW_BYTES, fanned_out, sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
-_BYTES_PER_ROW = 128
-
 # Squared distances from the point x, y to the nearest and the farthest spot of a box.
 _NEAREST = "pow(greatest(x_min - x, x - x_max, 0D), 2) + pow(greatest(y_min - y, y - y_max, 0D), 2)"
 _FARTHEST = "pow(greatest(x - x_min, x_max - x), 2) + pow(greatest(y - y_min, y_max - y), 2)"
@@ -67,7 +65,7 @@ def weight_within(centres: DataFrame, index: PointIndex) -> DataFrame:
     in its circle and looks at single points only in boxes on the rim, so its work does not grow
     in step with the crowd around it.
     """
-    points, radius, size_bytes = index.points, index.radius, index.count * _BYTES_PER_ROW
+    points, radius, size_bytes = index.points, index.radius, index.count * NARROW_ROW_BYTES
     boxes = points.groupBy("box_x", "box_y").agg(F.sum("weight").alias("weight"), *_bounds())
 
     probes = centres.select("x", "y").distinct()
@@ -124,7 +122,7 @@ def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
     for level in range(1, tree.depth + 1):
         # The upper levels, whose few cells all places pass through, are always small.
         most_boxes = min(tree.count, 4 ** (_LEVEL_BITS * level))
-        boxes = sized_for_join(_boxes(tree.sites, level), most_boxes * _BYTES_PER_ROW)
+        boxes = sized_for_join(_boxes(tree.sites, level), most_boxes * NARROW_ROW_BYTES)
         candidates = (
             candidates.join(boxes, "parent")
             .withColumn("nearest", F.expr(_NEAREST))
@@ -139,7 +137,7 @@ def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
     )
     squared = F.expr("pow(at.x - x, 2) + pow(at.y - y, 2)")
     return (
-        candidates.join(sized_for_join(leaves, tree.count * _BYTES_PER_ROW), "parent")
+        candidates.join(sized_for_join(leaves, tree.count * NARROW_ROW_BYTES), "parent")
         .where(squared <= F.col("bound"))
         .groupBy("x", "y")
         .agg(F.min(named_struct(distance=F.sqrt(squared), site="site")).alias("best"))

@@ -13,7 +13,7 @@ from areal.functions import csv_text
 from areal.functions.columns import computed_once
 from areal.functions.text import header_key, number
 from areal.jobs import Outcome, side_by_side
-from areal.operators.lookup import stamp
+from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join, stamp
 from areal.operators.ordering import with_previous
 from areal.operators.records import explode_records, has_giants
 from areal.plans.incidents.rules import COLUMNS, COORDINATES, MONTH, code_list
@@ -176,7 +176,7 @@ def ingest_incidents(
         storage.with_shard(inspect_files(files), path, "agency"),
         files=F.count("*"),
         unusable_files=F.count("fault"),
-        has_giants=has_giants(spark, "record_count"),
+        spread=has_giants(spark, "record_count"),
     )
     storage.finish_merges(spark, path, _FOLDERS)
     if storage.has_table(spark, path):
@@ -185,12 +185,13 @@ def ingest_incidents(
     else:
         statuses = with_status(inspected)
     loaded = statuses.where(F.col("status") == "loaded")
+    chosen, spread = sized_for_join(loaded, seen["files"] * NARROW_ROW_BYTES), seen.pop("spread")
 
     def replace_months(kept: DataFrame, arrived: DataFrame) -> DataFrame:
-        return arrived.unionByName(kept.join(loaded, AGENCY_MONTH, "anti"))
+        return arrived.unionByName(kept.join(chosen, AGENCY_MONTH, "anti"))
 
     def store_rows() -> Outcome:
-        rows = incident_rows(files.join(loaded, "file_id", "semi"), code_lists, seen["has_giants"])
+        rows = incident_rows(files.join(chosen, "file_id", "semi"), code_lists, spread)
         if seen["files"] == seen["unusable_files"]:
             return storage.keep_table(rows, path, "no file was usable")
         sharded = storage.with_shard(rows, path, "agency")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areal.functions.dates import month_number
 from areal.jobs import Outcome, side_by_side
 from areal.operators.latest import latest_per_key
-from areal.plans.incidents.rules import MONTH
+from areal.plans.incidents.rules import MONTH, in_file_months
 from areal.sources import storage
 from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.tables import load
@@ -84,11 +84,11 @@ def apply_load(incidents: DataFrame, load_id: str, path: str, side_path: str) ->
 
 def backfill(incidents: DataFrame, path: str, side_path: str, loads: int = 3) -> Outcome:
     """Apply a history of incidents as so many loads of consecutive file months."""
-    month = month_number(*MONTH)
-    months = incidents.agg(F.sort_array(F.collect_set(month))).first()[0] or [0]
+    months = sorted(incidents.select(*MONTH).distinct().collect()) or [(0, 0)]
     for period in batched(months, math.ceil(len(months) / loads)):
-        rows = incidents.where(month.between(period[0], period[-1]))
-        outcome = apply_load(rows, f"months-{period[0]}-{period[-1]}", path, side_path)
+        rows = incidents.where(in_file_months(period[0], period[-1]))
+        load_id = "{}-{:02d}_to_{}-{:02d}".format(*period[0], *period[-1])
+        outcome = apply_load(rows, load_id, path, side_path)
     return outcome
 
 

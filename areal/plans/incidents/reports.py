@@ -12,7 +12,7 @@ from areal.operators.ordering import top_list
 from areal.plans.geography.neighborhoods import with_official_name
 from areal.plans.incidents.features import load_crime_features, type_counts
 from areal.plans.incidents.ingest import AGENCY_MONTH, store_history
-from areal.plans.incidents.rules import MONTH, is_counted, with_crime_type
+from areal.plans.incidents.rules import MONTH, in_file_months, is_counted, with_crime_type
 from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.storage import read_table, write_table
 from areal.sources.tables import load
@@ -30,10 +30,9 @@ def period_report(
 
     Both are (year, month) and included. Only the folders of those months are read.
     """
-    bounds = (month_number(F.lit(year), F.lit(month)) for year, month in (first, last))
     return (
         read_table(spark, history_path)
-        .where(month_number(*MONTH).between(*bounds))
+        .where(in_file_months(first, last))
         .groupBy(*AGENCY_MONTH)
         .agg(
             F.count("*").alias("row_count"),

@@ -51,6 +51,17 @@ def is_counted() -> Column:
     return ~(is_unfounded() | is_non_crime())
 
 
+def in_file_months(first: tuple[int, int], last: tuple[int, int]) -> Column:
+    """Whether the file month lies from `first` to `last`, both (year, month) and included.
+
+    Spelled as plain comparisons, which reach the scan as folder and row group filters.
+    """
+    year, month = map(F.col, MONTH)
+    not_before = (year > first[0]) | ((year == first[0]) & (month >= first[1]))
+    not_after = (year < last[0]) | ((year == last[0]) & (month <= last[1]))
+    return not_before & not_after
+
+
 def code_list(code_lists: DataFrame, name: str) -> DataFrame:
     """The `code` and `mapped_to` pairs of one list."""
     return code_lists.where(F.col("list_name") == name).select("code", "mapped_to")

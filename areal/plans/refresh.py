@@ -190,7 +190,7 @@ def refresh(spark: SparkSession, input_root: str, output_root: str) -> Outcome:
 def _current_run(at: Locations) -> str:
     """The folder with the records of the run to work on."""
     folder = f"{at.output_root}/_runs"
-    number = max(map(int, files.names_in(at.spark, folder)), default=0)
+    number = max(map(int, filter(str.isdigit, files.names_in(at.spark, folder))), default=0)
     if not number or all(_finished(at.spark, f"{folder}/{number}", name) for name in STAGES):
         return f"{folder}/{number + 1}"
     log.info("resuming run %s", number)

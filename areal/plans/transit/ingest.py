@@ -16,6 +16,7 @@ from areal.functions.columns import named_struct
 from areal.functions.dates import utc_date
 from areal.jobs import CheckError, Outcome, side_by_side
 from areal.operators.latest import latest_per_key
+from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
 from areal.operators.ordering import with_previous
 from areal.operators.records import has_giants
 from areal.plans.transit.feeds import (
@@ -126,13 +127,17 @@ def ingest_feeds(files: DataFrame, folder: str, force: bool = False) -> Outcome:
         for name in (table.name for table in TABLES)
     }
     snapshots, rows = measured_checkpoint(
-        _due_snapshots(judged), **per_table, spread=has_giants(spark, "row_count")
+        _due_snapshots(judged),
+        **per_table,
+        files=F.count("*"),
+        spread=has_giants(spark, "row_count"),
     )
-    spread = rows.pop("spread")
+    size_bytes, spread = rows.pop("files") * NARROW_ROW_BYTES, rows.pop("spread")
 
     def store(table: FeedTable) -> None:
         due = snapshots.where(F.col("table_name") == table.name)
-        records = feed_records(members_of(files, table).join(due, DELIVERY, "semi"), table, spread)
+        chosen = members_of(files, table).join(sized_for_join(due, size_bytes), DELIVERY, "semi")
+        records = feed_records(chosen, table, spread)
         _replace_snapshots(records, due, rows[table.name], f"{folder}/{table.name}")
 
     side_by_side(spark, *(partial(store, table) for table in TABLES))
