@@ -1,24 +1,28 @@
 """Connectivity and distances over undirected links between nodes `a` and `b`.
 
-Moving one link per Spark job would take as many jobs as the longest chain is long. Here a task
-follows chains to their end within a bounded number of links, and Spark does the rest.
+Moving one link per Spark job would take as many jobs as the longest chain is long. Links therefore
+have a position x, y, by which they are packed into compact blocks of bounded size. A task follows
+chains to the edge of its block, and joins carry the result from block to block.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
 from areal.functions.columns import named_struct
+from areal.jobs import side_by_side
 from areal.operators.lookup import look_up
 from areal.operators.ordering import with_slices
 from areal.sources.scratch import checkpoint, measured_checkpoint
 
-LINKS_PER_TASK = 200_000
+LINKS_PER_BLOCK = 200_000
+_FEWEST_BLOCKS = 2
 
 # The `length` of the way from a shape to its neighbor in `border_links`.
 BORDER_CROSSING = 2
@@ -58,53 +62,61 @@ def border_links(shapes: DataFrame) -> DataFrame:
 
 
 def with_component(
-    nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+    nodes: DataFrame, links: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """Add to each `node` its `component`: one and the same node for all that are connected.
 
-    While there are more links than a task may hold, every node merges into whichever of itself
-    and its neighbors has the lowest hash. That shrinks the graph by a constant factor per pass
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each block first merges what is connected within it. The pieces that reach across blocks then
+    merge, pass by pass, into whichever of themselves and their neighbors has the lowest hash. That
+    shrinks them by a constant factor each time (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
-    merges = []
-    links, size = _counted(links.select("a", "b").where("a != b"))
-    while size > links_per_task:
+    schema = links.select(F.col("a").alias("node"), F.col("a").alias("root")).schema
+    links, size = _counted(links)
+    blocks = _with_blocks(links, _block_count(size, links_per_block), "x", "y")
+    roots = checkpoint(blocks.groupBy("block").applyInArrow(_roots, schema))
+    merges = [roots.groupBy("node").agg(F.min("root").alias("leader"))]
+    across = look_up(roots, merges[0], "node").select("root", "leader").toDF("a", "b")
+    links, size = _counted(_different(across))
+    while size:
         merges.append(checkpoint(_leaders(links, salt=len(merges))))
         links, size = _counted(_contracted(links, merges[-1]))
 
-    schema = links.select(F.col("a").alias("node"), F.col("a").alias("component")).schema
-    components = links.groupBy().applyInArrow(_components_of, schema)
+    components = merges.pop()
     for leaders in reversed(merges):
-        merged = look_up(leaders, components.withColumnRenamed("node", "leader"), "leader")
-        components = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return nodes.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+        merged = look_up(leaders, components.toDF("leader", "later"), "leader")
+        components = merged.select("node", F.coalesce("later", "leader").alias("leader"))
+    return nodes.join(components, "node", "left").select(
+        *nodes.columns, F.coalesce("leader", "node").alias("component")
     )
 
 
 def nearest_sources(
-    sources: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+    sources: DataFrame, links: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """Per `node` that `sources` (`node`, `source`) can reach: `distance` and the nearest `source`.
 
-    Of equally near sources the smallest wins. Links have a whole `length` and a position x, y, by
-    which they are packed into compact blocks. In each pass, every block next to an improvement
-    runs a shortest-path search of its own, so passes are needed only to cross between blocks.
+    Links have a whole `length`, and of equally near sources the smallest wins. In each pass, every
+    block that holds an improvement runs a shortest-path search of its own, so passes are needed
+    only to cross between blocks. Two ways of cutting take turns, so that a path which runs along
+    a cut does not cost a pass for every time it crosses.
     """
     links, size = _counted(links)
-    blocks = _with_blocks(links, math.ceil(size / links_per_task))
-    arcs = blocks.select("block", "length", _both_ways())
+    count = _block_count(size, links_per_block)
+    cuttings = side_by_side(
+        links.sparkSession,
+        lambda: _with_blocks(links, count, "x", "y"),
+        lambda: _with_blocks(links, 2 * count - 1, "y", "x"),
+    )
     known = fresh = sources.select("node", F.lit(0).cast("long").alias("distance"), "source")
-    if size <= links_per_task:
-        return _improve(known, arcs).drop("fresh")
-
-    while True:
+    for blocks in cycle(cuttings):
+        arcs = blocks.select("block", "length", _both_ways())
         stirred = arcs.join(fresh, "node", "semi").select("block").distinct()
-        improved, measured = measured_checkpoint(
+        improved, counts = measured_checkpoint(
             _improve(known, arcs.join(stirred, "block", "semi")), fresh=F.count_if("fresh")
         )
         known, fresh = improved.drop("fresh"), improved.where("fresh")
-        if not measured["fresh"]:
+        if not counts["fresh"]:
             return known
 
 
@@ -113,7 +125,7 @@ def _counted(links: DataFrame) -> tuple[DataFrame, int]:
     return links, measured["size"]
 
 
-def _both_ways():
+def _both_ways() -> Column:
     return F.inline(F.array(named_struct(node="a", other="b"), named_struct(node="b", other="a")))
 
 
@@ -129,12 +141,16 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         merged = links.join(leaders.withColumnRenamed("node", end), end)
         links = merged.drop(end).withColumnRenamed("leader", end)
+    return _different(links)
+
+
+def _different(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where("a != b").distinct()
 
 
-def _components_of(links: pa.Table) -> pa.Table:
-    """Union-find over one task's links."""
+def _roots(links: pa.Table) -> pa.Table:
+    """Union-find over one block's links."""
     parents = {}
 
     def root(node):
@@ -147,16 +163,19 @@ def _components_of(links: pa.Table) -> pa.Table:
         lower, higher = sorted((root(a), root(b)))
         parents[higher] = lower
     nodes, kind = list(parents), links["a"].type
-    return pa.table({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
+    return pa.table({"node": pa.array(nodes, kind), "root": pa.array(map(root, nodes), kind)})
+
+
+def _block_count(size: int, links_per_block: int) -> int:
+    return max(_FEWEST_BLOCKS, math.ceil(size / links_per_block))
 
 
-def _with_blocks(links: DataFrame, count: int) -> DataFrame:
-    """Cut the map into columns and those into blocks, all with about as many links."""
-    if count <= 1:
-        return links.withColumn("block", F.lit(0))
-    columns = with_slices(links, ["x", "a", "b"], math.isqrt(count))
-    blocks = with_slices(columns, ["slice", "y", "a", "b"], count)
-    return blocks.withColumnRenamed("slice", "block")
+def _with_blocks(links: DataFrame, count: int, first: str, second: str) -> DataFrame:
+    """Add `block`: the map is cut along one axis and then the other, into equal shares of links."""
+    order = [second, "a", "b"]
+    if (strips := math.isqrt(count)) > 1:
+        links, order = with_slices(links, [first, "a", "b"], strips), ["slice", *order]
+    return with_slices(links, order, count).withColumnRenamed("slice", "block")
 
 
 def _improve(known: DataFrame, arcs: DataFrame) -> DataFrame:

@@ -41,9 +41,8 @@ def hot_spots(
         .withColumn("node", F.col("cell_x") * _COLUMN + F.col("cell_y"))
     )
     onward = F.array(*(F.col("node") + step for step in (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)))
-    links = dense.select(F.col("node").alias("a"), F.explode(onward).alias("b")).join(
-        dense.select(F.col("node").alias("b")), "b", "semi"
-    )
+    steps = dense.select("node", F.explode(onward), "cell_x", "cell_y").toDF("a", "b", "x", "y")
+    links = steps.join(dense.select(F.col("node").alias("b")), "b", "semi")
     cells = checkpoint(with_component(dense, links))
     clusters = cells.groupBy("component").agg(
         F.min_by("cell_x", "node").alias("cluster_x"),

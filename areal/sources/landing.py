@@ -1,7 +1,7 @@
 """Folders of landed files, read as the file tables that the ingest jobs take.
 
 Each reader also works as a stream. A file's modification time stands for the time it arrived,
-and its id is a hash of its path and that time.
+and its id is a hash of its path and that time. Spark passes over files of zero bytes.
 """
 
 import zipfile

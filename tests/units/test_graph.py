@@ -1,32 +1,32 @@
-"""Components and distances, with so few links per task that the work must cross tasks."""
+"""Components and distances, with blocks so small that much of the work lies between them."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from areal.functions.geometry import RINGS
+from areal.operators import graph
 from areal.operators.graph import BORDER_CROSSING, border_links, nearest_sources, with_component
 from tests.support.compare import grouped
 from tests.support.plain_geometry import box
 
 
-@pytest.mark.parametrize("links_per_task", [10, 10_000])
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, links_per_task):
+@pytest.mark.parametrize("links_per_block", [10, 10_000])
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, links_per_block):
     chain = Random(1).sample(range(500), 500)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(501, 700))]
     links += [(700, 701), (701, 700), (702, 702)]
-    found = with_component(
-        spark.range(704).toDF("node"), spark.createDataFrame(
-            links, "a long, b long"
-        ), links_per_task
-    )
+    # The positions scatter the chain over all blocks.
+    placed = spark.createDataFrame(links, "a long, b long").selectExpr("*", "a AS x", "b AS y")
+    found = with_component(spark.range(704).toDF("node"), placed, links_per_block)
     groups = grouped(found.collect(), lambda row: row.component).values()
     expected = [range(500), range(500, 700), (700, 701), (702,), (703,)]
     assert sorted(sorted(row.node for row in rows) for rows in groups) == list(map(list, expected))
 
 
-@pytest.mark.parametrize("links_per_task", [150, 10_000])
-def test_nearest_sources_on_a_grid(spark, links_per_task):
+@pytest.mark.parametrize("links_per_block", [150, 10_000])
+def test_nearest_sources_on_a_grid(spark, links_per_block):
     cells = [(x, y) for x in range(40) for y in range(8)]
     links = [
         (str((x, y)), str(other), 1, float(x), float(y))
@@ -41,7 +41,7 @@ def test_nearest_sources_on_a_grid(spark, links_per_task):
             [(str(at), name) for name, at in sources.items()], ["node", "source"]
         ),
         spark.createDataFrame(links, "a string, b string, length int, x double, y double"),
-        links_per_task,
+        links_per_block,
     )
     assert {node: (distance, source) for node, distance, source in found.collect()} == {
         str((x, y)): min((abs(x - at[0]) + abs(y - at[1]), name) for name, at in sources.items())
@@ -49,6 +49,13 @@ def test_nearest_sources_on_a_grid(spark, links_per_task):
     }
 
 
+def test_a_road_that_wavers_along_a_cut_takes_few_passes(spark):
+    road = spark.range(2000).selectExpr("id a", "id + 1 b", "1 length", "id x", "id % 2 y")
+    with patch.object(graph, "_improve", wraps=graph._improve) as passes:
+        found = nearest_sources(spark.createDataFrame([(0, "start")], ["node", "source"]), road)
+    assert found.where("distance = node").count() == 2001 and passes.call_count < 10
+
+
 def test_stacked_shapes_are_neighbors_without_being_paired_off(spark):
     shapes = [(f"copy {number}", [box(0, 0, 1, 1)]) for number in range(200)]
     shapes += [
