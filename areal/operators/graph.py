@@ -19,7 +19,7 @@ from areal.functions.columns import named_struct
 from areal.jobs import side_by_side
 from areal.operators.lookup import look_up
 from areal.operators.ordering import with_slices
-from areal.sources.scratch import checkpoint, measured_checkpoint
+from areal.sources.scratch import checkpoint, counted_table, measured_checkpoint
 
 LINKS_PER_BLOCK = 200_000
 _FEWEST_BLOCKS = 2
@@ -80,7 +80,7 @@ def with_component(
     links, size = _counted(_different(across))
     while size:
         merges.append(checkpoint(_leaders(links, salt=len(merges))))
-        links, size = _counted(_contracted(links, merges[-1]))
+        links, size = counted_table(_contracted(links, merges[-1]))
 
     components = merges.pop()
     for leaders in reversed(merges):
@@ -130,6 +130,7 @@ def _both_ways() -> Column:
 
 
 def _leaders(links: DataFrame, salt: int) -> DataFrame:
+    """Per linked `node`, the `leader` that it merges into in this pass."""
     own, other = (
         named_struct(priority=F.xxhash64(F.lit(salt), end), leader=end) for end in ("node", "other")
     )
@@ -138,6 +139,7 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between different leaders."""
     for end in "ab":
         merged = links.join(leaders.withColumnRenamed("node", end), end)
         links = merged.drop(end).withColumnRenamed("leader", end)

@@ -1,10 +1,8 @@
 """The chance that a parcel is vacant, for land records whose flag is missing or unreadable."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ from areal.sources.scratch import measured_checkpoint, scratch_path
 from areal.sources.tables import load
 
 _RECORD = ["parcel_id", "known_vacant", "split"]
-_HASHED_FEATURES = 1 << 10
+
+# Zoning classes are hashed into this many indicators, so a new class needs no new vocabulary.
+_ZONING_SLOTS = 32
 
 
 def _signals() -> dict[str, Column]:
@@ -50,16 +50,24 @@ def vacancy_examples(land_records: DataFrame) -> DataFrame:
         .when(F.isnull(parcel_id), "train")
         .otherwise(train_test_split(parcel_id))
     )
-    signals = (F.zeroifnull(value.cast("double")).alias(name) for name, value in _signals().items())
+    signals = F.array(*(F.zeroifnull(value.cast("double")) for value in _signals().values()))
     return records.withColumn("split", split).select(
-        *_RECORD, F.col("known_vacant").cast("double").alias("label"), "zoning", *signals
+        *_RECORD,
+        F.col("known_vacant").cast("double").alias("label"),
+        signals.alias("signals"),
+        F.pmod(F.hash("zoning"), F.lit(_ZONING_SLOTS)).alias("zoning_slot"),
     )
 
 
-def with_vacancy_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def _with_features(examples: DataFrame) -> DataFrame:
+    zoning = F.array(*(F.expr(f"double(zoning_slot = {slot})") for slot in range(_ZONING_SLOTS)))
+    return examples.withColumn("features", array_to_vector(F.concat("signals", zoning)))
+
+
+def with_vacancy_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Score `vacancy_examples` with a stored model."""
     probability = F.get(vector_to_array("probability"), 1).alias("vacancy_probability")
-    return model.transform(examples).select(*examples.columns, probability)
+    return model.transform(_with_features(examples)).select(*examples.columns, probability)
 
 
 def fit_vacancy_model(land_records: DataFrame, model_path: str) -> Outcome:
@@ -73,14 +81,10 @@ def fit_vacancy_model(land_records: DataFrame, model_path: str) -> Outcome:
         blank = examples.select(*_RECORD, F.lit(None).cast("double").alias("vacancy_probability"))
         return Outcome(blank, failure="there is no training row").report("vacancy model", **counts)
 
-    inputs = [name for name in examples.columns if name not in (*_RECORD, "label")]
-    stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(examples.where(is_train())).write().overwrite().save(model_path)
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    regression.fit(_with_features(examples.where(is_train()))).write().overwrite().save(model_path)
     # A freshly fitted model holds on to its session, which tasks cannot always be sent.
-    scored = with_vacancy_probability(examples, PipelineModel.load(model_path))
+    scored = with_vacancy_probability(examples, LogisticRegressionModel.load(model_path))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="vacancy_probability")
     auc = evaluator.evaluate(scored.where("split = 'test'")) if counts["test_rows"] else None
     return Outcome(scored.select(*_RECORD, "vacancy_probability")).report(

@@ -6,6 +6,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from areal.sources.files import OwnFolder
 
@@ -43,3 +44,15 @@ def measured_checkpoint(frame: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return checkpoint(frame.observe(observation, *named)), observation.get
+
+
+def counted_table(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `frame` into a Parquet table in the shared folder; return it and its row count.
+
+    A checkpoint inherits the size estimate of its plan, and a loop of joins multiplies that into
+    numbers so long that planning stalls. A table is simply as large as its files.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    path = scratch_path(spark, "rows")
+    frame.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), observation.get["rows"]

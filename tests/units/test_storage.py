@@ -1,5 +1,6 @@
 """Stored tables, above all when a run stops halfway."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -102,6 +103,13 @@ def test_readers_get_the_last_complete_edition(spark, path):
     assert storage.read_latest_edition(spark, path).collect() == [(1, 10)]
 
 
+def test_a_counted_table_sheds_the_size_estimate_of_its_joins(spark, capsys):
+    rows = counts(spark, (1, 5), (2, 7))
+    table, count = scratch.counted_table(rows.join(rows.select("month"), "month"))
+    table.explain("cost")
+    assert count == 2 and re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 def test_a_folder_that_exists_is_never_taken_for_ones_own(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.OwnFolder(spark, str(tmp_path))
