@@ -6,18 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areal.functions.columns import named_struct
+from areal.functions.columns import computed_once, named_struct
 from areal.functions.exact import as_decimal, rounded_ratio
 from areal.operators.lookup import stamp
 
 
 @dataclass(frozen=True)
 class Scale:
-    """Maps the range of `column` onto 0 to `top`, or onto `top` to 0 if `inverted`."""
+    """Gives the least value of `column` the score 0, or its greatest if `inverted`."""
 
     column: str
-    top: int = 1
-    places: int = 6
     inverted: bool = False
 
 
@@ -29,15 +27,29 @@ def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def with_scaled(rows: DataFrame, ranges: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    """Add one column per entry of `scales`, using the `fit_ranges` in `ranges`.
+def with_scaled(
+    rows: DataFrame, ranges: DataFrame, scales: Mapping[str, Scale], top: int = 1, places: int = 6
+) -> DataFrame:
+    """Add a column from 0 to `top` per entry of `scales`, using the `fit_ranges` in `ranges`.
 
     A constant column lands in the middle. Nulls stay null, and values beyond the range are not
     clipped.
     """
-    axes = ranges.select(*(_axis(scale).alias(f"{name}_axis") for name, scale in scales.items()))
-    scaled = (_scaled(scale, F.col(f"{name}_axis")).alias(name) for name, scale in scales.items())
-    return stamp(rows, axes).select(*rows.columns, *scaled)
+
+    def position(value: Column, axis: Column) -> Column:
+        exact = rounded_ratio((as_decimal(value) - axis.exact_start) * top, axis.exact_span, places)
+        estimate = F.round(F.try_divide(value - axis.start, axis.span) * top, places)
+        is_constant = F.isnotnull(value) & (axis.span == 0)
+        return F.when(is_constant, top / 2).otherwise(F.coalesce(exact, estimate))
+
+    # One lambda serves all columns: a copy for each would generate more code than the JVM compiles.
+    axes = ranges.select(F.array(*map(_axis, scales.values())).alias("axes"))
+    values = F.array(*(scale.column for scale in scales.values()))
+    return (
+        stamp(rows, axes)
+        .select(*rows.columns, computed_once(scaled=F.zip_with(values, "axes", position)))
+        .select(*rows.columns, *(F.get("scaled", i).alias(name) for i, name in enumerate(scales)))
+    )
 
 
 def _axis(scale: Scale) -> Column:
@@ -51,13 +63,3 @@ def _axis(scale: Scale) -> Column:
         exact_start=exact_start,
         exact_span=as_decimal(end) - exact_start,
     )
-
-
-def _scaled(scale: Scale, axis: Column) -> Column:
-    value = F.col(scale.column)
-    offset = (as_decimal(value) - axis.exact_start) * scale.top
-    position = F.coalesce(
-        rounded_ratio(offset, axis.exact_span, scale.places),
-        F.round(F.try_divide(value - axis.start, axis.span) * scale.top, scale.places),
-    )
-    return F.when(F.isnotnull(value) & (axis.span == 0), scale.top / 2).otherwise(position)

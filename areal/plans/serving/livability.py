@@ -24,10 +24,10 @@ from areal.sources.tables import load
 
 # The worst neighborhood on a figure scores 0 and the best 100.
 SCORES = {
-    "safety_score": Scale("avg_monthly_incidents", top=100, places=1, inverted=True),
-    "vacancy_score": Scale("vacancy_rate", top=100, places=1, inverted=True),
-    "income_score": Scale("median_income", top=100, places=1),
-    "flood_score": Scale("flood_zone_pct", top=100, places=1, inverted=True),
+    "safety_score": Scale("avg_monthly_incidents", inverted=True),
+    "vacancy_score": Scale("vacancy_rate", inverted=True),
+    "income_score": Scale("median_income"),
+    "flood_score": Scale("flood_zone_pct", inverted=True),
 }
 _FIGURES = [scale.column for scale in SCORES.values()]
 
@@ -58,7 +58,7 @@ def weighted_score(weights: Weights) -> Column:
 
 def with_scores(summary: DataFrame) -> DataFrame:
     """Add the four `SCORES` and their plain mean, `livability_score`. Reads `summary` twice."""
-    scored = with_scaled(summary, fit_ranges(summary, _FIGURES), SCORES)
+    scored = with_scaled(summary, fit_ranges(summary, _FIGURES), SCORES, top=100, places=1)
     return scored.withColumn("livability_score", weighted_score(Weights()))
 
 

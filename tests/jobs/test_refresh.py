@@ -78,3 +78,11 @@ def test_the_command_line_lists_and_stores_queries(spark, awkward_data, tmp_path
     assert "heat_waves" in capsys.readouterr().out
     assert cli.main(["query", "heat_waves", awkward_data.path, "--output", str(tmp_path)]) == 0
     assert_same_rows(read_table(spark, str(tmp_path)), awkward_data.stated("heat_waves"))
+
+
+def test_a_stream_started_twice_with_one_state_takes_its_input_once(spark, awkward_data, tmp_path):
+    command = ["query", "stream_crime_month_features", awkward_data.path]
+    for _ in range(2):
+        assert cli.main([*command, "--state", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0
+    assert [batch.name for batch in tmp_path.glob("checkpoint/commits/[0-9]*")] == ["0"]
+    assert_same_rows(read_table(spark, f"{tmp_path}/out"), awkward_data.stated("crime_months"))

@@ -117,8 +117,8 @@ def test_closest_names_among_all_short_words(spark):
 def test_scaling_of_varying_constant_and_empty_columns(spark):
     rows = [(0.0, 7.0, None), (0.0015, 7.0, None), (1.0, None, None)]
     frame = spark.createDataFrame(rows, "a double, b double, c double")
-    scales = {f"{name}_score": Scale(name, top=100, places=1, inverted=True) for name in "abc"}
-    scored = with_scaled(frame, fit_ranges(frame, "abc"), scales).select(*scales)
+    scales = {f"{name}_score": Scale(name, inverted=True) for name in "abc"}
+    scored = with_scaled(frame, fit_ranges(frame, "abc"), scales, top=100, places=1).select(*scales)
     assert scored.collect() == [(100.0, 50.0, None), (99.9, 50.0, None), (0.0, None, None)]
 
 
