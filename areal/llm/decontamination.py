@@ -146,7 +146,7 @@ def _sieve(item_seeds: DataFrame, count: int) -> np.ndarray:
             np.bitwise_or.at(sieve, *_sieve_cells(batch["fingerprint"].to_numpy(), size))
         return sieve
 
-    return reduced(item_seeds.select("fingerprint"), mark, np.bitwise_or)
+    return reduced(item_seeds.select("fingerprint"), mark, np.bitwise_or.reduce)
 
 
 def _sieve_cells(fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

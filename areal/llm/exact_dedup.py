@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from areal.functions.columns import named_struct
 from areal.llm.stages import stored
-from areal.llm.texts import id_and_text, row_key
-from areal.operators.lookup import look_up
+from areal.llm.texts import id_and_text, row_key, whole_text
+from areal.operators.lookup import NARROW_ROW_BYTES, look_up, sized_for_join
 
 BLOCK_BYTES = 2048
 
@@ -31,21 +31,36 @@ def duplicate_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     null id ranks after all others. Repeated rows each count and each get the same answer. The
     digest is of the text without white space. It names a group across runs and decides nothing.
     """
+    members = _members(docs, block_bytes, F.sha2(_squeezed(), 256).alias("text_sha256"))
+    kept = F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id")).alias("kept")
+    keep_id = F.col("keeper.doc_id").alias("keep_id")
+    return members.select("row.doc_id", keep_id, "group_size", kept, "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of `docs` that `duplicate_groups` keeps; of a repeated id and text, any one row."""
+    copies = _members(docs, block_bytes).where("group_size > 1")
+    verdicts = copies.groupBy("row", F.expr("row = keeper AS stays")).count()
+    surplus, size = stored(verdicts.where("NOT stays OR count > 1").select("row", "stays"))
+    surplus = sized_for_join(surplus, size * NARROW_ROW_BYTES)
+    rows = docs.select(F.struct("*").alias("whole"), row_key(whole_text()).alias("row"))
+    kept = rows.join(surplus, "row", "anti")
+    if not surplus.where("stays").isEmpty():
+        repeated = rows.join(surplus.where("stays"), "row", "semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["row"]))
+    return kept.select("whole.*")
+
+
+def _members(docs: DataFrame, block_bytes: int, *figures: Column) -> DataFrame:
+    """Each `row` with `figures` of its text, its `group_size`, and the group's `keeper` row."""
     texts = id_and_text(docs)
-    rows = texts.select(
-        row_key().alias("row"),
-        F.length("text").alias("length"),
-        F.sha2(_squeezed(), 256).alias("text_sha256"),
-    )
-    named, _ = stored(rows.join(identities(texts, block_bytes), "row").select("row.doc_id", "*"))
-    standing = named_struct(shortness=-F.col("length"), unnamed=F.isnull("doc_id"), id="doc_id")
+    rows = texts.select(row_key().alias("row"), F.length("text").alias("length"), *figures)
+    named, _ = stored(rows.join(identities(texts, block_bytes), "row"))
+    standing = named_struct(shortness=-F.col("length"), unnamed=F.isnull("row.doc_id"), row="row")
     groups = named.groupBy("level", "name").agg(
-        F.min(standing)["id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return look_up(named, groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", kept, "text_sha256"
+        F.min(standing)["row"].alias("keeper"), F.count("*").alias("group_size")
     )
+    return look_up(named, groups, ["level", "name"])
 
 
 def identities(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

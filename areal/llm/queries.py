@@ -7,13 +7,32 @@ from pyspark.sql import functions as F
 
 from areal.llm.decontamination import contamination
 from areal.llm.exact_dedup import duplicate_groups
+from areal.llm.jaccard import near_duplicate_groups
+from areal.llm.language_model import fit_language_model, score_texts
+from areal.llm.licenses import find_licenses
 from areal.llm.secret_scan import BASE_RULES, find_secrets
+from areal.llm.segmentation import sample_segmentations
 from areal.llm.token_files import read_token_files, write_token_files
+from areal.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from areal.llm.url_filter import judge_urls
 from areal.sources.scratch import scratch_path
-from areal.sources.tables import load_as_stored
+from areal.sources.tables import load_as_stored, spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+TOXIC_FROM = 0.5
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
+# The hand-kept URL rules: host, start of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,11 +40,63 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether the row is in the one of `folds` that nothing is learned from; a null id is not."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return fold.eqNullSafe(0).alias("held_out")
+
+
+def fit_on_training_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity model that has seen none of the held-out labels."""
+    return fit_toxicity(docs, labels.where(~held_out(TOXICITY_FOLDS)))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares: the best covered one, and all matches."""
+    found = find_licenses(load_as_stored(spark, data_dir, "documents"))
+    coverage = F.array_max("matches.coverage")
+    best = F.get("matches.license", F.array_position("matches.coverage", coverage).cast("int") - 1)
+    return found.select("doc_id", best.alias("license"), coverage.alias("coverage"), "matches")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
     return duplicate_groups(load_as_stored(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether its label was held out."""
+    docs, labels = (load_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    score = toxicity(spark, fit_on_training_labels(docs, labels)).alias("score")
+    scored = spread(docs).select("doc_id", held_out(TOXICITY_FOLDS), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or else by its path template."""
+    entries = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
+    rules = spark.tvf.inline(F.array(*entries)).toDF("host", "path", "verdict")
+    return judge_urls(load_as_stored(spark, data_dir, "pages"), rules)
+
+
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Two different SentencePiece encodings of each document, each checked by decoding it."""
+    docs = load_as_stored(spark, data_dir, "documents")
+    return sample_segmentations(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the documents that are not held out."""
+    docs, tested = load_as_stored(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_language_model(docs.where(~tested))
+    size = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(model, docs).select(
+        "doc_id", tested, "n_tokens", "n_known", size, "base_score", "score"
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest for the base rules, and all spans."""
     found = find_secrets(load_as_stored(spark, data_dir, "documents"))
@@ -60,6 +131,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id among its near copies and theirs."""
+    return near_duplicate_groups(load_as_stored(spark, data_dir, "documents"))
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -33,19 +34,21 @@ def shared_with_tasks(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def stored(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Compute `frame` into a table in the shared folder; return it and its row count.
-
-    Nothing reads the shuffles behind the table again, so Spark is asked to free them at once
-    instead of at some later garbage collection.
-    """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffles when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return counted_table(frame)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `frame` into a table in the shared folder; return it and its row count."""
+    with _freeing_shuffles(frame.sparkSession):
+        return counted_table(frame)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -58,14 +61,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def reduced(
     rows: DataFrame,
     summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    combine: np.ufunc = np.add,
+    combine: Callable[[np.ndarray], np.ndarray] = np.add.reduce,
 ) -> np.ndarray:
-    """Combine the arrays, all of one fixed shape, that `summarise` makes of the partitions.
+    """Combine the vectors, all of one fixed length, that `summarise` makes of the partitions.
 
-    They meet in a tree and in a fixed order. A task holds a few of them, and only one is collected.
+    They meet in a tree and in a fixed order. A task stacks a few of them, and one is collected.
     """
     nothing = summarise(iter(()))
-    kind, shape, schema = nothing.dtype, nothing.shape, "part long, cells binary"
+    kind, schema = nothing.dtype, "part long, cells binary"
 
     def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -73,7 +76,7 @@ def reduced(
 
     def branch(group: pa.Table) -> pa.Table:
         cells, _ = unpack(group.sort_by("part")["cells"], kind)
-        total = combine.reduce(cells.reshape(len(group), -1), dtype=kind)
+        total = combine(cells.reshape(len(group), -1))
         return pa.table({"part": [group["part"][0].as_py() // _FAN_IN], "cells": [total.tobytes()]})
 
     level, count = rows.mapInArrow(leaf, schema), rows.rdd.getNumPartitions()
@@ -81,5 +84,6 @@ def reduced(
         count = math.ceil(count / _FAN_IN)
         parents = level.withColumn("parent", F.expr(f"part div {_FAN_IN}"))
         level = parents.groupBy("parent").applyInArrow(branch, schema)
-    roots = [np.frombuffer(row.cells, kind).reshape(shape) for row in level.collect()]
-    return combine.reduce([nothing, *roots], dtype=kind)
+    with _freeing_shuffles(rows.sparkSession):
+        roots = level.collect()
+    return np.frombuffer(roots[0].cells, kind) if roots else nothing

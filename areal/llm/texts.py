@@ -29,9 +29,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def row_key() -> Column:
+def row_key(text: ColumnOrName = "text") -> Column:
     """A join key that tells rows apart even where `doc_id` is null or has several texts."""
-    return named_struct(doc_id="doc_id", variant=F.xxhash64("text"))
+    return named_struct(doc_id=F.col("doc_id").cast("long"), variant=F.xxhash64(text))
 
 
 def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
