@@ -1,8 +1,8 @@
 """Sums, means and ratios that round the exact decimal value, halves away from zero.
 
 A sum of doubles depends on the order of its terms, so a mean that sits on a half would round up
-in one run and down in the next. These work on decimals and return doubles. Values too large for
-the decimal type fall back to floating point instead of failing the job.
+in one run and down in the next. These work on decimals and return doubles. Values from 2**53 up,
+which are whole and inexact anyway, are summed apart as doubles and cost the others no digit.
 """
 
 from pyspark.sql import Column
@@ -13,7 +13,6 @@ from areal.functions.columns import ColumnOrName, as_column
 # Twelve places hold any amount or measure, and drop the noise that arithmetic on doubles adds.
 _DECIMAL = "decimal(28,12)"
 _SUMMAND = "decimal(38,12)"
-_LARGEST_SUMMAND = 1e25
 _LARGEST_EXACT_INTEGER = 2**53
 
 
@@ -33,21 +32,29 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     return F.when(fits, F.round(digits, -1) / scale).otherwise(F.round(estimate, places))
 
 
-def _decimal_sum(value: ColumnOrName) -> Column:
-    total = F.try_sum(as_column(value).try_cast(_SUMMAND))
-    return F.when(F.max(F.abs(value)) < _LARGEST_SUMMAND, total)
+def _sums(value: ColumnOrName) -> tuple[Column, Column]:
+    """Aggregates: the decimal sum of the ordinary values, and the double sum of the huge ones."""
+    value = as_column(value)
+    is_huge = F.abs(value) >= _LARGEST_EXACT_INTEGER
+    ordinary = F.when(is_huge, 0).otherwise(value).cast(_SUMMAND)
+    return F.sum(ordinary), F.zeroifnull(F.sum(F.when(is_huge, value)))
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum, the same in whatever order the rows come."""
-    return F.coalesce(_decimal_sum(value).cast("double"), F.sum(value))
+    """Aggregate: the sum. What lies beyond 12 places is added up apart, so nothing is lost."""
+    ordinary, huge = _sums(value)
+    beyond = as_column(value) - as_decimal(value).cast("double")
+    return huge + ordinary.cast("double") + F.zeroifnull(F.sum(beyond))
 
 
 def rounded_sum(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded sum; null without values."""
-    return F.coalesce(F.round(_decimal_sum(value), places).cast("double"), F.sum(value))
+    ordinary, huge = _sums(value)
+    return huge + F.round(ordinary, places).cast("double")
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded mean of the non-null values; null without any."""
-    return F.coalesce(rounded_ratio(_decimal_sum(value), F.count(value), places), F.avg(value))
+    (ordinary, huge), count = _sums(value), F.count(value)
+    with_huge = F.round(F.try_divide(huge + ordinary.cast("double"), count), places)
+    return F.when(huge == 0, rounded_ratio(ordinary, count, places)).otherwise(with_huge)

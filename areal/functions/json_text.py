@@ -1,5 +1,7 @@
 """JSON held in a column, where every value is a whole saved answer of a service."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +14,24 @@ def complete_array(body: ColumnOrName, element_type: str) -> Column:
     """The elements if the body is exactly one JSON array of `element_type`, else null.
 
     Alone, `from_json` takes an object for an array and ignores what follows the first value.
-    The body is therefore parsed as the first item of `[body, null]`.
+    The body is therefore parsed as the first item of a list. The other items, nulls and empty
+    arrays, spell the body's hash, so a body that closes the list itself cannot supply them.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<array<{element_type}>>", _STRICT)
+    digits = F.sha2(body, 256)
+    seal = F.regexp_replace(F.regexp_replace(digits, "[89a-f]", ",[]"), "[0-7]", ",null")
+
+    def unseal(seal: Column) -> Column:
+        def checked(items: Column) -> Column:
+            elements, rest = F.get(items, 0), F.slice(items, 2, F.array_size(items))
+            alone = F.to_json(rest) == F.concat(F.lit("["), F.substr(seal, F.lit(2)), F.lit("]"))
+            return F.when(alone & F.forall(elements, F.isnotnull), elements)
+
+        wrapped = F.concat(F.lit("["), body, seal, F.lit("]"))
+        return _using(F.from_json(wrapped, f"array<array<{element_type}>>", _STRICT), checked)
+
+    return _using(seal, unseal)
 
-    def checked(items: Column) -> Column:
-        elements = F.get(items, 0)
-        alone = (F.size(items) == 2) & F.isnull(F.get(items, 1))
-        return F.when(alone & F.forall(elements, F.isnotnull), elements)
 
-    return F.get(F.transform(F.array(parsed), checked), 0)
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often it is read."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -40,7 +40,9 @@ def with_scaled(
         exact = rounded_ratio((as_decimal(value) - axis.exact_start) * top, axis.exact_span, places)
         estimate = F.round(F.try_divide(value - axis.start, axis.span) * top, places)
         is_constant = F.isnotnull(value) & (axis.span == 0)
-        return F.when(is_constant, top / 2).otherwise(F.coalesce(exact, estimate))
+        # Decimals only settle how a half rounds; where they lack the digits for that, doubles count.
+        best = F.when(F.abs(exact - estimate) < 1.5 * 10**-places, exact).otherwise(estimate)
+        return F.when(is_constant, top / 2).otherwise(best)
 
     # One lambda serves all columns: a copy for each would generate more code than the JVM compiles.
     axes = ranges.select(F.array(*map(_axis, scales.values())).alias("axes"))

@@ -84,6 +84,7 @@ def test_only_one_whole_json_array_is_accepted(check):
     broken = [
         None, "", "null", '["a"]', '[["a"]', '[["a"]] x', '[["a"]],[]', '[["a"],null]', "[['a']]"
     ]
+    broken += ['[["a"],["b"]],null] error', '[["a"]],null,[]]', '[["a"]]]']
     cases = {' [["a", null], []]\n': [["a", None], []], "[]": []} | dict.fromkeys(broken)
     check(lambda body: complete_array(body, "array<string>"), cases)
 
@@ -115,6 +116,7 @@ def test_ratios_round_halves_away_from_zero(check):
         ([None], None, None),
         ([1e300, 3e300], 2e300, 4e300),
         ([9e14, 9e14], 9e14, 1.8e15),
+        ([1e25, 100.25, -1e25], 33.42, 100.25),
     ],
 )
 def test_means_and_sums_are_exact_and_survive_huge_values(spark, values, mean, total):
@@ -122,6 +124,14 @@ def test_means_and_sums_are_exact_and_survive_huge_values(spark, values, mean, t
     assert frame.agg(exact.rounded_mean("v", 2), exact.rounded_sum("v", 2)).first() == (mean, total)
 
 
+@pytest.mark.parametrize(
+    ("values", "total"), [([1e25, 100.25, -1e25], 100.25), ([1e-13, 3e-13], 4e-13), ([0.1, 0.2], 0.3)]
+)
+def test_unrounded_sums_lose_neither_tiny_values_nor_ordinary_ones(spark, values, total):
+    frame = spark.createDataFrame([(value,) for value in values], "v double")
+    assert frame.agg(exact.exact_sum("v")).first() == (total,)
+
+
 def parsed_files(spark, bodies):
     frame = spark.createDataFrame([(body,) for body in bodies], "body binary")
     records = F.transform(csv_text.data_records("text"), lambda record: csv_text.fields(record))
