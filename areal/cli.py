@@ -54,7 +54,7 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a refresh found a source with nothing usable."""
+    """Run a command. The exit status is 1 if it found a source with nothing usable."""
     queries = find_queries()
     parser = _parser(queries)
     options = parser.parse_args(arguments)
@@ -73,8 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return int(any(record["outcome"] != "complete" for record in stages.values()))
 
     if options.command == "gather":
-        gather_sources(spark, options.landing, options.data_dir)
-        return 0
+        outcomes = gather_sources(spark, options.landing, options.data_dir)
+        return int(any(outcome.failure for outcome in outcomes.values()))
 
     state = {"folder": options.state} if options.state else {}
     result = queries[options.name](spark, options.data_dir, **state)

@@ -45,25 +45,54 @@ def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def _harmonics(factors: Sequence[float], term: str) -> str:
+def _harmonics(factors: Sequence[str], term: str) -> str:
     """The SQL sum of `factor * term`, with K in `term` standing for 2, 4, 6, …"""
     return " + ".join(
-        f"{_double(factor)} * {term.replace('K', _double(2 * j))}"
+        f"{factor} * {term.replace('K', _double(2 * j))}"
         for j, factor in enumerate(factors, start=1)
     )
 
 
-def _series_step(factors: Sequence[float]) -> Step:
+def _series_step(factors: Sequence[str]) -> Step:
     return (
         "{x} + (" + _harmonics(factors, "cos(K * {y}) * sinh(K * {x})") + ")",
         "{y} + (" + _harmonics(factors, "sin(K * {y}) * cosh(K * {x})") + ")",
     )
 
 
+def _grid_to_degrees(parameters: Sequence[str]) -> list[Step]:
+    unit, radius, false_easting, equator_northing, central_meridian, *factors = parameters
+    to_sphere, to_latitude = factors[: len(_GRID_TO_SPHERE)], factors[len(_GRID_TO_SPHERE) :]
+    latitude = _harmonics(to_latitude, "sin(K * {y})")
+    return [
+        (
+            f"({{x}} * {unit} - {false_easting}) / {radius}",
+            f"({{y}} * {unit} - {equator_northing}) / {radius}",
+        ),
+        _series_step(to_sphere),
+        ("atan2(sinh({x}), cos({y}))", "asin(sin({y}) / cosh({x}))"),
+        (f"degrees({{x}}) + {central_meridian}", f"degrees({{y}} + ({latitude}))"),
+    ]
+
+
+@dataclass(frozen=True)
+class GridInColumn:
+    """A source grid that differs from row to row: `column` holds its `parameters`."""
+
+    column: str
+
+    def to_degrees(self) -> list[Step]:
+        count = len(UTM_METRES.parameters())
+        return _grid_to_degrees([f"{self.column}[{index}]" for index in range(count)])
+
+
 @dataclass(frozen=True)
 class Degrees:
     """Longitude as x and latitude as y."""
 
+    def parameters(self) -> list[float]:
+        return []
+
     def to_degrees(self) -> list[Step]:
         return []
 
@@ -85,19 +114,18 @@ class TransverseMercator:
     inverse_flattening: float = 298.257222101
 
     def to_degrees(self) -> list[Step]:
-        unit, radius = _double(self.unit), _double(self._radius)
-        latitude = _harmonics(self._factors(_CONFORMAL_TO_LATITUDE), "sin(K * {y})")
+        return _grid_to_degrees([_double(value) for value in self.parameters()])
+
+    def parameters(self) -> list[float]:
+        """All that the conversion to degrees needs, as a `GridInColumn` holds it."""
         return [
-            (
-                f"({{x}} * {unit} - {_double(self.false_easting)}) / {radius}",
-                f"({{y}} * {unit} - {_double(self._equator_northing)}) / {radius}",
-            ),
-            _series_step(self._factors(_GRID_TO_SPHERE)),
-            ("atan2(sinh({x}), cos({y}))", "asin(sin({y}) / cosh({x}))"),
-            (
-                f"degrees({{x}}) + {_double(self.central_meridian)}",
-                f"degrees({{y}} + ({latitude}))",
-            ),
+            self.unit,
+            self._radius,
+            self.false_easting,
+            self._equator_northing,
+            self.central_meridian,
+            *self._factors(_GRID_TO_SPHERE),
+            *self._factors(_CONFORMAL_TO_LATITUDE),
         ]
 
     def from_degrees(self) -> list[Step]:
@@ -106,7 +134,7 @@ class TransverseMercator:
             (f"radians({{x}} - {_double(self.central_meridian)})", "sin(radians({y}))"),
             ("{x}", f"sinh(atanh({{y}}) - {e} * atanh({e} * {{y}}))"),
             ("atanh(sin({x}) / sqrt(1D + {y} * {y}))", "atan2({y}, cos({x}))"),
-            _series_step(self._factors(_SPHERE_TO_GRID)),
+            _series_step([_double(factor) for factor in self._factors(_SPHERE_TO_GRID)]),
             (
                 f"({{x}} * {radius} + {_double(self.false_easting)}) / {unit}",
                 f"({{y}} * {radius} + {_double(self._equator_northing)}) / {unit}",
@@ -170,7 +198,7 @@ class OnOldDatum:
         return [*self.system.to_degrees(), ("radians({x})", "radians({y})"), shift]
 
 
-CoordinateSystem = Degrees | TransverseMercator | OnOldDatum
+CoordinateSystem = Degrees | TransverseMercator | OnOldDatum | GridInColumn
 
 # The three systems of the source layers, all on the GRS 80 ellipsoid.
 DEGREES = Degrees()

@@ -45,6 +45,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def ascii_upper(text: ColumnOrName) -> Column:
+    """The text with a to z upper-cased and all other characters as they are."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def header_key(text: ColumnOrName) -> Column:
     """A column header lower-cased, with only a to z, digits and underscores left."""
     # The two capitals beyond ASCII that lower-case into it. Using `lower` would load all of

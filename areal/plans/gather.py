@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from areal.functions.projection import DEGREES, PLANE_FEET, converted_rings
-from areal.functions.text import ascii_lower, cleaned_code
-from areal.jobs import InputError, Outcome, log
+from areal.functions.projection import DEGREES, PLANE_FEET
+from areal.functions.text import cleaned_code
+from areal.jobs import Outcome, log
+from areal.operators.latest import latest_per_key
 from areal.plans.parcels.ingest import SOURCE_COLUMNS
+from areal.plans.transit.feeds import DELIVERY
 from areal.sources import files, landing
-from areal.sources.scratch import measured_checkpoint
-from areal.sources.shapefile import read_archives
+from areal.sources.scratch import checkpoint
+from areal.sources.shapefile import Layers, Needs, attribute, read_archives, report_faults
 from areal.sources.sheets import read_sheet
-from areal.sources.storage import write_table
+from areal.sources.storage import keep_table, write_table
 from areal.sources.tables import SCHEMAS, source_path
 
 _WHOLE_FILES = {
     "incident_files": landing.incident_files,
     "census_files": landing.census_files,
     "weather_pages": landing.weather_pages,
-    "transit_files": landing.transit_archives,
+    "transit_archives": landing.zipped_feeds,
 }
 
 # The tables that come as zipped layers: the system they are kept in and the attributes they need.
@@ -31,23 +33,27 @@ _LAYERS = {
     "land_records": (DEGREES, SOURCE_COLUMNS),
 }
 
-_NOTES = "nhd_name string, land_use string, spelling string"
+# Hand-kept sheets that complete the neighborhoods.
+_SHEETS = {
+    "neighborhood_list": "nhd_num string, nhd_name string",
+    "neighborhood_notes": "nhd_name string, land_use string, spelling string",
+}
 
 
-def layer_table(archives: DataFrame, table: str) -> DataFrame:
+def layer_table(archives: DataFrame, table: str) -> Layers:
     """Zipped layers as a source table, each column from the attribute of that name in any case."""
     system, required = _LAYERS[table]
-    attributes = F.transform_keys("attributes", lambda name, _: ascii_lower(name))
-    records, lacking = measured_checkpoint(
-        read_archives(archives).withColumn("attributes", attributes),
-        **{name: F.count_if(~F.map_contains_key("attributes", name)) for name in required},
-    )
-    if missing := [name for name, count in lacking.items() if count]:
-        raise InputError(f"archives of {table} lack the attributes {', '.join(missing)}")
     names = StructType.fromDDL(SCHEMAS[table]).names
-    columns = {name: F.try_element_at("attributes", F.lit(name)) for name in names}
-    columns["rings"] = converted_rings("rings", DEGREES, system)
-    return records.withColumns(columns).select(*names)
+    verdicts, records = read_archives(archives, system, Needs.columns(required, "rings" in names))
+    columns = (name if name == "rings" else attribute(name).alias(name) for name in names)
+    return Layers(verdicts, records.select(*columns))
+
+
+def with_listed_names(neighborhoods: DataFrame, official_list: DataFrame) -> DataFrame:
+    """Add the listed neighborhoods that no boundary file supplied, without geometry."""
+    numbered = neighborhoods.withColumn("nhd_num", cleaned_code("nhd_num"))
+    lacking = official_list.join(numbered, "nhd_num", "anti")
+    return numbered.unionByName(lacking, allowMissingColumns=True)
 
 
 def with_notes(neighborhoods: DataFrame, notes: DataFrame) -> DataFrame:
@@ -56,7 +62,6 @@ def with_notes(neighborhoods: DataFrame, notes: DataFrame) -> DataFrame:
         F.min("land_use").alias("noted_use"), F.sort_array(F.collect_set("spelling")).alias("noted")
     )
     columns = {
-        "nhd_num": cleaned_code("nhd_num"),
         "land_use": F.coalesce("noted_use", "land_use", F.lit("residential")),
         "spellings": F.col("noted"),
     }
@@ -64,30 +69,53 @@ def with_notes(neighborhoods: DataFrame, notes: DataFrame) -> DataFrame:
     return joined.withColumns(columns).select(*neighborhoods.columns)
 
 
-def landed_table(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
-    """The source table that the files in its folder make."""
-    folder, notes_folder = f"{landing_root}/{table}", f"{landing_root}/neighborhood_notes"
-    if table in _WHOLE_FILES:
-        return _WHOLE_FILES[table](spark, folder)
+def landed_table(spark: SparkSession, landing_root: str, table: str) -> Layers:
+    """The `path` and `fault` of the files in a table's folder, and the rows that they make."""
+    folder = f"{landing_root}/{table}"
+    if table == "transit_files":
+        members = checkpoint(landing.transit_archives(spark, folder))
+        # Folders within an archive are dropped, which can leave one name twice in a delivery.
+        rows = members.drop("path", "fault")
+        rows = latest_per_key(rows, [*DELIVERY, "member_name"], [F.length("body"), "file_id"])
+        return Layers(members.select("path", "fault"), rows)
+    landed = landing.landed_files(spark, folder)
     if table not in _LAYERS:
-        return read_sheet(spark, folder, SCHEMAS[table])
-    layer = layer_table(landing.landed_files(spark, folder), table)
-    if table != "neighborhoods":
-        return layer
-    if files.exists(spark, notes_folder):
-        return with_notes(layer, read_sheet(spark, notes_folder, _NOTES))
-    return with_notes(layer, spark.createDataFrame([], _NOTES))
+        verdicts = landed.select("path", F.when(F.col("length") == 0, "empty").alias("fault"))
+        if table in _WHOLE_FILES:
+            return Layers(verdicts, _WHOLE_FILES[table](spark, folder))
+        return Layers(verdicts, read_sheet(spark, folder, SCHEMAS[table]))
+
+    verdicts, rows = layer_table(landed.select("path", "body"), table)
+    if table == "neighborhoods":
+        official_list, notes = (_hand_kept(spark, landing_root, sheet) for sheet in _SHEETS)
+        rows = with_notes(with_listed_names(rows, official_list), notes)
+    return Layers(verdicts, rows)
 
 
 def gather_sources(spark: SparkSession, landing_root: str, data_dir: str) -> dict[str, Outcome]:
-    """Overwrite each source table that has a folder; the others stay, or start out empty."""
+    """Overwrite each source table that has a folder; the others stay, or start out empty.
+
+    Files that cannot be used are listed in `<data_dir>/faults/<table>`, and the rest are loaded.
+    If that leaves no rows, the table stays as it was.
+    """
     outcomes = {}
     for table, schema in SCHEMAS.items():
         path = source_path(data_dir, table)
         if files.exists(spark, f"{landing_root}/{table}"):
-            rows = landed_table(spark, landing_root, table)
-            outcomes[table] = write_table(rows, path).report(table)
+            verdicts, rows = landed_table(spark, landing_root, table)
+            faults = report_faults(verdicts, f"{data_dir}/faults/{table}").figures["rows"]
+            if faults and files.exists(spark, path) and rows.isEmpty():
+                outcome = keep_table(rows, path, "no file was usable")
+            else:
+                outcome = write_table(rows, path)
+            outcomes[table] = outcome.report(table, faulty_files=faults)
         elif not files.exists(spark, path):
             log.warning("nothing has landed for %s, so it starts out empty", table)
             write_table(spark.createDataFrame([], schema), path)
     return outcomes
+
+
+def _hand_kept(spark: SparkSession, landing_root: str, sheet: str) -> DataFrame:
+    if files.exists(spark, f"{landing_root}/{sheet}"):
+        return read_sheet(spark, f"{landing_root}/{sheet}", _SHEETS[sheet])
+    return spark.createDataFrame([], _SHEETS[sheet])

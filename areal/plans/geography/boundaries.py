@@ -7,12 +7,13 @@ from areal.functions import geometry
 from areal.functions.projection import DEGREES, PLANE_FEET, UTM_METRES, converted_rings
 from areal.functions.text import cleaned_code
 from areal.jobs import CheckError, Outcome, log
+from areal.operators.latest import latest_per_key
 from areal.operators.lookup import look_up
 from areal.operators.profiling import labelled
 from areal.plans.geography.neighborhoods import residential
 from areal.sources import geojson
 from areal.sources.scratch import scratch_path
-from areal.sources.shapefile import read_archives
+from areal.sources.shapefile import Needs, attribute, read_archives, report_faults
 from areal.sources.storage import write_table
 from areal.sources.tables import load_spread
 
@@ -33,16 +34,43 @@ def publish_boundaries(
     neighborhoods: DataFrame, path: str, expected_count: int | None = None
 ) -> Outcome:
     """Write the boundary layer as GeoJSON; without any geometry it still carries the names."""
-    outcome = geojson.write_layer(boundary_layer(neighborhoods), path)
-    count = outcome.figures["rows"]
-    if expected_count is not None and count != expected_count:
+    layer = boundary_layer(neighborhoods)
+    if expected_count is not None and (count := layer.count()) != expected_count:
         raise CheckError(f"expected {expected_count} neighborhoods but the layer has {count}")
+    outcome = geojson.write_layer(layer, path)
     names_only = not outcome.figures["with_geometry"]
     if names_only:
         log.warning("no boundary is available, so %s holds names only", path)
     return outcome.report("boundary layer", names_only=names_only)
 
 
+def publish_downloads(
+    archives: DataFrame, official_list: DataFrame, path: str, report_path: str
+) -> Outcome:
+    """Write the boundary layer from zipped shapefiles, each the `body` of one `source_id`.
+
+    `official_list` has every `nhd_num`, `nhd_name` and `land_use`, and the source that should supply
+    it. Each feature tells its source's `outcome`: `loaded`, `no_archive` or the archive's fault. A
+    source that did not load gives names without geometry; faults are stored at `report_path`.
+    """
+    needs = Needs(True, [("no_name_column", NAME_PROPERTIES), ("no_id_column", ID_PROPERTIES)])
+    verdicts, records = read_archives(archives.select("source_id", "body"), needs=needs)
+    faults = report_faults(verdicts, report_path)
+    outcomes = verdicts.select("source_id", F.coalesce("fault", F.lit("loaded")).alias("outcome"))
+    key = ["source_id", "nhd_num"]
+    numbered = records.withColumn("nhd_num", cleaned_code(attribute(*ID_PROPERTIES)))
+    shapes = latest_per_key(numbered.drop("attributes"), key, ["layer", "record"])
+
+    listed = residential(official_list.select("source_id", "nhd_num", "nhd_name", "land_use"))
+    layer = look_up(listed, outcomes, "source_id").join(shapes, key, "left")
+    layer = layer.fillna({"outcome": "no_archive"}).select(
+        "neighborhood_id", "neighborhood_name", "source_id", "outcome", "rings"
+    )
+    return geojson.write_layer(layer, path).report(
+        "boundary downloads", names_only_sources=faults.figures["rows"]
+    )
+
+
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """The layer that `publish_boundaries` wrote."""
     return geojson.read_layer(spark, path, "neighborhood_id bigint, neighborhood_name string")
@@ -96,12 +124,15 @@ def shape_measures(shapes: DataFrame) -> DataFrame:
     )
 
 
-def archive_inventory(archives: DataFrame) -> DataFrame:
+def archive_inventory(archives: DataFrame, report_path: str) -> DataFrame:
     """Every record of zipped shapefiles and tables, with its attributes and its shape's measures.
 
-    `archives` has each ZIP file's `path` and `body`, as `landing.landed_files` gives them.
+    `archives` has each ZIP file's `path` and `body`, as `landing.landed_files` gives them. Those
+    that cannot be read give no records and are listed at `report_path`.
     """
-    records = read_archives(archives).select(
+    verdicts, records = read_archives(archives.select("path", "body"))
+    report_faults(verdicts, report_path)
+    records = records.select(
         "layer",
         F.to_json("attributes").alias("attributes"),
         geometry.vertex_count("rings").alias("vertex_count"),

@@ -16,13 +16,14 @@ from areal.sources.tables import load, load_as_stored, load_spread
 SOURCE_COLUMNS = ("handle", "siteaddr", "nbrhd", "ward", "asmtland", "asmttotal", "vacantland")
 
 
-def clean_records(land_records: DataFrame) -> DataFrame:
+def clean_records(land_records: DataFrame, *carried: str) -> DataFrame:
     """The land records under canonical names and types.
 
     `appraised_value` is the assessment of the land alone, `assessed_value` that of everything.
     """
     require_columns(land_records, SOURCE_COLUMNS, "the land records")
     return land_records.select(
+        *carried,
         cleaned("handle").alias("parcel_id"),
         F.col("siteaddr").alias("address"),
         cleaned_code("nbrhd").alias("neighborhood"),
@@ -33,30 +34,34 @@ def clean_records(land_records: DataFrame) -> DataFrame:
     )
 
 
-def parcel_centroids(parcel_shapes: DataFrame) -> DataFrame:
+def parcel_centroids(parcel_shapes: DataFrame, *carried: str) -> DataFrame:
     """`parcel_id`, `latitude` and `longitude` of each shape that has an area.
 
     The centroid is taken on the plane, before converting, since degrees would distort it.
     """
     centroids = (
-        parcel_shapes.select("handle", computed_once(centroid=geometry.centroid("rings")))
+        parcel_shapes.select(*carried, "handle", computed_once(centroid=geometry.centroid("rings")))
         .where("centroid.area > 0")
-        .select(cleaned("handle").alias("parcel_id"), "centroid.x", "centroid.y")
+        .select(*carried, cleaned("handle").alias("parcel_id"), "centroid.x", "centroid.y")
     )
     return (
         convert_points(centroids, PLANE_FEET, DEGREES)
         .where("x != 0 AND y != 0")
-        .select("parcel_id", F.col("y").alias("latitude"), F.col("x").alias("longitude"))
+        .select(*carried, "parcel_id", F.col("y").alias("latitude"), F.col("x").alias("longitude"))
     )
 
 
-def parcel_snapshot(land_records: DataFrame, parcel_shapes: DataFrame) -> DataFrame:
-    """Each land record once per shape of its parcel, or once without coordinates."""
-    centroids = parcel_centroids(parcel_shapes)
+def parcel_snapshot(land_records: DataFrame, parcel_shapes: DataFrame, *scope: str) -> DataFrame:
+    """Each land record once per shape of its parcel, or once without coordinates.
+
+    `scope` names columns of both inputs within which a parcel id holds.
+    """
+    centroids = parcel_centroids(parcel_shapes, *scope)
     return (
-        clean_records(land_records)
-        .join(centroids, "parcel_id", "left")
+        clean_records(land_records, *scope)
+        .join(centroids, [*scope, "parcel_id"], "left")
         .select(
+            *scope,
             "parcel_id",
             "address",
             "neighborhood",

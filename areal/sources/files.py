@@ -22,6 +22,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def describe(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """The plain path of the file at an encoded URI, and when it was modified, in milliseconds."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    status = system.getFileStatus(location)
+    return status.getPath().toString(), status.getModificationTime()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     system, location = _locate(spark, path)

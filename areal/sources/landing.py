@@ -1,33 +1,43 @@
 """Folders of landed files, read as the file tables that the ingest jobs take.
 
 Each reader also works as a stream. A file's modification time stands for the time it arrived,
-and its id is a hash of its path and that time. Spark passes over files of zero bytes.
+and its id is a hash of its path and that time. A file of zero bytes is a row with an empty body,
+except in a stream, where Spark passes over it.
 """
 
-import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
-from io import BytesIO
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areal.sources.archives import text_members
+from areal.sources.files import describe
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Every file below `folder`: `file_id`, `path`, `landed_at` and the binary `body`."""
+    """Every file below `folder`: `file_id`, `path`, `landed_at`, `length` and the binary `body`."""
     reader = spark.readStream if stream else spark.read
     files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return files.select(
+    return (files if stream else _with_empty_files(files)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         "path",
         F.col("modificationTime").alias("landed_at"),
+        "length",
         F.col("content").alias("body"),
     )
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files that Spark lists but gives no row for."""
+    spark = files.sparkSession
+    listed = spark.createDataFrame(zip(files.inputFiles()), "uri string")
+    unread = listed.subtract(files.select(F.input_file_name())).toLocalIterator()
+    if not (empty := [describe(spark, row.uri) for row in unread]):
+        return files
+    rows = spark.createDataFrame(empty, "path string, modified bigint")
+    return files.union(rows.select("path", F.timestamp_millis("modified"), F.lit(0), F.lit(b"")))
+
+
 def _path_part(from_end: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(-from_end))
 
@@ -66,43 +76,54 @@ def transit_files(spark: SparkSession, folder: str, stream: bool = False) -> Dat
     """Unpacked schedule feeds, landed as `<agency>/20250106T090000Z/stops.txt`.
 
     The folder gives the time of the delivery, since its members are not written at one instant.
-    Files outside such a folder belong to no delivery and are left out.
+    A file outside such a folder is a delivery of its own, which is then seen to fail.
     """
-    return _as_members(landed_files(spark, folder, stream))
+    return landed_files(spark, folder, stream).select(
+        "file_id",
+        _path_part(3).alias("agency"),
+        F.coalesce(_delivery_time(_path_part(2)), "landed_at").alias("fetched_at"),
+        _path_part(1).alias("member_name"),
+        F.col("body").cast("string"),
+    )
+
+
+def zipped_feeds(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Whole feeds, landed as `<agency>/20250106T090000Z.zip`; other names date from their landing."""
+    return _as_feeds(landed_files(spark, folder, stream)).drop("path", "is_misnamed")
 
 
 def transit_archives(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Zipped schedule feeds, landed as `<agency>/20250106T090000Z.zip`, as their members.
+    """The members of `zipped_feeds`, each with the `path` of its archive and its `fault`, if any.
 
-    A broken archive gives one member without a body, so that its delivery is seen to fail.
+    A member that cannot be read has no body, and a broken archive gives one such member, so that
+    the delivery is seen to fail. A `misnamed` archive is otherwise read like any other.
     """
-    archives = landed_files(spark, folder, stream).select("path", "body")
-    members = archives.mapInArrow(_unzip, "path string, body binary")
-    return _as_members(members.withColumn("file_id", F.xxhash64("path")))
-
-
-def _unzip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, body in zip(batch["path"], batch["body"], strict=True):
-            try:
-                with zipfile.ZipFile(BytesIO(body.as_py())) as archive:
-                    names = (name for name in archive.namelist() if not name.endswith("/"))
-                    members = {name.rpartition("/")[2]: archive.read(name) for name in names}
-            except (zipfile.BadZipFile, zlib.error, EOFError):
-                members = {"unreadable": None}
-            folder = path.as_py().removesuffix(".zip")
-            for name, content in members.items():
-                row = {"path": [f"{folder}/{name}"], "body": pa.array([content], pa.binary())}
-                yield pa.record_batch(row)
-
-
-def _as_members(files: DataFrame) -> DataFrame:
-    fetched_at = F.try_to_timestamp(_path_part(2), F.lit("yyyyMMdd'T'HHmmssX"))
-    members = files.select(
-        "file_id",
-        _path_part(3).alias("agency"),
-        fetched_at.alias("fetched_at"),
-        _path_part(1).alias("member_name"),
-        F.col("body").cast("string"),
+    members = text_members(_as_feeds(landed_files(spark, folder, stream)))
+    name = F.coalesce(F.substring_index("member_name", "/", -1), F.lit("unreadable"))
+    fault = F.coalesce(F.nullif("status", F.lit("ok")), F.when(F.col("is_misnamed"), "misnamed"))
+    return members.select(
+        F.xxhash64("archive_id", "member_name").alias("file_id"),
+        "agency",
+        "fetched_at",
+        name.alias("member_name"),
+        "body",
+        "path",
+        fault.alias("fault"),
+    )
+
+
+def _delivery_time(name: Column) -> Column:
+    stamp = F.regexp_extract(name, r"\A(\d{8}T\d{6}(Z|[+-]\d\d(\d\d)?))(\.zip)?\z", 1)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+
+
+def _as_feeds(files: DataFrame) -> DataFrame:
+    named_time = _delivery_time(_path_part(1))
+    return files.select(
+        F.col("file_id").alias("archive_id"),
+        _path_part(2).alias("agency"),
+        F.coalesce(named_time, "landed_at").alias("fetched_at"),
+        "body",
+        "path",
+        F.isnull(named_time).alias("is_misnamed"),
     )
-    return members.where(F.isnotnull("fetched_at"))

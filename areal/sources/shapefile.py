@@ -1,49 +1,59 @@
 """Zipped shapefiles and attribute tables, as map offices and assessors publish them.
 
-A ZIP cannot be split, so one task streams through each archive and cuts it into chunks of raw
-records without decoding them. The chunks are then dealt out to the cluster, which slices the
-attributes, decodes the polygons and converts them from the declared coordinate system.
+A ZIP cannot be split, so one task streams through each archive, judges it and cuts it into chunks
+of raw records. The chunks are then dealt out to the cluster, which slices the attributes, decodes
+the polygons and converts them from the declared coordinate system.
 """
 
 import io
 import re
 import struct
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, pairwise, zip_longest
 from pathlib import PurePosixPath
-from typing import IO
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from areal.functions.columns import computed_once
 from areal.functions.geometry import RINGS
 from areal.functions.projection import (
     DEGREES,
     CoordinateSystem,
+    GridInColumn,
     OnOldDatum,
     TransverseMercator,
     converted_rings,
 )
-from areal.jobs import InputError
+from areal.functions.text import ascii_lower
+from areal.jobs import InputError, Outcome, log
 from areal.operators.lookup import fanned_out
-from areal.sources.scratch import measured_checkpoint
+from areal.sources.archives import ZIP_ERRORS, open_zip
+from areal.sources.scratch import counted_table
+from areal.sources.storage import write_table
 
 _RECORDS_PER_CHUNK = 1000
-_MOST_COORDINATE_SYSTEMS = 64
 
-# Shape types that hold polygons: plain, with heights and with measures.
+# Shape types: none, and those that hold polygons: plain, with heights and with measures.
+_NO_SHAPE = 0
 _POLYGON_TYPES = (5, 15, 25)
 
+# An archive gives one row with just its `fault` and, if that is null, its chunks.
 _FIELD = pa.struct([("name", pa.string()), ("start", pa.int32()), ("width", pa.int32())])
 _CHUNK = pa.schema(
     {
-        "path": pa.string(),
+        "fault": pa.string(),
         "layer": pa.string(),
-        "projection": pa.string(),
+        "is_in_target": pa.bool_(),
+        "grid": pa.list_(pa.float64()),
+        "on_old_datum": pa.bool_(),
         "is_utf8": pa.bool_(),
         "fields": pa.list_(_FIELD),
         "first_record": pa.int64(),
@@ -52,61 +62,84 @@ _CHUNK = pa.schema(
 )
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of all layers in `archives`, a frame of each ZIP file's `path` and `body`.
+@dataclass(frozen=True)
+class Needs:
+    """What every layer must have: `shapes`, and one of the field names that go with each fault."""
 
-    Returns `path`, `layer`, `record` (from 0), `attributes` (trimmed text by field name, null if
-    blank) and `rings` in longitude and latitude, null where there is no polygon. Attributes are
-    Latin-1 unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
+    shapes: bool = False
+    fields: Sequence[tuple[str, Sequence[str]]] = ()
+
+    @classmethod
+    def columns(cls, names: Iterable[str], shapes: bool = False) -> "Needs":
+        return cls(shapes, [("missing_column", [name]) for name in names])
+
+
+class Layers(NamedTuple):
+    """What `read_archives` found: a verdict on every archive, and the records of the sound ones."""
+
+    verdicts: DataFrame
+    records: DataFrame
+
+
+class _Fault(Exception):
+    """Why an archive cannot be used."""
+
+
+def read_archives(
+    archives: DataFrame, target: CoordinateSystem = DEGREES, needs: Needs = Needs()
+) -> Layers:
+    """Read all layers in `archives`, a frame of ZIP files as `body` and columns that name them.
+
+    A verdict has those columns and a `fault`: null, `bad_zip`, `no_layer`, `no_shapefile`,
+    `cut_off`, `bad_table`, `bad_shape`, `not_polygons`, `unequal_counts`, `bad_projection`, or one
+    of `needs`. A faulty archive gives no records and does not affect the others.
+
+    A record has those columns, `layer`, `record` (from 0), `attributes` (trimmed text by field name,
+    null if blank) and `rings` in the `target` system, null without a shape. Attributes are Latin-1
+    unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
     """
-    unzipped = archives.select("path", "body").mapInArrow(
-        _cut_into_chunks, from_arrow_schema(_CHUNK)
-    )
-    chunks, found = measured_checkpoint(
-        fanned_out(unzipped, "path", "layer", "first_record"),
-        projections=F.collect_set("projection"),
-    )
-    if len(found["projections"]) > _MOST_COORDINATE_SYSTEMS:
-        raise InputError(f"read at most {_MOST_COORDINATE_SYSTEMS} coordinate systems at a time")
-    in_degrees = F.when(F.isnull("projection"), F.col("rings"))
-    for text in found["projections"]:
-        converted = converted_rings("rings", coordinate_system(text), DEGREES)
-        in_degrees = in_degrees.when(F.col("projection") == text, converted)
+    names = archives.drop("body").schema
 
-    attributes = F.expr(r"""
-        map_from_arrays(fields.name, transform(
-            transform(fields, field -> substring(cells, field.start, field.width)),
-            cell -> nullif(btrim(
-                IF(is_utf8, make_valid_utf8(string(cell)), decode(cell, 'ISO-8859-1')),
-                ' \0'), '')))""")
-    is_deleted = F.expr("substring(cells, 1, 1) <=> X'2A'")
-    return (
-        chunks.select("*", F.posexplode("records").alias("position", "entry"))
-        .select("*", "entry.*")
-        .where(~is_deleted)
-        .select(
-            "path",
-            "layer",
-            (F.col("first_record") + F.col("position")).alias("record"),
-            attributes.alias("attributes"),
-            "projection",
-            F.arrow_udf(_decode_polygons, RINGS)("shape").alias("rings"),
-        )
-        .withColumn("rings", in_degrees)
-        .drop("projection")
-    )
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, body in enumerate(batch["body"]):
+                name = batch.drop_columns("body").slice(row, 1)
+                for chunk in _judged_chunks(body.as_py(), target, needs):
+                    cells = pa.RecordBatch.from_pylist([chunk], _CHUNK)
+                    yield pa.record_batch(name.columns + cells.columns, names.names + _CHUNK.names)
+
+    schema = StructType([*names, *from_arrow_schema(_CHUNK)])
+    unzipped, _ = counted_table(archives.mapInArrow(cut, schema))
+    chunks = fanned_out(unzipped.where(F.isnotnull("layer")), *names.names, "layer", "first_record")
+    verdicts = unzipped.where(F.isnull("layer")).select(*names.names, "fault")
+    return Layers(verdicts, _records(chunks, names.names, target))
+
+
+def attribute(*names: str) -> Column:
+    """The value in `attributes` of the first of these fields that the layer has, in any case."""
+    fields = F.transform(F.map_keys("attributes"), ascii_lower)
+    places = (F.nullifzero(F.array_position(fields, name.lower())) for name in names)
+    return F.try_element_at(F.map_values("attributes"), F.coalesce(*places).cast("int"))
+
+
+def report_faults(verdicts: DataFrame, path: str) -> Outcome:
+    """Store the verdicts that have a `fault`, and warn if there are any."""
+    outcome = write_table(verdicts.where(F.isnotnull("fault")), path)
+    if outcome.figures["rows"]:
+        log.warning("%s files could not be used; see %s", outcome.figures["rows"], path)
+    return outcome
 
 
 def coordinate_system(text: str) -> CoordinateSystem:
     """The system that the text of a `.prj` file declares: degrees or transverse Mercator."""
     number = r"\s*([-+.\deE]+)"
     system = DEGREES
-    if "PROJCS" in text:
+    if text and not text.startswith("GEOGCS"):
         if not re.search(r'PROJECTION\["Transverse_Mercator"', text, re.IGNORECASE):
             raise InputError(f"only transverse Mercator grids are supported: {text}")
         named = re.findall(rf'PARAMETER\["(\w+)",{number}', text)
         parameters = {name.lower(): float(value) for name, value in named}
-        axis, flattening = re.search(rf'SPHEROID\["[^"]*",{number},{number}', text).groups()
+        axis, flattening = re.findall(rf'SPHEROID\["[^"]*",{number},{number}', text)[0]
         unit = float(re.findall(rf'UNIT\["[^"]*",{number}', text)[-1])
         system = TransverseMercator(
             central_meridian=parameters["central_meridian"],
@@ -121,45 +154,113 @@ def coordinate_system(text: str) -> CoordinateSystem:
     return OnOldDatum(system) if re.search(r'DATUM\["[^"]*1927', text) else system
 
 
-def _cut_into_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
-            with zipfile.ZipFile(pa.BufferReader(body.as_buffer())) as archive:
-                for chunk in _chunks_of(archive):
-                    yield pa.RecordBatch.from_pylist([{"path": path, **chunk}], _CHUNK)
+def _records(chunks: DataFrame, names: list[str], target: CoordinateSystem) -> DataFrame:
+    attributes = F.expr(r"""
+        map_from_arrays(fields.name, transform(
+            transform(fields, field -> substring(cells, field.start, field.width)),
+            cell -> nullif(btrim(
+                IF(is_utf8, make_valid_utf8(string(cell)), decode(cell, 'ISO-8859-1')),
+                ' \0'), '')))""")
+    is_deleted = F.expr("substring(cells, 1, 1) <=> X'2A'")
+    system = ["is_in_target", "grid", "on_old_datum"]
+    records = (
+        chunks.select("*", F.posexplode("records").alias("position", "entry"))
+        .select("*", "entry.*")
+        .where(~is_deleted)
+        .select(
+            *names,
+            "layer",
+            (F.col("first_record") + F.col("position")).alias("record"),
+            attributes.alias("attributes"),
+            *system,
+            F.arrow_udf(_decode_polygons, RINGS)("shape").alias("rings"),
+        )
+    )
+    for is_needed, source, result in (
+        (F.isnotnull("grid"), GridInColumn("grid"), DEGREES),
+        (F.col("on_old_datum"), OnOldDatum(DEGREES), DEGREES),
+        (~F.col("is_in_target"), DEGREES, target),
+    ):
+        rings = F.when(is_needed, converted_rings("rings", source, result)).otherwise(F.col("rings"))
+        records = records.select(*records.columns[:-1], computed_once(rings=rings))
+    return records.drop(*system)
+
 
+def _judged_chunks(body: bytes | None, target: CoordinateSystem, needs: Needs) -> Iterator[dict]:
+    """The verdict and then the chunks. Reading twice keeps one chunk in memory, not all."""
+    archive = open_zip(body)
+    fault = None if archive else "bad_zip"
+    try:
+        for _ in _chunks_of(archive, target, needs) if archive else ():
+            pass
+    except _Fault as found:
+        fault = str(found)
+    except ZIP_ERRORS:
+        fault = "bad_zip"
+    yield {"fault": fault}
+    if not fault:
+        yield from _chunks_of(archive, target, needs)
 
-def _chunks_of(archive: zipfile.ZipFile) -> Iterator[dict]:
-    layers: dict[PurePosixPath, dict[str, str]] = {}
+
+def _chunks_of(archive: zipfile.ZipFile, target: CoordinateSystem, needs: Needs) -> Iterator[dict]:
+    files: dict[PurePosixPath, dict[str, str]] = {}
     for name in archive.namelist():
         member = PurePosixPath(name)
         if member.suffix and not member.name.startswith("."):
-            layers.setdefault(member.with_suffix(""), {})[member.suffix.lower()] = name
+            files.setdefault(member.with_suffix(""), {})[member.suffix.lower()] = name
+    wanted = {".shp"} if needs.shapes else {".shp", ".dbf"}
+    layers = {layer: members for layer, members in files.items() if wanted & members.keys()}
+    if not layers:
+        raise _Fault("no_shapefile" if needs.shapes else "no_layer")
 
     for layer, members in layers.items():
         table, shapes, projection, encoding = (
             archive.open(members[suffix]) if suffix in members else io.BytesIO()
             for suffix in (".dbf", ".shp", ".prj", ".cpg")
         )
-        fields, rows = _open_table(table)
+        fields, rows = _open_table(table) if ".dbf" in members else ([], [])
+        present = {name.lower() for name, _, _ in fields}
+        for fault, alternatives in needs.fields:
+            if present.isdisjoint(map(str.lower, alternatives)):
+                raise _Fault(fault)
         shared = {
             "layer": layer.name,
-            "projection": projection.read().decode("latin-1").strip() or None,
             "is_utf8": encoding.read().strip().upper() in (b"UTF-8", b"UTF8", b"65001"),
             "fields": fields,
+            **_conversion(projection.read().decode("utf-8-sig", "replace").strip(), target),
         }
-        chunks = batched(zip_longest(rows, _shape_records(shapes)), _RECORDS_PER_CHUNK)
-        for index, records in enumerate(chunks):
+        pairs = zip_longest(rows, _shape_records(shapes) if ".shp" in members else [])
+        for index, records in enumerate(batched(pairs, _RECORDS_PER_CHUNK)):
+            if {".shp", ".dbf"} <= members.keys() and None in records[-1]:
+                raise _Fault("unequal_counts")
             yield {**shared, "first_record": index * _RECORDS_PER_CHUNK, "records": records}
 
 
+def _conversion(projection: str, target: CoordinateSystem) -> dict:
+    """The columns that say how to get from a declared system to the target."""
+    try:
+        system = coordinate_system(projection)
+        on_old_datum = isinstance(system, OnOldDatum)
+        grid = (system.system if on_old_datum else system).parameters()
+    except (ValueError, LookupError, ArithmeticError) as error:
+        raise _Fault("bad_projection") from error
+    wanted = target.parameters()
+    if not on_old_datum and len(grid) == len(wanted) and np.allclose(grid, wanted, 1e-13, 0):
+        return {"is_in_target": True}
+    return {"is_in_target": False, "grid": grid or None, "on_old_datum": on_old_datum}
+
+
+def _read(stream: IO[bytes], size: int) -> bytes:
+    content = stream.read(size)
+    if len(content) < size:
+        raise _Fault("cut_off")
+    return content
+
+
 def _open_table(table: IO[bytes]) -> tuple[list[tuple[str, int, int]], Iterable[bytes]]:
     """The name, start (from 1) and width of each field of a dBase table, and its raw rows."""
-    head = table.read(32)
-    if not head:
-        return [], []
-    count, header_size, row_size = struct.unpack_from("<4xIHH", head)
-    descriptors = table.read(header_size - 32)
+    count, header_size, row_size = struct.unpack_from("<4xIHH", _read(table, 32))
+    descriptors = _read(table, max(header_size - 32, 0))
     fields, start = [], 2
     while len(descriptors) > 32 and not descriptors.startswith(b"\r"):
         name, kind, width, decimals = struct.unpack_from("<11sc4xBB", descriptors)
@@ -167,25 +268,47 @@ def _open_table(table: IO[bytes]) -> tuple[list[tuple[str, int, int]], Iterable[
         width += 256 * decimals if kind == b"C" else 0
         fields.append((name.split(b"\0")[0].decode("latin-1"), start, width))
         start, descriptors = start + width, descriptors[32:]
-    return fields, (table.read(row_size) for _ in range(count))
+    if start - 1 > row_size or len({name for name, _, _ in fields}) < len(fields):
+        raise _Fault("bad_table")
+    return fields, (_read(table, row_size) for _ in range(count))
 
 
 def _shape_records(shapes: IO[bytes]) -> Iterator[bytes]:
-    shapes.read(100)
-    while head := shapes.read(8):
-        yield shapes.read(2 * struct.unpack(">4xi", head)[0])
+    declared_bytes = 2 * struct.unpack_from(">I", _read(shapes, 100), 24)[0]
+    while first := shapes.read(1):
+        record = _read(shapes, 2 * struct.unpack(">4xI", first + _read(shapes, 7))[0])
+        try:
+            _ring_bounds(record)
+        except struct.error as error:
+            raise _Fault("bad_shape") from error
+        yield record
+    if shapes.tell() < declared_bytes:
+        raise _Fault("cut_off")
+
+
+def _ring_bounds(record: bytes) -> tuple[int, ...]:
+    """The vertex at which each ring of a record starts, and then the number of vertices."""
+    (kind,) = struct.unpack_from("<i", record)
+    if kind == _NO_SHAPE:
+        return (0,)
+    if kind not in _POLYGON_TYPES:
+        raise _Fault("not_polygons")
+    parts, points = struct.unpack_from("<II", record, 36)
+    bounds = (*struct.unpack_from(f"<{parts}I", record, 44), points)
+    fits = len(record) >= 44 + 4 * parts + 16 * points
+    if not fits or bounds[0] or any(start >= end for start, end in pairwise(bounds)):
+        raise _Fault("bad_shape")
+    return bounds
 
 
 def _decode_polygons(records: pa.Array) -> pa.Array:
     """The rings of polygon records, which a shapefile already winds the way `rings` are."""
     coordinates, ring_sizes, ring_counts = [np.empty(0)], [], []
     for record in records.to_pylist():
-        parts = 0
-        if record and struct.unpack_from("<i", record)[0] in _POLYGON_TYPES:
-            parts, points = struct.unpack_from("<ii", record, 36)
-            starts = struct.unpack_from(f"<{parts}i", record, 44)
-            ring_sizes += (end - start for start, end in pairwise((*starts, points)))
-            coordinates.append(np.frombuffer(record, "<f8", 2 * points, 44 + 4 * parts))
+        bounds = _ring_bounds(record) if record else (0,)
+        if parts := len(bounds) - 1:
+            ring_sizes += (end - start for start, end in pairwise(bounds))
+            coordinates.append(np.frombuffer(record, "<f8", 2 * bounds[-1], 44 + 4 * parts))
         ring_counts.append(parts)
     flat = np.concatenate(coordinates)
     vertices = pa.StructArray.from_arrays([flat[0::2], flat[1::2]], ["x", "y"])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areal.functions.columns import ColumnOrName
 from areal.jobs import CheckError, Outcome
 from areal.sources import files
 
@@ -37,13 +38,17 @@ def read_partitions(path: str, wanted: DataFrame) -> DataFrame:
     return read_table(wanted.sparkSession, path).where(_in_partitions(wanted.distinct().collect()))
 
 
-def with_shard(rows: DataFrame, path: str, key: str) -> DataFrame:
+def with_shard(
+    rows: DataFrame, path: str, key: ColumnOrName, shards: int | None = None
+) -> DataFrame:
     """Add `SHARD`, a last folder level by `key`, so that a small change rewrites little.
 
-    A new table gets shards in proportion to its cluster and keeps that number in its schema.
+    A new table gets `shards`, by default in proportion to its cluster, and keeps that number in
+    its schema.
     """
     spark = rows.sparkSession
-    layout = {"shards": math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_SHARD)}
+    cores = spark.sparkContext.defaultParallelism
+    layout = {"shards": shards or math.ceil(cores / _CORES_PER_SHARD)}
     if schema := _noted_schema(spark, path):
         layout = schema[SHARD].metadata or layout
     shard = F.pmod(F.hash(key), F.lit(layout["shards"]))
@@ -147,17 +152,24 @@ def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> D
 
 def publish_edition(rows: DataFrame, path: str, edition: int) -> Outcome:
     """Store a whole new version of a table without disturbing readers of the one before."""
-    return write_table(rows, f"{path}/edition-{edition:012d}")
+    return write_table(rows, f"{path}/{_edition_name(edition)}")
 
 
-def read_latest_edition(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest edition that was written completely, if any."""
+def read_latest_edition(
+    spark: SparkSession, path: str, before: int | None = None
+) -> DataFrame | None:
+    """The newest edition, or the newest `before` a given one, that was written completely."""
     for name in reversed(files.names_in(spark, path)):
-        if _noted_schema(spark, f"{path}/{name}"):
+        is_wanted = before is None or name < _edition_name(before)
+        if is_wanted and _noted_schema(spark, f"{path}/{name}"):
             return read_table(spark, f"{path}/{name}")
     return None
 
 
+def _edition_name(edition: int) -> str:
+    return f"edition-{edition:012d}"
+
+
 def _publish(
     spark: SparkSession, path: str, partition_by: Sequence[str], stage: str
 ) -> Outcome | None:

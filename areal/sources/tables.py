@@ -32,6 +32,7 @@ SCHEMAS = {
         body string""",
     "transit_files": """
         file_id bigint, agency string, fetched_at timestamp, member_name string, body string""",
+    "transit_archives": "archive_id bigint, agency string, fetched_at timestamp, body binary",
 }
 
 

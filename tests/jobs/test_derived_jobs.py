@@ -32,6 +32,7 @@ def test_without_geometry_the_layer_has_names_and_no_overlay_is_written(source,
 def test_an_unexpected_number_of_neighborhoods_fails(source, tmp_path):
     with pytest.raises(CheckError, match="expected 41"):
         publish_boundaries(source("neighborhoods"), str(tmp_path), expected_count=41)
+    assert not any(tmp_path.iterdir())
 
 
 def test_crime_tables_go_on_without_their_enrichment(source, awkward_data, tmp_path, caplog):

@@ -2,23 +2,17 @@
 
 import json
 
-import pytest
-
 from areal import cli
-from areal.jobs import InputError
 from areal.plans.gather import landed_table
 from areal.sources.storage import read_table
-from tests.support.downloads import attribute_table, land, shape_file, zipped
+from tests.support.downloads import land, layer_members, zipped
 from tests.support.plain_geometry import box
 
 WEST, EAST, PARK = (box(x, 38.6, x + 0.01, 38.61) for x in (-90.30, -90.28, -90.26))
 
 
 def layer(names, rows, rings=None):
-    fields = [(name.encode(), b"C", 12, 0) for name in names.split()]
-    cells = [b" " + b"".join(cell.encode("latin-1").ljust(12) for cell in row) for row in rows]
-    members = {"layer.dbf": attribute_table(fields, cells)}
-    return zipped(members | ({"layer.shp": shape_file([[r] for r in rings])} if rings else {}))
+    return zipped(layer_members(names, rows, rings))
 
 
 def downloads():
@@ -65,5 +59,5 @@ def test_downloads_become_a_ranking(spark, tmp_path):
 
 def test_a_layer_without_a_needed_attribute_is_refused(spark, tmp_path):
     land(tmp_path, "tracts/a.zip", layer("GEOID", [("29510000001",)], [WEST]))
-    with pytest.raises(InputError, match="countyfp"):
-        landed_table(spark, str(tmp_path), "tracts")
+    verdicts, rows = landed_table(spark, str(tmp_path), "tracts")
+    assert verdicts.first().fault == "missing_column" and rows.isEmpty()

@@ -6,6 +6,12 @@ import zipfile
 
 import numpy as np
 
+UTM_PRJ = """PROJCS["UTM 15",GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS 80",6378137,298.257222101]],
+    UNIT["degree",0.0174532925199433]],PROJECTION["Transverse_Mercator"],
+    PARAMETER["Latitude_Of_Origin",0],PARAMETER["Central_Meridian",-93],
+    PARAMETER["Scale_Factor",0.9996],PARAMETER["False_Easting",1000000],
+    PARAMETER["False_Northing",0],UNIT["half metre",0.5]]"""
+
 
 def land(folder, name, content):
     path = folder / name
@@ -39,3 +45,11 @@ def shape_file(shapes):
             record += np.concatenate(rings).tobytes()
         content += struct.pack(">ii", number, len(record) // 2) + record
     return content
+
+
+def layer_members(names, rows, rings=None):
+    """The files of a layer of text fields and, if there are `rings`, one for each row."""
+    fields = [(name.encode(), b"C", 12, 0) for name in names.split()]
+    cells = [b" " + b"".join(cell.encode("latin-1").ljust(12) for cell in row) for row in rows]
+    members = {"layer.dbf": attribute_table(fields, cells)}
+    return members | ({"layer.shp": shape_file([[ring] for ring in rings])} if rings else {})

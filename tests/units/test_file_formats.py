@@ -16,14 +16,9 @@ from areal.sources.sheets import write_sheet
 from areal.sources.tables import SCHEMAS
 from tests.support import plain_geometry as plain
 from tests.support.compare import assert_same_rows, keyed, pick, rows_of
-from tests.support.downloads import attribute_table, land, shape_file, zipped
+from tests.support.downloads import UTM_PRJ, attribute_table, land, shape_file, zipped
 from tests.support.plain_geometry import box
 
-UTM_PRJ = """PROJCS["UTM 15",GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS 80",6378137,298.257222101]],
-    UNIT["degree",0.0174532925199433]],PROJECTION["Transverse_Mercator"],
-    PARAMETER["Latitude_Of_Origin",0],PARAMETER["Central_Meridian",-93],
-    PARAMETER["Scale_Factor",0.9996],PARAMETER["False_Easting",1000000],
-    PARAMETER["False_Northing",0],UNIT["half metre",0.5]]"""
 FIELDS = [(b"NAME", b"C", 8, 0), (b"VALUE", b"N", 5, 1)]
 
 
@@ -84,9 +79,8 @@ def test_shapefiles_come_in_degrees_with_their_attributes_decoded(spark, tmp_pat
     land(tmp_path, "lots.zip", zipped(lots))
     land(tmp_path, "owners.zip", zipped(owners))
 
-    found = keyed(
-        shapefile.read_archives(landing.landed_files(spark, str(tmp_path))), "layer", "record"
-    )
+    archives = landing.landed_files(spark, str(tmp_path))
+    found = keyed(shapefile.read_archives(archives).records, "layer", "record")
     assert found.keys() == {("Lots", 0), ("Lots", 2), *(("owners", n) for n in range(2500))}
     assert dict(found["Lots", 0]["attributes"]) == {"NAME": "Café", "VALUE": "12.5"}
     assert dict(found["Lots", 2]["attributes"]) == {"NAME": None, "VALUE": None}
