@@ -148,7 +148,7 @@ def incident_rows(files: DataFrame, code_lists: DataFrame, spread: bool = False)
     )
 
 
-def store_history(incidents: DataFrame, path: str) -> Outcome:
+def store_history(incidents: DataFrame, path: str, shards: int | None = None) -> Outcome:
     """Start the stored incident table from rows loaded earlier, whose files are not known."""
     history = incidents.select(
         *COLUMNS,
@@ -158,22 +158,22 @@ def store_history(incidents: DataFrame, path: str) -> Outcome:
         "ingested_at",
         *MONTH,
     )
-    sharded = storage.with_shard(history, path, "agency")
+    sharded = storage.with_shard(history, path, "agency", shards)
     return storage.write_table(sharded, path, _FOLDERS).report("incident history")
 
 
 def ingest_incidents(
-    files: DataFrame, code_lists: DataFrame, path: str, report_path: str
+    files: DataFrame, code_lists: DataFrame, path: str, report_path: str, shards: int | None = None
 ) -> Outcome:
     """Merge landed files into the incident table at `path`, kept in year and month folders.
 
     A file replaces the stored rows of its agency and month unless they came from a later file.
     Other months are not written, and running again changes no row but for its load time. Each
-    file's status is stored at `report_path`.
+    file's status is stored at `report_path`. A new table's months are divided into `shards`.
     """
     spark = files.sparkSession
     inspected, seen = measured_checkpoint(
-        storage.with_shard(inspect_files(files), path, "agency"),
+        storage.with_shard(inspect_files(files), path, "agency", shards),
         files=F.count("*"),
         unusable_files=F.count("fault"),
         spread=has_giants(spark, "record_count"),
@@ -194,7 +194,7 @@ def ingest_incidents(
         rows = incident_rows(files.join(chosen, "file_id", "semi"), code_lists, spread)
         if seen["files"] == seen["unusable_files"]:
             return storage.keep_table(rows, path, "no file was usable")
-        sharded = storage.with_shard(rows, path, "agency")
+        sharded = storage.with_shard(rows, path, "agency", shards)
         return storage.merge_partitions(sharded, path, _FOLDERS, replace_months, touched=loaded)
 
     outcome, _ = side_by_side(spark, store_rows, lambda: storage.write_table(statuses, report_path))

@@ -4,7 +4,7 @@ import math
 from dataclasses import replace
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.dates import month_number
@@ -19,33 +19,46 @@ OFFENSE = ["agency", "incident_id", "crime_code"]
 _DETAILS = ["occurred_date", "neighborhood", "ucr_category", "is_crime", "is_unfounded"]
 _PRECEDENCE = [*MONTH, "ingested_at", "is_supplement", *_DETAILS]
 
-# An offense stays in the folder it was first stored in, so a load rewrites only the folders that
-# hold offenses it supplements, and no update ever has to empty a folder.
-_FOLDERS = ["first_month", storage.SHARD]
+# An offense stays in the month it was first stored in, so a load rewrites only the months that hold
+# offenses it supplements, and no update ever has to empty a folder. Its shard follows from its key,
+# so a load looks for its offenses in no other shards.
+_FOLDERS = [storage.SHARD, "first_month"]
+SHARDS = 4
 
 
-def latest_versions(incidents: DataFrame) -> DataFrame:
-    """The winning version of each offense with an id, and its `version_count`."""
+def _versions(incidents: DataFrame) -> DataFrame:
+    """The winning version of each offense with an id, and its `rows_by_load`."""
     versions = incidents.where(F.isnotnull("incident_id")).select(
         *OFFENSE,
         *_DETAILS,
         *MONTH,
-        F.lit(1).alias("version_count"),
         "ingested_at",
         F.col("is_supplemented").eqNullSafe("Yes").alias("is_supplement"),
+        "load",
+        F.lit(1).alias("count"),
     )
-    return _newest(versions)
+    per_load = latest_per_key(versions, [*OFFENSE, "load"], _PRECEDENCE, count=F.count("*"))
+    counted = per_load.withColumn("rows_by_load", F.create_map("load", "count"))
+    return _newest(counted.drop("load", "count"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, OFFENSE, _PRECEDENCE, version_count=F.sum("version_count"))
+    """Merge versions. A load that is in several of them counts once, so merging twice is harmless."""
+    rows_by_load = F.aggregate(
+        F.collect_list("rows_by_load"),
+        F.create_map().cast("map<string, bigint>"),
+        lambda known, more: F.map_zip_with(known, more, lambda _, a, b: F.greatest(a, b)),
+    )
+    return latest_per_key(versions, OFFENSE, _PRECEDENCE, rows_by_load=rows_by_load)
 
 
 def _with_first_month(offenses: DataFrame, path: str) -> DataFrame:
     spark, own_month = offenses.sparkSession, month_number(*MONTH)
     if not storage.has_table(spark, path):
         return offenses.withColumn("first_month", own_month)
-    stored = storage.read_table(spark, path).select(*OFFENSE, "first_month")
+    offenses = checkpoint(offenses)
+    shards = storage.read_partitions(path, offenses.select(storage.SHARD))
+    stored = shards.select(*OFFENSE, "first_month")
     same_offense = [offenses[name].eqNullSafe(stored[name]) for name in OFFENSE]
     placed = offenses.join(stored, same_offense, "left").select(
         offenses["*"], F.coalesce("first_month", own_month).alias("first_month")
@@ -53,42 +66,46 @@ def _with_first_month(offenses: DataFrame, path: str) -> DataFrame:
     return checkpoint(placed)
 
 
-def apply_load(incidents: DataFrame, load_id: str, path: str, side_path: str) -> Outcome:
+def apply_load(
+    incidents: DataFrame, load_id: str | Column, path: str, side_path: str, shards: int = SHARDS
+) -> Outcome:
     """Insert the load's new offenses into the table at `path` and update the known ones.
 
-    Rows without an id go to `side_path`. A `load_id` that has been applied changes nothing.
+    Rows without an id go to `side_path`. Applying a `load_id` again changes nothing, or adds just
+    the rows that it has gained. Given as a column, it lets one call apply several loads.
     """
-    spark = incidents.sparkSession
+    spark, rows = incidents.sparkSession, incidents.withColumn("load", F.lit(load_id))
 
     def upsert() -> Outcome:
         storage.finish_merges(spark, path, _FOLDERS)
-        offenses = _with_first_month(latest_versions(incidents), path)
+        offenses = storage.with_shard(_versions(rows), path, F.struct(*OFFENSE), shards)
         return storage.merge_partitions(
-            storage.with_shard(offenses, path, "agency"),
+            _with_first_month(offenses, path),
             path,
             _FOLDERS,
             lambda stored, arrived: _newest(stored.unionByName(arrived)),
-            change_id=load_id,
         )
 
     def set_aside() -> Outcome:
-        without_id = incidents.where(F.isnull("incident_id"))
-        return storage.write_table(without_id, f"{side_path}/load={load_id}")
+        return storage.write_partitions(rows.where(F.isnull("incident_id")), side_path, ["load"])
 
     outcome, side = side_by_side(spark, upsert, set_aside)
-    current = outcome.table.select(*OFFENSE, *_DETAILS, *MONTH, "version_count")
+    count = F.expr("aggregate(map_values(rows_by_load), 0L, (total, rows) -> total + rows)")
+    current = outcome.table.select(*OFFENSE, *_DETAILS, *MONTH, count.alias("version_count"))
     return replace(outcome, table=current).report(
-        "offense upsert", load=load_id, rows_without_id=side.figures["rows"]
+        "offense upsert", rows_without_id=side.figures["rows"]
     )
 
 
 def backfill(incidents: DataFrame, path: str, side_path: str, loads: int = 3) -> Outcome:
-    """Apply a history of incidents as so many loads of consecutive file months."""
+    """Apply a history of incidents in so many steps of consecutive file months.
+
+    Each month is a load of its own, so a history that has grown can simply be applied again.
+    """
     months = sorted(incidents.select(*MONTH).distinct().collect()) or [(0, 0)]
     for period in batched(months, math.ceil(len(months) / loads)):
         rows = incidents.where(in_file_months(period[0], period[-1]))
-        load_id = "{}-{:02d}_to_{}-{:02d}".format(*period[0], *period[-1])
-        outcome = apply_load(rows, load_id, path, side_path)
+        outcome = apply_load(rows, F.format_string("%d_%02d", *MONTH), path, side_path)
     return outcome
 
 

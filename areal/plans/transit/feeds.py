@@ -9,9 +9,9 @@ from areal.functions import csv_text
 from areal.functions.columns import computed_once
 from areal.functions.text import trimmed
 from areal.jobs import Outcome
-from areal.operators.latest import latest_per_key
+from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
 from areal.operators.records import explode_records
-from areal.sources.scratch import scratch_path
+from areal.sources.scratch import measured_checkpoint, scratch_path
 from areal.sources.storage import write_table
 from areal.sources.tables import load
 
@@ -117,10 +117,18 @@ def feed_records(files: DataFrame, table: FeedTable, spread: bool = True) -> Dat
 
 
 def current_rows(files: DataFrame, table: FeedTable) -> DataFrame:
-    """The records of each agency's newest acceptable file of `table`."""
-    acceptable = with_verdict(members_of(files, table)).where("acceptable")
-    newest = latest_per_key(acceptable.select(*DELIVERY, "body"), ["agency"], ["fetched_at"])
-    return feed_records(newest, table).drop("position")
+    """The records of each agency's newest acceptable file of `table`.
+
+    The file is chosen on verdicts alone and then fetched, so no body is sorted or shuffled for it.
+    """
+    members = members_of(files, table)
+    acceptable = with_verdict(members).where("acceptable")
+    newest, measured = measured_checkpoint(
+        acceptable.groupBy("agency").agg(F.max("fetched_at").alias("fetched_at")), rows=F.count("*")
+    )
+    chosen = sized_for_join(newest, measured["rows"] * NARROW_ROW_BYTES)
+    bodies = members.select(*DELIVERY, "body").join(chosen, DELIVERY, "semi")
+    return feed_records(bodies, table).drop("position")
 
 
 def publish_current(files: DataFrame, table: FeedTable, path: str) -> Outcome:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from areal.functions import csv_text
 from areal.functions.columns import named_struct
 from areal.functions.dates import utc_date
-from areal.jobs import CheckError, Outcome, side_by_side
+from areal.jobs import CheckError, Outcome, log, side_by_side
 from areal.operators.latest import latest_per_key
-from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
+from areal.operators.lookup import NARROW_ROW_BYTES, look_up, sized_for_join
 from areal.operators.ordering import with_previous
 from areal.operators.records import has_giants
 from areal.plans.transit.feeds import (
@@ -119,47 +119,62 @@ def ingest_feeds(files: DataFrame, folder: str, force: bool = False) -> Outcome:
     each delivery with its fingerprint, and is written only after all three, so a run that stops
     is made up for by the next. A recorded delivery is not loaded again; `force` loads all of
     `files`, changed or not. Returns the `table_statuses` of all recorded deliveries.
+
+    A late delivery can show that a skipped one after it was a change after all. That one is then
+    written from a stored snapshot with its content; the figure `to_reload` counts those for which
+    none is left, and which must be given again.
     """
     spark, record_path = files.sparkSession, f"{folder}/deliveries"
-    judged = _judged(deliveries_of(inspect_members(files)), record_path, force)
+    judged, to_reload = _judged(deliveries_of(inspect_members(files)), record_path, force)
     per_table = {
         name: F.zeroifnull(F.sum(F.when(F.col("table_name") == name, F.col("row_count"))))
         for name in (table.name for table in TABLES)
     }
     snapshots, rows = measured_checkpoint(
-        _due_snapshots(judged),
+        _standing_snapshots(judged, "due", "twin_at").where("due"),
         **per_table,
         files=F.count("*"),
+        copies=F.count("twin_at"),
         spread=has_giants(spark, "row_count"),
     )
-    size_bytes, spread = rows.pop("files") * NARROW_ROW_BYTES, rows.pop("spread")
+    size_bytes = rows.pop("files") * NARROW_ROW_BYTES
+    has_copies, spread = rows.pop("copies"), rows.pop("spread")
 
     def store(table: FeedTable) -> None:
-        due = snapshots.where(F.col("table_name") == table.name)
+        due, path = snapshots.where(F.col("table_name") == table.name), f"{folder}/{table.name}"
         chosen = members_of(files, table).join(sized_for_join(due, size_bytes), DELIVERY, "semi")
-        records = feed_records(chosen, table, spread)
-        _replace_snapshots(records, due, rows[table.name], f"{folder}/{table.name}")
+        records = feed_records(chosen, table, spread).drop("member_name", "position")
+        records = records.withColumnRenamed("file_id", "source_file_id")
+        if has_copies:
+            records = records.unionByName(_copied(due, path, size_bytes).select(*records.columns))
+        _replace_snapshots(records, due, rows[table.name], path)
 
     side_by_side(spark, *(partial(store, table) for table in TABLES))
 
     record = storage.merge_partitions(
-        judged.where("due").drop("due").withColumn("fetch_date", utc_date("fetched_at")),
+        judged.where("due").drop("due", "twin_at").withColumn("fetch_date", utc_date("fetched_at")),
         record_path,
         ["fetch_date"],
         lambda kept, arrived: arrived.unionByName(kept.join(arrived, DELIVERY, "anti")),
     )
+    if to_reload:
+        log.warning("%s skipped deliveries have become changes; give their files again", to_reload)
     figures = {f"{name}_rows": count for name, count in rows.items()}
     outcome = Outcome(table_statuses(record.table))
-    return outcome.report("transit ingest", rows=sum(rows.values()), **figures)
+    return outcome.report("transit ingest", rows=sum(rows.values()), to_reload=to_reload, **figures)
+
 
+def _judged(given: DataFrame, record_path: str, force: bool) -> tuple[DataFrame, int]:
+    """The given and the recorded deliveries, and how many of the latter must be given again.
 
-def _judged(given: DataFrame, record_path: str, force: bool) -> DataFrame:
-    """The given and the recorded deliveries, with their `outcome` and whether loading is `due`."""
+    Each has its `outcome`, whether loading is `due`, and `twin_at` if that is from another's rows.
+    """
     spark = given.sparkSession
     storage.finish_merges(spark, record_path, ["fetch_date"])
     forced = F.col("due") if force else None
     if not storage.has_table(spark, record_path):
-        return with_outcome(given.withColumn("due", F.lit(True)), forced)
+        judged = with_outcome(given.withColumn("due", F.lit(True)), forced)
+        return judged.withColumn("twin_at", F.lit(None).cast("timestamp")), 0
 
     record = storage.read_table(spark, record_path).withColumnRenamed("outcome", "recorded")
     if not force:
@@ -169,32 +184,66 @@ def _judged(given: DataFrame, record_path: str, force: bool) -> DataFrame:
     history = given.withColumn("due", F.lit(True)).unionByName(
         record.withColumn("due", F.lit(False)).drop("fetch_date"), allowMissingColumns=True
     )
-    judged = with_outcome(latest_per_key(history, DELIVERY, ["due"]), forced)
-    return judged.withColumn("outcome", F.coalesce("recorded", "outcome")).drop("recorded")
+    return _with_revivals(with_outcome(latest_per_key(history, DELIVERY, ["due"]), forced))
 
 
-def _due_snapshots(judged: DataFrame) -> DataFrame:
-    """The members to write: those that are due and the last acceptable of their agency and day."""
-    written = table_statuses(judged, "due").where(F.col("status") == "written")
+def _with_revivals(judged: DataFrame) -> tuple[DataFrame, int]:
+    """Keep `recorded` outcomes, but load a skipped delivery that is now a change from its twin."""
+    judged = judged.withColumns(
+        {
+            "revived": F.expr("recorded <=> 'unchanged' AND outcome = 'complete'"),
+            "outcome": F.coalesce("recorded", "outcome"),
+        }
+    )
+    stored = _standing_snapshots(judged, "due", "fingerprint").where("NOT due")
+    whole = stored.groupBy(*DELIVERY, "fingerprint").count().where(F.col("count") == len(TABLES))
+    twins = whole.groupBy("agency", "fingerprint", F.lit(True).alias("revived")).agg(
+        F.max("fetched_at").alias("twin_at")
+    )
+    has_twin = F.isnotnull("twin_at")
+    settled, measured = measured_checkpoint(
+        look_up(judged, twins, ["agency", "fingerprint", "revived"]),
+        to_reload=F.count_if(F.col("revived") & ~has_twin),
+    )
+    outcome = F.when(has_twin, "complete").otherwise(F.col("outcome"))
+    settled = settled.withColumns({"due": F.col("due") | has_twin, "outcome": outcome})
+    return settled.drop("recorded", "revived"), measured["to_reload"]
+
+
+def _standing_snapshots(judged: DataFrame, *carried: str) -> DataFrame:
+    """The written members that are the last of their table, agency and day."""
+    written = table_statuses(judged, *carried).where(F.col("status") == "written")
     dated = written.withColumn("fetch_date", utc_date("fetched_at"))
-    return latest_per_key(dated, [*_SNAPSHOT, "table_name"], ["fetched_at"]).where("due")
+    return latest_per_key(dated, [*_SNAPSHOT, "table_name"], ["fetched_at"])
+
+
+def _copied(due: DataFrame, path: str, size_bytes: int) -> DataFrame:
+    """The stored records of the twins of `due` snapshots, under the time of those."""
+    storage.finish_merges(due.sparkSession, path, ["fetch_date"])
+    copies = due.where(F.isnotnull("twin_at")).select(*DELIVERY, "twin_at")
+    stored = storage.read_partitions(path, copies.select(utc_date("twin_at").alias("fetch_date")))
+    twins = stored.withColumnRenamed("fetched_at", "twin_at")
+    return twins.join(sized_for_join(copies, size_bytes), ["agency", "twin_at"])
 
 
 def _replace_snapshots(records: DataFrame, due: DataFrame, rows: int, path: str) -> None:
     """Store the records of the `due` snapshots, which must come to the `rows` that were counted."""
-    sourced = records.drop("member_name", "position").withColumnRenamed("file_id", "source_file_id")
-    dated = sourced.withColumns(
+    dated = records.withColumns(
         {"ingested_at": F.current_timestamp(), "fetch_date": utc_date("fetched_at")}
     )
-    stored = storage.merge_partitions(
+    had_rows = storage.has_table(due.sparkSession, path)
+    found = storage.merge_partitions(
         dated,
         path,
         ["fetch_date"],
         lambda kept, arrived: arrived.unionByName(kept.join(due, _SNAPSHOT, "anti")),
         touched=due,
-    )
-    if stored.figures["rows"] < rows:
-        raise CheckError(f"{path} got {stored.figures['rows']} of {rows} records")
+    ).figures["rows"]
+    if had_rows:
+        days = storage.read_partitions(path, due.select("fetch_date"))
+        found = days.join(due, DELIVERY, "semi").count()
+    if found != rows:
+        raise CheckError(f"{path} got {found} of {rows} records")
 
 
 def transit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areal.functions.columns import computed_once, named_struct
 from areal.functions.text import number
-from areal.operators.lookup import fanned_out
+from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
 from areal.operators.ordering import top_list, with_previous
 from areal.plans.geography.region import in_region
 from areal.plans.transit.feeds import (
@@ -18,7 +18,7 @@ from areal.plans.transit.feeds import (
     members_of,
     with_verdict,
 )
-from areal.sources.scratch import checkpoint
+from areal.sources.scratch import checkpoint, measured_checkpoint
 from areal.sources.tables import load
 
 _ROUTE = ["agency", "route_id"]
@@ -44,9 +44,12 @@ def stop_changes(files: DataFrame) -> DataFrame:
         named_struct(file_id="previous.file_id", is_new=F.lit(False)),
         named_struct(file_id="file_id", is_new=F.lit(True)),
     )
-    sides = pairs.where("digest != previous.digest").select(*DELIVERY, F.inline(both_files))
-    bodies = stop_files.select("file_id", "body")
-    records = feed_records(fanned_out(sides, "file_id").join(bodies, "file_id", "left"), STOPS)
+    sides, measured = measured_checkpoint(
+        pairs.where("digest != previous.digest").select(*DELIVERY, F.inline(both_files)),
+        rows=F.count("*"),
+    )
+    wanted = sized_for_join(sides, measured["rows"] * NARROW_ROW_BYTES)
+    records = feed_records(stop_files.select("file_id", "body").join(wanted, "file_id"), STOPS)
 
     place = F.array(number("stop_lat"), number("stop_lon"))
     stops = records.where(F.isnotnull("stop_id")).withColumn(

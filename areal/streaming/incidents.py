@@ -16,7 +16,7 @@ from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.tables import load, load_stream, spread
 from areal.streaming.runner import drain, stored_result
 
-_WEEK_FOLDER = ["week_year"]
+_WEEK_FOLDERS = ["week_number", storage.SHARD]
 
 # A batch arrives with all columns of its stream, so the scan is narrowed before it starts.
 _ALWAYS_READ = ["incident_id", "neighborhood", "is_crime", "is_unfounded"]
@@ -78,35 +78,40 @@ def weekly_sightings(incidents: DataFrame, neighborhoods: DataFrame) -> DataFram
         )
         .where(F.isnotnull("week_start"))
     )
-    sightings = with_official_name(dated, neighborhoods).distinct()
-    return sightings.withColumn("week_year", F.year("week_start"))
+    return with_official_name(dated, neighborhoods).distinct()
 
 
-def weekly_counts(sightings: DataFrame) -> DataFrame:
+def weekly_counts(sightings: DataFrame, *carried: str) -> DataFrame:
     """The `incident_count` of `weekly_sightings` per neighborhood and week."""
-    weeks = sightings.groupBy("neighborhood", "week_start", *_WEEK_FOLDER)
+    weeks = sightings.groupBy("neighborhood", "week_start", *carried)
     return weeks.agg(F.count("*").alias("incident_count"))
 
 
-def follow_weekly_counts(incidents: DataFrame, neighborhoods: DataFrame, folder: str) -> DataFrame:
+def follow_weekly_counts(
+    incidents: DataFrame, neighborhoods: DataFrame, folder: str, shards: int | None = None
+) -> DataFrame:
     """Keep `<folder>/weekly_counts` current from a stream of incidents and return it.
 
     `<folder>/sightings` remembers every incident that has been counted. It only gains the ones it
-    lacks, and the counts are taken from it, so neither repeats nor restarts count twice.
+    lacks, and the counts are taken from it, so neither repeats nor restarts count twice. Both
+    tables are in folders by week and `shards` of neighborhoods, and a batch opens only its own.
     """
     seen_path, path = f"{folder}/sightings", f"{folder}/weekly_counts"
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(weekly_sightings(batch, neighborhoods))
-        touched = storage.append_missing(arrived, seen_path, _WEEK_FOLDER)
-        outcome = storage.write_partitions(weekly_counts(touched), path, _WEEK_FOLDER)
+        week_number = F.floor(F.unix_date("week_start") / 7)
+        sightings = weekly_sightings(batch, neighborhoods).withColumn("week_number", week_number)
+        arrived = checkpoint(storage.with_shard(sightings, seen_path, "neighborhood", shards))
+        touched = storage.append_missing(arrived, seen_path, _WEEK_FOLDERS)
+        counts = weekly_counts(touched, *_WEEK_FOLDERS)
+        outcome = storage.write_partitions(counts, path, _WEEK_FOLDERS)
         outcome.report("weekly counts", batch=batch_id)
 
     drain(incidents.select(*_READ_FOR_WEEKS), folder, count_batch)
     counts = stored_result(
         incidents, path, lambda batch: weekly_counts(weekly_sightings(batch, neighborhoods))
     )
-    return counts.drop(*_WEEK_FOLDER)
+    return counts.drop(*_WEEK_FOLDERS)
 
 
 def stream_incident_ingest(

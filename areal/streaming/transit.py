@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areal.functions.dates import utc_date
 from areal.plans.transit.ingest import (
     agency_checkpoints,
     deliveries_of,
@@ -12,31 +11,38 @@ from areal.plans.transit.ingest import (
 from areal.sources import storage
 from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.tables import load_stream
-from areal.streaming.runner import drain, empty_batch
+from areal.streaming.runner import drain, stored_result
 
 
 def _checkpoints(members: DataFrame) -> DataFrame:
     return agency_checkpoints(with_outcome(deliveries_of(members)))
 
 
-def follow_deliveries(files: DataFrame, folder: str) -> DataFrame:
-    """Publish a new edition of `<folder>/agencies` after each batch and return the latest.
+def follow_deliveries(files: DataFrame, folder: str, shards: int = 16) -> DataFrame:
+    """Keep the checkpoints in `<folder>/agencies` current and return them.
 
     A body is read once, and only its digest and verdict are kept in `<folder>/members`. A late
-    member or delivery can change the outcome of those after it, so they are judged anew from there.
+    member or delivery can change the outcome of those after it, so the agencies in a batch are
+    judged anew from there. Both tables are in `shards` by agency, and a batch opens only its own.
     """
-    members_path, path = f"{folder}/members", f"{folder}/agencies"
+    members_path, path, folders = f"{folder}/members", f"{folder}/agencies", [storage.SHARD]
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = inspect_members(batch).withColumn("fetch_date", utc_date("fetched_at"))
-        storage.append_missing(checkpoint(arrived.distinct()), members_path, ["fetch_date"])
-        members = storage.read_table(batch.sparkSession, members_path)
-        edition = storage.publish_edition(_checkpoints(members), path, batch_id)
-        edition.report("transit checkpoints", batch=batch_id)
+        inspected = inspect_members(batch).distinct()
+        arrived = checkpoint(storage.with_shard(inspected, members_path, "agency", shards))
+        members = storage.append_missing(arrived, members_path, folders)
+        judged = _checkpoints(members.join(arrived.select("agency").distinct(), "agency", "semi"))
+        outcome = storage.merge_partitions(
+            checkpoint(storage.with_shard(judged, path, "agency", shards)),
+            path,
+            folders,
+            lambda kept, fresh: fresh.unionByName(kept.join(fresh, "agency", "anti")),
+        )
+        outcome.report("transit checkpoints", batch=batch_id)
 
     drain(files, folder, judge_batch)
-    latest = storage.read_latest_edition(files.sparkSession, path)
-    return _checkpoints(inspect_members(empty_batch(files))) if latest is None else latest
+    table = stored_result(files, path, lambda batch: _checkpoints(inspect_members(batch)))
+    return table.drop(storage.SHARD)
 
 
 def stream_transit_checkpoint(

@@ -10,8 +10,8 @@ from areal.sources.tables import load_stream, spread
 from areal.streaming.runner import drain, stored_result
 
 
-def follow_weather(pages: DataFrame, folder: str) -> DataFrame:
-    """Upsert a stream of pages into `<folder>/days` and return that table.
+def follow_weather(pages: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
+    """Upsert a stream of pages into `<folder>/days`, by month and `shards`, and return that table.
 
     Each stored row keeps the precedence of its record, so an older record that comes later loses.
     Each batch's faulty pages are stored under `<folder>/faulty_pages`.
@@ -19,8 +19,9 @@ def follow_weather(pages: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/days"
 
     def upsert(batch: DataFrame) -> Outcome:
+        arrived = checkpoint(latest_observations(observations(batch)))
         return merge_partitions(
-            with_shard(checkpoint(latest_observations(observations(batch))), path, "station_id"),
+            with_shard(arrived, path, "station_id", shards),
             path,
             [*MONTH, SHARD],
             lambda stored, arrived: latest_observations(stored.unionByName(arrived)),

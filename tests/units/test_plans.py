@@ -1,6 +1,8 @@
 """Filters and column choices reach the scans, and the main jobs stay in the JVM."""
 
 import re
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -10,9 +12,12 @@ from areal.plans.incidents.ingest import incident_rows
 from areal.plans.incidents.rules import in_file_months
 from areal.plans.parcels.surroundings import parcel_nearest_stop
 from areal.plans.serving.livability import least_livable_neighborhoods, weighted_livability
-from areal.plans.transit.reports import busiest_routes
+from areal.plans.transit.feeds import STOPS, current_rows
+from areal.plans.transit.reports import busiest_routes, stop_changes
 from areal.sources.tables import load
+from tests.support.awkward import at
 from tests.support.compare import executed_plan
+from tests.support.tables import write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +59,20 @@ def test_no_cross_join_no_python_and_no_window_without_a_partition(spark, awkwar
     plan = executed_plan(query(spark, awkward_data.path))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan)
+
+
+@pytest.mark.parametrize("job", [stop_changes, partial(current_rows, table=STOPS)])
+def test_feed_bodies_are_never_broadcast_sorted_or_shuffled(spark, tmp_path, capsys, job):
+    body = "stop_id,stop_name,stop_lat,stop_lon\n" + "1,Mill,38,-90\n" * 2000
+    files = [
+        dict(file_id=n, agency="bus", fetched_at=at(1) + timedelta(n), member_name="stops.txt")
+        | {"body": body + "2,New,38,-90" * (n == 299)}
+        for n in range(300)
+    ]
+    write_rows(tmp_path / "transit_files.parquet", "transit_files", files)
+    result = job(load(spark, str(tmp_path), "transit_files"))
+    assert "2" in {row.stop_id for row in result.collect()}
+    result.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    moving = [step for step in steps if re.match(r"\s*\(\d+\) \w*(Exchange|Aggregate|Sort)", step)]
+    assert moving and not any("body#" in step for step in moving)
