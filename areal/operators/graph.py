@@ -8,6 +8,7 @@ chains to the edge of its block, and joins carry the result from block to block.
 import heapq
 import math
 from collections import defaultdict
+from functools import partial
 from itertools import cycle
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from areal.operators.ordering import with_slices
 from areal.sources.scratch import checkpoint, counted_table, measured_checkpoint
 
 LINKS_PER_BLOCK = 200_000
-_FEWEST_BLOCKS = 2
+_PASSES_PER_COMPACTION = 16
 
 # The `length` of the way from a shape to its neighbor in `border_links`.
 BORDER_CROSSING = 2
@@ -73,7 +74,7 @@ def with_component(
     """
     schema = links.select(F.col("a").alias("node"), F.col("a").alias("root")).schema
     links, size = _counted(links)
-    blocks = _with_blocks(links, _block_count(size, links_per_block), "x", "y")
+    blocks = _with_blocks(links, _block_count(links, size, links_per_block), "x", "y")
     roots = checkpoint(blocks.groupBy("block").applyInArrow(_roots, schema))
     merges = [roots.groupBy("node").agg(F.min("root").alias("leader"))]
     across = look_up(roots, merges[0], "node").select("root", "leader").toDF("a", "b")
@@ -97,27 +98,24 @@ def nearest_sources(
     """Per `node` that `sources` (`node`, `source`) can reach: `distance` and the nearest `source`.
 
     Links have a whole `length`, and of equally near sources the smallest wins. In each pass, every
-    block that holds an improvement runs a shortest-path search of its own, so passes are needed
-    only to cross between blocks. Two ways of cutting take turns, so that a path which runs along
-    a cut does not cost a pass for every time it crosses.
+    block that holds an improvement runs a shortest-path search of its own, and only the nodes that
+    it improves are stored. Passes are needed only to cross between blocks. Several ways of cutting
+    take turns, so that a path which runs along a cut does not cost a pass for every time it crosses.
     """
     links, size = _counted(links)
-    count = _block_count(size, links_per_block)
-    cuttings = side_by_side(
-        links.sparkSession,
-        lambda: _with_blocks(links, count, "x", "y"),
-        lambda: _with_blocks(links, 2 * count - 1, "y", "x"),
-    )
-    known = fresh = sources.select("node", F.lit(0).cast("long").alias("distance"), "source")
-    for blocks in cycle(cuttings):
+    count = _block_count(links, size, links_per_block)
+    cuts = (partial(_with_blocks, links, count, *axes) for axes in ("xy", "x", "y"))
+    cuttings = side_by_side(links.sparkSession, *cuts)
+    offers = fresh = sources.select("node", F.lit(0).cast("long").alias("distance"), "source")
+    for passes, blocks in enumerate(cycle(cuttings), start=1):
         arcs = blocks.select("block", "length", _both_ways())
         stirred = arcs.join(fresh, "node", "semi").select("block").distinct()
-        improved, counts = measured_checkpoint(
-            _improve(known, arcs.join(stirred, "block", "semi")), fresh=F.count_if("fresh")
-        )
-        known, fresh = improved.drop("fresh"), improved.where("fresh")
-        if not counts["fresh"]:
-            return known
+        fresh, improved = counted_table(_improve(offers, arcs.join(stirred, "block", "semi")))
+        if not improved:
+            return _best(offers)
+        offers = offers.unionByName(fresh)
+        if passes % _PASSES_PER_COMPACTION == 0:
+            offers, _ = counted_table(_best(offers))
 
 
 def _counted(links: DataFrame) -> tuple[DataFrame, int]:
@@ -168,41 +166,46 @@ def _roots(links: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array(nodes, kind), "root": pa.array(map(root, nodes), kind)})
 
 
-def _block_count(size: int, links_per_block: int) -> int:
-    return max(_FEWEST_BLOCKS, math.ceil(size / links_per_block))
+def _block_count(links: DataFrame, size: int, links_per_block: int) -> int:
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(size / links_per_block))
 
 
-def _with_blocks(links: DataFrame, count: int, first: str, second: str) -> DataFrame:
-    """Add `block`: the map is cut along one axis and then the other, into equal shares of links."""
-    order = [second, "a", "b"]
-    if (strips := math.isqrt(count)) > 1:
-        links, order = with_slices(links, [first, "a", "b"], strips), ["slice", *order]
+def _with_blocks(links: DataFrame, count: int, *axes: str) -> DataFrame:
+    """Add `block`: the map is cut along one axis or two, into equal shares of links."""
+    order = [axes[-1], "a", "b"]
+    if len(axes) > 1 and (strips := math.isqrt(count)) > 1:
+        links, order = with_slices(links, [axes[0], "a", "b"], strips), ["slice", *order]
     return with_slices(links, order, count).withColumnRenamed("slice", "block")
 
 
-def _improve(known: DataFrame, arcs: DataFrame) -> DataFrame:
-    """`known` after one search in each block of `arcs`; `fresh` marks the rows that changed."""
-    found = look_up(arcs, known, "node").groupBy("block").applyInArrow(_search, known.schema)
-    offers = known.withColumn("fresh", F.lit(False)).unionByName(
-        found.withColumn("fresh", F.lit(True))
-    )
-    best = F.min(F.struct("distance", "source", "fresh")).alias("best")
+def _best(offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "source")).alias("best")
     return offers.groupBy("node").agg(best).select("node", "best.*")
 
 
+def _improve(offers: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The nodes for which one search in each block of `arcs` beats all `offers`."""
+    known = _best(offers.join(arcs.select("node").distinct(), "node", "semi"))
+    return look_up(arcs, known, "node").groupBy("block").applyInArrow(_search, known.schema)
+
+
 def _search(arcs: pa.Table) -> pa.Table:
     """Dijkstra's search over one block, starting from the nodes whose distance is known."""
-    neighbors, starts = defaultdict(list), set()
-    for arc in arcs.to_pylist():
-        neighbors[arc["node"]].append((arc["other"], arc["length"]))
-        if arc["distance"] is not None:
-            starts.add((arc["distance"], arc["source"], arc["node"]))
-    queue, settled = sorted(starts), {}
+    neighbors, best, improved = defaultdict(list), {}, {}
+    columns = arcs.select(["node", "other", "length", "distance", "source"]).to_pydict().values()
+    for node, other, length, distance, source in zip(*columns, strict=True):
+        neighbors[node].append((other, length))
+        if distance is not None:
+            best[node] = distance, source
+    queue = sorted((way, node) for node, way in best.items())
     while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = {"node": node, "distance": distance, "source": source}
-            for other, length in neighbors[node]:
-                heapq.heappush(queue, (distance + length, source, other))
+        way, node = heapq.heappop(queue)
+        for other, length in neighbors[node] if way == best[node] else ():
+            onward = way[0] + length, way[1]
+            if other not in best or onward < best[other]:
+                best[other] = improved[other] = onward
+                heapq.heappush(queue, (onward, other))
+    ways = ([way[part] for way in improved.values()] for part in (0, 1))
     schema = arcs.select(["node", "distance", "source"]).schema
-    return pa.Table.from_pylist(list(settled.values()), schema)
+    return pa.table([list(improved), *ways], schema=schema)

@@ -6,7 +6,7 @@ windows run inside the slices, and only one summary row per slice meets the othe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions.columns import ColumnOrName, named_struct
@@ -40,11 +40,44 @@ def with_previous(
     return sliced.join(carried, [*by, "slice"]).select(*rows.columns, previous.alias("previous"))
 
 
+def with_nearest_values(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add the group's nearest `value` that is not null, at or `before` the row and at or `after` it.
+
+    `by` must not be null and `order` must tell the rows of a group apart.
+    """
+    sliced = with_slices(rows, [*by, order])
+    place = F.when(F.isnotnull(value), F.col(order))
+    rims = sliced.groupBy(*by, "slice").agg(
+        F.max_by(value, place).alias("before"), F.min_by(value, place).alias("after")
+    )
+    carried, nearest = {}, {}
+    for side, direction in (("before", F.asc), ("after", F.desc)):
+        across = Window.partitionBy(*by).orderBy(direction("slice"))
+        carried[side] = F.last(side, True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        within = Window.partitionBy(*by, "slice").orderBy(direction(order))
+        nearest[side] = F.coalesce(F.last(value, True).over(within), side)
+    return sliced.join(rims.withColumns(carried), [*by, "slice"]).withColumns(nearest).drop("slice")
+
+
+def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` of each group. Neither `by` nor `value` may be null."""
+
+    def at(position: str) -> Column:
+        return F.max(F.when(F.col("below") <= F.expr(position), F.col(value)))
+
+    middle = (at("(in_all - 1) div 2") + at("in_all div 2")) / 2
+    return _standings(rows, by, value).groupBy(*by).agg(middle.alias("median"))
+
+
 def with_standing(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add how many rows of the group are `below` the row's value, `tied` with it, and `in_all`.
 
     `tied` includes the row itself. Neither `by` nor `value` may be null.
     """
+    return look_up(rows, _standings(rows, by, value), [*by, value])
+
+
+def _standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     counts = with_slices(rows.groupBy(*by, value).agg(F.count("*").alias("tied")), [*by, value])
     group = Window.partitionBy(*by)
     sizes = counts.groupBy(*by, "slice").agg(F.sum("tied").alias("size"))
@@ -55,10 +88,9 @@ def with_standing(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.sum("size").over(group).alias("in_all"),
     )
     running = F.sum("tied").over(Window.partitionBy(*by, "slice").orderBy(value))
-    standings = counts.join(offsets, [*by, "slice"]).select(
+    return counts.join(offsets, [*by, "slice"]).select(
         *by, value, (F.col("offset") + running - F.col("tied")).alias("below"), "tied", "in_all"
     )
-    return look_up(rows, standings, [*by, value])
 
 
 def with_score_rank(rows: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,162 +1,150 @@
-"""The outline of the land that two shapes share, for pairs that are known to overlap.
+"""The outline of the land that the shapes of two layers share, clipped tile by tile.
 
-Spark pairs the shapes and trims each to the other's bounds. Linking edges into rings is
-sequential, so a small Python sweep does that for one pair at a time.
+Each pair of tiles is cut into upright slabs in which no edge starts, ends or crosses another. Going
+down a slab, the land inside both shapes and the cell is a few trapezoids. Their roofs and floors are
+added up along the lines they lie on, which cancels every seam between slabs and tiles and leaves the
+corners of the outline. Only putting those in order is done per pair of shapes, with array sorts.
 """
 
-from bisect import bisect
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
 from areal.functions.columns import computed_once, named_struct
-from areal.operators.lookup import fanned_out, look_up
-from areal.operators.tiles import trimmed_rings
+from areal.operators.lookup import fanned_out
+from areal.operators.overlay import tile_pairs
+from areal.operators.tiles import Tiles
 
-Point = tuple[float, float]
-
-# Stretches thinner than this, in the unit of the coordinates, are rounding noise.
+# Land thinner than this, in the unit of the coordinates, is rounding noise.
 _THINNEST = 1e-7
 
 
-def with_shared_outline(
-    pairs: DataFrame, layers: Mapping[str, DataFrame], block_size: float
-) -> DataFrame:
-    """Replace the `window` of `shared_areas` by `rings`, the outline of the intersection.
-
-    `layers` gives the two frames of `rings`, each under the name of the column that joins it to
-    `pairs`. A shape is trimmed once per block of the map before it is handed to the pairs there,
-    so a very detailed one is not copied whole to each of its many partners.
-    """
-    block = F.array(*(F.floor(F.col(f"window.{side}") / block_size) for side in ("west", "south")))
-    blocked = joined = pairs.withColumn("block", block)
-    outer = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
-    reach = named_struct(**{side: pick(f"window.{side}") for side, pick in outer.items()})
-    for name, (key, shapes) in zip(("one", "other"), layers.items(), strict=True):
-        wanted = blocked.groupBy(key, "block").agg(reach.alias("window"))
-        parts = _trimmed(shapes.withColumnRenamed("rings", name).join(wanted, key), name)
-        joined = look_up(joined, parts.select(key, "block", name), [key, "block"])
-
-    near = _trimmed(fanned_out(joined, *layers), "one", "other")
-    outline = F.arrow_udf(_outlines, geometry.RINGS)("one", "other")
-    return near.select(*pairs.drop("window").columns, outline.alias("rings"))
-
-
-def _trimmed(rows: DataFrame, *shapes: str) -> DataFrame:
-    """`rows` with the named ring columns trimmed to the `window`."""
-    others = rows.drop(*shapes).columns
-    for span in ("x", "window.west", "window.east"), ("y", "window.south", "window.north"):
-        cut = {name: trimmed_rings(name, *span) for name in shapes}
-        rows = rows.select(*others, computed_once(**cut))
-    return rows
-
-
-def _outlines(ones: pa.Array, others: pa.Array) -> pa.Array:
-    vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    shapes = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-    return pa.array([_shared_rings(*pair) for pair in shapes], pa.list_(pa.list_(vertex)))
-
-
-class _Edge(NamedTuple):
-    """An edge from west to east; `turn` is what crossing it upwards adds to its shape's winding."""
-
-    x1: float
-    y1: float
-    x2: float
-    y2: float
-    shape: int
-    turn: int
-
-    def at(self, x: float) -> float:
-        if x == self.x2:
-            return self.y2
-        return self.y1 + (self.y2 - self.y1) * ((x - self.x1) / (self.x2 - self.x1))
-
-
-class _Stretch(NamedTuple):
-    """A part of an edge that borders the shared land, which lies to its right."""
-
-    start: Point
-    end: Point
-    edge: _Edge
-
-
-def _shared_rings(one: list, other: list) -> list[list[Point]]:
-    """The closed rings around what two shapes share: outer ones clockwise, holes the other way."""
-    edges = []
-    for shape, rings in enumerate((one, other)):
-        for ring in rings:
-            for a, b in pairwise((vertex["x"], vertex["y"]) for vertex in ring):
-                if a[0] != b[0]:
-                    edges.append(_Edge(*min(a, b), *max(a, b), shape, 1 if b < a else -1))
-    stretches = [part for slab in _slabs(edges) for part in _stretches(*slab)]
-    return _link(stretches)
-
-
-def _slabs(edges: list[_Edge]) -> Iterator[tuple[float, float, list[_Edge]]]:
-    """Upright slabs in which no edge starts, ends or crosses another, each with its edges."""
-    waiting, active = sorted(edges, reverse=True), []
-    for west, east in pairwise(sorted({x for edge in edges for x in (edge.x1, edge.x2)})):
-        active = [edge for edge in active if edge.x2 > west]
-        while waiting and waiting[-1].x1 <= west:
-            active.append(waiting.pop())
-        if len({edge.shape for edge in active}) == 2:
-            for start, end in pairwise(sorted({west, east, *_crossings(west, east, active)})):
-                yield start, end, active
-
-
-def _crossings(west: float, east: float, edges: list[_Edge]) -> Iterator[float]:
-    """Where edges cross: an edge meets those that start below it and end above it."""
-    lower = []
-    for at_west, at_east in sorted((edge.at(west), edge.at(east)) for edge in edges):
-        place = bisect(lower, (at_east, at_west))
-        for other_east, other_west in lower[place:]:
-            lead, lag = at_west - other_west, other_east - at_east
-            yield min(east, west + (east - west) * lead / (lead + lag))
-        lower.insert(place, (at_east, at_west))
-
-
-def _stretches(west: float, east: float, edges: list[_Edge]) -> Iterator[_Stretch]:
-    """The floor and roof of each part of a slab that lies in both shapes."""
-    windings, floor = [0, 0], None
-    spans = [(edge.at(west), edge.at(east), edge) for edge in edges]
-    for at_west, at_east, edge in sorted(spans, key=lambda span: span[0] + span[1]):
-        windings[edge.shape] += edge.turn
-        if min(windings) > 0:
-            floor = floor or _Stretch((east, at_east), (west, at_west), edge)
-        elif floor:
-            if max(at_west - floor.end[1], at_east - floor.start[1]) > _THINNEST:
-                yield floor
-                yield _Stretch((west, at_west), (east, at_east), edge)
-            floor = None
-
-
-def _link(stretches: list[_Stretch]) -> list[list[Point]]:
-    """Chain stretches into rings. At each x, the k-th lowest end joins the k-th lowest start."""
-    starts, ends = defaultdict(list), defaultdict(list)
-    for index, stretch in enumerate(stretches):
-        starts[stretch.start[0]].append((stretch.start[1], index))
-        ends[stretch.end[0]].append((stretch.end[1], index))
-    following = {
-        arriving: leaving
-        for x in ends
-        for (_, arriving), (_, leaving) in zip(sorted(ends[x]), sorted(starts[x]), strict=True)
+def shared_outlines(left: Tiles, right: Tiles, keys: Sequence[str]) -> DataFrame:
+    """One row per value of `keys`, a pair of shapes that overlap, with the `rings` around that."""
+    tile = [*keys, "x0", "y0"]
+    tiles = fanned_out(tile_pairs(left, right).select(*tile, "size", "own_edges", "edges"), *tile)
+    ends = F.array(
+        *(
+            named_struct(line=line, x=x, flow=F.lit(flow))
+            for line, sign in (("roof", 1), ("floor", -1))
+            for x, flow in (("west", sign), ("east", -sign))
+        )
+    )
+    corners = (
+        _trapezoids(_in_slabs(tiles, tile), tile)
+        .select(*keys, F.inline(ends))
+        .groupBy(*keys, "line.slope", "line.x1", "line.y1", "x")
+        .agg(F.sum("flow").alias("flow"))
+        .where("flow != 0")
+    )
+    listed = F.sort_array(F.collect_list(F.struct("slope", "x1", "y1", "x", "flow")))
+    pairs = corners.groupBy(*keys).agg(listed.alias("corners"))
+    return pairs.select(*keys, F.arrow_udf(_rings, geometry.RINGS)("corners").alias("rings"))
+
+
+def _height(edge: str, x: str) -> str:
+    return f"({edge}.line.y1 + {edge}.line.slope * ({x} - {edge}.line.x1))"
+
+
+def _spans(edges: str, shape: int) -> str:
+    """SQL for the parts of `edges` over the cell: their line, extent, and `turn` of the winding."""
+    return f"""
+        transform(
+            filter({edges}, e -> e.x1 != e.x2
+                AND greatest(e.x1, e.x2) > x0 AND least(e.x1, e.x2) < x0 + size),
+            e -> named_struct(
+                'line', named_struct(
+                    'slope', (e.y2 - e.y1) / (e.x2 - e.x1),
+                    'x1', IF(e.y1 = e.y2, 0D, least(e.x1, e.x2)),
+                    'y1', IF(e.x1 < e.x2, e.y1, e.y2)),
+                'west', greatest(least(e.x1, e.x2), x0),
+                'east', least(greatest(e.x1, e.x2), x0 + size),
+                'shape', {shape},
+                'turn', IF(e.x1 < e.x2, 1, -1)))"""
+
+
+def _crossings(ones: str, others: str) -> str:
+    """SQL for the x at which the spans of two lists cross."""
+    west, east = "greatest(e.west, f.west)", "least(e.east, f.east)"
+    lead, lag = (f"({_height('e', x)} - {_height('f', x)})" for x in (west, east))
+    return f"""
+        flatten(transform({ones}, e -> transform(
+            filter({others}, f -> e.west < f.east AND f.west < e.east AND {lead} * {lag} < 0
+                AND least(abs({lead}), abs({lag})) > {_THINNEST}),
+            f -> {west} + ({east} - {west}) * {lead} / ({lead} - {lag}))))"""
+
+
+def _in_slabs(tiles: DataFrame, tile: list[str]) -> DataFrame:
+    """One row per `span` and slab from `west` to `east` that it crosses. The cell is a third shape."""
+    frame = """array(
+        named_struct('x1', x0, 'y1', y0 + size, 'x2', x0 + size, 'y2', y0 + size),
+        named_struct('x1', x0 + size, 'y1', y0, 'x2', x0, 'y2', y0))"""
+    sides = {"ones": "own_edges", "others": "edges", "frame": frame}
+    spans = {name: F.expr(_spans(edges, shape)) for shape, (name, edges) in enumerate(sides.items())}
+    extents = ", ".join(f"{name}.west, {name}.east" for name in sides)
+    crossings = f"{_crossings('ones', 'others')}, {_crossings('frame', 'concat(ones, others)')}"
+    cuts = F.expr(f"sort_array(array_distinct(concat({extents}, {crossings})))")
+    slabs = F.expr("sequence(array_position(cuts, span.west), array_position(cuts, span.east) - 1)")
+    return (
+        tiles.select(*tile, computed_once(**spans))
+        .select("*", computed_once(cuts=cuts))
+        .select(*tile, "cuts", F.explode(F.concat(*sides)).alias("span"))
+        .withColumn("slab", F.explode(slabs))
+        .selectExpr(*tile, "span", "cuts[slab - 1] AS west", "cuts[slab] AS east")
+        .where(f"east - west > {_THINNEST}")
+    )
+
+
+def _trapezoids(slabs: DataFrame, tile: list[str]) -> DataFrame:
+    """The `roof` and `floor` lines of each part of a slab that lies in all three shapes."""
+    middle = F.expr(f"({_height('span', 'west')} + {_height('span', 'east')}) / 2")
+    downwards = Window.partitionBy(*tile, "west").orderBy(F.desc("middle"), "span.shape")
+    above = downwards.rowsBetween(Window.unboundedPreceding, 0)
+    windings = (F.sum(F.expr(f"IF(span.shape = {n}, span.turn, 0)")).over(above) for n in range(3))
+    figures = {
+        "winding": F.least(*windings),
+        "thickness": F.col("middle") - F.lead("middle").over(downwards),
+        "roof": F.col("span.line"),
+        "floor": F.lead("span.line").over(downwards),
     }
-    rings = []
-    for index in range(len(stretches)):
-        ring = []
-        while index in following:
-            here, index = stretches[index], following.pop(index)
-            onward = stretches[index]
-            if here.edge is not onward.edge:
-                upright = abs(here.end[1] - onward.start[1]) > _THINNEST
-                ring += [here.end, onward.start] if upright else [here.end]
-        if len(ring) > 2:
-            rings.append([*ring, ring[0]])
-    return rings
+    parts = slabs.withColumn("middle", middle).withColumns(figures)
+    return parts.where(f"winding > 0 AND thickness > {_THINNEST}")
+
+
+def _rings(corners: pa.Array) -> pa.Array:
+    """The closed rings through each pair's corners, which are sorted along their lines."""
+    slope, x1, y1, x, flow = (field.to_numpy() for field in corners.flatten().flatten())
+    y, pair, flow = y1 + slope * (x - x1), corners.value_parent_indices().to_numpy(), flow.cumsum()
+    # The outline runs east along a line where the flow is positive, and west where it is negative.
+    sides = np.flatnonzero(flow)
+    starts, ends = sides + (flow[sides] < 0), sides + (flow[sides] > 0)
+    # At each x, the k-th lowest start follows the k-th lowest end.
+    leaving, arriving = (np.lexsort((y[at], x[at], pair[at])) for at in (starts, ends))
+    previous = np.empty_like(leaving)
+    previous[leaving] = arriving
+    ring, order = _cycles(previous)
+
+    is_upright = np.abs(y[starts] - y[ends[previous]]) > _THINNEST
+    used = np.column_stack([is_upright, np.ones_like(is_upright)])
+    used &= (np.bincount(ring, used.sum(axis=1))[ring] > 2)[:, None]
+    vertices = np.column_stack([starts, ends])[order][used[order]]
+    firsts = np.unique(np.repeat(ring[order], used[order].sum(axis=1)), return_index=True)[1]
+    bounds = np.append(firsts, len(vertices))
+    closed = np.insert(vertices, bounds[1:], vertices[firsts])
+    points = pa.StructArray.from_arrays([x[closed], y[closed]], ["x", "y"])
+    rings = pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), points)
+    per_pair = np.searchsorted(pair[vertices[firsts]], np.arange(len(corners) + 1))
+    return pa.ListArray.from_arrays(per_pair, rings)
+
+
+def _cycles(previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's cycle, named by its least item, and all items by cycle and place in it."""
+    least, steps, reach = np.arange(len(previous)), np.zeros_like(previous), 1
+    while (nearer := least[previous] < least).any():
+        steps = np.where(nearer, steps[previous] + reach, steps)
+        least, previous, reach = np.minimum(least, least[previous]), previous[previous], 2 * reach
+    return least, np.lexsort((steps, least))

@@ -11,22 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areal.functions.columns import named_struct
 from areal.operators.tiles import CELL, Tiles, cell_size
 
 
 def shared_areas(left: Tiles, right: Tiles, keys: Sequence[str]) -> DataFrame:
     """One row per value of `keys`, columns of either layer, with the `shared_area`.
 
-    `keys` must tell pairs of shapes apart. `window` is the box that their bounds have in common.
-    Shapes that lie close without overlapping come out with rounding noise around zero, so callers
-    keep the rows above a threshold of their own.
+    `keys` must tell pairs of shapes apart. Shapes that lie close without overlapping come out with
+    rounding noise around zero, so callers keep the rows above a threshold of their own.
     """
-    tile_pairs = _meet(left, right, "level >= own_level").unionByName(
-        _meet(right, left, "level > own_level")
-    )
     edge_pairs = (
-        tile_pairs.withColumn("e", F.explode("own_edges"))
+        tile_pairs(left, right)
+        .withColumn("e", F.explode("own_edges"))
         .withColumns(
             {
                 "west": F.expr("greatest(least(e.x1, e.x2), x0)"),
@@ -43,12 +39,16 @@ def shared_areas(left: Tiles, right: Tiles, keys: Sequence[str]) -> DataFrame:
         )
         .where("west < east AND greatest(f.y1, f.y2) > y0")
     )
-    inner = {"west": F.greatest, "east": F.least, "south": F.greatest, "north": F.least}
-    window = {side: F.min(pick(f"own_box.{side}", f"box.{side}")) for side, pick in inner.items()}
-    return (
-        _with_area_under_both(edge_pairs)
-        .groupBy(*keys)
-        .agg(F.sum("under").alias("shared_area"), named_struct(**window).alias("window"))
+    return _with_area_under_both(edge_pairs).groupBy(*keys).agg(F.sum("under").alias("shared_area"))
+
+
+def tile_pairs(left: Tiles, right: Tiles) -> DataFrame:
+    """The tiles of two layers that overlap: `own_edges` of the finer and `edges` of the other.
+
+    The finer tile's cell has its corner at `x0`, `y0` and is `size` wide.
+    """
+    return _meet(left, right, "level >= own_level").unionByName(
+        _meet(right, left, "level > own_level")
     )
 
 

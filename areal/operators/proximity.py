@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areal.functions.columns import computed_once, named_struct
-from areal.operators.lookup import NARROW_ROW_BYTES, fanned_out, sized_for_join
+from areal.operators.lookup import NARROW_ROW_BYTES, fanned_out, look_up, sized_for_join, stamp
 from areal.sources.scratch import measured_checkpoint
 
 # Squared distances from the point x, y to the nearest and the farthest spot of a box.
@@ -17,12 +18,17 @@ _FARTHEST = "pow(greatest(x - x_min, x_max - x), 2) + pow(greatest(y - y_min, y_
 # A cell as wide as the search radius is divided into 2**5 boxes each way.
 _BOX_BITS = 5
 
-# Each level of the search tree divides a cell into 2**2 each way, until no cell has more sites
-# than a leaf may hold.
+# Each level of the search tree divides a cell into 2**2 each way, unless it is a leaf: one with
+# few sites.
 _LEVEL_BITS = 2
 _DEEPEST_LEVEL = 15
 _SITES_PER_LEAF = 32
 
+# The first look is at the nine cells around a place, unless they hold too many sites. The cells are
+# the largest in which most sites have little company.
+_SITES_PER_CELL = 8
+_SITES_AROUND = 128
+
 
 def _bounds() -> list[Column]:
     extremes = {"min": F.min, "max": F.max}
@@ -40,11 +46,11 @@ class PointIndex:
 
 @dataclass(frozen=True)
 class SiteTree:
-    """Stored sites in a tree of ever smaller cells, as deep as their densest spot needs."""
+    """Stored sites in a tree of ever smaller cells; `cell_size` suits their usual density."""
 
     sites: DataFrame
     count: int
-    depth: int
+    cell_size: float
     labels: Sequence[str]
 
 
@@ -104,7 +110,7 @@ def index_sites(sites: DataFrame, labels: Sequence[str]) -> SiteTree:
     sites = sites.withColumns(
         {f"grid_{axis}": F.floor((F.col(axis) - (extent[axis] or 0.0)) / unit) for axis in "xy"}
     )
-    return SiteTree(sites, extent["rows"], _tree_depth(sites), labels)
+    return SiteTree(sites, extent["rows"], unit * 2 ** _usual_cell_bits(sites), labels)
 
 
 def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
@@ -113,35 +119,84 @@ def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
     There is no distance limit. Of equally near sites the one with the smallest labels wins, nulls
     last. Without sites there are no rows.
 
-    All places descend the tree together, one join per level, keeping only the cells that could beat
-    a site they have already seen. A place thus meets a few cells per level, however remote it is.
+    One join with the neighboring cells settles every place that has a site close by. Only the
+    others, which are remote or amid a crowd of sites, descend the tree.
     """
-    at_root = computed_once(parent=F.lit(0).cast("long"), bound=F.lit(float("inf")))
-    candidates = fanned_out(places.select("x", "y").distinct(), "x", "y").select("*", at_root)
-    to_anchor = F.expr("least(bound, pow(anchor.x - x, 2) + pow(anchor.y - y, 2))")
-    for level in range(1, tree.depth + 1):
-        # The upper levels, whose few cells all places pass through, are always small.
-        most_boxes = min(tree.count, 4 ** (_LEVEL_BITS * level))
-        boxes = sized_for_join(_boxes(tree.sites, level), most_boxes * NARROW_ROW_BYTES)
-        candidates = (
-            candidates.join(boxes, "parent")
-            .withColumn("nearest", F.expr(_NEAREST))
+    looked, measured = measured_checkpoint(
+        _with_best_around(places.select("x", "y").distinct(), tree), open=F.count_if(F.isnull("best"))
+    )
+    found = looked.where(F.isnotnull("best"))
+    if measured["open"] and tree.count:
+        found = found.unionByName(_descend(looked.where(F.isnull("best")).drop("best"), tree))
+    return found.select("x", "y", *(f"best.site.{label}" for label in tree.labels), "best.distance")
+
+
+def _squared_distance(point: Column) -> Column:
+    return (point["x"] - F.col("x")) ** 2 + (point["y"] - F.col("y")) ** 2
+
+
+def _offer(point: Column) -> Column:
+    return named_struct(distance=F.sqrt(_squared_distance(point)), site=point["site"])
+
+
+def _with_best_around(places: DataFrame, tree: SiteTree) -> DataFrame:
+    """Add the `best` site of the nine cells around, where no site beyond them can be as near."""
+    cell = {f"cell_{axis}": F.floor(F.col(axis) / tree.cell_size) for axis in "xy"}
+    around = tree.sites
+    for name, own in cell.items():
+        around = around.withColumn(name, F.explode(F.sequence(own - 1, own + 1)))
+    sparse = around.groupBy(*cell).count().where(F.col("count") <= _SITES_AROUND)
+    points = F.collect_list(F.struct("x", "y", "site")).alias("points")
+    nearby = around.join(sparse.hint("rebalance"), [*cell], "semi").groupBy(*cell).agg(points)
+    offers = look_up(places.withColumns(cell), nearby, [*cell]).select(
+        "x", "y", computed_once(best=F.array_min(F.transform("points", _offer)))
+    )
+    # The margin allows for the rounding of a coordinate to its cell.
+    is_certain = F.col("best.distance") < 0.999 * tree.cell_size
+    return offers.withColumn("best", F.when(is_certain, F.col("best")))
+
+
+def _descend(places: DataFrame, tree: SiteTree) -> DataFrame:
+    """The `best` site of each place. It goes on only into cells that could hold a better one.
+
+    A place thus meets a few cells per level, however remote it is, and stops at its leaves, however
+    deep the tree is elsewhere.
+    """
+    top = _boxes(tree.sites, 1).agg(F.collect_list(F.struct("*")).alias("boxes"))
+    candidates = stamp(fanned_out(places, "x", "y"), top).select(
+        "x", "y", F.lit(float("inf")).alias("bound"), F.inline("boxes")
+    )
+    bound = F.min(F.least("bound", _squared_distance(F.col("anchor"))))
+    leaves = []
+    for level in range(1, _DEEPEST_LEVEL + 1):
+        promising, measured = measured_checkpoint(
+            candidates.withColumn("nearest", F.expr(_NEAREST))
             .where("nearest <= bound")
-            .withColumn("bound", F.min(to_anchor).over(Window.partitionBy("x", "y")))
+            .withColumn("bound", bound.over(Window.partitionBy("x", "y")))
             .where("nearest <= bound")
-            .select("x", "y", "bound", F.col("cell").alias("parent"))
+            .select("x", "y", "bound", "cell", "is_leaf"),
+            open=F.count_if(~F.col("is_leaf")),
         )
-
-    leaves = tree.sites.select(
-        _cell(tree.depth).alias("parent"), F.struct("x", "y").alias("at"), "site"
+        leaves.append(promising.where("is_leaf").withColumn("level", F.lit(level)))
+        if not measured["open"]:
+            break
+        # The upper levels, whose few cells many places pass through, are always small.
+        most_boxes = min(tree.count, 4 ** (_LEVEL_BITS * (level + 1)))
+        boxes = sized_for_join(_boxes(tree.sites, level + 1), most_boxes * NARROW_ROW_BYTES)
+        inner = promising.where("NOT is_leaf").selectExpr("x", "y", "bound", "cell AS parent")
+        candidates = inner.join(boxes, "parent")
+
+    levels = F.explode(F.sequence(F.lit(1), F.lit(len(leaves))))
+    sites = tree.sites.withColumn("level", levels).select(
+        "level", _cell("level").alias("cell"), F.struct("x", "y", "site").alias("point")
     )
-    squared = F.expr("pow(at.x - x, 2) + pow(at.y - y, 2)")
+    sites = sized_for_join(sites, len(leaves) * tree.count * NARROW_ROW_BYTES)
     return (
-        candidates.join(sized_for_join(leaves, tree.count * NARROW_ROW_BYTES), "parent")
-        .where(squared <= F.col("bound"))
+        reduce(DataFrame.unionByName, leaves)
+        .join(sites, ["level", "cell"])
+        .where(_squared_distance(F.col("point")) <= F.col("bound"))
         .groupBy("x", "y")
-        .agg(F.min(named_struct(distance=F.sqrt(squared), site="site")).alias("best"))
-        .select("x", "y", *(f"best.site.{label}" for label in tree.labels), "best.distance")
+        .agg(F.min(_offer(F.col("point"))).alias("best"))
     )
 
 
@@ -151,10 +206,14 @@ def _cell(level: int | str) -> Column:
     return F.expr(f"shiftleft(shiftright(grid_x, {shift}), 32) + shiftright(grid_y, {shift})")
 
 
-def _tree_depth(sites: DataFrame) -> int:
-    levels = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_DEEPEST_LEVEL - 1))))
-    crowded = levels.groupBy("level", _cell("level")).count().where(f"count > {_SITES_PER_LEAF}")
-    return crowded.agg(F.zeroifnull(F.max("level") + 1)).first()[0]
+def _usual_cell_bits(sites: DataFrame) -> int:
+    """The largest cells, as a power of two, in which three quarters of the sites are uncrowded."""
+    bits = F.explode(F.sequence(F.lit(0), F.lit(_LEVEL_BITS * _DEEPEST_LEVEL))).alias("bits")
+    cell = (F.expr(f"shiftright(grid_{axis}, bits)") for axis in "xy")
+    cells = sites.select("grid_x", "grid_y", bits).groupBy("bits", *cell).count()
+    share = F.expr(f"sum(IF(count <= {_SITES_PER_CELL}, count, 0)) / sum(count)").alias("share")
+    fitting = cells.groupBy("bits").agg(share).where("share >= 0.75")
+    return fitting.agg(F.zeroifnull(F.max("bits"))).first()[0]
 
 
 def _boxes(sites: DataFrame, level: int) -> DataFrame:
@@ -162,5 +221,7 @@ def _boxes(sites: DataFrame, level: int) -> DataFrame:
     width = 2 ** (_LEVEL_BITS * (_DEEPEST_LEVEL - level))
     off_centre = F.hypot(*(F.col(f"grid_{axis}") % width - width / 2 for axis in "xy"))
     return sites.groupBy(_cell(level - 1).alias("parent"), _cell(level).alias("cell")).agg(
-        *_bounds(), F.min(named_struct(off_centre=off_centre, x="x", y="y")).alias("anchor")
+        *_bounds(),
+        F.min(named_struct(off_centre=off_centre, x="x", y="y")).alias("anchor"),
+        ((F.count("*") <= _SITES_PER_LEAF) | (level == _DEEPEST_LEVEL)).alias("is_leaf"),
     )

@@ -14,22 +14,19 @@ from areal.functions import geometry
 from areal.functions.columns import or_zero
 from areal.functions.projection import DEGREES, UTM_METRES, converted_rings
 from areal.jobs import Outcome, side_by_side
-from areal.operators.outlines import with_shared_outline
+from areal.operators.outlines import shared_outlines
 from areal.operators.overlay import shared_areas
 from areal.operators.tiles import Tiles, cut_into_tiles
 from areal.plans.geography.boundaries import boundary_layer
 from areal.plans.geography.region import COUNTIES, SMALLEST_CELL_METRES
 from areal.sources.geojson import write_layer
-from areal.sources.scratch import checkpoint, scratch_path
+from areal.sources.scratch import scratch_path
 from areal.sources.storage import keep_table, write_table
 from areal.sources.tables import load, load_spread
 
 # Shapes that share no more than this many square metres merely touch.
 _LARGEST_SLIVER = 1.0
 
-# Pieces within a block of this many metres share one trimmed copy of each shape.
-_OUTLINE_BLOCK = 2000.0
-
 
 def county_tracts(tracts: DataFrame, counties: Sequence[str] = COUNTIES) -> DataFrame:
     """The tracts of the counties under study."""
@@ -67,14 +64,13 @@ def _overlaps(left: Tiles, right: Tiles, keys: Sequence[str], whole: str) -> Dat
     return pairs.where(shared > _LARGEST_SLIVER)
 
 
-def tract_weights(tracts: Tiles, boundaries: Tiles, *carried: str) -> DataFrame:
+def tract_weights(tracts: Tiles, boundaries: Tiles) -> DataFrame:
     """One row per overlapping tract and neighborhood; `area_weight` is its share of the tract."""
     keys = ["geoid", "countyfp", "neighborhood_id", "neighborhood_name", "tract_area_m2"]
     return _overlaps(tracts, boundaries, keys, whole="tract_area_m2").select(
         *keys,
         F.col("shared_area").alias("intersect_area_m2"),
         F.try_divide("shared_area", "tract_area_m2").alias("area_weight"),
-        *carried,
     )
 
 
@@ -93,6 +89,15 @@ def flood_shares(flood_zones: Tiles, boundaries: Tiles, *by: str) -> DataFrame:
     )
 
 
+def tract_flood_shares(flood_zones: Tiles, tracts: Tiles) -> DataFrame:
+    """The `flood_share` of each tract that has geometry, measured as in `flood_shares`."""
+    keys = ["geoid", "tract_area_m2"]
+    flooded = _overlaps(flood_zones, tracts, [*keys, "fld_ar_id"], whole="tract_area_m2")
+    parts = flooded.unionByName(tracts.rows.select(*keys), allowMissingColumns=True)
+    share = F.try_divide(F.zeroifnull(F.sum("shared_area")), F.max("tract_area_m2"))
+    return parts.groupBy("geoid").agg(share.alias("flood_share"))
+
+
 def weight_sums(weights: DataFrame) -> DataFrame:
     """Per tract in `weights`: its `neighborhood_count` and `weight_sum`."""
     return weights.groupBy("geoid").agg(
@@ -129,13 +134,9 @@ def build_overlay(tracts: DataFrame, boundaries: DataFrame, path: str) -> Outcom
 
 def overlay_pieces(tracts: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each tract weight with the outline of the shared land, in longitude and latitude."""
-    weights = tract_weights(*_tile_both(tracts, boundaries), "window")
-    pairs = checkpoint(weights.select("geoid", "neighborhood_id", "area_weight", "window"))
-    layers = {
-        "geoid": _in_metres(tracts, "geoid"),
-        "neighborhood_id": _in_metres(boundaries, "neighborhood_id"),
-    }
-    pieces = with_shared_outline(pairs, layers, _OUTLINE_BLOCK)
+    layers, keys = _tile_both(tracts, boundaries), ["geoid", "neighborhood_id"]
+    weights = tract_weights(*layers).select(*keys, "area_weight")
+    pieces = weights.join(shared_outlines(*layers, keys), keys, "left")
     return pieces.withColumn("rings", converted_rings("rings", UTM_METRES, DEGREES))
 
 

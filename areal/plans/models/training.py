@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from areal.plans.serving.features import TARGET
 from areal.sources.scratch import checkpoint
 
-_ROWS_PER_PARTITION = 250_000
+_ROWS_PER_PARTITION = 5_000
+_FEWEST_PARTITIONS = 8
 
 
 def in_fixed_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
@@ -18,7 +19,7 @@ def in_fixed_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataF
     Seeded sampling follows the partitions and the order within them, so this is what makes a rerun
     train the same model, also on a cluster of another size.
     """
-    partitions = max(1, math.ceil(row_count / _ROWS_PER_PARTITION))
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
     return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 

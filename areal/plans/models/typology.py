@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areal.functions.exact import exact_sum
 from areal.jobs import Outcome
 from areal.plans.models.training import in_fixed_order
 from areal.plans.serving.features import SCALED_FEATURES, load_feature_table
@@ -29,7 +30,10 @@ def fit_typology(features: DataFrame, centers_path: str, types: int = 5) -> Outc
     else:
         typed = points.withColumn("type_id", F.lit(0))
 
-    means = (F.avg(F.get("point", i)).alias(name) for i, name in enumerate(SCALED_FEATURES))
+    means = (
+        (exact_sum(F.get("point", index)) / F.count("*")).alias(name)
+        for index, name in enumerate(SCALED_FEATURES)
+    )
     centers = write_table(
         typed.groupBy("type_id").agg(F.count("*").alias("size"), *means), centers_path
     )

@@ -56,6 +56,16 @@ def test_a_road_that_wavers_along_a_cut_takes_few_passes(spark):
     assert found.where("distance = node").count() == 2001 and passes.call_count < 10
 
 
+def test_a_pass_gives_only_the_nodes_that_it_improves(spark):
+    offers = [(0, 0, "b"), (1, 1, "b"), (2, 9, "b"), (3, 1, "a")]
+    arcs = [(0, 1, node, node + 1) for node in range(4)]
+    improved = graph._improve(
+        spark.createDataFrame(offers, ["node", "distance", "source"]),
+        spark.createDataFrame(arcs, ["block", "length", "node", "other"]),
+    )
+    assert sorted(improved.collect()) == [(2, 2, "b"), (4, 2, "a")]
+
+
 def test_stacked_shapes_are_neighbors_without_being_paired_off(spark):
     shapes = [(f"copy {number}", [box(0, 0, 1, 1)]) for number in range(200)]
     shapes += [

@@ -2,15 +2,17 @@
 
 import math
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from areal.functions import projection
 from areal.functions.geometry import RINGS
+from areal.operators import proximity
 from areal.operators.containment import with_containing_shape
-from areal.operators.outlines import with_shared_outline
-from areal.operators.overlay import shared_areas
+from areal.operators.outlines import shared_outlines
+from areal.operators.overlay import shared_areas, tile_pairs
 from areal.operators.proximity import index_points, index_sites, nearest_site, weight_within
 from areal.operators.tiles import cut_into_tiles
 from tests.support import plain_geometry as plain
@@ -47,16 +49,11 @@ def tiled(spark, shapes, key):
 
 def overlaid(spark, ones, others):
     found = shared_areas(tiled(spark, ones, "a"), tiled(spark, others, "b"), ["a", "b"])
-    return {(a, b): size for a, b, size, _ in found.collect() if abs(size) > 1e-7}
+    return {(a, b): size for a, b, size in found.collect() if abs(size) > 1e-7}
 
 
 def outlined(spark, ones, others):
-    layers = {
-        key: spark.createDataFrame(shapes.items(), f"{key} string, rings {RINGS}")
-        for key, shapes in (("a", ones), ("b", others))
-    }
-    pairs = shared_areas(*(cut_into_tiles(layer, 0.01) for layer in layers.values()), list(layers))
-    found = with_shared_outline(pairs.drop("shared_area"), layers, block_size=4)
+    found = shared_outlines(tiled(spark, ones, "a"), tiled(spark, others, "b"), ["a", "b"])
     return {(a, b): plain.points_of(rings) for a, b, rings in found.collect()}
 
 
@@ -113,6 +110,24 @@ def test_outlines_of_random_shapes_enclose_their_shared_area(spark):
     assert areas == pytest.approx(plain.overlaps(ones, others, 1e-7))
 
 
+def test_two_very_detailed_shapes_are_outlined_in_many_light_parts(spark):
+    def cog(shift):
+        angles = -np.linspace(0, 2 * np.pi, 60_000, endpoint=False)
+        ring = (5000 + 3 * np.sin(2000 * angles)) * np.exp(1j * angles) + 7e5 + 43e5j + shift
+        return [[(z.real, z.imag) for z in np.append(ring, ring[0]).tolist()]]
+
+    shapes = {"a": cog(0), "b": cog(2 + 1j)}
+    layers = [tiled(spark, {key: rings}, key) for key, rings in shapes.items()]
+    parts, heaviest = tile_pairs(*layers).selectExpr("count(*)", "max(size(own_edges))").first()
+    assert parts > 1000 and heaviest < 1000
+
+    rings = plain.points_of(shared_outlines(*layers, list(shapes)).first().rings)
+    expected = shared_areas(*layers, list(shapes)).first().shared_area
+    assert plain.area(rings) == pytest.approx(expected, abs=0.1)
+    vertices = [vertex for ring in rings for vertex in ring][::1000]
+    assert all(plain.furthest_outside(shape, vertices) < 1e-3 for shape in shapes.values())
+
+
 def test_a_long_river_is_cut_into_light_tiles(spark):
     bank = [(step / 10, step / 10 + 3 * math.sin(step / 20)) for step in range(5000)]
     river = [(x, y + 1) for x, y in bank] + bank[::-1]
@@ -161,6 +176,16 @@ def test_nearest_site_is_exact_for_crowds_remote_places_and_ties(spark, either_j
         assert name == best[2] and distance == pytest.approx(best[0])
 
 
+def test_a_dense_cluster_costs_places_elsewhere_no_levels(spark):
+    grid = [(100.0 * x, 100.0 * y) for x in range(20) for y in range(20)]
+    sites = [(*spot, str(spot)) for spot in grid + scatter(Random(8), 100, 0, 0, 1e-3)]
+    tree = index_sites(spark.createDataFrame(sites, ["x", "y", "name"]), ["name"])
+    for place, levels, distance in (((1503.0, 1504.0), 0, 5), ((1900.0, 9e5), 1, 898_100)):
+        with patch.object(proximity, "_boxes", wraps=proximity._boxes) as opened:
+            found = nearest_site(spark.createDataFrame([place], ["x", "y"]), tree)
+        assert (opened.call_count, found.first().distance) == (levels, distance)
+
+
 @pytest.mark.parametrize("sites", [[], [(3.0, 4.0, "only")]])
 def test_nearest_site_with_at_most_one_site(spark, sites):
     places = spark.createDataFrame([(0.0, 0.0)], "x double, y double")

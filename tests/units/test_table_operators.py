@@ -52,6 +52,19 @@ def test_standings_across_slices(spark, many_slices):
         assert standing == [sum(other < value for other in peers), peers.count(value), len(peers)]
 
 
+def test_medians_and_nearest_values_across_slices(spark, many_slices):
+    rows = [("a", turn, float(turn) if turn in (7, 8, 150, 290) else None) for turn in range(300)]
+    frame = spark.createDataFrame([*rows, ("b", 0, None), ("c", 0, 1.0)], ["key", "turn", "value"])
+    assert dict(ordering.medians(frame.dropna(), ["key"], "value").collect()) == {"a": 79, "c": 1}
+
+    found = ordering.with_nearest_values(frame, ["key"], "turn", "value").collect()
+    assert len(found) == len(rows) + 2
+    for key, turn, value, *nearest in found:
+        before = max((known for known in (7, 8, 150, 290) if known <= turn), default=None)
+        after = min((known for known in (7, 8, 150, 290) if known >= turn), default=None)
+        assert nearest == ([before, after] if key == "a" else [value, value])
+
+
 def test_ties_share_a_rank_and_nulls_have_none(spark):
     scores = spark.createDataFrame([(9.0,), (5.0,), (5.0,), (1.0,), (None,)], "score double")
     ranks = ordering.with_score_rank(scores, "score", "rank")
@@ -122,6 +135,14 @@ def test_scaling_of_varying_constant_and_empty_columns(spark):
     assert scored.collect() == [(100.0, 50.0, None), (99.9, 50.0, None), (0.0, None, None)]
 
 
+def test_scaling_needs_no_particular_magnitude(spark):
+    rows = [(0.0, 0.0), (1.4e-12, 1.4e30), (5.6e-12, 5.6e30)]
+    frame = spark.createDataFrame(rows, "a double, b double")
+    scales = {f"{name}_scaled": Scale(name) for name in "ab"}
+    scaled = with_scaled(frame, fit_ranges(frame, "ab"), scales).select(*scales)
+    assert scaled.collect() == [(0, 0), (0.25, 0.25), (1, 1)]
+
+
 def test_rules_count_violations_but_not_nulls(spark):
     frame = spark.createDataFrame(
         [(None, 0.5), (None, 2.0), ("a", None)], "key string, share double"
