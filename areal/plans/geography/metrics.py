@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areal.functions import geometry
+from areal.functions.columns import computed_once
+from areal.functions.projection import DEGREES, UTM_METRES, converted_rings
 from areal.jobs import Outcome, side_by_side
 from areal.operators.lookup import look_up
 from areal.plans.geography import overlay
 from areal.plans.geography.census import load_census
+from areal.sources.geojson import write_layer
 from areal.sources.scratch import scratch_path
 from areal.sources.sheets import write_sheet
 from areal.sources.tables import load_spread
@@ -93,20 +97,38 @@ def as_sheet(metrics: DataFrame) -> DataFrame:
     )
 
 
-def neighborhood_census_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighborhood's area-weighted income and rent burden, and its flood zone share."""
+def publish_metrics_layer(boundaries: DataFrame, metrics: DataFrame, path: str) -> Outcome:
+    """Write the boundaries that have `census_metrics` as GeoJSON, with those as properties."""
+    in_metres = converted_rings("rings", DEGREES, UTM_METRES)
+    layer = boundaries.select("*", computed_once(in_metres=in_metres)).select(
+        *boundaries.columns, geometry.area("in_metres").alias("area_m2")
+    )
+    figures = ["median_income", "housing_cost_burden", "flood_zone_pct"]
+    joined = layer.join(metrics, "neighborhood_name").select(*layer.columns, *figures)
+    return write_layer(joined, path).report("metrics layer")
+
+
+def _metric_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     tracts, zones, boundaries = side_by_side(
         spark,
         lambda: overlay.tract_tiles(load_spread(spark, data_dir, "tracts")),
         lambda: overlay.flood_tiles(load_spread(spark, data_dir, "flood_zones")),
         lambda: overlay.boundary_tiles(overlay.load_boundaries(spark, data_dir)),
     )
-    return publish_metrics(
-        overlay.tract_weights(tracts, boundaries),
-        load_census(spark, data_dir),
-        overlay.flood_shares(zones, boundaries),
-        scratch_path(spark, "metrics"),
-    ).table
+    weights = overlay.tract_weights(tracts, boundaries)
+    return weights, load_census(spark, data_dir), overlay.flood_shares(zones, boundaries)
+
+
+def neighborhood_census_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighborhood's area-weighted income and rent burden, and its flood zone share."""
+    return publish_metrics(*_metric_inputs(spark, data_dir), scratch_path(spark, "metrics")).table
+
+
+def neighborhood_metrics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighborhood boundaries with their income, rent burden and flood share, as a map layer."""
+    metrics = census_metrics(*_metric_inputs(spark, data_dir))
+    boundaries = overlay.load_boundaries(spark, data_dir)
+    return publish_metrics_layer(boundaries, metrics, scratch_path(spark, "layer")).table
 
 
 def neighborhood_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What lies around each parcel: flood hazard, transit stops and crime."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from areal.operators.proximity import index_points, index_sites, nearest_site, w
 from areal.operators.tiles import cut_into_tiles
 from areal.plans.geography.region import SMALLEST_CELL_DEGREES
 from areal.plans.incidents.places import incident_spots
-from areal.plans.parcels.features import positive
+from areal.plans.parcels.features import neighborhood_codes, positive
 from areal.plans.parcels.ingest import load_parcels
 from areal.plans.transit.access import stop_points
 from areal.plans.transit.feeds import STOPS, load_current
 from areal.sources.scratch import checkpoint
 from areal.sources.tables import load
 
+_NAMES = ("parcel_id", "address")
+
 
 def _as_points(parcels: DataFrame) -> DataFrame:
     return parcels.withColumnsRenamed({"longitude": "x", "latitude": "y"})
@@ -50,34 +54,49 @@ def flood_exposure(parcels: DataFrame, flood_zones: DataFrame) -> DataFrame:
     )
 
 
-def nearest_stops(parcels: DataFrame, stops: DataFrame) -> DataFrame:
+def nearest_stops(parcels: DataFrame, stops: DataFrame, kept: Sequence[str] = _NAMES) -> DataFrame:
     """Each located parcel with the stop nearest to it in a straight line, and the metres to it."""
     sites = convert_points(stop_points(stops), DEGREES, UTM_METRES)
     places, tree = side_by_side(
         parcels.sparkSession,
-        lambda: _located_in_metres(parcels, "parcel_id", "address"),
+        lambda: _located_in_metres(parcels, *kept),
         lambda: index_sites(sites, ["agency", "stop_id"]),
     )
     return look_up(places, nearest_site(places, tree), ["x", "y"]).select(
-        "parcel_id", "address", "agency", "stop_id", F.col("distance").alias("distance_m")
+        *kept, "agency", "stop_id", F.col("distance").alias("distance_m")
     )
 
 
-def nearby_incidents(parcels: DataFrame, incidents: DataFrame, metres: float = 100) -> DataFrame:
+def nearby_incidents(
+    parcels: DataFrame, incidents: DataFrame, metres: float = 100, kept: Sequence[str] = _NAMES
+) -> DataFrame:
     """Each located parcel with the number of counted incidents within `metres` of its centroid."""
     places, spots = side_by_side(
         parcels.sparkSession,
-        lambda: _located_in_metres(parcels, "parcel_id", "address", "is_vacant"),
+        lambda: _located_in_metres(parcels, *kept, "is_vacant"),
         lambda: index_points(incident_spots(incidents), metres),
     )
     return look_up(places, weight_within(places, spots), ["x", "y"]).select(
-        "parcel_id",
-        "address",
+        *kept,
         is_yes("is_vacant").alias("vacant"),
         F.zeroifnull("weight").alias("nearby_incidents"),
     )
 
 
+def crime_gradient(parcels: DataFrame, incidents: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Per residential neighborhood, the mean `nearby_incidents` of vacant and occupied parcels."""
+    groups = {"vacant": F.col("vacant"), "occupied": ~F.col("vacant")}
+    means = {n: F.avg(F.when(within, F.col("nearby_incidents"))) for n, within in groups.items()}
+    nearby = nearby_incidents(parcels, incidents, kept=["neighborhood"])
+    per_code = nearby.groupBy("neighborhood").agg(
+        *(F.count_if(within).alias(f"{name}_parcels") for name, within in groups.items()),
+        *(mean.alias(f"{name}_mean_incidents") for name, mean in means.items()),
+        (means["vacant"] - means["occupied"]).alias("incident_gap"),
+        F.try_divide(means["vacant"], means["occupied"]).alias("incident_ratio"),
+    )
+    return neighborhood_codes(neighborhoods).join(per_code, "neighborhood").drop("neighborhood")
+
+
 def parcel_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels and assessed value in special flood hazard areas, per neighborhood code."""
     return flood_exposure(load_parcels(spark, data_dir), load(spark, data_dir, "flood_zones"))
@@ -91,3 +110,9 @@ def parcel_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_near_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents within 100 metres of each parcel, to compare vacant with occupied land."""
     return nearby_incidents(load_parcels(spark, data_dir), load(spark, data_dir, "incidents"))
+
+
+def vacancy_crime_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether vacant parcels have more incidents nearby than the rest of their neighborhood."""
+    incidents, neighborhoods = (load(spark, data_dir, t) for t in ("incidents", "neighborhoods"))
+    return crime_gradient(load_parcels(spark, data_dir), incidents, neighborhoods)

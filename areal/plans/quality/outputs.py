@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from areal.jobs import side_by_side
 from areal.operators.lookup import stamp
-from areal.operators.profiling import check_grain, check_rules, labelled, quantiles, stacked
+from areal.operators.profiling import (
+    check_grain,
+    check_rules,
+    labelled,
+    null_rates,
+    quantiles,
+    stacked,
+)
 from areal.plans.incidents.features import COUNTS, GRAIN, load_crime_features
 from areal.plans.parcels.features import load_parcel_features
 from areal.plans.serving.features import TARGET, feature_table, is_within_unit_range
-from areal.plans.serving.livability import with_scores
+from areal.plans.serving.livability import SCORES, with_scores
 from areal.plans.serving.summary import load_regional_weather, neighborhood_profiles
 from areal.sources.scratch import checkpoint
 
@@ -78,6 +85,21 @@ def figure_spreads(tables: DerivedTables) -> DataFrame:
     return labelled("metric", {name: spread(rows, name) for name, rows in figures.items()})
 
 
+def missing_values(tables: DerivedTables) -> DataFrame:
+    """The null rates of each table's key columns, which show what its joins and scores lost."""
+    by_type = ["violent_count", "property_count", "drug_count"]
+    crime = ["total_incidents", *by_type, "violent_crime_pct", "crime_rate_per_1000"]
+    parcels = ["total_parcels", "vacant_parcels", "vacancy_rate", "avg_assessed_value"]
+    ranking = [*(scale.column for scale in SCORES.values()), "livability_score", *SCORES]
+    profiles = {
+        "crime_month_features": null_rates(tables.crime, ["neighborhood", *crime]),
+        "parcel_features": null_rates(tables.parcels, ["neighborhood_name", *parcels]),
+        "livability_ranking": null_rates(tables.ranking, ["neighborhood", *ranking]),
+        "ml_feature_table": null_rates(tables.features, tables.features.columns),
+    }
+    return labelled("dataset", profiles)
+
+
 def load_derived_tables(spark: SparkSession, data_dir: str) -> DerivedTables:
     """The derived tables of a folder of source tables, each source being read once."""
     crime, parcels, weather = side_by_side(
@@ -98,3 +120,8 @@ def output_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the main derived figures."""
     return figure_spreads(load_derived_tables(spark, data_dir))
+
+
+def derived_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of missing values in the crime, parcel, ranking and model tables."""
+    return missing_values(load_derived_tables(spark, data_dir))

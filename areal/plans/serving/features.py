@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from areal.functions.splits import train_test_split
 from areal.jobs import CheckError, Outcome
 from areal.operators.scaling import Scale, fit_ranges, with_scaled
-from areal.plans.serving.summary import load_summary
-from areal.sources.scratch import scratch_path
+from areal.plans.serving.summary import load_lazy_summary, load_summary
+from areal.sources.scratch import measured_checkpoint, scratch_path
 from areal.sources.storage import read_table, write_table
 
 TARGET = "avg_assessed_value"
@@ -52,19 +52,17 @@ def feature_table(summary: DataFrame, ranges: DataFrame | None = None) -> DataFr
 
 
 def build_feature_table(spark: SparkSession, summary_path: str, path: str) -> Outcome:
-    """Overwrite the feature table from the stored summary and check that it is fit for training."""
+    """Overwrite the feature table from the stored summary, but only with one fit for training."""
     features = feature_table(read_table(spark, summary_path))
-    outcome = write_table(
+    features, faults = measured_checkpoint(
         features,
-        path,
-        train_rows=is_train(),
-        test_rows=~is_train(),
-        with_nulls=F.greatest(*map(F.isnull, features.columns)),
-        out_of_range=~is_within_unit_range(),
+        with_nulls=F.count_if(F.greatest(*map(F.isnull, features.columns))),
+        out_of_range=F.count_if(~is_within_unit_range()),
     )
-    if outcome.figures["with_nulls"] or outcome.figures["out_of_range"]:
-        raise CheckError(f"the feature table at {path} is not fit for use: {outcome.figures}")
-    return outcome.report("feature table")
+    if any(faults.values()):
+        raise CheckError(f"the features for {path} are not fit for use: {faults}")
+    outcome = write_table(features, path, train_rows=is_train(), test_rows=~is_train())
+    return outcome.report("feature table", **faults)
 
 
 def store_train_ranges(summary: DataFrame, path: str) -> Outcome:
@@ -81,7 +79,7 @@ def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and scaled features, the target and a reproducible split, per neighborhood."""
     folder = scratch_path(spark, "serving")
-    write_table(load_summary(spark, data_dir), f"{folder}/summary")
+    write_table(load_lazy_summary(spark, data_dir), f"{folder}/summary")
     return build_feature_table(spark, f"{folder}/summary", f"{folder}/features").table
 
 

@@ -17,7 +17,7 @@ from areal.operators.ordering import top_list, with_score_rank
 from areal.operators.scaling import Scale, fit_ranges, with_scaled
 from areal.plans.parcels.features import neighborhood_codes
 from areal.plans.parcels.ingest import load_parcels
-from areal.plans.serving.summary import load_profiles, load_summary
+from areal.plans.serving.summary import load_lazy_summary, load_profiles
 from areal.sources.scratch import checkpoint, scratch_path
 from areal.sources.storage import read_table, write_table
 from areal.sources.tables import load
@@ -127,7 +127,7 @@ def build_address_lookup(
 def livability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighborhoods scored and ranked on safety, vacancy, income and flood exposure."""
     folder = scratch_path(spark, "serving")
-    write_table(load_summary(spark, data_dir), f"{folder}/summary")
+    write_table(load_lazy_summary(spark, data_dir), f"{folder}/summary")
     return build_ranking(spark, f"{folder}/summary", f"{folder}/ranking").table
 
 

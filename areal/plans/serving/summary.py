@@ -1,5 +1,6 @@
 """The neighborhood summary: one wide row with crime, parcel, census and weather figures."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,18 @@ _CENSUS_FIGURES = ("median_income", "housing_cost_burden", "flood_zone_pct")
 _WEATHER_MEASURES = ("tmax_f", "tmin_f", "prcp", "snow")
 
 
-def neighborhood_profiles(crime_features: DataFrame, parcel_features: DataFrame) -> DataFrame:
+def neighborhood_profiles(
+    crime_features: DataFrame, parcel_features: DataFrame, pooled_share: bool = False
+) -> DataFrame:
     """The summary without its weather, for each neighborhood that has a usable income.
 
     Means are over the months that have incidents, and each month's violent share weighs alike.
+    With `pooled_share`, the violent share is that of all months together instead.
     """
     incidents, months = F.sum("total_incidents"), F.count("*")
+    violent_share = rounded_mean("violent_crime_pct", 4)
+    if pooled_share:
+        violent_share = rounded_ratio(F.sum("violent_count"), incidents, 4)
     crime = (
         crime_features.where(F.isnotnull("neighborhood") & (F.col("median_income") > 0))
         .groupBy("neighborhood")
@@ -34,7 +41,7 @@ def neighborhood_profiles(crime_features: DataFrame, parcel_features: DataFrame)
                 for crime_type in ("violent", "property", "drug")
             ),
             rounded_ratio(incidents, months, 1).alias("avg_monthly_incidents"),
-            rounded_mean("violent_crime_pct", 4).alias("avg_violent_pct"),
+            violent_share.alias("avg_violent_pct"),
             months.alias("months_of_data"),
             # These are alike in all months of a neighborhood.
             *(F.max(name).alias(name) for name in _CENSUS_FIGURES),
@@ -46,8 +53,10 @@ def neighborhood_profiles(crime_features: DataFrame, parcel_features: DataFrame)
     return joined.select(*leading, *_CENSUS_FIGURES)
 
 
-def regional_weather(weather_days: DataFrame) -> DataFrame:
-    """One row of weather figures, with the days of all stations pooled."""
+def regional_weather(weather_days: DataFrame, stations: Sequence[str] | None = None) -> DataFrame:
+    """One row of weather figures, with the days of the given `stations`, or of all, pooled."""
+    if stations is not None:
+        weather_days = weather_days.where(F.col("station_id").isin(list(stations)))
     return weather_days.agg(
         rounded_mean("tmax_f", 1).alias("avg_high_temp_f"),
         rounded_mean("tmin_f", 1).alias("avg_low_temp_f"),
@@ -58,19 +67,23 @@ def regional_weather(weather_days: DataFrame) -> DataFrame:
 
 
 def summarize(
-    crime_features: DataFrame, parcel_features: DataFrame, weather_days: DataFrame
+    crime_features: DataFrame,
+    parcel_features: DataFrame,
+    weather_days: DataFrame,
+    pooled_share: bool = False,
+    stations: Sequence[str] | None = None,
 ) -> DataFrame:
     """The `neighborhood_profiles`, each with the `regional_weather`."""
-    profiles = neighborhood_profiles(crime_features, parcel_features)
-    return stamp(profiles, regional_weather(weather_days))
+    profiles = neighborhood_profiles(crime_features, parcel_features, pooled_share)
+    return stamp(profiles, regional_weather(weather_days, stations))
 
 
 def build_summary(
-    spark: SparkSession, crime_path: str, parcel_path: str, weather_path: str, path: str
+    spark: SparkSession, crime_path: str, parcel_path: str, weather_path: str, path: str, **options
 ) -> Outcome:
-    """Overwrite the summary table from the stored crime, parcel and weather tables."""
+    """Overwrite the summary from the three stored tables, with the `options` of `summarize`."""
     inputs = (read_table(spark, source) for source in (crime_path, parcel_path, weather_path))
-    return write_table(summarize(*inputs), path).report("neighborhood summary")
+    return write_table(summarize(*inputs, **options), path).report("neighborhood summary")
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +107,15 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamp(profiles, weather)
 
 
+def load_lazy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of a folder of source tables as one plan, for a caller that reads it once."""
+    return summarize(
+        load_crime_features(spark, data_dir),
+        load_parcel_features(spark, data_dir),
+        load_weather_days(spark, data_dir, _WEATHER_MEASURES),
+    )
+
+
 def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per neighborhood with its crime, parcel, census and weather figures."""
     folder = scratch_path(spark, "summary")

@@ -89,6 +89,8 @@ def faulty_pages(pages: DataFrame) -> DataFrame:
     faults = pages.select(
         "page_id",
         "site",
+        "station_role",
+        "page_offset",
         "fetched_at",
         computed_once(unusable_records=F.array_size(F.filter(_records(), is_unusable))),
     ).withColumn("is_unusable", F.isnull("unusable_records"))

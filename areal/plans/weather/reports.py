@@ -12,7 +12,7 @@ from areal.functions.dates import reported_date
 from areal.functions.exact import rounded_mean, rounded_sum
 from areal.operators.profiling import with_grand_total
 from areal.plans.incidents.rules import is_counted, with_crime_type
-from areal.plans.weather.ingest import MONTH, load_weather_days
+from areal.plans.weather.ingest import load_weather_days
 from areal.sources.tables import load
 
 # The measures that a helper station can stand in for, and the columns that tell who measured.
@@ -115,17 +115,30 @@ def weather_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and month with records: the days reported, missing, and with each key measure."""
-    days = F.count("*")
-    return (
+    """Each station's months from its first to its last: the days reported, missing and measured."""
+    counts = {"day_count": "obs_date", "days_with_tmax": "tmax_c", "days_with_prcp": "prcp"}
+    reported = (
         load_weather_days(spark, data_dir, ["tmax_c", "prcp"])
-        .groupBy("station_id", *MONTH)
-        .agg(
-            days.alias("day_count"),
-            (F.day(F.last_day(F.min("obs_date"))) - days).alias("missing_days"),
-            F.count("tmax_c").alias("days_with_tmax"),
-            F.count("prcp").alias("days_with_prcp"),
-        )
+        .groupBy("station_id", F.trunc("obs_date", "month").alias("first_day"))
+        .agg(*(F.count(column).alias(name) for name, column in counts.items()))
+    )
+    # A reported month is followed by the silent ones up to the station's next.
+    following = F.lead("first_day").over(Window.partitionBy("station_id").orderBy("first_day"))
+    silent = F.zeroifnull(F.months_between(following, "first_day").cast("int") - 1)
+    months = (
+        reported.withColumn("silent", silent)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "silent")))
+        .withColumns({name: F.expr(f"IF(later = 0, {name}, 0)") for name in counts})
+        .withColumn("last_day", F.last_day(F.add_months("first_day", "later")))
+    )
+    return months.select(
+        "station_id",
+        F.year("last_day").alias("obs_year"),
+        F.month("last_day").alias("obs_month"),
+        "day_count",
+        (F.day("last_day") - F.col("day_count")).alias("missing_days"),
+        "days_with_tmax",
+        "days_with_prcp",
     )
 
 

@@ -1,4 +1,5 @@
-SELECT page_id, site, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
+SELECT page_id, site, station_role, page_offset,
+       make_timestamp(epoch_us(fetched_at)) AS fetched_at,
        CASE WHEN json_type(body) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(body, '$[*]'))
             THEN len([r FOR r IN json_extract(body, '$[*]')
                       IF ((r ->> 'STATION') != '' AND (r ->> 'DATE') >= '0001'
