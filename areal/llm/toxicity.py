@@ -38,6 +38,7 @@ _PREFIX_BYTES = (4, 5, 6, 7)
 # Of the texts with a toxic word, this share is expected to be toxic; and the log odds of being one.
 _TOXIC_PURITY = 0.9
 _TOXIC_LOG_ODDS = -8.0
+_MOST_VOTES = 6
 _SKETCHES = 3
 _RIDGE = 0.1
 
@@ -52,10 +53,22 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """The probability that each text is toxic. A word hits with its weightiest feature."""
         words = Words.of(self.restorer.restore(texts), ALPHANUMERIC)
-        terms = _terms(_hits(words, self.lexicon, self.weights), words.counts)
-        return _sigmoid((terms * self.coefficients).sum(axis=1))
+        codes, table = _features(words)
+        weights = self.weights[self.lexicon.get_indexer(table.ravel())].reshape(table.shape)
+        hits = row_sums(weights.max(axis=1)[codes], words.bounds)
+        return _sigmoid((_terms(hits, words.counts) * self.coefficients).sum(axis=1))
+
+
+@dataclass(frozen=True)
+class _Votes:
+    """One entry per example and feature in it, and for each word the entries of its features."""
+
+    features: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    of_words: np.ndarray
 
 
 def fit_restorer(docs: DataFrame) -> Restorer:
@@ -82,7 +95,7 @@ def fit_toxicity(
     """
     restorer = fit_restorer(docs)
     examples = _examples(id_and_text(docs), labels, restorer, max_examples)
-    tallies = examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
+    tallies = examples.mapInArrow(_count_votes, "feature long, toxic long, clean long")
     counts, _ = stored(tallies.groupBy("feature").sum("toxic", "clean").toDF(*tallies.columns))
     toxic, clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     chance = min((toxic + 1) / (toxic + clean + 2), _TOXIC_PURITY - 0.1)
@@ -91,15 +104,17 @@ def fit_toxicity(
     likely = counts.where(evidence > _TOXIC_LOG_ODDS / 2).orderBy(evidence.desc(), "feature")
     features, toxic, clean = (column.to_numpy() for column in likely.limit(LEXICON_SIZE).toArrow())
     lexicon = pd.Index(features.view(np.uint64))
+    toxic, clean = np.append(toxic, 0), np.append(clean, 0)
 
-    # The regression must see each example as a new text, so the example's own counts are taken out.
-    as_toxic, as_clean = _weights(toxic - 1, clean, chance), _weights(toxic, clean - 1, chance)
-
+    # The regression must see each example as a new text, so the example's own votes are taken out.
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words, label = Words.of(chunk["text"], ALPHANUMERIC), chunk["toxic"].to_numpy()
-            hits = np.where(label, _hits(words, lexicon, as_toxic), _hits(words, lexicon, as_clean))
-            yield pa.record_batch({"toxic": label, "hits": hits, "words": words.counts})
+            words = Words.of(chunk["text"], ALPHANUMERIC)
+            own = _votes(words, chunk["toxic"].to_numpy())
+            entries = lexicon.get_indexer(own.features)
+            weights = _weights(toxic[entries] - own.toxic, clean[entries] - own.clean, chance)
+            hits = row_sums(weights[own.of_words].max(axis=1), words.bounds)
+            yield pa.record_batch({"toxic": chunk["toxic"], "hits": hits, "words": words.counts})
 
     measured = examples.mapInArrow(measure, "toxic int, hits double, words long").toArrow()
     measured = measured.sort_by([(name, "ascending") for name in measured.column_names])
@@ -172,41 +187,46 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.column_stack([hashes, *prefixes])
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean examples of a batch each feature occurs."""
+def _votes(words: Words, labels: np.ndarray) -> _Votes:
+    """An example votes for a feature once per different word with it, up to a few times.
+
+    So a beginning that many of a toxic text's words share is recognised from few examples.
+    """
+    codes, table = _features(words)
+    use_of_word, uses = pd.factorize(codes * len(labels) + owners(words.counts))
+    word, example = np.divmod(uses, len(labels))
+    numbers, features = pd.factorize(table.ravel())
+    cells = numbers.reshape(table.shape)[word] * len(labels) + example[:, None]
+    vote_of_cell, pairs = pd.factorize(cells.ravel())
+    feature, example = np.divmod(pairs, len(labels))
+    votes, label = np.minimum(np.bincount(vote_of_cell), _MOST_VOTES), labels[example]
+    of_words = vote_of_cell.reshape(cells.shape)[use_of_word]
+    return _Votes(features[feature], votes * label, votes * (1 - label), of_words)
+
+
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words = Words.of(chunk["text"], ALPHANUMERIC)
-        codes, table = _features(words)
-        numbers, features = pd.factorize(table.ravel())
-        cells = numbers.reshape(table.shape)[codes] * len(chunk) + owners(words.counts)[:, None]
-        feature, example = np.divmod(pd.unique(cells.ravel()), len(chunk))
-        label = chunk["toxic"].to_numpy()[example]
-        toxic, clean = (np.bincount(feature[label == n], minlength=len(features)) for n in (1, 0))
-        yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "clean": clean})
+        votes = _votes(Words.of(chunk["text"], ALPHANUMERIC), chunk["toxic"].to_numpy())
+        numbers, features = pd.factorize(votes.features.view(np.int64))
+        toxic, clean = (np.bincount(numbers, n).astype(np.int64) for n in (votes.toxic, votes.clean))
+        yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 
 
 def _evidence(toxic, clean, chance: float):
-    """The log odds that a feature is toxic, from the examples of each kind that it occurs in."""
+    """The log odds that a feature is toxic, if `chance` of all votes come from toxic examples."""
     for_it, against = _TOXIC_PURITY / chance, (1 - _TOXIC_PURITY) / (1 - chance)
     return toxic * math.log(for_it) + clean * math.log(against) + _TOXIC_LOG_ODDS
 
 
 def _weights(toxic: np.ndarray, clean: np.ndarray, chance: float) -> np.ndarray:
-    clean = np.maximum(clean, 0)
+    toxic, clean = np.maximum(toxic, 0), np.maximum(clean, 0)
     purity = toxic / np.maximum(toxic + clean, 1)
-    return np.append(_sigmoid(_evidence(toxic, clean, chance)) * purity**2, 0)
-
-
-def _hits(words: Words, lexicon: pd.Index, weights: np.ndarray) -> np.ndarray:
-    """Per text, the sum over its words of the weight of the word's most toxic feature."""
-    codes, table = _features(words)
-    found = weights[lexicon.get_indexer(table.ravel())].reshape(table.shape)
-    return row_sums(found.max(axis=1)[codes], words.bounds)
+    return _sigmoid(_evidence(toxic, clean, chance)) * purity**2
 
 
 def _terms(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
     density = 10 * np.sqrt(hits / (words + 20))
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.minimum(hits, 2), density])
+    return np.column_stack([np.ones(len(hits)), np.log1p(hits), density])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
