@@ -100,7 +100,8 @@ def nearest_sources(
     Links have a whole `length`, and of equally near sources the smallest wins. In each pass, every
     block that holds an improvement runs a shortest-path search of its own, and only the nodes that
     it improves are stored. Passes are needed only to cross between blocks. Several ways of cutting
-    take turns, so that a path which runs along a cut does not cost a pass for every time it crosses.
+    take turns, so that a path which runs along a cut does not cost a pass for every time it
+    crosses.
     """
     links, size = _counted(links)
     count = _block_count(links, size, links_per_block)

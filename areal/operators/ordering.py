@@ -41,7 +41,7 @@ def with_previous(
 
 
 def with_nearest_values(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add the group's nearest `value` that is not null, at or `before` the row and at or `after` it.
+    """Add the group's nearest non-null `value` at or `before` the row, and at or `after` it.
 
     `by` must not be null and `order` must tell the rows of a group apart.
     """

@@ -1,9 +1,10 @@
 """The outline of the land that the shapes of two layers share, clipped tile by tile.
 
 Each pair of tiles is cut into upright slabs in which no edge starts, ends or crosses another. Going
-down a slab, the land inside both shapes and the cell is a few trapezoids. Their roofs and floors are
-added up along the lines they lie on, which cancels every seam between slabs and tiles and leaves the
-corners of the outline. Only putting those in order is done per pair of shapes, with array sorts.
+down a slab, the land inside both shapes and the cell is a few trapezoids. Their roofs and floors
+are added up along the lines they lie on, which cancels every seam between slabs and tiles and
+leaves the corners of the outline. Only putting those in order is done per pair of shapes, with
+array sorts.
 """
 
 from collections.abc import Sequence
@@ -79,12 +80,12 @@ def _crossings(ones: str, others: str) -> str:
 
 
 def _in_slabs(tiles: DataFrame, tile: list[str]) -> DataFrame:
-    """One row per `span` and slab from `west` to `east` that it crosses. The cell is a third shape."""
+    """One row per `span` and slab from `west` to `east` under it. The cell is a third shape."""
     frame = """array(
         named_struct('x1', x0, 'y1', y0 + size, 'x2', x0 + size, 'y2', y0 + size),
         named_struct('x1', x0 + size, 'y1', y0, 'x2', x0, 'y2', y0))"""
     sides = {"ones": "own_edges", "others": "edges", "frame": frame}
-    spans = {name: F.expr(_spans(edges, shape)) for shape, (name, edges) in enumerate(sides.items())}
+    spans = {name: F.expr(_spans(sides[name], shape)) for shape, name in enumerate(sides)}
     extents = ", ".join(f"{name}.west, {name}.east" for name in sides)
     crossings = f"{_crossings('ones', 'others')}, {_crossings('frame', 'concat(ones, others)')}"
     cuts = F.expr(f"sort_array(array_distinct(concat({extents}, {crossings})))")

@@ -123,7 +123,8 @@ def nearest_site(places: DataFrame, tree: SiteTree) -> DataFrame:
     others, which are remote or amid a crowd of sites, descend the tree.
     """
     looked, measured = measured_checkpoint(
-        _with_best_around(places.select("x", "y").distinct(), tree), open=F.count_if(F.isnull("best"))
+        _with_best_around(places.select("x", "y").distinct(), tree),
+        open=F.count_if(F.isnull("best")),
     )
     found = looked.where(F.isnotnull("best"))
     if measured["open"] and tree.count:

@@ -40,7 +40,7 @@ def with_scaled(
         exact = rounded_ratio((as_decimal(value) - axis.exact_start) * top, axis.exact_span, places)
         estimate = F.round(F.try_divide(value - axis.start, axis.span) * top, places)
         is_constant = F.isnotnull(value) & (axis.span == 0)
-        # Decimals only settle how a half rounds; where they lack the digits for that, doubles count.
+        # Decimals only settle how a half rounds; where they lack the digits, doubles count.
         best = F.when(F.abs(exact - estimate) < 1.5 * 10**-places, exact).otherwise(estimate)
         return F.when(is_constant, top / 2).otherwise(best)
 

@@ -49,9 +49,10 @@ def publish_downloads(
 ) -> Outcome:
     """Write the boundary layer from zipped shapefiles, each the `body` of one `source_id`.
 
-    `official_list` has every `nhd_num`, `nhd_name` and `land_use`, and the source that should supply
-    it. Each feature tells its source's `outcome`: `loaded`, `no_archive` or the archive's fault. A
-    source that did not load gives names without geometry; faults are stored at `report_path`.
+    `official_list` has every `nhd_num`, `nhd_name` and `land_use`, and the source that should
+    supply it. Each feature tells its source's `outcome`: `loaded`, `no_archive` or the archive's
+    fault. A source that did not load gives names without geometry; faults are stored at
+    `report_path`.
     """
     needs = Needs(True, [("no_name_column", NAME_PROPERTIES), ("no_id_column", ID_PROPERTIES)])
     verdicts, records = read_archives(archives.select("source_id", "body"), needs=needs)

@@ -125,7 +125,7 @@ def neighborhood_census_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def neighborhood_metrics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighborhood boundaries with their income, rent burden and flood share, as a map layer."""
+    """A map layer of the neighborhoods with their income, rent burden and flood share."""
     metrics = census_metrics(*_metric_inputs(spark, data_dir))
     boundaries = overlay.load_boundaries(spark, data_dir)
     return publish_metrics_layer(boundaries, metrics, scratch_path(spark, "layer")).table

@@ -43,7 +43,7 @@ def _versions(incidents: DataFrame) -> DataFrame:
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    """Merge versions. A load that is in several of them counts once, so merging twice is harmless."""
+    """Merge versions. A load in several of them counts once, so merging twice is harmless."""
     rows_by_load = F.aggregate(
         F.collect_list("rows_by_load"),
         F.create_map().cast("map<string, bigint>"),

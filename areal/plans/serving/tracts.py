@@ -55,6 +55,7 @@ def build_tract_profile(
         lambda: overlay.tract_tiles(tracts),
         lambda: overlay.flood_tiles(flood_zones),
     )
+    counted = incidents.where(is_counted())
     violent, value = F.count_if(F.col("crime_type") == "violent"), positive("assessed_value")
     land_sums = {
         "vacant": F.count_if(is_yes("is_vacant")),
@@ -63,7 +64,7 @@ def build_tract_profile(
     }
     (crime, lost_incidents), (land, lost_parcels) = side_by_side(
         spark,
-        lambda: _per_tract(incidents.where(is_counted()), shapes, "incident_count", violent=violent),
+        lambda: _per_tract(counted, shapes, "incident_count", violent=violent),
         lambda: _per_tract(parcels, shapes, "parcel_count", **land_sums),
     )
 

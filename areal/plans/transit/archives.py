@@ -34,5 +34,6 @@ def unpack_feeds(archives: DataFrame, members_path: str, report_path: str) -> Ou
 
 def transit_archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of zipped schedule feeds, with the fault of each one that cannot be read."""
-    archives, folder = load_spread(spark, data_dir, "transit_archives"), scratch_path(spark, "feeds")
+    archives = load_spread(spark, data_dir, "transit_archives")
+    folder = scratch_path(spark, "feeds")
     return unpack_feeds(archives, f"{folder}/members", f"{folder}/faults").table

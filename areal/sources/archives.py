@@ -67,7 +67,7 @@ def _members(body: bytes | None) -> Iterator[tuple[str | None, str, str | None]]
         yield None, "no_members" if archive else "bad_archive", None
     for name, entry in entries.items():
         try:
-            yield name, "ok", archive.read(entry).decode("utf-8").removeprefix("\N{BYTE ORDER MARK}")
+            yield name, "ok", archive.read(entry).decode("utf-8-sig")
         except UnicodeDecodeError:
             yield name, "bad_encoding", None
         except ZIP_ERRORS:

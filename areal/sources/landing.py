@@ -88,7 +88,7 @@ def transit_files(spark: SparkSession, folder: str, stream: bool = False) -> Dat
 
 
 def zipped_feeds(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Whole feeds, landed as `<agency>/20250106T090000Z.zip`; other names date from their landing."""
+    """Whole feeds, landed as `<agency>/20250106T090000Z.zip`; others date from their landing."""
     return _as_feeds(landed_files(spark, folder, stream)).drop("path", "is_misnamed")
 
 

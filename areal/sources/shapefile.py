@@ -94,9 +94,9 @@ def read_archives(
     `cut_off`, `bad_table`, `bad_shape`, `not_polygons`, `unequal_counts`, `bad_projection`, or one
     of `needs`. A faulty archive gives no records and does not affect the others.
 
-    A record has those columns, `layer`, `record` (from 0), `attributes` (trimmed text by field name,
-    null if blank) and `rings` in the `target` system, null without a shape. Attributes are Latin-1
-    unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
+    A record has those columns, `layer`, `record` (from 0), `attributes` (trimmed text by field
+    name, null if blank) and `rings` in the `target` system, null without a shape. Attributes are
+    Latin-1 unless a `.cpg` file says UTF-8; a layer without a `.prj` file is in degrees.
     """
     names = archives.drop("body").schema
 
@@ -181,7 +181,7 @@ def _records(chunks: DataFrame, names: list[str], target: CoordinateSystem) -> D
         (F.col("on_old_datum"), OnOldDatum(DEGREES), DEGREES),
         (~F.col("is_in_target"), DEGREES, target),
     ):
-        rings = F.when(is_needed, converted_rings("rings", source, result)).otherwise(F.col("rings"))
+        rings = F.coalesce(F.when(is_needed, converted_rings("rings", source, result)), "rings")
         records = records.select(*records.columns[:-1], computed_once(rings=rings))
     return records.drop(*system)
 

@@ -34,7 +34,9 @@ TOWN = {
         ("3", "Oak", None),
         land_use="residential",
     ),
-    "code_lists": rows("code mapped_to", ("hit", "violent"), ("took", "property"), list_name="offense"),
+    "code_lists": rows(
+        "code mapped_to", ("hit", "violent"), ("took", "property"), list_name="offense"
+    ),
     "neighborhood_sheet": rows(
         "nhd_name income flood_zone_pct", ("Ash", 20e3, 0.5), ("Elm", 30e3, 0.0), ("Oak", 60e3, 0.1)
     ),

@@ -90,7 +90,8 @@ def test_gathering_reports_each_fault_and_loads_the_rest(spark, tmp_path):
         "incident_files/old town/January2024.csv": "empty",
         "transit_files/bus/latest.zip": "misnamed",
     }
-    assert tables["tracts"].figures == tables["transit_files"].figures == {"rows": 1, "faulty_files": 1}
+    for name in ("tracts", "transit_files"):
+        assert tables[name].figures == {"rows": 1, "faulty_files": 1}
     statuses = load_report(tables["incident_files"].table).select("file_name", "status")
     assert dict(statuses.collect()) == {"May2024.csv": "loaded", "January2024.csv": "empty"}
     layer = publish_boundaries(tables["neighborhoods"].table, f"{tmp_path}/layer")
@@ -147,20 +148,21 @@ def test_a_parcel_source_keeps_its_rows_unless_both_archives_are_sound(spark, tm
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_feed_members_are_judged_one_by_one(spark, tmp_path):
-    entries = [("a.txt", "old"), ("in/", ""), ("in/B.TXT", "﻿﻿é"), ("a.txt", "")]
+    entries = [("a.txt", "old"), ("in/", ""), ("in/B.TXT", "\ufeff\ufeffé"), ("a.txt", "")]
     entries += [("latin.txt", b"\xe9"), ("spoilt.txt", "checked")]
     feed = io.BytesIO()
     with zipfile.ZipFile(feed, "w") as archive:
         for entry in entries:
             archive.writestr(*entry)
-    bodies = [feed.getvalue().replace(b"checked", b"chucked"), zipped({"in/": ""}), None, ERROR_PAGE]
+    spoilt = feed.getvalue().replace(b"checked", b"chucked")
+    bodies = [spoilt, zipped({"in/": ""}), None, ERROR_PAGE]
     rows = [(number, "bus", at(1 + number), body) for number, body in enumerate(bodies)]
     archives = spark.createDataFrame(rows, SCHEMAS["transit_archives"])
 
     outcome = unpack_feeds(archives, f"{tmp_path}/members", f"{tmp_path}/faults")
     assert set(outcome.table.select("archive_id", "member_name", "status", "body").collect()) == {
         (0, "a.txt", "ok", ""),
-        (0, "in/B.TXT", "ok", "﻿é"),
+        (0, "in/B.TXT", "ok", "\ufeffé"),
         (0, "latin.txt", "bad_encoding", None),
         (0, "spoilt.txt", "damaged", None),
         (1, None, "no_members", None),

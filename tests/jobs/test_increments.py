@@ -45,7 +45,8 @@ def ingest(spark, tmp_path):
         outcome = ingest_feeds(spark.createDataFrame(rows, SCHEMAS["transit_files"]), str(tmp_path))
         statuses = outcome.table.where("table_name = 'stops'").orderBy("fetched_at").collect()
         stops = read_table(spark, f"{tmp_path}/stops").selectExpr("day(fetch_date)", "stop_name")
-        return [row.status for row in statuses], sorted(stops.collect()), outcome.figures["to_reload"]
+        to_reload = outcome.figures["to_reload"]
+        return [row.status for row in statuses], sorted(stops.collect()), to_reload
 
     return run
 

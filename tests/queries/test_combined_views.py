@@ -18,7 +18,7 @@ from areal.plans.quality.outputs import derived_null_rates
 from areal.plans.serving.tracts import tract_profile
 from areal.plans.serving.transit import neighborhood_transit_access
 from areal.plans.transit.archives import transit_archive_read
-from tests.queries.test_parcels_and_stops import PLACE, as_complex, located_parcels
+from tests.queries.test_parcels_and_stops import as_complex, located_parcels
 from tests.support import plain_geometry as geometry
 from tests.support import plain_jobs as plain
 from tests.support.compare import assert_same_rows, grouped, keyed, pick, result_of, rows_of
@@ -58,7 +58,7 @@ def test_feed_members_are_what_was_packed(result, data):
             assert row["archive_md5"] == (None if body is None else hashlib.md5(body).hexdigest())
             assert (row["body"] is not None) == (row["status"] == "ok")
             if row["status"] == "ok":
-                texts = (mark + row["body"] for mark in ("", "﻿"))
+                texts = (mark + row["body"] for mark in ("", "\ufeff"))
                 assert packed[name] in (zipfile.crc32(text.encode()) for text in texts)
     assert not members
 
@@ -118,7 +118,8 @@ def test_tract_profile(result, data):
     in_metres, expected = plain.shapes_in_metres(data, "tracts"), []
     floods = geometry.overlaps(in_metres, plain.shapes_in_metres(data, "flood_zones"), 1)
     for geoid in shapes:
-        crimes, lots, survey = incidents.get(geoid, []), parcels.get(geoid, []), census.get(geoid, {})
+        crimes, lots = incidents.get(geoid, []), parcels.get(geoid, [])
+        survey = census.get(geoid, {})
         people, area = survey.get("population"), geometry.area(in_metres[geoid])
         expected.append(
             (
@@ -181,7 +182,7 @@ def test_address_geocode(result, data):
         lots = streets.get((row["official_name"], street), []) if street else []
         offers = ((abs(house(lot)[0] - number), lot["parcel_id"], *place_of(lot)) for lot in lots)
         gap, parcel_id, *place = min(offers, default=[None] * 4)
-        kind = ("nearest" if gap else "exact") if lots else "no_candidate" if street else "no_address"
+        kind = {None: "no_candidate", 0: "exact"}.get(gap, "nearest") if street else "no_address"
         named = pick(row, "incident_id", "address", "official_name").values()
         expected.append((*named, kind, parcel_id, gap, *place))
     assert_rows(result, expected, 1e-11)
