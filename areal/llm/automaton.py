@@ -15,6 +15,7 @@ import numpy as np
 # No UTF-8 text holds this byte and no pattern matches it, so it ends every match.
 SEPARATOR = b"\xff"
 
+_TEXT_BYTES = bytes(range(SEPARATOR[0]))
 _LANE_BYTES = 256
 _ONE_BYTE = (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY)
 
@@ -100,7 +101,7 @@ class _Graph:
         for kind, value in reversed(parts.data) if self._backwards else parts.data:
             if kind in _ONE_BYTE:
                 test = _compiler.compile(_parser.SubPattern(parts.state, [(kind, value)]), flags)
-                matched = frozenset(hit.start() for hit in test.finditer(bytes(range(SEPARATOR[0]))))
+                matched = frozenset(hit.start() for hit in test.finditer(_TEXT_BYTES))
                 self.steps[node].append((matched, node := self._after()))
             elif kind is _parser.SUBPATTERN and not value[2]:
                 node = self._sequence(value[3], node, flags | value[1])

@@ -173,7 +173,7 @@ def _document_seeds(docs: DataFrame, window: int, tiers: list[int], sieve: np.nd
 
 
 def _extended_hits(document_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The `first` and `last` word of each stretch around a shared fingerprint that is long enough."""
+    """The `first` and `last` word of each long enough stretch around a shared fingerprint."""
     pairs = document_seeds.alias("doc").join(item_seeds.alias("item"), ["fingerprint", "tier"])
 
     def agreeing(side: str) -> Column:

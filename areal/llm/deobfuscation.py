@@ -68,7 +68,7 @@ def gram_counts(texts: pa.Array, kinds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Restorer:
-    """`costs[state * 32 + symbol]`, where the state is the last three symbols of the word so far."""
+    """`costs[state * 32 + symbol]`; the state is the last three symbols of the word so far."""
 
     kinds: np.ndarray
     costs: np.ndarray
@@ -128,9 +128,10 @@ class Restorer:
             source, option = np.nonzero(costs[row] != _NEVER)
             row, state, kept = row[source], state[source], option < costs.shape[1] - 1
             symbol = symbols[row, option]
-            total = total[source] + costs[row, option] + kept * self.costs[state * _SYMBOLS + symbol]
+            surprise = kept * self.costs[state * _SYMBOLS + symbol]
+            total = total[source] + costs[row, option] + surprise
             state = np.where(kept, _after(state, symbol), state)
-            # The cheapest way into each state survives, and at the end of a run the cheapest of all.
+            # The cheapest way into each state survives; at the end of a run, the cheapest of all.
             last = opens[row + 1]
             goal = row * _STATES + np.where(last, 0, state)
             order = np.argsort(goal << 22 | total, kind="stable")
@@ -190,15 +191,16 @@ def _lattice(points: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
     stretched = (points[again] == points[again + 1]) | (points[again] == points[again - 2])
     drop[again] = np.where(stretched, _DROP_STRETCHED, _DROP_DOUBLE)
 
-    open_ = drop != _NEVER
-    open_[signs] = True
-    open_[np.flatnonzero(open_)[:, None] + np.arange(1, _MEMORY + 1)] = True
-    places = np.flatnonzero(open_)
+    undecided = drop != _NEVER
+    undecided[signs] = True
+    undecided[np.flatnonzero(undecided)[:, None] + np.arange(1, _MEMORY + 1)] = True
+    places = np.flatnonzero(undecided)
     readings = np.zeros((len(places), _READINGS.shape[1] + 2), np.uint32)
     costs = np.full(readings.shape, _NEVER, np.int16)
     readings[:, 0], costs[:, 0], costs[:, -1] = points[places], 0, drop[places]
 
-    rows, letters = np.searchsorted(places, signs), _READINGS[np.searchsorted(_SIGNS, points[signs])]
+    rows = np.searchsorted(places, signs)
+    letters = _READINGS[np.searchsorted(_SIGNS, points[signs])]
     readings[rows, 1:-1], costs[rows, 1:-1] = letters, np.where(letters, _AS_LETTER, _NEVER)
     as_sign = np.where(letter[signs + 1], _SIGN_BEFORE_LETTER, _SIGN_ELSEWHERE)
     costs[rows, 0] = np.where(letter[signs], 0, as_sign)

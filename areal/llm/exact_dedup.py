@@ -124,6 +124,6 @@ def _named(symbols: DataFrame) -> DataFrame:
         }
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("symbol"))
-    key = ["bucket", "salt", "kind"]
-    names = ranked.where("turn = kind").select(*key, (F.shiftleft("bucket", 32) + rank).alias("name"))
+    key, name = ["bucket", "salt", "kind"], F.shiftleft("bucket", 32) + rank
+    names = ranked.where("turn = kind").select(*key, name.alias("name"))
     return ranked.join(names, key).select("row", "position", "last", "name")

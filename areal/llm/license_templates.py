@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A `text` that declares a `license`. A match must hold all its `marks`; list the rarest first."""
+    """A `text` that declares a `license`. A match must hold all `marks`, listed rarest first."""
 
     license: str
     text: str

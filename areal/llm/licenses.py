@@ -34,8 +34,8 @@ def find_licenses(
     Coverage is the share of a template's words that the text has in order, regardless of the case
     of A-Z, punctuation and line breaks. Where matches overlap, the one with the most aligned words
     less missing and inserted ones stays, and of equals the earlier template. They are listed by
-    `start`, in code points. Null and empty texts have none. Rows are scanned whole and on their own,
-    whatever their ids.
+    `start`, in code points. Null and empty texts have none. Rows are scanned whole and on their
+    own, whatever their ids.
     """
     shared = shared_with_tasks(docs.sparkSession, Matcher(templates, min_coverage))
 
@@ -81,7 +81,7 @@ def _anchors(text: Sequence, template: Sequence) -> Pairs:
 
 
 def _longest_rising(pairs: Pairs) -> Pairs:
-    """Patience sorting: each card goes on the leftmost pile that takes it, and remembers the last."""
+    """Patience sorting: a card goes on the leftmost pile that takes it, and points left."""
     tops, chains = [], [None]
     for pair in pairs:
         pile = bisect_left(tops, pair[1])

@@ -41,8 +41,8 @@ class Vocabulary:
 def load_vocabulary(model_file: str, alpha: float = 1.0) -> Vocabulary:
     """Read a model that has byte fallback, leaves its input as it is and splits at spaces.
 
-    A segmentation's probability follows the product of its pieces' to the power `alpha`. A BPE model
-    has ranks instead of probabilities, which are converted by Zipf's law.
+    A segmentation's probability follows the product of its pieces' to the power `alpha`. A BPE
+    model has ranks instead of probabilities, which are converted by Zipf's law.
     """
     model, probe = SentencePieceProcessor(model_file=model_file), " ﬁ  Ａ\t\U000f0000"
     ids = range(model.get_piece_size())
@@ -84,7 +84,8 @@ def _trie(surfaces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
             state = steps.setdefault(state * 256 + byte, len(steps) + _ROOT + 1)
         ends[state] = piece
     states = len(steps) + _ROOT + 1
-    moves, piece_at = np.zeros(states * 256, np.min_scalar_type(states)), np.full(states, -1, np.int32)
+    moves = np.zeros(states * 256, np.min_scalar_type(states))
+    piece_at = np.full(states, -1, np.int32)
     moves[list(steps)], piece_at[list(ends)] = list(steps.values()), list(ends.values())
     return moves, piece_at
 
@@ -92,9 +93,10 @@ def _trie(surfaces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
 class Lattice:
     """The pieces in some words, as edges with the log probability of taking each from its node.
 
-    No piece crosses words, so the lattice of a text is those of its words in a row. A node is a word
-    and the number of bytes left in it. Nodes are laid out by that number, so one backward sweep sums
-    the ways to finish all words at once. A node's edges are `first[node]` to `first[node + 1]`.
+    No piece crosses words, so the lattice of a text is those of its words in a row. A node is a
+    word and the number of bytes left in it. Nodes are laid out by that number, so one backward
+    sweep sums the ways to finish all words at once. A node's edges are `first[node]` to `first[node
+    + 1]`.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):

@@ -1,8 +1,8 @@
 """Token-combination prefixes of sets (Wang et al., "Local similarity search", 2016).
 
-Tokens are ordered from rare to frequent and fall into classes by their frequency. Class k is indexed
-by combinations of k tokens, so the rarest is indexed token by token. A frequent class is hashed into
-groups, and only tokens of one group combine, which keeps the combinations few.
+Tokens are ordered from rare to frequent and fall into classes by their frequency. Class k is
+indexed by combinations of k tokens, so the rarest is indexed token by token. A frequent class is
+hashed into groups, and only tokens of one group combine, which keeps the combinations few.
 
 If two prefixes share no combination, then each group lacks all but k - 1 of its tokens in the other
 set. Those are the tokens that a prefix *covers*, and it is extended until it covers more than a

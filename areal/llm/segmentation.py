@@ -1,9 +1,9 @@
 """Different SentencePiece segmentations of each text, sampled without replacement.
 
-Add Gumbel noise to the log probability of every segmentation, and the k highest are a sample without
-replacement. An A* search finds them without listing the rest (Maddison, Tarlow and Minka, 2014; Kool,
-van Hoof and Welling, 2019). Its priority for a set of segmentations is their highest perturbed
-score, which can be drawn from the set's total probability alone.
+Add Gumbel noise to the log probability of every segmentation, and the k highest are a sample
+without replacement. An A* search finds them without listing the rest (Maddison, Tarlow and Minka,
+2014; Kool, van Hoof and Welling, 2019). Its priority for a set of segmentations is their highest
+perturbed score, which can be drawn from the set's total probability alone.
 """
 
 import heapq
@@ -106,6 +106,7 @@ def sample_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, samples: int) ->
     rows, paths = batch.take(owners(found)), [path for search in searches for path in search.paths]
     ids = lattice.piece[np.concatenate([path.edges for path in paths])]
     id_bounds = bounds_of([len(path.edges) for path in paths])
+    spelled = vocabulary.decode(ids, id_bounds)
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
@@ -113,7 +114,7 @@ def sample_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, samples: int) ->
             "ids": lists(ids, id_bounds),
             "log_probability": [path.log_probability for path in paths],
             "log_inclusion": [chance for search in searches for chance in search.log_inclusions()],
-            "round_trip": pc.equal(vocabulary.decode(ids, id_bounds), rows["text"].cast(pa.binary())),
+            "round_trip": pc.equal(spelled, rows["text"].cast(pa.binary())),
         }
     )
 
@@ -143,7 +144,7 @@ class _Search:
         self._priority = self._gumbel(0.0)
 
     def next_prefix(self) -> np.ndarray | None:
-        """The edges with which the next best segmentation leaves all emitted ones, if any is left."""
+        """The edges with which the next best segmentation leaves all emitted ones, or None."""
         if not self.paths:
             return _NO_EDGES
         while self._agenda:

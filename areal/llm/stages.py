@@ -85,5 +85,5 @@ def reduced(
         parents = level.withColumn("parent", F.expr(f"part div {_FAN_IN}"))
         level = parents.groupBy("parent").applyInArrow(branch, schema)
     with _freeing_shuffles(rows.sparkSession):
-        roots = level.collect()
-    return np.frombuffer(roots[0].cells, kind) if roots else nothing
+        roots = [np.frombuffer(root.cells, kind) for root in level.collect()]
+    return combine(np.stack(roots or [nothing]))

@@ -68,7 +68,7 @@ ALPHANUMERIC = word_alphabet(rb"[0-9a-z\x80-\xFF]")
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: where each starts and ends in `data`, and the bounds of the texts."""
+    """The words of some texts: where each starts and ends in `data`, and each text's bounds."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -103,8 +103,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         owner, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        tails = octets[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
-        tails = mix(tails ^ mix(skipped.astype(np.uint64)))
+        masks = _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+        tails = mix((octets[starts[owner] + skipped] & masks) ^ mix(skipped.astype(np.uint64)))
         hashes[long] = mix(hashes[long] + np.add.reduceat(tails, bounds_of(further)[:-1]))
         return hashes
 

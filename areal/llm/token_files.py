@@ -5,7 +5,7 @@ The array is cut between documents into segments, which are binary values in the
 
 - `ids`: the ids end to end, little-endian and `id_bytes` wide;
 - `boundaries`: where its documents start and the last one ends (see `elias_fano`);
-- `doc_ids`, and `first_id` and `last_id`, by which a reader skips the segments that it doesn't need;
+- `doc_ids`, and `first_id` and `last_id`, by which a reader skips segments that it doesn't need;
 - `part` and `offset`: the task that wrote it, and the ids which that task had written before.
 
 The table `parts` has the `start` of each part in the whole array. It is written last.

@@ -1,8 +1,9 @@
 """Toxicity scores for texts, after their disguised words have been restored.
 
-A text is toxic through a few words among many, and labels are scarce. So the classifier first learns
-a lexicon: the words and word beginnings that toxic examples hold more often than chance allows. A
-logistic regression then turns a text's hits in the lexicon and its length into a probability.
+A text is toxic through a few words among many, and labels are scarce. So the classifier first
+learns a lexicon: the words and word beginnings that toxic examples hold more often than chance
+allows. A logistic regression then turns a text's hits in the lexicon and its length into a
+probability.
 """
 
 import math
@@ -154,7 +155,8 @@ def _examples(texts: DataFrame, labels: DataFrame, restorer: Restorer, most: int
     present = verdicts.where("toxic IN (0, 1)").join(texts, "doc_id", "semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     schema = "doc_id long, toxic int, text string, " + ", ".join(f"{s} long" for s in sketches)
-    examples, _ = stored(spread(texts).join(F.broadcast(sample), "doc_id").mapInArrow(restore, schema))
+    sampled = spread(texts).join(F.broadcast(sample), "doc_id")
+    examples, _ = stored(sampled.mapInArrow(restore, schema))
     firsts = (F.min("doc_id").over(Window.partitionBy("toxic", name)) for name in sketches)
     originals = examples.select("doc_id", F.least(*firsts).alias("first")).where("doc_id = first")
     kept = examples.join(F.broadcast(originals), "doc_id", "semi")
@@ -208,7 +210,7 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         votes = _votes(Words.of(chunk["text"], ALPHANUMERIC), chunk["toxic"].to_numpy())
         numbers, features = pd.factorize(votes.features.view(np.int64))
-        toxic, clean = (np.bincount(numbers, n).astype(np.int64) for n in (votes.toxic, votes.clean))
+        toxic, clean = (np.bincount(numbers, n).astype(int) for n in (votes.toxic, votes.clean))
         yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 
 

@@ -46,7 +46,7 @@ def judge_urls(
     bad: Column | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Per row of `pages` (`page_id`, `url`): `host`, `path`, `rule`, `verdict`, `template`, `purity`.
+    """Per `page_id` and `url` in `pages`: `host`, `path`, `rule`, `verdict`, `template`, `purity`.
 
     `rules` have a `host`, a `path` and a `verdict` of allow or block. One fits the host and its
     subdomains where the url's path starts with its own. The longest wins, then the one with the
@@ -79,7 +79,7 @@ def _part(number: int) -> Column:
 
 
 def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning `rule` and its `verdict`. Rules meet each different host once, by its suffixes."""
+    """Add the winning `rule` and its `verdict`. Rules meet each host once, by its suffixes."""
     rules = rules.select("host", "path", "verdict").dropna().distinct()
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     name = F.concat("host", "path")
@@ -103,8 +103,8 @@ def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _shape(max_depth: int) -> Column:
     """The segments of the path, with `{id}` for long hexadecimal runs and `{n}` for numbers."""
-    general = F.regexp_replace(F.regexp_replace("path", "[0-9a-fA-F-]{16,}", "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(general, "/"), "")
+    without_ids = F.regexp_replace("path", "[0-9a-fA-F-]{16,}", "{id}")
+    segments = F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "/"), "")
     folded = F.array_append(F.slice(segments, 1, max_depth), "**")
     return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
@@ -131,7 +131,7 @@ def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _merged(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add the name under which each branch goes on, which it shares with those it is `merged` with."""
+    """Add the `merged` name under which each branch goes on, alone or with others."""
     rare, judged = F.col("urls") < settings.min_urls, F.col("labelled") >= settings.min_labels
     band = F.round(F.try_divide("bad", "labelled") * (_PURITY_BANDS - 1))
     key = ["host", "template", "family"]

@@ -6,7 +6,6 @@ empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areal.llm.decontamination import contamination
 from areal.llm.exact_dedup import drop_exact_duplicates
@@ -34,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Rows without words or an id stay."""
-    return without(docs, near_duplicate_groups(docs).where(F.col("component_id") != F.col("doc_id")))
+    return without(docs, near_duplicate_groups(docs).where("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two different sampled segmentations of each text; one without ids for a null or empty text."""
+    """Two different sampled segmentations of each text; a null or empty one gets one, empty."""
     return sample_segmentations(docs, tokenizer_path(PIECE_MODEL))
 
 
@@ -61,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`. Each reads what the last wrote to the shared folder."""
     *filters, (_, last) = STAGES
     docs = load_as_stored(spark, sf_dir, "documents")
     for _, stage in filters:

@@ -38,7 +38,8 @@ def duplicate_groups(docs):
 
 def base_secrets(text):
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
+    rules.append(("hex", "[0-9a-f]+", 0, 32))
     found = [
         (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(rules)

@@ -22,11 +22,8 @@ def test_thirteen_shared_words_are_found_and_twelve_are_not(table):
     ]
     rows = keyed(contamination(table(docs), table(items, "item_id")), "doc_id")
     assert rows[1]["spans"] == [{"start": 2, "end": 15}, {"start": 16, "end": 36}]
-    assert [(rows[n]["n_hit"], rows[n]["item_ids"], rows[n]["contaminated"]) for n in (2, 3, 4)] == [
-        (0, [], False),
-        (13, [7], True),
-        (13, [7], False),
-    ]
+    found = [(rows[n]["n_hit"], rows[n]["item_ids"], rows[n]["contaminated"]) for n in (2, 3, 4)]
+    assert found == [(0, [], False), (13, [7], True), (13, [7], False)]
 
 
 @pytest.mark.parametrize("vocabulary", ["ab", "abcdefgh"])

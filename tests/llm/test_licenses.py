@@ -67,7 +67,8 @@ def test_mentions_and_shuffled_words_are_no_license(scan):
 
 
 def test_odd_rows(table, odd_docs):
-    docs = [*odd_docs, (1, odd_docs[4][1] + " All rights reserved"), (2, "All rights"), (3, "reserved")]
+    docs = [*odd_docs, (1, odd_docs[4][1] + " All rights reserved")]
+    docs += [(2, "All rights"), (3, "reserved")]
     rows = rows_of(find_licenses(table(docs).coalesce(1)))
     assert len(rows) == len(docs) and [row["doc_id"] for row in rows if row["matches"]] == [1]
     assert find_licenses(table([])).count() == 0

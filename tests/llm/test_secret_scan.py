@@ -42,7 +42,7 @@ def test_base_rules_agree_with_regular_expressions():
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)]
     found = compile_rules(BASE_RULES).scan(pa.array(texts)).to_pylist()
     assert found == [plain.base_secrets(text) for text in texts]
-    assert {secret["kind"] for secrets in found for secret in secrets} == {"assign", "access", "hex"}
+    assert {hit["kind"] for secrets in found for hit in secrets} == {"assign", "access", "hex"}
 
 
 def test_a_match_that_is_too_short_still_uses_up_its_text():

@@ -51,7 +51,8 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(library, vo
     expected = all_segmentations(library, vocabulary, "the  cat.")
     rows = sample(vocabulary, ["the  cat."], len(expected) + 5)
     assert len(rows) == len(expected) > 50
-    assert {tuple(r["ids"]): math.exp(r["log_probability"]) for r in rows} == pytest.approx(expected)
+    chances = {tuple(row["ids"]): math.exp(row["log_probability"]) for row in rows}
+    assert chances == pytest.approx(expected)
     assert {row["log_inclusion"] for row in rows} == {0}
 
 

@@ -42,7 +42,7 @@ DISGUISES = {
     "you s t u p i d writer": "you stupid writer",
     "a l-o-s-e-r.": "a loser.",
     "i . d . 1 . 0 . t": "idiot",
-    "stu.pid id​iot": "stupid idiot",
+    "stu.pid id\u200biot": "stupid idiot",
     "stuuuuupid worthlessssss iddiot": "stupid worthless idiot",
     "goooood 1itt1e letter": "good little letter",
     "see room number 101, good-book!!!": "see room number 101, good-book!",
@@ -65,10 +65,12 @@ def labels_of(spark, rows):
 
 def test_disguised_insults_and_odd_rows(spark, table, examples, odd_docs):
     copies = [(1000 + n, f"{examples[0][1]} bystander {n}", 1) for n in range(100)]
-    labelled = [*examples, *copies, (None, None, 1), (900, None, None), (5, None, 0), (5000, None, 1)]
+    odd_labels = [(None, None, 1), (900, None, None), (5, None, 0), (5000, None, 1)]
+    labelled = [*examples, *copies, *odd_labels]
     model = fit_toxicity(table([*examples, *copies, *odd_docs]), labels_of(spark, labelled))
 
-    toxic = [(1, "you are a 5tup1d l o s e r and w0rthlessss"), (2, "book " * 9000 + "1diot " * 500)]
+    toxic = [(1, "you are a 5tup1d l o s e r and w0rthlessss")]
+    toxic.append((2, "book " * 9000 + "1diot " * 500))
     docs = table([*toxic, *odd_docs, (3, "a bystander and a bystander and a bystander")])
     scores = docs.select("doc_id", toxicity(spark, model)).collect()
     assert all(0 <= score <= 1 for _, score in scores)

@@ -17,7 +17,7 @@ def rules(spark):
 def test_rules_and_odd_urls(table, rules):
     deep = "/a" * 5000
     cases = [
-        ("HTTP://WWW.Example.COM/en/1?x", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        ("HTTP://WWW.Example.COM/en/?x", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("https://m.example.com/en/#a/b", "m.example.com", "/en/", "example.com/en/", "block"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
