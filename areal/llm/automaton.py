@@ -4,7 +4,6 @@ Patterns may use literals, classes, groups, alternatives, greedy repeats and `(?
 UTF-8 bytes, and case and classes like `\\w` are those of ASCII.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -1,7 +1,10 @@
 import random
 
+import duckdb
+
+from areal.llm.__main__ import main
 from areal.llm.exact_dedup import duplicate_groups
-from areal.llm.queries import exact_duplicates
+from areal.statements import statement
 from tests.llm import plain
 from tests.support.compare import assert_same_rows, keyed
 
@@ -32,5 +35,11 @@ def test_odd_rows(table, odd_docs):
     assert duplicate_groups(table([])).count() == 0
 
 
-def test_the_corpus(spark, corpus):
-    assert_same_rows(exact_duplicates(spark, corpus.path), plain.duplicate_groups(corpus.docs))
+def test_the_corpus_from_the_command_line(spark, corpus, tmp_path):
+    main(["exact_duplicates", corpus.path, "--output", f"{tmp_path}/groups"])
+    groups = spark.read.parquet(f"{tmp_path}/groups")
+    assert_same_rows(groups, plain.duplicate_groups(corpus.docs))
+
+    documents = duckdb.read_parquet(f"{corpus.path}/documents.parquet")
+    stated = documents.query("documents", statement("exact_duplicates"))
+    assert_same_rows(groups, stated.to_arrow_table().to_pylist())
