@@ -125,7 +125,8 @@ def test_means_and_sums_are_exact_and_survive_huge_values(spark, values, mean, t
 
 
 @pytest.mark.parametrize(
-    ("values", "total"), [([1e25, 100.25, -1e25], 100.25), ([1e-13, 3e-13], 4e-13), ([0.1, 0.2], 0.3)]
+    ("values", "total"),
+    [([1e25, 100.25, -1e25], 100.25), ([1e-13, 3e-13], 4e-13), ([0.1, 0.2], 0.3)],
 )
 def test_unrounded_sums_lose_neither_tiny_values_nor_ordinary_ones(spark, values, total):
     frame = spark.createDataFrame([(value,) for value in values], "v double")
