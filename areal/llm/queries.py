@@ -14,7 +14,7 @@ from areal.llm.secret_scan import BASE_RULES, find_secrets
 from areal.llm.segmentation import sample_segmentations
 from areal.llm.token_files import read_token_files, write_token_files
 from areal.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
-from areal.llm.url_filter import judge_urls
+from areal.llm.url_filter import judge_urls, mentions
 from areal.sources.scratch import scratch_path
 from areal.sources.tables import load_as_stored, spread
 
@@ -34,6 +34,9 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# Words that make a URL suspect. They block no URL, but a template of which most URLs have one.
+SUSPECT_WORDS = "ads adult bet bets casino escort pills poker porn spam viagra xxx".split()
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, which defaults to the environment's `TOKENIZER_DIR`."""
@@ -76,7 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by a rule or else by its path template."""
     entries = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
     rules = spark.tvf.inline(F.array(*entries)).toDF("host", "path", "verdict")
-    return judge_urls(load_as_stored(spark, data_dir, "pages"), rules)
+    return judge_urls(load_as_stored(spark, data_dir, "pages"), rules, mentions(SUSPECT_WORDS))
 
 
 def sampled_segmentations(

@@ -137,6 +137,17 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: ColumnOrName = "te
     return F.arrow_udf(score, "double")(whole_text(text))
 
 
+def restored(spark: SparkSession, restorer: Restorer, text: ColumnOrName = "text") -> Column:
+    """The text as the classifier reads it, with its disguises undone; empty for null."""
+    shared = shared_with_tasks(spark, restorer)
+
+    def restore(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.restore(texts[rows]) for rows in chunk_slices(texts)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+    return F.arrow_udf(restore, "string")(whole_text(text))
+
+
 def _examples(texts: DataFrame, labels: DataFrame, restorer: Restorer, most: int) -> DataFrame:
     """The restored `text` and `toxic` of the sample, without its near copies.
 
@@ -147,9 +158,9 @@ def _examples(texts: DataFrame, labels: DataFrame, restorer: Restorer, most: int
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            restored = shared.value.restore(chunk["text"])
-            columns = {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "text": restored}
-            yield pa.record_batch(columns | dict(zip(sketches, _min_hashes(restored), strict=True)))
+            plain = shared.value.restore(chunk["text"])
+            columns = {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "text": plain}
+            yield pa.record_batch(columns | dict(zip(sketches, _min_hashes(plain), strict=True)))
 
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     present = verdicts.where("toxic IN (0, 1)").join(texts, "doc_id", "semi")

@@ -4,13 +4,15 @@ The tree is grown one path level at a time, for all hosts at once. Its nodes are
 a host may have any share of the pages.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions.columns import named_struct
+from areal.functions.text import ascii_lower
 from areal.llm.stages import stored
 from areal.operators.lookup import look_up
 
@@ -52,18 +54,19 @@ def judge_urls(
     subdomains where the url's path starts with its own. The longest wins, then the one with the
     longer host, then block. Rules with a null are ignored.
 
-    Pages that no rule fits get their template's verdict. `bad` labels the pages of which more is
-    known; where it is null, a rule's verdict is the label. A template without labels is allowed.
-    A url that is null or lacks `://` has an empty host and path. Repeated rows count each time.
+    Pages that no rule fits get their template's verdict. A page is labelled bad if `bad` holds or
+    its rule blocks it, and has no label if `bad` is null and no rule fits. A template without
+    labels is allowed. A url that is null or lacks `://` has an empty host and path. Repeated rows
+    count each time.
     """
     located = pages.select(
         "page_id",
-        F.translate(_part(1), ascii_uppercase, ascii_lowercase).alias("host"),
+        ascii_lower(_part(1)).alias("host"),
         _part(2).alias("path"),
         (F.lit(None) if bad is None else bad).cast("boolean").alias("label"),
     )
     ruled, _ = stored(_with_rule(located, rules).withColumn("shape", _shape(settings.max_depth)))
-    label = F.coalesce("label", F.col("verdict") == "block")
+    label = F.greatest("label", F.col("verdict") == "block")
     shapes = ruled.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
     )
@@ -74,6 +77,11 @@ def judge_urls(
     )
 
 
+def mentions(words: Sequence[str]) -> Column:
+    """A weak label for `judge_urls`: whether the url has one of these as a whole word."""
+    return F.col("url").rlike(f"(?i)(?<![a-z])({'|'.join(map(re.escape, words))})(?![a-z])")
+
+
 def _part(number: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", number)
 

@@ -7,7 +7,7 @@ import pytest
 
 from areal.llm.deobfuscation import Restorer, character_kinds, gram_counts
 from areal.llm.queries import fit_on_training_labels, toxicity_scores
-from areal.llm.toxicity import fit_toxicity, toxicity
+from areal.llm.toxicity import fit_toxicity, restored, toxicity
 from tests.llm import plain
 from tests.support.compare import keyed
 
@@ -75,6 +75,8 @@ def test_disguised_insults_and_odd_rows(spark, table, examples, odd_docs):
     scores = docs.select("doc_id", toxicity(spark, model)).collect()
     assert all(0 <= score <= 1 for _, score in scores)
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [1, 2]
+    texts = dict(docs.select("doc_id", restored(spark, model.restorer)).collect())
+    assert (texts[1], texts[900]) == ("you are a stupid loser and worthless", "")
 
 
 def test_held_out_labels_teach_nothing(spark, table, examples):

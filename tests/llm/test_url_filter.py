@@ -3,9 +3,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from areal.llm.queries import URL_RULES, url_verdicts
+from areal.llm.queries import SUSPECT_WORDS, URL_RULES, url_verdicts
 from areal.llm.url_filter import judge_urls
-from tests.support.compare import assert_same_rows, keyed, pick, rows_of
+from tests.support.compare import assert_same_rows, keyed
 
 
 @pytest.fixture(scope="module")
@@ -62,16 +62,19 @@ def test_labels_carry_over_to_the_other_pages_of_a_template(table, rules):
     }
 
 
-def test_the_corpus(spark, corpus):
-    expected = []
-    for page_id, url in corpus.rows("pages", "page_id", "url"):
-        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+def test_the_corpus(spark, large_corpus):
+    rows, suspects = keyed(url_verdicts(spark, large_corpus.path), "page_id"), []
+    for page_id, url in large_corpus.rows("pages", "page_id", "url"):
+        row, (host, path) = rows.pop(page_id), re.search("://([^/?#]*)([^?#]*)", url).groups()
         fitting = [
             (domain + start, verdict)
             for domain, start, verdict in URL_RULES
             if f".{host}".endswith(f".{domain}") and path.startswith(start)
         ]
         rule, verdict = max(fitting, key=lambda pair: len(pair[0]), default=(None, "allow"))
-        expected.append(dict(page_id=page_id, host=host, path=path, rule=rule, verdict=verdict))
-    rows = rows_of(url_verdicts(spark, corpus.path))
-    assert_same_rows([pick(row, *expected[0]) for row in rows], expected)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
+        if rule or set(re.findall("[a-z]+", url)).isdisjoint(SUSPECT_WORDS):
+            assert row["verdict"] == verdict
+        else:
+            suspects.append(row["verdict"])
+    assert not rows and suspects.count("block") > 0
