@@ -32,6 +32,22 @@ def sized_for_join(side: DataFrame, measured_bytes: int) -> DataFrame:
     return side.hint("merge")
 
 
+def rows_chosen(
+    rows: DataFrame, verdicts: DataFrame, key: str, is_chosen: Column, count: int
+) -> DataFrame:
+    """The heavy `rows` whose verdict `is_chosen`; there is one for each of `count` keys.
+
+    Of many verdicts, the chosen or the others may still be few enough to broadcast.
+    """
+    side, how = verdicts.where(is_chosen), "semi"
+    if count * NARROW_ROW_BYTES > _LARGEST_BROADCAST_BYTES:
+        chosen = side.count()
+        if 2 * chosen > count:
+            side, how = verdicts.where(~is_chosen), "anti"
+        count = min(chosen, count - chosen)
+    return rows.join(sized_for_join(side.select(key), count * NARROW_ROW_BYTES), key, how)
+
+
 def fanned_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows by `key` ahead of work that is heavy for their size.
 

@@ -13,7 +13,7 @@ from areal.functions import csv_text
 from areal.functions.columns import computed_once
 from areal.functions.text import header_key, number
 from areal.jobs import Outcome, side_by_side
-from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join, stamp
+from areal.operators.lookup import NARROW_ROW_BYTES, rows_chosen, sized_for_join, stamp
 from areal.operators.ordering import with_previous
 from areal.operators.records import explode_records, has_giants
 from areal.plans.incidents.rules import COLUMNS, COORDINATES, MONTH, code_list
@@ -184,14 +184,16 @@ def ingest_incidents(
         statuses = checkpoint(with_status(inspected, stored))
     else:
         statuses = with_status(inspected)
-    loaded = statuses.where(F.col("status") == "loaded")
+    is_loaded = F.col("status") == "loaded"
+    loaded = statuses.where(is_loaded)
     chosen, spread = sized_for_join(loaded, seen["files"] * NARROW_ROW_BYTES), seen.pop("spread")
 
     def replace_months(kept: DataFrame, arrived: DataFrame) -> DataFrame:
         return arrived.unionByName(kept.join(chosen, AGENCY_MONTH, "anti"))
 
     def store_rows() -> Outcome:
-        rows = incident_rows(files.join(chosen, "file_id", "semi"), code_lists, spread)
+        bodies = rows_chosen(files, statuses, "file_id", is_loaded, seen["files"])
+        rows = incident_rows(bodies, code_lists, spread)
         if seen["files"] == seen["unusable_files"]:
             return storage.keep_table(rows, path, "no file was usable")
         sharded = storage.with_shard(rows, path, "agency", shards)

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="areal-")
+        folder = _passing_folder(spark, f"file://{tempfile.gettempdir()}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -28,9 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new place for output that is needed only as long as this application runs."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/areal-{uuid.uuid4().hex}")
+    return f"{_passing_folder(spark, shared_folder(spark))}/{name}"
+
+
+def _passing_folder(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, f"{parent}/areal-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return f"{folder.path}/{name}"
+    return folder.path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from areal.operators import ordering, profiling
 from areal.operators.fuzzy import closest_names
-from areal.operators.lookup import look_up, sized_for_join
+from areal.operators.lookup import look_up, rows_chosen, sized_for_join
 from areal.operators.records import explode_records, has_giants
 from areal.operators.scaling import Scale, fit_ranges, with_scaled
+from areal.plans.parcels.features import labelled_records
+from areal.plans.parcels.ingest import SOURCE_COLUMNS, parcel_snapshot
+from areal.sources.tables import load
 from tests.support.compare import executed_plan, grouped
 from tests.support.plain_jobs import edits_between
 
@@ -71,7 +74,8 @@ def test_ties_share_a_rank_and_nulls_have_none(spark):
     assert dict(ranks.collect()) == {9.0: 1, 5.0: 2, 1.0: 4, None: None}
 
 
-def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, settings):
+@pytest.fixture
+def large_joins(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,6 +84,9 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
+
+
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, large_joins):
     rows = spark.range(90_000, numPartitions=6).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key", "hash(id)"
     )
@@ -87,6 +94,23 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, settings):
     assert "skew=true" in executed_plan(look_up(rows, lookup, "key"))
 
 
+def test_a_hot_neighborhood_and_a_hot_or_null_handle_are_split(spark, awkward_data, large_joins):
+    hot = F.expr("CASE id % 3 WHEN 0 THEN '1' WHEN 1 THEN string(id) END")
+    columns = dict.fromkeys(SOURCE_COLUMNS, F.hash("id").cast("string"))
+    columns |= {"handle": hot, "nbrhd": hot}
+    records = spark.range(90_000, numPartitions=6).withColumns(columns)
+    for job, other in ((labelled_records, "neighborhoods"), (parcel_snapshot, "parcel_shapes")):
+        assert "skew=true" in executed_plan(job(records, load(spark, awkward_data.path, other)))
+
+
+@pytest.mark.parametrize("rule", ["id < 3", "id >= 3"])
+def test_of_many_verdicts_the_fewer_kind_is_broadcast(spark, rule):
+    many = spark.range(1_000_000)
+    chosen = rows_chosen(many, many, "id", F.expr(rule), 1_000_000).agg(F.sum("id"))
+    assert "SortMergeJoin" not in executed_plan(chosen)
+    assert chosen.first() == many.where(rule).agg(F.sum("id")).first()
+
+
 @pytest.mark.parametrize(("size", "join"), [(1000, "BroadcastHashJoin"), (10**9, "SortMergeJoin")])
 def test_only_a_side_measured_as_small_is_broadcast(spark, size, join):
     assert join in executed_plan(spark.range(9).join(sized_for_join(spark.range(9), size), "id"))
