@@ -5,13 +5,14 @@
 2. The others get token-combination signatures (see `prefixes`), once per different word sequence.
 3. Texts that share a signature are candidates, and are verified on their real words.
 
-Only connections matter, so no pair within a known group is ever listed. The texts of a signature are
-first compared with its most typical one, which joins a group of any size in linear work. Only the
-texts which that leaves outside the signature's largest group are paired with the rest.
+Only connections matter, so no pair within a known group is ever listed. The texts of a signature
+are first compared with its most typical one, which joins a group of any size in linear work. Only
+the texts which that leaves outside the signature's largest group are paired with the rest.
 """
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from areal.llm.arrays import bounds_of, lists, ranges, row_sums
+from areal.llm.components import components
 from areal.llm.prefixes import PrefixScheme
 from areal.llm.stages import stored
 from areal.llm.tally import SHARD_BYTES, Tally, shard_count
 from areal.llm.texts import NON_SPACE, Words, chunks, gram_hashes, id_and_text
-from areal.operators.graph import with_component
 from areal.operators.lookup import look_up
 
 CLASS_LIMITS = (32, 4096)
@@ -64,30 +65,36 @@ def near_duplicate_groups(
     suspects = profiles.where(F.isnotnull("digest"))
     firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = look_up(suspects.select("digest", "doc_id"), firsts, "digest")
-    links = copies.where("first != doc_id").select("first", "doc_id").toDF("a", "b")
+    same = copies.where("first != doc_id").select("first", "doc_id").toDF("a", "b")
     sets, _ = stored(
         suspects.where(F.isnotnull("words"))
         .join(firsts.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
         .drop("digest")
     )
 
-    postings = outsiders = _postings(sets.withColumn("component_id", F.col("doc_id")))
+    similar, count = _links(sets, percent, shingle_words)
+    groups = components(same.unionByName(similar), count + suspects.count())
+    return profiles.join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def _links(sets: DataFrame, percent: int, width: int) -> tuple[DataFrame, int]:
+    """Enough links `a`, `b` to connect all that any links connect, and how many they are."""
+    postings = outsiders = _postings(sets.withColumn("component_id", F.col("doc_id")), percent)
+    found, count = [], 0
     while True:
         pairs = _pivot_pairs(outsiders, postings, percent)
-        found, joined = stored(_verified(pairs, sets, percent, shingle_words))
-        links = links.unionByName(found)
-        components, _ = stored(_components(suspects, links))
-        postings, _ = stored(_unsettled(_postings(sets.join(components, "doc_id"))))
+        links, added = stored(_verified(pairs, sets, percent, width))
+        found, count = [*found, links], count + added
+        groups = components(reduce(DataFrame.union, found), count)
+        postings, _ = stored(_unsettled(_postings(_with_group(sets, groups), percent)))
         outsiders = postings.where("component_id != main")
-        if not joined or not _crowded(outsiders):
+        if added < _CROWD or not _crowded(outsiders):
             break
     pairs = _other_pairs(outsiders, postings, percent)
-    found, joined = stored(_verified(pairs, sets, percent, shingle_words))
-    if joined:
-        components = _components(suspects, links.unionByName(found))
-    return profiles.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    links, added = stored(_verified(pairs, sets, percent, width))
+    return reduce(DataFrame.union, found, links), count + added
 
 
 def _shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +107,8 @@ def _shingle_sets(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
         padded = np.zeros(starts[-1], np.uint64)
         padded[ranges(starts[:-1], words.counts)] = words.hashes()
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        shingles, bounds = gram_hashes(padded, width)[ranges(starts[:-1], counts)], bounds_of(counts)
+        shingles = gram_hashes(padded, width)[ranges(starts[:-1], counts)]
+        bounds = bounds_of(counts)
         for own in np.split(shingles, bounds[1:-1]):
             own.sort()
         fresh = np.ones(len(shingles) + 1, bool)
@@ -147,37 +155,61 @@ def _profiles(texts: DataFrame, scheme: PrefixScheme, width: int, shard_bytes: i
     return tally.exchange(texts, ask, sign, from_arrow_schema(_PROFILES), least=2)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per text and signature."""
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """One row per text and signature, `strong` if it reaches far enough for a set of equal size.
+
+    The smaller set of a link is always strong at the first signature that the two share.
+    """
     figures = sets.drop("words", "signature", "reach").columns
-    return sets.select(*figures, F.inline(F.arrays_zip("signature", "reach")))
+    postings = sets.select(*figures, F.inline(F.arrays_zip("signature", "reach")))
+    strong = _is_enough(F.col("reach"), 2 * F.col("n_shingles"), percent)
+    return postings.withColumn("strong", strong)
+
+
+def _is_enough(overlap: Column, total_size: Column, percent: int) -> Column:
+    return (100 + percent) * overlap >= percent * total_size
 
 
-def _candidates(probes: DataFrame, postings: DataFrame, percent: int, wanted: Column) -> DataFrame:
+def _with_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the `component_id` found so far and, if the text is not alone in it, its `members`."""
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
+    grouped = sets.join(look_up(groups, sizes, "component_id"), "doc_id", "left")
+    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _candidates(
+    probes: DataFrame, postings: DataFrame, key: list[str], wanted: str, percent: int
+) -> DataFrame:
     """The pairs `a`, `b` with a signature at which enough of both sets is left for a link."""
     reach, total = F.least("a.reach", "b.reach"), F.col("a.n_shingles") + F.col("b.n_shingles")
     return (
         probes.alias("a")
-        .join(postings.hint("merge").alias("b"), "signature")
-        .where(wanted & ((100 + percent) * reach >= percent * total))
+        .join(postings.hint("merge").alias("b"), key)
+        .where(F.expr(wanted) & _is_enough(reach, total, percent))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .distinct()
     )
 
 
 def _pivot_pairs(outsiders: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Each signature's most typical outsider with the signature's texts of other groups."""
-    pivot = F.min(F.struct("rarity", "doc_id", "component_id", "n_shingles", "reach"))
-    pivots = outsiders.groupBy("signature").agg(pivot.alias("pivot"), F.count("*").alias("texts"))
+    """Each signature's most typical strong outsider with the signature's texts of other groups."""
+    figures = F.struct("rarity", "doc_id", "component_id", "n_shingles", "reach")
+    pivot = F.min(F.when(F.col("strong"), figures)).alias("pivot")
+    pivots = outsiders.groupBy("signature").agg(pivot, F.count("*").alias("texts"))
     pivots = pivots.where("texts > 1").select("signature", "pivot.*").hint("rebalance")
-    return _candidates(pivots, postings, percent, F.expr("a.component_id != b.component_id"))
+    return _candidates(pivots, postings, ["signature"], "a.component_id != b.component_id", percent)
 
 
 def _other_pairs(outsiders: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Every candidate that could still join two groups, once."""
-    wanted = F.expr("b.component_id = b.main OR b.component_id > a.component_id")
-    pairs = _candidates(outsiders, postings, percent, wanted)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Every candidate that could still join two groups.
+
+    Weak postings meet only strong ones, so the texts that merely share a passage never meet.
+    """
+    probes = outsiders.withColumnRenamed("strong", "probe_is_strong")
+    partners = F.explode(F.expr("IF(strong, array(true, false), array(true))"))
+    offers = postings.withColumn("probe_is_strong", partners)
+    wanted = "b.component_id = b.main OR b.component_id > a.component_id"
+    return _candidates(probes, offers, ["signature", "probe_is_strong"], wanted, percent)
 
 
 def _unsettled(postings: DataFrame) -> DataFrame:
@@ -191,8 +223,9 @@ def _unsettled(postings: DataFrame) -> DataFrame:
 
 
 def _crowded(outsiders: DataFrame) -> bool:
-    """Whether a signature has so many outsiders that another pivot is worth a pass."""
-    return not outsiders.groupBy("signature").count().where(F.col("count") > _CROWD).isEmpty()
+    """Whether a signature has so many strong outsiders that another pivot is worth a pass."""
+    crowds = outsiders.where("strong").groupBy("signature").count()
+    return not crowds.where(F.col("count") > _CROWD).isEmpty()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
@@ -218,16 +251,3 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, width: int) -> Da
         words = sets.select("doc_id", "words").toDF(side, f"{side}_words")
         pairs = pairs.join(words.hint("merge"), side)
     return pairs.mapInArrow(verify, "a long, b long")
-
-
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per different `doc_id`: its `component_id`, and how many `members` that has."""
-    ids = nodes.select(F.col("doc_id").alias("node")).distinct()
-    # Placed by their first end, the links of a pivot lie together and merge within a block.
-    connected, _ = stored(with_component(ids, links.selectExpr("a", "b", "a AS x", "a AS y")))
-    groups = connected.groupBy("component").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("members")
-    )
-    return look_up(connected, groups, "component").select(
-        F.col("node").alias("doc_id"), "component_id", "members"
-    )

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from areal.llm.components import components
 from areal.llm.jaccard import near_duplicate_groups
 from areal.llm.prefixes import PrefixScheme
 from areal.llm.queries import near_duplicates
@@ -39,6 +40,14 @@ def test_similar_sets_share_a_signature_that_reaches_far_enough(percent, limits)
         assert max(min(ours[s], theirs[s]) for s in ours.keys() & theirs.keys()) >= len(a & b)
 
 
+def test_components_of_a_scattered_chain_and_a_star_over_many_blocks(spark):
+    chain = random.Random(12).sample(range(300), 300)
+    links = [*pairwise(chain), *((700, leaf) for leaf in range(300, 700)), (801, 800), (800, 801)]
+    found = components(spark.createDataFrame(links, ["a", "b"]), len(links), links_per_block=80)
+    expected = [(n, 0 if n < 300 else 300) for n in range(701)] + [(800, 800), (801, 800)]
+    assert sorted(found.collect()) == expected
+
+
 def test_the_threshold_is_inclusive_and_links_chain(table):
     docs = [
         (4, numbered(0, 16)),
