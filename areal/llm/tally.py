@@ -12,15 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areal.llm.arrays import bounds_of, pack, run_starts, unpack
-from areal.operators.lookup import fanned_out
 
 SHARD_BYTES = 8 << 20
-MESSAGES = "bucket long, shard long, keys binary, counts binary"
+MESSAGES = "bucket int, shard int, keys binary, counts binary"
 
 _LEAST_SHARD_BYTES = 256 << 10
 
@@ -28,8 +27,13 @@ _LEAST_SHARD_BYTES = 256 << 10
 def shard_count(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
     """Enough shards to keep each near `shard_bytes`, and more if partitions would stand empty."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(size / shard_bytes), min(partitions, size // _LEAST_SHARD_BYTES))
+    return max(math.ceil(size / shard_bytes), min(_partitions(texts), size // _LEAST_SHARD_BYTES))
+
+
+def _partitions(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,8 @@ class Tally:
         counts = np.minimum(counts, np.iinfo(count_type).max).astype(count_type)
         return pa.table(
             {
-                "bucket": (keys[bounds[:-1]] >> self._shift).astype(np.int64),
-                "shard": pa.repeat(pa.scalar(shard, pa.int64()), len(bounds) - 1),
+                "bucket": (keys[bounds[:-1]] >> self._shift).astype(np.int32),
+                "shard": pa.repeat(pa.scalar(shard, pa.int32()), len(bounds) - 1),
                 "keys": pack(keys.astype(key_type), bounds),
                 "counts": pack(counts, bounds),
             }
@@ -82,13 +86,17 @@ class Tally:
         def answer(messages: pa.Table) -> pa.Table:
             return self._answers(messages, least)
 
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.shards))
-        shards = fanned_out(texts.withColumn("shard", shard), "shard").groupBy("shard")
+        # The groups are few and large, so they are dealt out in turn; hashing would pile them up.
+        def dealt(rows: DataFrame, number: str) -> GroupedData:
+            return rows.repartitionById(min(self.shards, _partitions(rows)), number).groupBy(number)
+
+        shard = F.pmod(F.hash("doc_id", "text"), F.lit(self.shards))
+        shards = dealt(texts.withColumn("shard", shard), "shard")
         sent = shards.applyInArrow(question, MESSAGES)
         if known is not None:
             sent = sent.unionByName(known)
-        answers = sent.groupBy("bucket").applyInArrow(answer, MESSAGES)
-        return shards.cogroup(answers.groupBy("shard")).applyInArrow(use, schema)
+        answers = dealt(sent, "bucket").applyInArrow(answer, MESSAGES)
+        return shards.cogroup(dealt(answers, "shard")).applyInArrow(use, schema)
 
     def totals(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
         """The total of each key, or zero where none came back."""
