@@ -9,8 +9,13 @@ from areal.operators.tiles import Tiles, cell_size
 
 
 def distinct_shapes(shapes: DataFrame, label: str) -> DataFrame:
-    """Each different `rings` once, with its smallest `label`, so no point meets many copies."""
-    return fanned_out(shapes.groupBy("rings").agg(F.min(label).alias(label)), label)
+    """Each different `rings` once, under the least of its labels, so no point meets many copies.
+
+    Shapes are told apart by 128 bits of hash, so that only those and the labels are grouped.
+    """
+    digest = (F.xxhash64(F.lit(salt), "rings", F.transform("rings", F.size)) for salt in (1, 2))
+    firsts = shapes.groupBy(*digest).agg(F.min(label).alias(label))
+    return fanned_out(shapes.select("rings", label), label).join(firsts, label, "semi")
 
 
 def with_containing_shape(points: DataFrame, shapes: Tiles, label: str) -> DataFrame:

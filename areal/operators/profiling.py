@@ -43,11 +43,15 @@ def quantiles(value: ColumnOrName, fractions: Sequence[float]) -> Column:
     return F.percentile_approx(value, list(fractions), _QUANTILE_ACCURACY)
 
 
-def null_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: `column_name`, `row_count`, `null_count` and `null_pct`."""
+def null_rates(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> DataFrame:
+    """Per column: `column_name`, `row_count`, `null_count` and `null_pct`.
+
+    If a column of `copies` is named, each row stands for that many.
+    """
+    weight = F.col(copies) if copies else F.lit(1)
     counts = rows.agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.isnull(name)).alias(name) for name in columns),
+        F.zeroifnull(F.sum(weight)).alias("row_count"),
+        *(F.zeroifnull(F.sum(F.when(F.isnull(name), weight))).alias(name) for name in columns),
     )
     return counts.unpivot("row_count", list(columns), "column_name", "null_count").select(
         "column_name",

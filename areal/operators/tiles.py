@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.operators.lookup import sized_for_join
+from areal.operators.lookup import fanned_out, sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
 CELL = ["level", "cell_x", "cell_y"]
 
 # A shape gets about one more column of cells for every so many vertices.
 _VERTICES_PER_COLUMN = 64
+_MOST_VERTICES_IN_ONE_TASK = 8192
 _BYTES_PER_EDGE = 48
 _BYTES_PER_TILE = 160
 
@@ -46,30 +47,49 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
 
     Each level in use costs the other side of a join one probe per row. `smallest_cell` keeps a
     few specks from adding levels of their own.
+
+    A very detailed shape would hold up its task. It passes through as one dot that carries it
+    `uncut`, and a second job, needed only if there is such a shape, deals its bands out.
     """
-    carried = [name for name in shapes.columns if name != "rings"]
-    pieces = (
-        shapes.withColumn("box", geometry.bounds("rings"))
-        .withColumn("level", _level(smallest_cell))
-        .withColumn("size", cell_size())
+    placed = shapes.withColumn("box", geometry.bounds("rings"))
+    placed = placed.withColumn("level", _level(smallest_cell))
+    is_giant = geometry.vertex_count("rings") > _MOST_VERTICES_IN_ONE_TASK
+    dot = F.array(F.array_repeat(F.col("rings")[0][0], 2))
+    deferred = {
+        "uncut": F.when(is_giant, F.col("rings")),
+        "rings": F.when(is_giant, dot).otherwise(F.col("rings")),
+    }
+    size_bytes = F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE)
+    rows, measured = measured_checkpoint(
+        _tiles(placed.withColumns(deferred)),
+        levels=F.collect_set("level"),
+        size_bytes=F.zeroifnull(size_bytes),
+        giants=F.count("uncut"),
     )
-    for axis in "xy":
-        pieces = _cut(pieces, axis)
+    tiles = rows.where(F.isnull("uncut")).drop("uncut")
+    if measured["giants"]:
+        giants = rows.where(F.isnotnull("uncut")).withColumnRenamed("uncut", "rings")
+        more, added = measured_checkpoint(
+            _tiles(giants.select(*placed.columns), spread=True), size_bytes=size_bytes
+        )
+        tiles = tiles.unionByName(more)
+        measured["size_bytes"] += added["size_bytes"]
+    return Tiles(tiles, sorted(measured["levels"]), measured["size_bytes"])
+
+
+def _tiles(shapes: DataFrame, spread: bool = False) -> DataFrame:
+    pieces = _cut(_cut(shapes.withColumn("size", cell_size()), "x", spread), "y")
     # Whether a spot is inside is decided by the edges straight above it; the others can go.
     overhead = F.expr("""
         filter(edges, e -> greatest(e.y1, e.y2) >= cell_y * size
             AND greatest(e.x1, e.x2) >= cell_x * size
             AND least(e.x1, e.x2) < (cell_x + 1) * size)""")
-    tiles = pieces.withColumn("edges", geometry.edges("rings"))
-    rows, measured = measured_checkpoint(
-        tiles.select(*carried, "box", *CELL, overhead.alias("edges")),
-        levels=F.collect_set("level"),
-        size_bytes=F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE),
+    return pieces.withColumn("edges", geometry.edges("rings")).select(
+        *shapes.drop("rings", "level").columns, *CELL, overhead.alias("edges")
     )
-    return Tiles(rows, sorted(measured["levels"]), measured["size_bytes"] or 0)
 
 
-def trimmed_rings(rings: str, axis: str, low: str, high: str) -> Column:
+def _trimmed_rings(rings: str, axis: str, low: str, high: str) -> Column:
     """Fewer vertices that give the same shape wherever `axis` lies from `low` to `high`.
 
     A run of vertices beyond one bound shrinks to its two ends. The shortcut stays beyond that
@@ -97,7 +117,7 @@ def _level(smallest_cell: float) -> Column:
     return F.round(F.log(wanted) / math.log(4)).cast("int")
 
 
-def _cut(pieces: DataFrame, axis: str) -> DataFrame:
+def _cut(pieces: DataFrame, axis: str, spread: bool = False) -> DataFrame:
     """One piece per strip of cells along `axis`.
 
     Cutting into bands of strips first spares a long shape from being read once per strip.
@@ -109,13 +129,14 @@ def _cut(pieces: DataFrame, axis: str) -> DataFrame:
             "last": F.floor(geometry.highest("rings", axis) / F.col("size")),
         }
     ).withColumn("step", F.expr("greatest(16L, ceil(sqrt(last - first)))"))
-    bands = spans.withColumn("band", F.expr("explode(sequence(first, last, step))")).withColumn(
+    bands = spans.withColumn("band", F.expr("explode(sequence(first, last, step))"))
+    bands = (fanned_out(bands, "box", "band") if spread else bands).withColumn(
         "rings",
         F.when(F.expr("last - first < step"), F.col("rings")).otherwise(
-            trimmed_rings("rings", axis, "band * size", "(band + step) * size")
+            _trimmed_rings("rings", axis, "band * size", "(band + step) * size")
         ),
     )
     strips = bands.withColumn(cell, F.expr("explode(sequence(band, least(band + step - 1, last)))"))
     return strips.withColumn(
-        "rings", trimmed_rings("rings", axis, f"{cell} * size", f"({cell} + 1) * size")
+        "rings", _trimmed_rings("rings", axis, f"{cell} * size", f"({cell} + 1) * size")
     )

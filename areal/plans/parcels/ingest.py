@@ -91,6 +91,12 @@ def load_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcel_snapshot(land_records, load_spread(spark, data_dir, "parcel_shapes"))
 
 
+def load_records_and_centroids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two halves of the snapshot, for jobs that can count without pairing them off."""
+    records = clean_records(load(spark, data_dir, "land_records"))
+    return records, parcel_centroids(load_spread(spark, data_dir, "parcel_shapes"))
+
+
 def parcel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned land records, each with the longitude and latitude of its parcel's centroid."""
     land_records = load_as_stored(spark, data_dir, "land_records")

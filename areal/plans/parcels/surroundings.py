@@ -16,7 +16,7 @@ from areal.operators.tiles import cut_into_tiles
 from areal.plans.geography.region import SMALLEST_CELL_DEGREES
 from areal.plans.incidents.places import incident_spots
 from areal.plans.parcels.features import neighborhood_codes, positive
-from areal.plans.parcels.ingest import load_parcels
+from areal.plans.parcels.ingest import load_parcels, load_records_and_centroids
 from areal.plans.transit.access import stop_points
 from areal.plans.transit.feeds import STOPS, load_current
 from areal.sources.scratch import checkpoint
@@ -35,22 +35,25 @@ def _located_in_metres(parcels: DataFrame, *columns: str) -> DataFrame:
     return checkpoint(convert_points(located, DEGREES, UTM_METRES))
 
 
-def flood_exposure(parcels: DataFrame, flood_zones: DataFrame) -> DataFrame:
-    """Per neighborhood code, the parcels in a special flood hazard area and their value."""
+def flood_exposure(records: DataFrame, centroids: DataFrame, flood_zones: DataFrame) -> DataFrame:
+    """Per neighborhood code, the parcels in a special flood hazard area and their value.
+
+    A record counts once for each centroid of its parcel, and once if it has none.
+    """
     hazards = distinct_shapes(flood_zones.where(F.col("sfha_tf") == "T"), "fld_ar_id")
     tiles = cut_into_tiles(hazards, SMALLEST_CELL_DEGREES)
-    spots = (
-        _as_points(parcels)
-        .groupBy("neighborhood", "x", "y")
-        .agg(F.count("*").alias("parcels"), exact_sum(positive("assessed_value")).alias("value"))
-    )
+    spots = _as_points(centroids).groupBy("parcel_id", "x", "y").count()
     tested = with_containing_shape(spots, tiles, "fld_ar_id")
-    count, exposed = F.col("parcels"), F.isnotnull("fld_ar_id")
-    return tested.groupBy("neighborhood").agg(
-        F.sum(count).alias("parcel_count"),
-        F.sum(F.when(F.isnotnull("x"), count).otherwise(0)).alias("located_count"),
-        F.sum(F.when(exposed, count).otherwise(0)).alias("exposed_count"),
-        F.zeroifnull(exact_sum(F.when(exposed, F.col("value")))).alias("exposed_assessed_value"),
+    shapes = tested.groupBy("parcel_id").agg(
+        F.sum("count").alias("located"),
+        F.sum(F.when(F.isnotnull("fld_ar_id"), F.col("count"))).alias("exposed"),
+    )
+    parcels, value = look_up(records, shapes, "parcel_id"), positive("assessed_value")
+    return parcels.groupBy("neighborhood").agg(
+        F.sum(F.coalesce("located", F.lit(1))).alias("parcel_count"),
+        F.zeroifnull(F.sum("located")).alias("located_count"),
+        F.zeroifnull(F.sum("exposed")).alias("exposed_count"),
+        F.zeroifnull(exact_sum(value * F.col("exposed"))).alias("exposed_assessed_value"),
     )
 
 
@@ -99,7 +102,8 @@ def crime_gradient(parcels: DataFrame, incidents: DataFrame, neighborhoods: Data
 
 def parcel_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels and assessed value in special flood hazard areas, per neighborhood code."""
-    return flood_exposure(load_parcels(spark, data_dir), load(spark, data_dir, "flood_zones"))
+    records, centroids = load_records_and_centroids(spark, data_dir)
+    return flood_exposure(records, centroids, load(spark, data_dir, "flood_zones"))
 
 
 def parcel_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

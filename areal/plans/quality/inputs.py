@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from areal.functions.columns import ColumnOrName, as_column
 from areal.functions.text import ascii_lower, cleaned, trimmed
 from areal.jobs import Outcome
+from areal.operators.lookup import look_up
 from areal.operators.profiling import labelled, null_rates, repeated_keys
 from areal.plans.geography.neighborhoods import is_residential, spellings
-from areal.plans.incidents.rules import COLUMNS, code_list
-from areal.plans.parcels.ingest import load_parcels
+from areal.plans.incidents.rules import COLUMNS, COORDINATES, code_list
+from areal.plans.parcels.ingest import load_records_and_centroids
 from areal.plans.transit.feeds import STOPS, load_current
 from areal.sources.tables import load
 
@@ -58,10 +59,15 @@ def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in each column of the incidents, parcels and stops."""
-    parcels = load_parcels(spark, data_dir)
+    records, centroids = load_records_and_centroids(spark, data_dir)
+    # A record is in the snapshot once per shape. It is weighted instead of being repeated.
+    shapes = centroids.groupBy("parcel_id").agg(
+        F.count("*").alias("copies"), *(F.max(name).alias(name) for name in COORDINATES)
+    )
+    parcels = look_up(records, shapes, "parcel_id").fillna({"copies": 1})
     profiles = {
         "incidents": null_rates(load(spark, data_dir, "incidents"), COLUMNS),
-        "parcels": null_rates(parcels, parcels.columns),
+        "parcels": null_rates(parcels, [*records.columns, *COORDINATES], "copies"),
         "stops": null_rates(load_current(spark, data_dir, STOPS), STOPS.required),
     }
     return labelled("dataset", profiles)

@@ -119,8 +119,8 @@ def test_tract_profile(result, data):
     floods = geometry.overlaps(in_metres, plain.shapes_in_metres(data, "flood_zones"), 1)
     for geoid in shapes:
         crimes, lots = incidents.get(geoid, []), parcels.get(geoid, [])
-        survey = census.get(geoid, {})
-        people, area = survey.get("population"), geometry.area(in_metres[geoid])
+        estimates = census.get(geoid, {})
+        people, area = estimates.get("population"), geometry.area(in_metres[geoid])
         expected.append(
             (
                 geoid,
@@ -130,7 +130,7 @@ def test_tract_profile(result, data):
                 mean(map(is_vacant, lots)),
                 mean(lot["assessed_value"] for lot in lots if (lot["assessed_value"] or 0) > 0),
                 people,
-                survey.get("median_income"),
+                estimates.get("median_income"),
                 1000 * len(crimes) / people if people else None,
                 sum(floods[pair] for pair in floods if pair[0] == geoid) / area if area else None,
             )
