@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.functions.columns import ColumnOrName
@@ -168,8 +168,9 @@ def _examples(texts: DataFrame, labels: DataFrame, restorer: Restorer, most: int
     schema = "doc_id long, toxic int, text string, " + ", ".join(f"{s} long" for s in sketches)
     sampled = spread(texts).join(F.broadcast(sample), "doc_id")
     examples, _ = stored(sampled.mapInArrow(restore, schema))
-    firsts = (F.min("doc_id").over(Window.partitionBy("toxic", name)) for name in sketches)
-    originals = examples.select("doc_id", F.least(*firsts).alias("first")).where("doc_id = first")
+    marks = examples.select("doc_id", "toxic", F.posexplode(F.array(*sketches)))
+    firsts = marks.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _SKETCHES)
     kept = examples.join(F.broadcast(originals), "doc_id", "semi")
     return fanned_out(kept, "doc_id").select("toxic", "text")
 
