@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from areal.llm.arrays import row_sums
 from areal.llm.maxent import CONTEXTS, OWN_SLOTS, SLOTS, UNKNOWN_SLOT, MaxEnt, Tokens
-from areal.llm.stages import reduced, shared_with_tasks, stored
+from areal.llm.stages import prefer_small_batches, reduced, shared_with_tasks, stored
 from areal.llm.tally import MESSAGES, SHARD_BYTES, Tally, shard_count
 from areal.llm.texts import chunks, id_and_text
 from areal.sources.tables import spread
@@ -43,6 +43,7 @@ def fit_language_model(
     not the counts, therefore depend a little on how the table is split. Words are told apart by
     64-bit hashes. Repeated rows count each time. Without rows, every word is unknown.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = spread(id_and_text(docs))
     counts = texts.select("text").mapInArrow(_count_words, "word long, ending int, count long")
     vocabulary, _ = stored(counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))

@@ -1,6 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell words with its pieces."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ _ROOT = 1
 class Vocabulary:
     """Per id: its bytes, log weight and whether it is one character; and a trie of the pieces.
 
-    `moves[state * 256 + byte]` is the next state, 0 where no piece goes on. `piece_at[state]` is
-    the piece that ends there, or -1.
+    Each state after the root is reached by one of the `steps`, a `state * 256 + byte`.
+    `piece_at[state]` is the piece that ends there, or -1.
     """
 
     surfaces: pa.Array
@@ -26,9 +27,17 @@ class Vocabulary:
     is_character: np.ndarray
     byte_ids: np.ndarray
     unknown_id: int
-    moves: np.ndarray
+    steps: np.ndarray
     piece_at: np.ndarray
 
+    @cached_property
+    def moves(self) -> np.ndarray:
+        """The state after any step, 0 where no piece goes on. It is large, so built where used."""
+        states = len(self.piece_at)
+        moves = np.zeros(states * 256, np.min_scalar_type(states))
+        moves[self.steps] = np.arange(_ROOT + 1, states)
+        return moves
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes that each row of ids spells, without the space that encoding puts first."""
         data, offsets = unpack(self.surfaces.take(ids))
@@ -56,7 +65,7 @@ def load_vocabulary(model_file: str, alpha: float = 1.0) -> Vocabulary:
 
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
     surfaces = {n: names[n].encode() for n in ordinary}
-    moves, piece_at = _trie(surfaces)
+    steps, piece_at = _trie(surfaces)
     surfaces |= {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
     surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
 
@@ -71,7 +80,7 @@ def load_vocabulary(model_file: str, alpha: float = 1.0) -> Vocabulary:
         np.array([len(name) == 1 for name in names]),
         byte_ids,
         model.unk_id(),
-        moves,
+        steps,
         piece_at,
     )
 
@@ -83,11 +92,9 @@ def _trie(surfaces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         for byte in surface:
             state = steps.setdefault(state * 256 + byte, len(steps) + _ROOT + 1)
         ends[state] = piece
-    states = len(steps) + _ROOT + 1
-    moves = np.zeros(states * 256, np.min_scalar_type(states))
-    piece_at = np.full(states, -1, np.int32)
-    moves[list(steps)], piece_at[list(ends)] = list(steps.values()), list(ends.values())
-    return moves, piece_at
+    piece_at = np.full(len(steps) + _ROOT + 1, -1, np.int32)
+    piece_at[list(ends)] = list(ends.values())
+    return np.array(list(steps)), piece_at
 
 
 class Lattice:

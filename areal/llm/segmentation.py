@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from areal.functions.columns import ColumnOrName, as_column
 from areal.llm.arrays import GOLDEN, bounds_of, lists, mix, owners, pack, ranges
 from areal.llm.pieces import SPACE, Lattice, Vocabulary, load_vocabulary
-from areal.llm.stages import shared_with_tasks
+from areal.llm.stages import prefer_small_batches, shared_with_tasks
 from areal.llm.texts import chunks, id_and_text, joined
 from areal.sources.tables import spread
 
 _SAMPLES = """doc_id long, sample int, ids array<int>, log_probability double,
     log_inclusion double, round_trip boolean"""
+# The lattice and the walks take about a hundred bytes per byte of text.
+_LATTICE_TEXT_BYTES = 256 << 10
 _NO_EDGES = np.empty(0, np.int64)
 
 
@@ -45,10 +47,11 @@ def sample_segmentations(
     draws depend only on `seed` and `doc_id`, null included, so repeated rows, repeated tasks and
     other partitionings give the same samples.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = shared_with_tasks(docs.sparkSession, load_vocabulary(model_file, alpha))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _LATTICE_TEXT_BYTES):
             yield sample_batch(chunk, shared.value, samples)
 
     seeded = spread(id_and_text(docs)).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))

@@ -11,11 +11,11 @@ from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areal.llm.arrays import unpack
 from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
 from areal.sources.scratch import counted_table
 
-_FAN_IN = 8
+_FAN_IN = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +34,15 @@ def shared_with_tasks(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has a batch size of its own.
+
+    A batch is held outside the JVM's heap and again in the worker, which needs only a chunk of it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free an action's shuffles when it ends, not at some later garbage collection."""
@@ -75,8 +84,8 @@ def reduced(
         yield pa.record_batch({"part": [part], "cells": [summarise(batches).tobytes()]})
 
     def branch(group: pa.Table) -> pa.Table:
-        cells, _ = unpack(group.sort_by("part")["cells"], kind)
-        total = combine(cells.reshape(len(group), -1))
+        cells = (group["cells"][row].as_buffer() for row in np.argsort(group["part"]))
+        total = combine(np.stack([np.frombuffer(part, kind) for part in cells]))
         return pa.table({"part": [group["part"][0].as_py() // _FAN_IN], "cells": [total.tobytes()]})
 
     level, count = rows.mapInArrow(leaf, schema), rows.rdd.getNumPartitions()

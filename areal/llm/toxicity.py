@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from areal.functions.columns import ColumnOrName
 from areal.llm.arrays import mix, owners, row_sums
 from areal.llm.deobfuscation import GRAMS, Restorer, character_kinds, gram_counts
-from areal.llm.stages import reduced, shared_with_tasks, stored
+from areal.llm.stages import prefer_small_batches, reduced, shared_with_tasks, stored
 from areal.llm.texts import (
     ALPHANUMERIC,
     Words,
@@ -41,6 +41,7 @@ _TOXIC_PURITY = 0.9
 _TOXIC_LOG_ODDS = -8.0
 _MOST_VOTES = 6
 _SKETCHES = 3
+_DECODED_BYTES = 384 << 10
 _RIDGE = 0.1
 
 
@@ -74,6 +75,7 @@ class _Votes:
 
 def fit_restorer(docs: DataFrame) -> Restorer:
     """The decoder with a character language model of all texts in `docs`. It needs no labels."""
+    prefer_small_batches(docs.sparkSession)
     kinds = docs.sparkSession.sparkContext.broadcast(character_kinds())
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -130,7 +132,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: ColumnOrName = "te
 
     def score(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
-        for rows in chunk_slices(texts):
+        for rows in chunk_slices(texts, _DECODED_BYTES):
             scores[rows] = shared.value.scores(texts[rows])
         return pa.array(scores)
 
@@ -142,7 +144,7 @@ def restored(spark: SparkSession, restorer: Restorer, text: ColumnOrName = "text
     shared = shared_with_tasks(spark, restorer)
 
     def restore(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.restore(texts[rows]) for rows in chunk_slices(texts)]
+        parts = [shared.value.restore(texts[rows]) for rows in chunk_slices(texts, _DECODED_BYTES)]
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     return F.arrow_udf(restore, "string")(whole_text(text))
@@ -157,7 +159,7 @@ def _examples(texts: DataFrame, labels: DataFrame, restorer: Restorer, most: int
     sketches = [f"sketch{number}" for number in range(_SKETCHES)]
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _DECODED_BYTES):
             plain = shared.value.restore(chunk["text"])
             columns = {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "text": plain}
             yield pa.record_batch(columns | dict(zip(sketches, _min_hashes(plain), strict=True)))
