@@ -12,6 +12,7 @@ The table `parts` has the `start` of each part in the whole array. It is written
 """
 
 from collections.abc import Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,8 @@ _PARTS = "part long, start long"
 _SPACES_ALIKE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 256
+_DIVIDER = b" \x7f "
 
 
 def write_token_files(
@@ -148,8 +150,9 @@ class Encoder:
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self._kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._end_id, self._by_word, self._known = end_id, by_word, {}
+        self._divider = np.frombuffer(self._ask(_DIVIDER), self._kind)
         probe = b" One, two\nthree\t 4 "
-        if by_word and self._ask([probe])[0] != b"".join(self._ask(probe.split())):
+        if by_word and self._ask(probe) != b"".join(map(self._ask, probe.split())):
             raise ValueError("this tokenizer does not encode words on their own")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +164,7 @@ class Encoder:
             ids, bounds = unpack(answers.take(distinct.indices), self._kind)
             bounds = bounds[words.bounds]
         else:
-            answers = self._ask(texts.cast(pa.binary()).to_pylist())
+            answers = [self._ask(text) for text in texts.cast(pa.binary()).to_pylist()]
             ids, bounds = unpack(pa.array(answers, pa.large_binary()), self._kind)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
@@ -169,16 +172,24 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         answers = list(map(self._known.get, words))
         missing = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(missing, self._ask([words[at] for at in missing]), strict=True):
-            answers[place] = answer
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = answer
+        for places in batched(missing, _WORDS_PER_CALL):
+            asked = [words[place] for place in places]
+            for place, word, answer in zip(places, asked, self._ask_together(asked), strict=True):
+                answers[place] = answer
+                if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                    self._known[word] = answer
         return answers
 
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
-        answers = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            answers += [np.array(encoding.ids, self._kind).tobytes() for encoding in encodings]
-        return answers
+    def _ask_together(self, words: list[bytes]) -> list[bytes]:
+        """One call for many words is cheaper. It counts only if no word has the divider's id."""
+        answer = self._ask(_DIVIDER.join(words))
+        cuts = np.flatnonzero(np.isin(np.frombuffer(answer, self._kind), self._divider))
+        if len(self._divider) != 1 or len(cuts) != len(words) - 1:
+            return list(map(self._ask, words))
+        width = self._kind.itemsize
+        cuts = [-width, *(width * cuts).tolist(), len(answer)]
+        return [answer[start + width : end] for start, end in pairwise(cuts)]
+
+    def _ask(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, self._kind).tobytes()

@@ -28,6 +28,7 @@ def test_any_value_is_read_from_a_code_of_near_minimal_size(count, largest_gap):
 def test_odd_rows_come_back_in_order(spark, table, odd_docs, tmp_path, settings, name, by_word):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = [*odd_docs, *((n, f"Text number {n}, it's DONE.\x85Next") for n in range(60, 0, -1))]
+    docs.append((70, "a delete sign \x7f between and\x7f in words"))
     write_token_files(table(docs), str(tmp_path), tokenizer_path(name), 1, by_word, 200)
     rows = sorted(rows_of(read_token_files(spark, str(tmp_path))), key=lambda row: row["start"])
 
