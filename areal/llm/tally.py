@@ -25,9 +25,10 @@ _LEAST_SHARD_BYTES = 256 << 10
 
 
 def shard_count(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
-    """Enough shards to keep each near `shard_bytes`, and more if partitions would stand empty."""
+    """Enough shards to keep each within about `shard_bytes`, and as many for every partition."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    return max(math.ceil(size / shard_bytes), min(_partitions(texts), size // _LEAST_SHARD_BYTES))
+    partitions = min(_partitions(texts), math.ceil(size / _LEAST_SHARD_BYTES))
+    return partitions * math.ceil(size / shard_bytes / partitions)
 
 
 def _partitions(rows: DataFrame) -> int:
