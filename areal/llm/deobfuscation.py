@@ -114,9 +114,12 @@ class Restorer:
     ) -> np.ndarray:
         """The best option at each place. Runs of adjacent places are decoded side by side.
 
-        A run of more than 256 places is decoded in pieces of that length.
+        All paths meet at a gap that has no other reading, so a run ends there at no loss. Only a
+        run of more than 256 places without such a gap is decoded in pieces of that length.
         """
-        lengths = np.diff(run_starts(places - np.arange(len(places))), append=len(places))
+        is_gap = (symbols[:, 0] == 0) & (costs[:, 1] == _NEVER) & (costs[:, -1] == _NEVER)
+        runs = places - np.arange(len(places)) + bounds_of(is_gap)[:-1]
+        lengths = np.diff(run_starts(runs), append=len(places))
         opens = np.append(ranges(0, lengths) % _LONGEST_LATTICE == 0, True)
         row = np.flatnonzero(opens[:-1])
         state = total = np.zeros(len(row), np.int64)

@@ -56,7 +56,8 @@ def test_disguises_are_undone_and_plain_text_is_left(restore):
 
 
 def test_a_text_that_is_ambiguous_throughout_is_decoded_to_its_end(restore):
-    assert restore("1d10t " * 5000)[0].count("idiot") > 4800
+    assert restore("1d10t " * 5000) == ["idiot " * 5000]
+    assert restore(f"stu{'u' * 200}pid " * 20) == ["stupid " * 20]
 
 
 def labels_of(spark, rows):
