@@ -5,9 +5,10 @@
 2. The others get token-combination signatures (see `prefixes`), once per different word sequence.
 3. Texts that share a signature are candidates, and are verified on their real words.
 
-Only connections matter, so no pair within a known group is ever listed. The texts of a signature
-are first compared with its most typical one, which joins a group of any size in linear work. Only
-the texts which that leaves outside the signature's largest group are paired with the rest.
+For groups only connections matter, so no pair within a known one is listed. The texts of a
+signature are first compared with its most typical one, which joins a group of any size in linear
+work. Only the texts which that leaves outside the signature's largest group are paired with the
+rest. `similar_pairs` lists the links themselves instead.
 """
 
 import hashlib
@@ -61,22 +62,54 @@ def near_duplicate_groups(
     with nothing and has a null component. `class_limits` and `shard_bytes` affect only the speed.
     """
     scheme = PrefixScheme(percent, class_limits)
-    profiles, _ = stored(_profiles(id_and_text(docs), scheme, shingle_words, shard_bytes))
+    profiles, copies, sets = _different_texts(docs, scheme, shingle_words, shard_bytes)
+    same = copies.where("first != doc_id").select("first", "doc_id").toDF("a", "b")
+    similar, count = _links(sets, percent, shingle_words)
+    suspects = profiles.where(F.isnotnull("digest")).count()
+    groups = components(same.unionByName(similar), count + suspects)
+    return profiles.join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def similar_pairs(
+    docs: DataFrame,
+    percent: int = 75,
+    shingle_words: int = 5,
+    class_limits: tuple[int, ...] = CLASS_LIMITS,
+    shard_bytes: int = SHARD_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_groups` between different texts, and who has those texts.
+
+    The smallest id with a sequence of words represents it. Returns the links between
+    representatives, `a` < `b` with their `similarity`, and each other `doc_id` with its
+    `representative`. An id with several texts links by its most similar one. Repeated rows count
+    once; null ids and texts without words appear in neither table.
+
+    Texts that all resemble each other have links by the square of their number. Where the groups
+    are enough, `near_duplicate_groups` finds them in linear work.
+    """
+    scheme = PrefixScheme(percent, class_limits)
+    _, copies, sets = _different_texts(docs, scheme, shingle_words, shard_bytes)
+    candidates = _block_pairs(_postings(sets, percent), percent)
+    links = _measured(candidates, sets, percent, shingle_words)
+    members = copies.where("first != doc_id").selectExpr("doc_id", "first AS representative")
+    return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), members.distinct()
+
+
+def _different_texts(
+    docs: DataFrame, scheme: PrefixScheme, width: int, shard_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All profiles; the `first` id with the words of each that may link; those ids' profiles."""
+    profiles, _ = stored(_profiles(id_and_text(docs), scheme, width, shard_bytes))
     suspects = profiles.where(F.isnotnull("digest"))
     firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = look_up(suspects.select("digest", "doc_id"), firsts, "digest")
-    same = copies.where("first != doc_id").select("first", "doc_id").toDF("a", "b")
     sets, _ = stored(
         suspects.where(F.isnotnull("words"))
         .join(firsts.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
         .drop("digest")
     )
-
-    similar, count = _links(sets, percent, shingle_words)
-    groups = components(same.unionByName(similar), count + suspects.count())
-    return profiles.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return profiles, look_up(suspects.select("digest", "doc_id"), firsts, "digest"), sets
 
 
 def _links(sets: DataFrame, percent: int, width: int) -> tuple[DataFrame, int]:
@@ -212,6 +245,19 @@ def _other_pairs(outsiders: DataFrame, postings: DataFrame, percent: int) -> Dat
     return _candidates(probes, offers, ["signature", "probe_is_strong"], wanted, percent)
 
 
+def _block_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Every candidate, `a` < `b`. A crowded signature's probes are salted into small blocks."""
+    blocks = F.ceil(F.count_if("strong") / _CROWD).cast("int").alias("blocks")
+    crowds = postings.groupBy("signature").agg(blocks, F.count("*").alias("texts"))
+    crowds = crowds.where("texts > 1 AND blocks > 0").hint("rebalance")
+    shared, _ = stored(postings.hint("merge").join(crowds, "signature"))
+    probes = shared.where("strong").withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
+    offers = shared.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    wanted = "a.doc_id != b.doc_id AND (a.n_shingles, a.doc_id) < (b.n_shingles, b.doc_id)"
+    pairs = _candidates(probes, offers, ["signature", "block"], wanted, percent)
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
 def _unsettled(postings: DataFrame) -> DataFrame:
     """The postings of the signatures that span several groups, of which `main` is the largest."""
     mains = postings.groupBy("signature").agg(
@@ -229,7 +275,11 @@ def _crowded(outsiders: DataFrame) -> bool:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs that link, judged on their words and not on hashes."""
+    return _measured(pairs, sets, percent, width).select("a", "b")
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs that link and their `similarity`, judged on their words and not on hashes."""
 
     def shingles(sequence: bytes) -> set[tuple[bytes, ...]]:
         words = sequence.split(b" ")
@@ -238,16 +288,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, width: int) -> Da
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
-            linked = []
+            sizes = []
             for a_words, b_words in zip(batch["a_words"], batch["b_words"], strict=True):
                 if a_words != current:
                     current, left = a_words, shingles(a_words.as_py())
                 right = shingles(b_words.as_py())
-                shared = len(left & right)
-                linked.append(100 * shared >= percent * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                sizes.append((len(left & right), len(left) + len(right)))
+            shared, total = np.array(sizes, np.int64).reshape(-1, 2).T
+            links = {"a": batch["a"], "b": batch["b"], "similarity": shared / (total - shared)}
+            yield pa.record_batch(links).filter(100 * shared >= percent * (total - shared))
 
     for side in "ba":
         words = sets.select("doc_id", "words").toDF(side, f"{side}_words")
         pairs = pairs.join(words.hint("merge"), side)
-    return pairs.mapInArrow(verify, "a long, b long")
+    return pairs.mapInArrow(verify, "a long, b long, similarity double")

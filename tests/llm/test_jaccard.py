@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from areal.llm.components import components
-from areal.llm.jaccard import near_duplicate_groups
+from areal.llm.jaccard import near_duplicate_groups, similar_pairs
 from areal.llm.prefixes import PrefixScheme
 from areal.llm.queries import near_duplicates
 from tests.llm import plain
@@ -94,5 +94,24 @@ def test_odd_rows(table, odd_docs):
     assert_same_rows(near_duplicate_groups(table(docs)), plain.near_duplicate_groups(docs))
 
 
+def test_every_link_between_different_texts_is_listed(table, odd_docs):
+    docs = [(n, numbered(n // 30, 40 + n % 30)) for n in range(600)]
+    docs += [(1000 + n, f"{numbered(100, 116)} own{n}") for n in range(300)]
+    docs += [*odd_docs, (700, docs[7][1].upper()), (701, "One id  with"), (None, docs[0][1])]
+    docs.append((702, odd_docs[4][1] + " and more"))
+    texts = {(key, tuple(plain.words(text))) for key, text in docs if key is not None}
+    first = {words: key for key, words in sorted(texts, reverse=True) if words}
+    sets = sorted((key, plain.shingles(" ".join(words))) for words, key in first.items())
+    every_pair = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
+
+    links, members = similar_pairs(table(docs), class_limits=(4, 400))
+    assert sorted(links.collect()) == sorted(link for link in every_pair if link[2] >= 0.75)
+    assert sorted(members.collect()) == [(700, 7), (907, 701)]
+
+
+def test_an_empty_table_has_no_links(table):
+    assert [found.count() for found in similar_pairs(table([]))] == [0, 0]
+
+
 def test_the_corpus(spark, corpus):
     assert_same_rows(near_duplicates(spark, corpus.path), plain.near_duplicate_groups(corpus.docs))
