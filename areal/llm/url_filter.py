@@ -87,26 +87,27 @@ def _part(number: int) -> Column:
 
 
 def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning `rule` and its `verdict`. Rules meet each host once, by its suffixes."""
-    rules = rules.select("host", "path", "verdict").dropna().distinct()
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    name = F.concat("host", "path")
-    entry = named_struct(
-        length=F.length(name), host=F.length("host"), verdict="verdict", path="path", rule=name
-    )
-    suffixes = F.array(*(F.substring_index("host", ".", -n - 1) for n in range(deepest)))
-    per_host = (
-        pages.select("host")
-        .distinct()
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-        .join(rules.select(F.col("host").alias("suffix"), entry.alias("entry")), "suffix")
-        .groupBy("host")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    winner = F.array_max(F.filter("entries", lambda rule: F.startswith("path", rule["path"])))
-    return look_up(pages, per_host, "host").select(
-        *pages.columns, winner["rule"].alias("rule"), winner["verdict"].alias("verdict")
-    )
+    """Add the winning `rule` and its `verdict`.
+
+    Each different host and beginning of a path is cut to the lengths that the host's rules have,
+    and looked up by equality. So the work per page does not grow with the rules of its host.
+    """
+    rules = rules.select("host", "path", "verdict").dropna().toDF("suffix", "prefix", "verdict")
+    length, name = F.length("prefix"), F.concat("suffix", "prefix")
+    deepest, longest = rules.agg(F.max(F.size(F.split("suffix", r"\."))), F.max(length)).first()
+    suffixes = F.array(*(F.substring_index("host", ".", -n - 1) for n in range(deepest or 1)))
+    headed = pages.withColumn("head", F.substring("path", 1, longest or 0))
+    heads = headed.select("host", "head").distinct()
+    heads = heads.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+
+    lengths = rules.select("suffix", length.alias("length")).distinct().hint("rebalance")
+    probes = heads.join(lengths, "suffix").where(F.col("length") <= F.length("head"))
+    probes = probes.withColumn("prefix", F.left("head", "length"))
+    fitting = probes.join(rules.distinct().hint("rebalance"), ["suffix", "prefix"])
+    rank = named_struct(size=F.length(name), host=F.length("suffix"), verdict="verdict", rule=name)
+    winners = fitting.groupBy("host", "head").agg(F.max(rank).alias("winner"))
+    ruled = look_up(headed, winners, ["host", "head"])
+    return ruled.select(*pages.columns, "winner.rule", "winner.verdict")
 
 
 def _shape(max_depth: int) -> Column:

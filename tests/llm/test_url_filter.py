@@ -38,6 +38,25 @@ def test_rules_and_odd_urls(table, rules):
     assert judge_urls(table([], "page_id", "url"), rules).count() == 0
 
 
+def test_one_host_with_very_many_rules_and_with_none(spark, table, rules):
+    listed = spark.range(200_000).select(
+        F.lit("example.org").alias("host"),
+        F.format_string("/watch/%d", "id").alias("path"),
+        F.when(F.col("id") % 2 == 0, "allow").otherwise("block").alias("verdict"),
+    )
+    numbers = range(1, 400_000, 399)
+    pages = table([(n, f"http://m.example.org/watch/{n}/x") for n in numbers], "page_id", "url")
+    longest = {n: n if n < 200_000 else n // 10 for n in numbers}
+    expected = [
+        (n, f"example.org/watch/{rule}", "block" if rule % 2 else "allow")
+        for n, rule in longest.items()
+    ]
+    found = judge_urls(pages, listed).select("page_id", "rule", "verdict")
+    assert sorted(found.collect()) == expected
+    unruled = judge_urls(pages, rules.limit(0)).groupBy("rule", "verdict").count()
+    assert unruled.collect() == [(None, "allow", len(numbers))]
+
+
 def test_labels_carry_over_to_the_other_pages_of_a_template(table, rules):
     names, pages = [f"{a}{b}x" for a in "klmn" for b in "pqrst"], []
     for section, label in (("tag", "bad"), ("search", "bad"), ("news", "good"), ("new", "")):
