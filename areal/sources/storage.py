@@ -134,12 +134,13 @@ def _is_applied(spark: SparkSession, path: str, change_id: str) -> bool:
 def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Append those of the distinct `rows` that the table lacks; return the folders they touch.
 
-    No stored file is rewritten, and appending the same rows again adds nothing.
+    No stored file is rewritten, and appending the same rows again adds nothing. The table gains
+    folders with every call, so only the touched ones are listed. Their values must be integers.
     """
     spark, missing = rows.sparkSession, rows
-    touched = _in_partitions(rows.select(*partition_by).distinct().collect())
+    touched = rows.select(*partition_by).distinct().collect()
     if has_table(spark, path):
-        stored = _read(spark, path, rows.schema).where(touched)
+        stored = _read_folders(spark, path, rows.schema, touched)
         same_row = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
         missing = rows.join(stored, same_row, "anti")
     # A plain append would also commit what a crashed one left behind; a folder of its own does not.
@@ -147,7 +148,7 @@ def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> D
     writer = marked.write.partitionBy(*partition_by, "append")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     _note_schema(rows, path)
-    return _read(spark, path, rows.schema).where(touched)
+    return _read_folders(spark, path, rows.schema, touched)
 
 
 def publish_edition(rows: DataFrame, path: str, edition: int) -> Outcome:
@@ -198,6 +199,20 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def _read_folders(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[Row]
+) -> DataFrame:
+    """The rows of these numbered partitions. A filter would have Spark list all others first."""
+    folders = (
+        path + "".join(f"/{name}={number:d}" for name, number in partition.asDict().items())
+        for partition in partitions
+    )
+    if not (present := [folder for folder in folders if files.exists(spark, folder)]):
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).select(*schema.names)
+
+
 def _in_partitions(partitions: Sequence[Row]) -> Column:
     """A filter on partition columns, so that only those folders are read."""
     if not partitions:

@@ -94,6 +94,18 @@ def test_appending_known_rows_adds_nothing(spark, path):
     assert touched.count() == 2 and storage.read_table(spark, path).count() == 3
 
 
+def test_appending_lists_only_the_touched_folders(spark, path):
+    storage.append_missing(counts(spark, (1, 5), (2, 7)), path, ["month"])
+    # A made-up folder level, at which any listing of the whole table fails.
+    misplaced = Path(path, "month=2", "misplaced=1")
+    misplaced.mkdir()
+    (misplaced / "rows.parquet").write_bytes(b"no Parquet")
+    touched = storage.append_missing(counts(spark, (1, 6), (-3, 1)), path, ["month"])
+    assert sorted(touched.collect()) == [(-3, 1), (1, 5), (1, 6)]
+    assert storage.append_missing(counts(spark, (4, 1)), path, ["month"]).collect() == [(4, 1)]
+    assert storage.append_missing(counts(spark), path, ["month"]).isEmpty()
+
+
 def test_readers_get_the_last_complete_edition(spark, path):
     assert storage.read_latest_edition(spark, path) is None
     for edition in (9, 10):
