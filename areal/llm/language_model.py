@@ -1,7 +1,7 @@
 """Training the maximum-entropy language model on a whole corpus, and scoring texts with it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -11,22 +11,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areal.llm.arrays import row_sums
-from areal.llm.maxent import CONTEXTS, OWN_SLOTS, SLOTS, UNKNOWN_SLOT, MaxEnt, Tokens
-from areal.llm.stages import prefer_small_batches, reduced, shared_with_tasks, stored
+from areal.llm.arrays import bounds_of, pack, row_sums, unpack
+from areal.llm.maxent import CONTEXTS, Classes, MaxEnt, Numbered, Tokens
+from areal.llm.stages import (
+    prefer_small_batches,
+    reduced,
+    shared_with_tasks,
+    stored,
+    stored_meanwhile,
+)
 from areal.llm.tally import MESSAGES, SHARD_BYTES, Tally, shard_count
-from areal.llm.texts import chunks, id_and_text
+from areal.llm.texts import chunk_slices, chunks, id_and_text
 from areal.sources.tables import spread
 
 SMOOTHING = 0.1
 
 _CHUNKS_PER_COUNT = 32
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `count` of every training `word`, their sum, and a network of fixed size (13 MB)."""
+    """The `count` and `number` of every training `word`, the sum of the counts, and the network.
+
+    The network has 17 MB of weights, and an entry for each pair of ending and count that occurs.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
@@ -46,24 +57,22 @@ def fit_language_model(
     prefer_small_batches(docs.sparkSession)
     texts = spread(id_and_text(docs))
     counts = texts.select("text").mapInArrow(_count_words, "word long, ending int, count long")
-    vocabulary, _ = stored(counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-
-    mass, tokens = np.zeros(SLOTS), 0
-    shares = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(OWN_SLOTS).collect()
-    for ending, count, words in shares:
-        own = [row["count"] for row in common if row.ending == ending]
-        mass[ending] = count - sum(own) + SMOOTHING * (words - len(own))
-        tokens += count
-    mass[: len(common)] = [row["count"] + SMOOTHING for row in common]
-    mass[UNKNOWN_SLOT] += SMOOTHING
-
-    hashes = np.array([row.word for row in common], np.int64).view(np.uint64)
-    network = MaxEnt.untrained(hashes, mass, contexts)
-    for step in range(steps):
-        portion = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
-        change = _mean_change(portion, network, rate / math.sqrt(step + 1))
-        network = replace(network, weights=network.weights + change)
+    vocabulary, classes = _numbered_words(counts)
+    tokens = int(np.diff(classes.bounds).astype(np.int64) @ classes.counts)
+    kind = _number_type(classes)
+
+    def packed(part: Numbered) -> pa.Table:
+        return pa.table({"numbers": pack(part.numbers.astype(kind), part.bounds)})
+
+    schema = "doc_id long, numbers binary"
+    numbered = _map_numbered(texts, vocabulary, tokens, packed, schema, SHARD_BYTES)
+    network, turn = MaxEnt.untrained(classes, contexts), F.pmod(F.xxhash64("doc_id"), F.lit(steps))
+    with stored_meanwhile(numbered) as table:
+        coded = spread(table).coalesce(max(texts.rdd.getNumPartitions(), 1))
+        for step in range(steps):
+            portion = coded.where(turn == step).select("numbers")
+            change = _mean_change(portion, network, rate / math.sqrt(step + 1))
+            network = replace(network, weights=network.weights + change)
     return LanguageModel(vocabulary, tokens, network)
 
 
@@ -74,31 +83,71 @@ def score_texts(model: LanguageModel, docs: DataFrame, shard_bytes: int = SHARD_
     or blank text is just the end. `score` is the model's, and `base_score` that of the smoothed
     unigram counts. Every row is scored on its own, whatever its id.
     """
-    texts = id_and_text(docs)
-    tally = Tally(max(shard_count(texts, shard_bytes), model.train_tokens // shard_bytes))
     shared = shared_with_tasks(docs.sparkSession, model.network)
 
+    def score(part: Numbered) -> pa.Table:
+        return _scores(shared.value, part)
+
+    texts = id_and_text(docs)
+    return _map_numbered(texts, model.vocabulary, model.train_tokens, score, _SCORES, shard_bytes)
+
+
+def _numbered_words(counts: DataFrame) -> tuple[DataFrame, Classes]:
+    """Sum the counts and number the words from 1, so that those that end alike share classes."""
+    words = counts.groupBy("word").agg(F.min("ending"), F.sum("count")).toDF(*counts.columns)
+    words = words.orderBy("ending", "count", "word")
+    words, _ = stored(words.withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    runs = words.groupBy(part.alias("part"), "ending", "count").agg(F.count("*").alias("words"))
+    runs = runs.toArrow().sort_by([(name, "ascending") for name in ("part", "ending", "count")])
+    parts, endings, totals, sizes = (column.to_numpy() for column in runs.columns)
+
+    firsts = F.lit(1 + bounds_of(np.bincount(parts, sizes).astype(np.int64)))
+    number = F.get(firsts, part) + F.col("place") % (1 << _ROW_BITS)
+    vocabulary = words.withColumn("number", number).drop("place")
+    return vocabulary, Classes.of(sizes, endings, totals, SMOOTHING)
+
+
+def _number_type(classes: Classes) -> np.dtype:
+    return np.min_scalar_type(int(classes.bounds[-1]))
+
+
+def _map_numbered(
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    train_tokens: int,
+    use: Callable[[Numbered], pa.Table],
+    schema: str,
+    shard_bytes: int,
+) -> DataFrame:
+    """Per text: its `doc_id` and what `use` makes of its numbered tokens."""
+    tally = Tally(max(shard_count(texts, shard_bytes), train_tokens // shard_bytes))
+
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["word"].to_numpy().view(np.uint64)
             order = np.argsort(keys)
-            counts = batch["count"].to_numpy()[order]
-            yield from tally.messages(None, keys[order], counts).to_batches()
+            numbers = batch["number"].to_numpy()[order]
+            yield from tally.messages(None, keys[order], numbers).to_batches()
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         hashes = [Tokens.of(chunk["text"]).hashes for chunk in chunks(rows.to_batches())]
         keys = np.sort(pd.unique(np.concatenate(hashes)))
         return keys, np.zeros(len(keys), np.int64)
 
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
         parts = [Tokens.of(chunk["text"]) for chunk in chunks(rows.to_batches())]
-        counts = tally.totals(answers, np.concatenate([part.hashes for part in parts]))
-        counts = np.split(counts, np.cumsum([len(part.hashes) for part in parts])[:-1])
-        scores = (_scores(shared.value, *part) for part in zip(parts, counts, strict=True))
-        return pa.concat_tables(scores).add_column(0, "doc_id", rows["doc_id"])
+        numbers = tally.totals(answers, np.concatenate([part.hashes for part in parts]))
+        numbers = np.split(numbers, np.cumsum([len(part.hashes) for part in parts])[:-1])
+        results = (
+            use(Numbered(own, part.endings, part.bounds))
+            for part, own in zip(parts, numbers, strict=True)
+        )
+        return pa.concat_tables(results).add_column(0, "doc_id", rows["doc_id"])
 
-    known = model.vocabulary.select("word", "count").mapInArrow(offer, MESSAGES)
-    return tally.exchange(texts, ask, score, _SCORES, known=known)
+    # A word is offered once and questions add nothing, so its total is its number.
+    known = vocabulary.select("word", "number").mapInArrow(offer, MESSAGES)
+    return tally.exchange(texts, ask, apply, schema, known=known)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,19 +160,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts)
 
 
-def _mean_change(texts: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
+def _mean_change(coded: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
     """What the tasks' descents add to the weights, averaged by the tokens behind each."""
-    shared = shared_with_tasks(texts.sparkSession, network)
+    shared = shared_with_tasks(coded.sparkSession, network)
 
     # A change travels in half precision, followed by the log of its number of tokens.
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         start, size = shared.value, 1
-        weights, seen = start.weights.copy(), np.zeros(len(start.weights), np.int64)
-        for chunk in chunks(batches):
-            tokens = Tokens.of(chunk["text"])
-            start.descend(weights, seen, tokens, rate)
-            size += len(tokens.hashes)
-        return np.append((weights - start.weights).astype(np.float16), np.float16(math.log(size)))
+        state = start.weights.astype(np.complex64)
+        for batch in batches:
+            for rows in chunk_slices(batch["numbers"]):
+                numbers, bounds = unpack(batch["numbers"][rows], _number_type(start.classes))
+                endings = start.classes.endings[start.classes.runs(numbers)]
+                start.descend(state, Numbered(numbers, endings, bounds), rate)
+                size += len(numbers)
+        change = (state.real - start.weights).astype(np.float16)
+        return np.append(change, np.float16(math.log(size)))
 
     def average(changes: np.ndarray) -> np.ndarray:
         sizes = np.exp(changes[:, -1].astype(np.float32))
@@ -131,19 +183,19 @@ def _mean_change(texts: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
         mean[-1] = np.log(sizes.sum())
         return mean.astype(np.float16)
 
-    change = reduced(texts, descend, average)
+    change = reduced(coded, descend, average)
     shared.destroy()
     return change[:-1].reshape(network.weights.shape)
 
 
-def _scores(network: MaxEnt, tokens: Tokens, counts: np.ndarray) -> pa.Table:
-    mass = counts + SMOOTHING
-    logs = network.log_probabilities(tokens, counts > 0, mass)
+def _scores(network: MaxEnt, tokens: Numbered) -> pa.Table:
+    counts = network.classes.counts[network.classes.runs(tokens.numbers)]
+    shares = (counts + SMOOTHING) / network.classes.mass[-1]
     return pa.table(
         {
             "n_tokens": np.diff(tokens.bounds),
             "n_known": row_sums(counts > 0, tokens.bounds),
-            "base_score": row_sums(np.log10(mass / network.mass.sum()), tokens.bounds),
-            "score": row_sums(logs, tokens.bounds) / math.log(10),
+            "base_score": row_sums(np.log10(shares), tokens.bounds),
+            "score": row_sums(network.log_probabilities(tokens), tokens.bounds) / math.log(10),
         }
     )

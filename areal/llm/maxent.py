@@ -1,40 +1,33 @@
 """A hashed maximum-entropy model of the next word, with a class-factored softmax, in numpy.
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+The vocabulary is one class. Each class is halved by its counts, until every word is alone in one:
 
-The commonest words have a slot each. All others share slots by their last bytes, and divide a slot
-in proportion to their counts. So the model has a fixed size and still sums to one over a vocabulary
-of any size. Each softmax adds one hashed row of weights per context to the unigram odds; without
-training the model is the unigram model.
+    P(word | history) = the product of P(half | class, history) over the classes that hold the word
+
+So the model sums to one over a vocabulary of any size, and any two words are parted by a choice
+that depends on the history. A choice adds one weight per feature, hashed from the feature and the
+class, to the unigram odds; without training the model is the unigram model.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from areal.llm.arrays import ranges
+from areal.llm.arrays import GOLDEN, bounds_of, mix, ranges
 from areal.llm.texts import NON_SPACE, Words
 
-WIDTH = 32
-SLOTS = WIDTH * WIDTH
-OWN_SLOTS = SLOTS // 2
-UNKNOWN_SLOT = SLOTS - 1
-
 # How far back the words of each feature lie: a bigram, a trigram, and a bigram that skips a word.
 CONTEXTS = ((1,), (1, 2), (2,))
 
-# Rows per context: the first prime at which the features of single words don't collide.
-_ROWS = 33_827
+_WEIGHT_BITS = 22
 _BATCH = 4096
-_ENDING_BYTES = 2
-_LEAST_LOG = -30
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words of some texts and an end after each: their hashes, shared slots and bounds."""
+    """The words of some texts and an end after each: their hashes, last two bytes and bounds."""
 
     hashes: np.ndarray
     endings: np.ndarray
@@ -43,92 +36,137 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         words = Words.of(texts, NON_SPACE)
-        tails = np.minimum(words.ends - words.starts, _ENDING_BYTES)
-        endings = words.hash_bytes(words.ends - tails, tails).astype(np.uint16)
-        endings = np.insert(endings % (SLOTS - OWN_SLOTS), words.bounds[1:], 0)
+        endings = words.data[words.ends - 2].astype(np.int32) << 8 | words.data[words.ends - 1]
         return cls(
             np.insert(words.hashes(), words.bounds[1:], 0),
-            OWN_SLOTS + endings.astype(np.int32),
+            np.insert(endings, words.bounds[1:], 0),
             words.bounds + np.arange(len(words.bounds)),
         )
 
 
 @dataclass(frozen=True)
-class MaxEnt:
-    """`common` are the hashes of the words with slots of their own; `mass` is each slot's count."""
+class Classes:
+    """The nested classes of numbered words, each a range of numbers. Unknown words are number 0.
 
-    common: np.ndarray
+    Neighbors with the same ending and count form a run, and only the runs are held: their `bounds`,
+    `endings` and `counts`, and the smoothed `mass` of all words before each bound.
+    """
+
+    bounds: np.ndarray
+    endings: np.ndarray
+    counts: np.ndarray
     mass: np.ndarray
+
+    @classmethod
+    def of(
+        cls, words: np.ndarray, endings: np.ndarray, counts: np.ndarray, smoothing: float
+    ) -> "Classes":
+        """From the number of `words` in each run, and their ending and count."""
+        words, endings, counts = np.append(1, words), np.insert(endings, 0, 0), np.append(0, counts)
+        mass = bounds_of(words * counts) + smoothing * bounds_of(words)
+        return cls(bounds_of(words).astype(np.float64), endings, counts, mass)
+
+    def runs(self, numbers: np.ndarray) -> np.ndarray:
+        """The run of each word."""
+        distinct, codes = np.unique(numbers, return_inverse=True)
+        return (np.searchsorted(self.bounds, distinct, "right") - 1)[codes]
+
+    def choices(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level, for the tokens whose word is not yet alone in its class.
+
+        Their indices, an odd hash of the class, the unigram log odds of its upper half, and whether
+        the word lies in that half.
+        """
+        tokens, within = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
+        low, high = self.bounds[:1], self.bounds[-1:]
+        while (divided := (high - low > 1) & (np.bincount(within, minlength=len(low)) > 0)).any():
+            if not (going := divided.take(within)).all():
+                going = np.flatnonzero(going)
+                tokens, numbers, within = (part.take(going) for part in (tokens, numbers, within))
+            within, low, high = bounds_of(divided).take(within), low[divided], high[divided]
+
+            before, after = (np.interp(edge, self.bounds, self.mass) for edge in (low, high))
+            middle = np.interp((before + after) / 2, self.mass, self.bounds)
+            middle = np.rint(middle).clip(low + 1, high - 1)
+            between = np.interp(middle, self.bounds, self.mass)
+            prior = np.log((after - between) / (between - before)).astype(np.float32)
+            upper = numbers >= middle.astype(numbers.dtype).take(within)
+            # No two classes are halved at the same number.
+            names = mix(middle.astype(np.uint64)) | 1
+            yield tokens, names.take(within), prior.take(within), upper
+
+            within = 2 * within + upper
+            low, high = (np.column_stack(pair).ravel() for pair in ((low, middle), (middle, high)))
+
+
+@dataclass(frozen=True)
+class Numbered:
+    """Tokens with the number that each word has in the `Classes`, in place of its hash."""
+
+    numbers: np.ndarray
+    endings: np.ndarray
+    bounds: np.ndarray
+
+
+@dataclass(frozen=True)
+class MaxEnt:
+    """Each context is a feature of whole words.
+
+    A context of one word also has that word's ending as a feature, which says something even where
+    the word is rare or unknown.
+    """
+
+    classes: Classes
     contexts: tuple[tuple[int, ...], ...]
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, common: np.ndarray, mass: np.ndarray, contexts=CONTEXTS) -> "MaxEnt":
-        return cls(common, mass, contexts, np.zeros((len(contexts) * _ROWS, WIDTH), np.float32))
-
-    def slots(self, tokens: Tokens) -> np.ndarray:
-        """The slot of each token."""
-        own = pd.Index(self.common).get_indexer(tokens.hashes)
-        return np.where(own >= 0, own, tokens.endings)
-
-    def log_probabilities(self, tokens: Tokens, known: np.ndarray, mass: np.ndarray) -> np.ndarray:
-        """The natural log for each token, given its smoothed count. Unknown words are one word."""
-        slots = self.slots(tokens)
-        targets = np.where(known, slots, UNKNOWN_SLOT)
-        logs = np.log(mass / self.mass[targets])
-        for batch, rows, prior, outcome in self._decisions(slots, targets, tokens.bounds):
-            odds, total = _odds(self.weights, rows, prior)
-            logs[batch] += np.log(odds[np.arange(len(odds)), outcome] / total)
+    def untrained(cls, classes: Classes, contexts=CONTEXTS) -> "MaxEnt":
+        return cls(classes, contexts, np.zeros(1 << _WEIGHT_BITS, np.float32))
+
+    def log_probabilities(self, tokens: Numbered) -> np.ndarray:
+        """The natural log for each token. Unknown words are one word."""
+        logs = np.zeros(len(tokens.numbers))
+        for batch, cells, prior, upper in self._decisions(tokens):
+            against = (prior + self.weights.take(cells).sum(axis=0)) * (1 - 2 * upper.view(np.int8))
+            logs[batch] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
         return logs
 
-    def descend(self, weights: np.ndarray, seen: np.ndarray, tokens: Tokens, rate: float) -> None:
-        """Update `weights` by one pass of gradient descent, touching only the rows in each batch.
+    def descend(self, state: np.ndarray, tokens: Numbered, rate: float) -> None:
+        """Update `state` by one pass of gradient descent, touching only the cells in each batch.
 
-        A row's step shrinks with the times it was `seen`, and is damped by the times it occurs in
-        the batch, so that the summed gradient of a frequent feature cannot overshoot.
+        A cell's real part is a weight and its imaginary part the times that it was seen, so that
+        one read fetches both. The step shrinks with those times, and is damped by the times in the
+        batch, so that the summed gradient of a frequent feature cannot overshoot.
         """
-        slots = self.slots(tokens)
-        # Seen as complex numbers, two weights are updated at once.
-        pairs, within = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, rows, prior, outcome in self._decisions(slots, slots, tokens.bounds):
-            gradient, total = _odds(weights, rows, prior)
-            gradient /= -total[:, None]
-            gradient[np.arange(len(gradient)), outcome] += 1
-            for active in rows:
-                before = seen[active]
-                np.add.at(seen, active, 1)
-                now = seen[active]
-                step = 1 / (np.sqrt(now + 16) / rate + len(rows) / 8 * (now - before))
-                change = (gradient * step.astype(np.float32)[:, None]).view(np.complex64)
-                np.add.at(pairs, (active[:, None] * len(within) + within).ravel(), change.ravel())
-
-    def _decisions(self, slots: np.ndarray, targets: np.ndarray, bounds: np.ndarray):
-        """For each batch and each of its two softmaxes: the rows, the log prior and the outcome."""
-        table = self.mass.reshape(WIDTH, WIDTH) + np.finfo(np.float32).tiny
-        class_prior, slot_priors = (
-            np.log(mass / mass.sum(axis=-1, keepdims=True)).clip(_LEAST_LOG).astype(np.float32)
-            for mass in (table.sum(axis=1), table)
-        )
-        position = ranges(0, np.diff(bounds))
-        features = np.zeros((len(self.contexts), len(slots)), np.int64)
-        for feature, distances in zip(features, self.contexts, strict=True):
+        for _, cells, prior, upper in self._decisions(tokens):
+            before = state.take(cells)
+            gradient = upper - (1 + np.tanh((prior + before.real.sum(axis=0)) / 2)) / 2
+            np.add.at(state, cells.ravel(), np.complex64(1j))
+            seen = state.take(cells).imag
+            inertia = np.sqrt(seen + 16) / rate + len(cells) / 4 * (seen - before.imag)
+            np.add.at(state.real, cells.ravel(), (gradient / inertia).ravel())
+
+    def _features(self, tokens: Numbered) -> np.ndarray:
+        """A row of 64-bit hashes per feature."""
+        sources = [(tokens.numbers, distances) for distances in self.contexts]
+        sources += [(tokens.endings, single) for single in self.contexts if len(single) == 1]
+        position = ranges(0, np.diff(tokens.bounds))
+        features = np.empty((len(sources), len(position)), np.uint64)
+        for row, (values, distances) in enumerate(sources):
+            features[row] = row + 1
             for distance in distances:
-                earlier = np.where(position >= distance, np.roll(slots, distance), SLOTS)
-                feature[:] = (feature * (SLOTS + 1) + earlier * (WIDTH + 1)) % _ROWS
-        offsets = _ROWS * np.arange(len(features))[:, None]
-        for start in range(0, len(slots), _BATCH):
-            batch = slice(start, start + _BATCH)
-            group, member = np.divmod(targets[batch], WIDTH)
-            yield batch, features[:, batch] + offsets, class_prior, group
-            rows = (features[:, batch] + 1 + group) % _ROWS + offsets
-            yield batch, rows, slot_priors.take(group, axis=0), member
-
-
-def _odds(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms of a softmax, and their sums."""
-    logits = weights.take(rows[0], axis=0)
-    logits += prior
-    for more in rows[1:]:
-        logits += weights.take(more, axis=0)
-    odds = np.exp(logits.clip(_LEAST_LOG, -_LEAST_LOG, out=logits), out=logits)
-    return odds, np.einsum("ij->i", odds)
+                earlier = (np.roll(values, distance).astype(np.uint64) + 1) * (position >= distance)
+                features[row] = mix(features[row] * GOLDEN + earlier)
+        return features
+
+    def _decisions(self, tokens: Numbered) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch of choices: the tokens, their cells, the prior and the outcome."""
+        features = self._features(tokens)
+        for level in self.classes.choices(tokens.numbers):
+            for start in range(0, len(level[0]), _BATCH):
+                batch, names, prior, upper = (part[start : start + _BATCH] for part in level)
+                cells = features.take(batch, axis=1)
+                cells *= names
+                cells >>= 64 - _WEIGHT_BITS
+                yield batch, cells.view(np.int64), prior, upper

@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areal.operators.lookup import NARROW_ROW_BYTES, sized_for_join
-from areal.sources.scratch import counted_table
+from areal.sources.files import OwnFolder
+from areal.sources.scratch import counted_table, shared_folder
 
 _FAN_IN = 4
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,6 +62,19 @@ def stored(frame: DataFrame) -> tuple[DataFrame, int]:
         return counted_table(frame)
 
 
+@contextmanager
+def stored_meanwhile(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute `frame` into a table in a new folder, which is removed when the block ends."""
+    spark = frame.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/areal-{uuid.uuid4().hex}")
+    try:
+        with _freeing_shuffles(spark):
+            frame.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `rejected`; null counts as one id."""
     ids, count = stored(rejected.select("doc_id"))
@@ -94,5 +109,6 @@ def reduced(
         parents = level.withColumn("parent", F.expr(f"part div {_FAN_IN}"))
         level = parents.groupBy("parent").applyInArrow(branch, schema)
     with _freeing_shuffles(rows.sparkSession):
-        roots = [np.frombuffer(root.cells, kind) for root in level.collect()]
+        # The setting is read when a frame is made, so the collected one is made here.
+        roots = [np.frombuffer(root.cells, kind) for root in level.select("cells").collect()]
     return combine(np.stack(roots or [nothing]))

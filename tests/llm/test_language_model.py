@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from areal.llm.language_model import SMOOTHING, fit_language_model, score_texts
-from areal.llm.maxent import Tokens
+from areal.llm.language_model import fit_language_model, score_texts
+from areal.llm.maxent import Numbered, Tokens
 from areal.llm.queries import language_model_scores
 from tests.llm import plain
 from tests.support.compare import assert_same_rows, keyed, rows_of
@@ -32,13 +32,25 @@ def test_skip_and_bigram_features_are_learned(table, patterned):
     assert rows[0]["base_score"] == pytest.approx(rows[2]["base_score"])
 
 
+def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_outcome(table):
+    common = [" ".join(f"w{n}" for n in range(700))] * 60
+    rare = ["lemon melon", "bacon onion", "baron w1 salon", "heron w1 lagoon"] * 40
+    model = fit_language_model(table(list(enumerate(common + rare))))
+    texts = ["lemon melon", "lemon onion", "bacon melon"]
+    texts += ["baron w2 salon", "baron w2 lagoon", "heron w2 salon"]
+    rows = keyed(score_texts(model, table(list(enumerate(texts)))), "doc_id")
+    for seen, swapped in ((0, 1), (0, 2), (3, 4), (3, 5)):
+        assert rows[seen]["base_score"] == pytest.approx(rows[swapped]["base_score"])
+        assert rows[seen]["score"] > rows[swapped]["score"] + 0.2
+
+
 def test_probabilities_sum_to_one_over_the_words_the_end_and_the_unknown(patterned):
     docs, model = patterned
     words = sorted({word for _, text in docs for word in text.split()})
     tokens = Tokens.of(pa.array([f"open1 w5 {word}" for word in [*words, "", "unheard"]]))
-    known = {row.word: row["count"] for row in model.vocabulary.collect()}
-    counts = np.array([known.get(word, 0) for word in tokens.hashes.view(np.int64).tolist()])
-    logs = model.network.log_probabilities(tokens, counts > 0, counts + SMOOTHING)
+    known = {row.word: row.number for row in model.vocabulary.collect()}
+    numbers = np.array([known.get(word, 0) for word in tokens.hashes.view(np.int64).tolist()])
+    logs = model.network.log_probabilities(Numbered(numbers, tokens.endings, tokens.bounds))
     assert np.exp(logs[tokens.bounds[:-1] + 2]).sum() == pytest.approx(1, abs=1e-5)
 
 
