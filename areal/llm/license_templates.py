@@ -5,11 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A `text` that declares a `license`. A match must hold all `marks`, listed rarest first."""
+    """A `text` that declares a `license`.
+
+    A match must hold all `marks`: the words, if any, that name the license or its version.
+    """
 
     license: str
     text: str
-    marks: str
+    marks: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -62,15 +65,16 @@ _CREATIVE_COMMONS = {
 }
 
 _WORDINGS = (
-    Template("MIT", _MIT, "sublicense"),
+    Template("MIT", _MIT),
     Template("MIT", "released under the MIT License", "MIT license"),
     Template("MIT", "licensed under the MIT License", "MIT license"),
-    Template("ISC", _ISC, "fee"),
-    Template("BSD-2-Clause", _BSD_2, "retain"),
-    Template("BSD-3-Clause", _BSD_3, "endorse"),
+    Template("ISC", _ISC),
+    Template("BSD-2-Clause", _BSD_2),
+    Template("BSD-3-Clause", _BSD_3),
     Template("Apache-2.0", _APACHE, "Apache"),
     Template("Apache-2.0", "licensed under the Apache License, Version 2.0", "Apache 2"),
     Template("MPL-2.0", _MPL, "Mozilla"),
+    # Only this word tells the Unlicense from any other release into the public domain.
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     *(

@@ -93,6 +93,19 @@ def _longest_rising(pairs: Pairs) -> Pairs:
     return rising[::-1]
 
 
+def _seeds(text: list[int], marks: list[int], lengths: list[int], min_coverage: float) -> list[int]:
+    """Positions in a template of which every match has at least one aligned.
+
+    Those of a mark will do. Without marks it takes one more than a match may miss, and words that
+    are long and not repeated are taken to be the rarest.
+    """
+    if marks:
+        return [at for at, word in enumerate(text) if word == marks[0]]
+    size, repeats = len(text), Counter(text)
+    may_miss = sum(aligned / size >= min_coverage for aligned in range(size))
+    return sorted(range(size), key=lambda at: (repeats[text[at]], -lengths[at]))[: may_miss + 1]
+
+
 @dataclass(frozen=True, order=True)
 class _Match:
     """Aligned words from `first` to `last`. The least `penalty` is the best."""
@@ -119,8 +132,13 @@ class Matcher:
             for words in (texts, marks)
             for numbers in [self._vocabulary.get_indexer(words.hashes()).tolist()]
         )
-        if not all(own and set(own) <= set(text) for own, text in zip(self._marks, self._texts)):
-            raise ValueError("a template needs marks, and they must be words of its text")
+        if not all(text and set(own) <= set(text) for own, text in zip(self._marks, self._texts)):
+            raise ValueError("a template needs words, and its marks must be among them")
+        lengths = (texts.ends - texts.starts).tolist()
+        self._seeds = [
+            _seeds(text, own, lengths[start:end], min_coverage)
+            for text, own, (start, end) in zip(self._texts, self._marks, pairwise(texts.bounds))
+        ]
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         """The matches of each text."""
@@ -149,15 +167,18 @@ class Matcher:
         return [sorted(found[row], key=lambda match: match["start"]) for row in range(len(texts))]
 
     def _regions(self, template: int, places: np.ndarray, numbers: np.ndarray, bounds: np.ndarray):
-        """The words around each occurrence of the first mark, if enough are the template's."""
-        text, mark = self._texts[template], self._marks[template][0]
-        centres, before = places[numbers == mark], text.index(mark)
+        """The words around each occurrence of a seed, if enough are the template's."""
+        text, seeds = self._texts[template], self._seeds[template]
+        hits = [places[numbers == text[seed]] for seed in seeds]
+        centres, before = np.concatenate(hits), np.repeat(seeds, [len(some) for some in hits])
+        back, ahead = ((_STRETCH * side).astype(int) for side in (before, len(text) - before))
         rows = np.searchsorted(bounds, centres, "right")
-        starts = np.maximum(centres - int(_STRETCH * before) - _SLACK, bounds[rows - 1])
-        ends = np.minimum(centres + int(_STRETCH * (len(text) - before)) + _SLACK, bounds[rows])
+        starts = np.maximum(centres - back - _SLACK, bounds[rows - 1])
+        ends = np.minimum(centres + ahead + _SLACK, bounds[rows])
         usable = places[np.bincount(text, minlength=len(self._vocabulary)).astype(bool)[numbers]]
         most = np.searchsorted(usable, ends) - np.searchsorted(usable, starts)
-        return np.column_stack([starts, ends])[most / len(text) >= self._min_coverage].tolist()
+        enough = most / len(text) >= self._min_coverage
+        return set(zip(starts[enough].tolist(), ends[enough].tolist(), strict=True))
 
     def _match(self, template: int, region: list[int], start: int) -> _Match | None:
         text, marks = self._texts[template], set(self._marks[template])

@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 from itertools import pairwise
 
@@ -54,6 +55,30 @@ def test_an_edited_license_has_less_coverage_and_its_span(scan):
     assert 0.95 < match["coverage"] < 1
 
 
+@pytest.mark.parametrize("spelling", ["sub license", "sub-license", "sublicence"])
+def test_another_spelling_of_one_word_costs_only_that_word(scan, spelling):
+    found = scan(TEMPLATES[0].text.replace("sublicense", spelling))
+    assert [(match["license"], match["coverage"]) for match in found] == [("MIT", 86 / 87)]
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])
+def test_a_long_license_is_found_whichever_words_are_altered(scan, name):
+    # The corrupted license texts are made up for the test.
+    template = next(template for template in TEMPLATES if template.license == name)
+    words, alone = re.findall(r"\w+", template.text), Matcher([template], 0.8)
+    places, spare, draw = range(len(words)), len(words) // 5, random.Random(12)
+    longest = sorted(places, key=lambda at: (words.count(words[at]), -len(words[at])))
+
+    def edited(altered):
+        return " ".join("zzz" if at in altered else word for at, word in enumerate(words))
+
+    assert all([match["license"] for match in scan(edited([at]))] == [name] for at in places)
+    # So many edits can leave a relative as the better match, hence the template on its own.
+    limits = [longest[:spare], *(draw.sample(places, spare) for _ in range(20))]
+    assert all(alone.scan(pa.array([edited(altered) for altered in limits])))
+    assert alone.scan(pa.array([edited(longest[: spare + 1])])) == [[]]
+
+
 @pytest.mark.parametrize(("notice", "name"), NOTICES.items())
 def test_a_notice_that_repeats_has_no_unique_word_and_is_found(scan, notice, name):
     for times in (2, 3, 50):
