@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by rules and, beyond those, by a tree of path templates per host.
 
-The tree is grown one path level at a time, for all hosts at once. Its nodes are rows of counts, so
-a host may have any share of the pages.
+The tree is grown from fork to fork, for all hosts at once and to any depth. Its nodes are rows of
+counts, so a host may have any share of the pages.
 """
 
 import re
@@ -24,7 +24,6 @@ _PURITY_BANDS = 4
 class TreeSettings:
     """How templates form and when they are rejected.
 
-    - Segments below `max_depth` are all one `**`.
     - Where a node has `min_variants` children with fewer than `min_urls` each, those become `*`.
     - Children with `min_labels` whose shares of bad labels lie within `z` standard errors of their
       common share merge into `{first..last}`.
@@ -32,7 +31,6 @@ class TreeSettings:
       labels with a bad share of `prior` have been added.
     """
 
-    max_depth: int = 6
     min_urls: int = 3
     min_variants: int = 8
     min_labels: int = 5
@@ -65,7 +63,7 @@ def judge_urls(
         _part(2).alias("path"),
         (F.lit(None) if bad is None else bad).cast("boolean").alias("label"),
     )
-    ruled, _ = stored(_with_rule(located, rules).withColumn("shape", _shape(settings.max_depth)))
+    ruled, _ = stored(_with_rule(located, rules).withColumn("shape", _shape()))
     label = F.greatest("label", F.col("verdict") == "block")
     shapes = ruled.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
@@ -110,12 +108,10 @@ def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.select(*pages.columns, "winner.rule", "winner.verdict")
 
 
-def _shape(max_depth: int) -> Column:
+def _shape() -> Column:
     """The segments of the path, with `{id}` for long hexadecimal runs and `{n}` for numbers."""
     without_ids = F.regexp_replace("path", "[0-9a-fA-F-]{16,}", "{id}")
-    segments = F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
+    return F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "/"), "")
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -124,19 +120,40 @@ def _sums(prefix: str = "") -> list[Column]:
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Per `host` and `shape`: its `template` and that template's smoothed `purity`."""
-    nodes, _ = stored(shapes.withColumn("template", F.lit("")))
-    for depth in range(nodes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        key = ["host", "template", "segment"]
-        stepping = nodes.withColumn("segment", F.get("shape", depth))
+    key = ["host", "template", "segment"]
+    nodes, _ = stored(shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}))
+    while not nodes.where(F.size("rest") > 0).isEmpty():
+        stepping = nodes.withColumn("segment", F.get("rest", 0))
         branches = stepping.where(F.isnotnull("segment")).groupBy(*key).agg(*_sums())
         grown = look_up(stepping, _merged(branches, settings).select(*key, "merged"), key)
-        grown = grown.withColumn("template", F.concat_ws("/", "template", "merged"))
-        nodes, _ = stored(grown.select(*nodes.columns))
+        grown, _ = stored(_advanced(grown, F.array("merged")).select(*nodes.columns))
+        nodes, _ = stored(_at_next_fork(grown, settings))
 
     weight = settings.prior_weight
     purity = (F.sum("bad") + settings.prior * weight) / (F.sum("labelled") + weight)
     purities = nodes.groupBy("host", "template").agg(purity.alias("purity"))
-    return look_up(nodes, purities, ["host", "template"]).drop(*_COUNTS)
+    return look_up(nodes, purities, ["host", "template"]).drop("rest", *_COUNTS)
+
+
+def _advanced(nodes: DataFrame, names: Column) -> DataFrame:
+    """Add `names` to the `template`, in place of as many segments from the `rest` of the path."""
+    rest = F.slice("rest", F.size(names) + 1, F.size("rest"))
+    return nodes.withColumns({"template": F.concat_ws("/", "template", names), "rest": rest})
+
+
+def _at_next_fork(nodes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Copy the segments that cannot merge into the template at once, so that depth costs no passes.
+
+    These are the ones before a node's paths part, and all in a node with too few urls for a merge.
+    """
+    key = ["host", "template"]
+    segments = nodes.select(*key, "urls", F.posexplode("rest").alias("fork", "segment"))
+    parted = (F.min("segment") != F.max("segment")) | F.lit(settings.min_variants <= 1)
+    enough = F.sum("urls") >= min(settings.min_variants, 2 * settings.min_urls)
+    levels = segments.groupBy(*key, "fork").agg((parted & enough).alias("may_merge"))
+    forks = levels.where("may_merge").groupBy(*key).agg(F.min("fork").alias("fork"))
+    literal = F.slice("rest", 1, F.coalesce("fork", F.size("rest")))
+    return _advanced(look_up(nodes, forks, key), literal).select(*nodes.columns)
 
 
 def _merged(branches: DataFrame, settings: TreeSettings) -> DataFrame:

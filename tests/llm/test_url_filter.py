@@ -81,6 +81,18 @@ def test_labels_carry_over_to_the_other_pages_of_a_template(table, rules):
     }
 
 
+def test_branches_that_part_at_any_depth_get_their_own_verdicts(table, rules):
+    pages, expected = [], {}
+    for host, stem in (("a.example.org", "/a/b/c/d/e/f"), ("b.example.org", "/g" * 300)):
+        for section, label, verdict in (("casino", "bad", "block"), ("news", "good", "allow")):
+            pages += [f"http://{host}{stem}/{section}/{name}?{label}" for name in "klmnopqrst"]
+            pages.append(f"http://{host}{stem}/{section}/unseen")
+            expected[f"{stem}/{section}/unseen"] = (f"{stem}/{section}/*", verdict)
+    bad = F.when(F.col("url").endswith("bad"), True).when(F.col("url").endswith("good"), False)
+    rows = keyed(judge_urls(table(list(enumerate(pages)), "page_id", "url"), rules, bad), "path")
+    assert {path: (rows[path]["template"], rows[path]["verdict"]) for path in expected} == expected
+
+
 def test_the_corpus(spark, large_corpus):
     rows, suspects = keyed(url_verdicts(spark, large_corpus.path), "page_id"), []
     for page_id, url in large_corpus.rows("pages", "page_id", "url"):
