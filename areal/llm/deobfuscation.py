@@ -6,6 +6,7 @@ resulting words under a character 4-gram model. Costs are in hundredths of a nat
 """
 
 import unicodedata
+from array import array
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -42,7 +43,6 @@ _LOOKALIKE, _BLANK = 32, 64
 
 _WIDEST_SPACING = 3
 _MARGIN = b"\n" * (_WIDEST_SPACING + 1)
-_LONGEST_LATTICE = 256
 _SIGNS = np.array(sorted(map(ord, LOOKALIKES)), np.uint32)
 _READINGS = np.array([LOOKALIKES[chr(sign)] for sign in _SIGNS])[:, None].view(np.uint32)
 
@@ -114,19 +114,19 @@ class Restorer:
     ) -> np.ndarray:
         """The best option at each place. Runs of adjacent places are decoded side by side.
 
-        All paths meet at a gap that has no other reading, so a run ends there at no loss. Only a
-        run of more than 256 places without such a gap is decoded in pieces of that length.
+        All paths meet at a gap that has no other reading, so a run ends there at no loss. Between
+        such gaps it is decoded whole, however long it is.
         """
         is_gap = (symbols[:, 0] == 0) & (costs[:, 1] == _NEVER) & (costs[:, -1] == _NEVER)
         runs = places - np.arange(len(places)) + bounds_of(is_gap)[:-1]
-        lengths = np.diff(run_starts(runs), append=len(places))
-        opens = np.append(ranges(0, lengths) % _LONGEST_LATTICE == 0, True)
-        row = np.flatnonzero(opens[:-1])
+        row, opens = run_starts(runs), np.zeros(len(places) + 1, bool)
+        opens[row] = opens[-1] = True
         state = total = np.zeros(len(row), np.int64)
         for back in range(_MEMORY, 0, -1):
             state = _after(state, literal[places[row] - back])
 
-        trail = []
+        # The trail is flat, as a long run takes many steps with few survivors each.
+        trail, steps = array("i"), array("q")
         while len(row):
             source, option = np.nonzero(costs[row] != _NEVER)
             row, state, kept = row[source], state[source], option < costs.shape[1] - 1
@@ -137,15 +137,21 @@ class Restorer:
             # The cheapest way into each state survives; at the end of a run, the cheapest of all.
             last = opens[row + 1]
             goal = row * _STATES + np.where(last, 0, state)
-            order = np.argsort(goal << 22 | total, kind="stable")
-            best = order[run_starts(goal[order])]
+            order = np.argsort(goal, kind="stable")
+            ranks = total[order] * len(order) + order
+            best = np.minimum.reduceat(ranks, run_starts(goal[order])) % len(order)
             ended, going = best[last[best]], best[~last[best]]
             best = np.concatenate([going, ended])
-            trail.append((row[best], option[best], source[best], len(going)))
+            survivors = np.array([row[best], option[best], source[best]], np.intc)
+            trail.frombytes(survivors.tobytes())
+            steps.extend((len(going), survivors.size))
             row, state, total = row[going] + 1, state[going], total[going]
 
         chosen, path = np.zeros(len(places), np.int64), np.empty(0, np.int64)
-        for row, option, source, going in reversed(trail):
+        unread = np.frombuffer(trail, np.intc)
+        while steps:
+            size, going = steps.pop(), steps.pop()
+            unread, (row, option, source) = unread[:-size], unread[-size:].reshape(3, -1)
             path = np.concatenate([path, np.arange(going, len(row))])
             chosen[row[path]], path = option[path], source[path]
         return chosen

@@ -60,6 +60,17 @@ def test_a_text_that_is_ambiguous_throughout_is_decoded_to_its_end(restore):
     assert restore(f"stu{'u' * 200}pid " * 20) == ["stupid " * 20]
 
 
+def test_a_long_run_without_a_certain_gap_is_decoded_as_one(restore):
+    stretched = [f"stu{'u' * times}pid" for times in (*range(250, 260), 600, 20_000)]
+    assert set(restore(*stretched)) == {"stupid"}
+    assert set(restore(*(f"wo{'o' * times}r7h1e55" for times in range(245, 260)))) == {"worthless"}
+
+
+def test_a_run_of_great_cost_does_not_disturb_its_end_or_other_runs(restore):
+    short, long = ("qz." * times + "5tup1d" for times in (5, 4000))
+    assert {text[-9:] for text in restore(long, long)} == {restore(short)[0][-9:]}
+
+
 def labels_of(spark, rows):
     return spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id long, toxic int")
 
