@@ -21,15 +21,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column
     return rows.join(lookup.hint("rebalance"), on, "left")
 
 
+def fits_broadcast(side: DataFrame, measured_bytes: int) -> bool:
+    """Whether so many bytes of `side` can be broadcast, and its session allows that."""
+    allowed = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and measured_bytes <= _LARGEST_BROADCAST_BYTES
+
+
 def sized_for_join(side: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side of known size for broadcast if it is small, else for a sort-merge join.
 
     Spark's own estimate is far too low after an explode and far too high after dropping a body.
     """
-    allowed = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    if allowed and measured_bytes <= _LARGEST_BROADCAST_BYTES:
-        return F.broadcast(side)
-    return side.hint("merge")
+    return F.broadcast(side) if fits_broadcast(side, measured_bytes) else side.hint("merge")
 
 
 def rows_chosen(

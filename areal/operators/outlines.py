@@ -3,41 +3,41 @@
 Each pair of tiles is cut into upright slabs in which no edge starts, ends or crosses another. Going
 down a slab, the land inside both shapes and the cell is a few trapezoids. Their roofs and floors
 are added up along the lines they lie on, which cancels every seam between slabs and tiles and
-leaves the corners of the outline. Only putting those in order is done per pair of shapes, with
-array sorts.
+leaves the corners of the outline. Slabs and the seams between them stay within the row of their
+tile, so little more than the corners is shuffled. Only putting those in order is done per pair of
+shapes, with array sorts.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.functions.columns import computed_once, named_struct
+from areal.functions.columns import computed_once
 from areal.operators.lookup import fanned_out
 from areal.operators.overlay import tile_pairs
 from areal.operators.tiles import Tiles
 
 # Land thinner than this, in the unit of the coordinates, is rounding noise.
 _THINNEST = 1e-7
+# Keeps a row in proportion to its tile, even where every slab lies under every edge.
+_SLABS_PER_ROW = 64
+_SPANS_AT_ONCE = 4096
+
+_ENDS = "array<struct<line: struct<slope: double, x1: double, y1: double>, x: double, flow: long>>"
 
 
 def shared_outlines(left: Tiles, right: Tiles, keys: Sequence[str]) -> DataFrame:
     """One row per value of `keys`, a pair of shapes that overlap, with the `rings` around that."""
     tile = [*keys, "x0", "y0"]
     tiles = fanned_out(tile_pairs(left, right).select(*tile, "size", "own_edges", "edges"), *tile)
-    ends = F.array(
-        *(
-            named_struct(line=line, x=x, flow=F.lit(flow))
-            for line, sign in (("roof", 1), ("floor", -1))
-            for x, flow in (("west", sign), ("east", -sign))
-        )
-    )
     corners = (
-        _trapezoids(_in_slabs(tiles, tile), tile)
-        .select(*keys, F.inline(ends))
+        _in_slabs(tiles, keys)
+        .select(*keys, F.inline(F.arrow_udf(_ends, _ENDS)("spans", "cuts")))
         .groupBy(*keys, "line.slope", "line.x1", "line.y1", "x")
         .agg(F.sum("flow").alias("flow"))
         .where("flow != 0")
@@ -79,8 +79,8 @@ def _crossings(ones: str, others: str) -> str:
             f -> {west} + ({east} - {west}) * {lead} / ({lead} - {lag}))))"""
 
 
-def _in_slabs(tiles: DataFrame, tile: list[str]) -> DataFrame:
-    """One row per `span` and slab from `west` to `east` under it. The cell is a third shape."""
+def _in_slabs(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a tile's `spans` and the `cuts` around some of its slabs. The cell is a third shape."""
     frame = """array(
         named_struct('x1', x0, 'y1', y0 + size, 'x2', x0 + size, 'y2', y0 + size),
         named_struct('x1', x0 + size, 'y1', y0, 'x2', x0, 'y2', y0))"""
@@ -89,31 +89,54 @@ def _in_slabs(tiles: DataFrame, tile: list[str]) -> DataFrame:
     extents = ", ".join(f"{name}.west, {name}.east" for name in sides)
     crossings = f"{_crossings('ones', 'others')}, {_crossings('frame', 'concat(ones, others)')}"
     cuts = F.expr(f"sort_array(array_distinct(concat({extents}, {crossings})))")
-    slabs = F.expr("sequence(array_position(cuts, span.west), array_position(cuts, span.east) - 1)")
     return (
-        tiles.select(*tile, computed_once(**spans))
-        .select("*", computed_once(cuts=cuts))
-        .select(*tile, "cuts", F.explode(F.concat(*sides)).alias("span"))
-        .withColumn("slab", F.explode(slabs))
-        .selectExpr(*tile, "span", "cuts[slab - 1] AS west", "cuts[slab] AS east")
-        .where(f"east - west > {_THINNEST}")
+        tiles.select(*keys, computed_once(**spans))
+        .select(*keys, computed_once(cuts=cuts, spans=F.concat(*sides)))
+        .withColumn("first", F.expr(f"explode(sequence(1, size(cuts) - 1, {_SLABS_PER_ROW}))"))
+        .select(*keys, "spans", F.slice("cuts", "first", _SLABS_PER_ROW + 1).alias("cuts"))
     )
 
 
-def _trapezoids(slabs: DataFrame, tile: list[str]) -> DataFrame:
-    """The `roof` and `floor` lines of each part of a slab that lies in all three shapes."""
-    middle = F.expr(f"({_height('span', 'west')} + {_height('span', 'east')}) / 2")
-    downwards = Window.partitionBy(*tile, "west").orderBy(F.desc("middle"), "span.shape")
-    above = downwards.rowsBetween(Window.unboundedPreceding, 0)
-    windings = (F.sum(F.expr(f"IF(span.shape = {n}, span.turn, 0)")).over(above) for n in range(3))
-    figures = {
-        "winding": F.least(*windings),
-        "thickness": F.col("middle") - F.lead("middle").over(downwards),
-        "roof": F.col("span.line"),
-        "floor": F.lead("span.line").over(downwards),
-    }
-    parts = slabs.withColumn("middle", middle).withColumns(figures)
-    return parts.where(f"winding > 0 AND thickness > {_THINNEST}")
+def _ends(spans: pa.Array, cuts: pa.Array) -> pa.Array:
+    """The `_trapezoid_ends` of a batch, taken a bounded number of spans at a time."""
+    portion = spans.value_lengths().to_numpy().cumsum() // _SPANS_AT_ONCE
+    bounds = [0, *np.flatnonzero(np.diff(portion)) + 1, len(spans)]
+    return pa.concat_arrays([_trapezoid_ends(spans[a:b], cuts[a:b]) for a, b in pairwise(bounds)])
+
+
+def _trapezoid_ends(spans: pa.Array, cuts: pa.Array) -> pa.Array:
+    """Per row, each `x` at which a `line` starts or stops bounding land in all three shapes.
+
+    Along a span, the `flow` adds up to 1 where it is a roof and to -1 where it is a floor.
+    """
+    lines, *fields = spans.flatten().flatten()
+    slope, x1, y1, west, east, shape, turn = (f.to_numpy() for f in (*lines.flatten(), *fields))
+    row = spans.value_parent_indices().to_numpy()
+    # Complex numbers sort by their real part first, so one search finds each row's own cuts.
+    places = cuts.value_parent_indices().to_numpy() + 1j * cuts.flatten().to_numpy()
+    stops = np.searchsorted(places, row + 1j * east, "right")
+    counts = stops - np.searchsorted(places, row + 1j * west)
+    span = np.repeat(np.arange(len(row)), counts)
+    cut = np.arange(len(span)) + (stops - counts.cumsum())[span]
+    x = places.imag[cut]
+    y = y1[span] + slope[span] * (x - x1[span])
+
+    middle = (y[:-1] + y[1:]) / 2
+    down = np.flatnonzero((np.diff(span) == 0) & (np.diff(x) > _THINNEST))
+    down = down[np.argsort(cut[down] - 1j * middle[down], kind="stable")]
+    turns = turn[span[down]] * (shape[span[down]] == np.arange(3)[:, None])
+    totals, top = turns.cumsum(axis=1), np.searchsorted(cut[down], cut[down])
+    winding = (totals - (totals - turns)[:, top]).min(axis=0)
+    is_land = (winding[:-1] > 0) & (np.diff(top) == 0) & (-np.diff(middle[down]) > _THINNEST)
+
+    side = np.zeros(len(span), np.int64)
+    side[down[:-1][is_land]] += 1
+    side[down[1:][is_land]] -= 1
+    flow = np.diff(side, prepend=0)
+    at = np.flatnonzero(flow)
+    fields = [lines.take(span[at]), x[at], flow[at]]
+    ends = pa.StructArray.from_arrays(fields, ["line", "x", "flow"])
+    return pa.ListArray.from_arrays(np.searchsorted(row[span[at]], np.arange(len(spans) + 1)), ends)
 
 
 def _rings(corners: pa.Array) -> pa.Array:

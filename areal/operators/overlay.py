@@ -7,6 +7,7 @@ special case for borders that touch or coincide. Tiles keep the pairs of edges f
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ def tile_pairs(left: Tiles, right: Tiles) -> DataFrame:
 
     The finer tile's cell has its corner at `x0`, `y0` and is `size` wide.
     """
-    return _meet(left, right, "level >= own_level").unionByName(
-        _meet(right, left, "level > own_level")
-    )
+    pairs = [_meet(left, part, "level >= own_level") for part in right.parts]
+    pairs += [_meet(right, part, "level > own_level") for part in left.parts]
+    return reduce(DataFrame.unionByName, pairs)
 
 
 def _meet(finer: Tiles, coarser: Tiles, level_rule: str) -> DataFrame:

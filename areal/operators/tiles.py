@@ -8,12 +8,14 @@ tell inside from outside within its cell.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.operators.lookup import fanned_out, sized_for_join
+from areal.operators.lookup import fanned_out, fits_broadcast, sized_for_join
 from areal.sources.scratch import measured_checkpoint
 
 CELL = ["level", "cell_x", "cell_y"]
@@ -36,6 +38,24 @@ class Tiles:
     def join_side(self) -> DataFrame:
         return sized_for_join(self.rows, self.size_bytes)
 
+    @cached_property
+    def parts(self) -> list["Tiles"]:
+        """The tiles as one or two join sides: the levels that fit a broadcast, then the others.
+
+        A few odd shapes add levels, and every level that is shuffled has the other side of the
+        join shuffled once more. Split tiles list their levels from the lightest up.
+        """
+        if len(self.levels) < 2 or fits_broadcast(self.rows, self.size_bytes):
+            return [self]
+        sizes = dict(self.rows.groupBy("level").agg(_size_bytes()).collect())
+        by_size = sorted(sizes, key=lambda level: (sizes[level], level))
+        light = sum(fits_broadcast(self.rows, size) for size in accumulate(map(sizes.get, by_size)))
+        return [
+            Tiles(self.rows.where(F.col("level").isin(levels)), levels, sum(map(sizes.get, levels)))
+            for levels in (by_size[:light], by_size[light:])
+            if levels
+        ]
+
 
 def cell_size(level: str = "level") -> Column:
     """The width of a cell. It is a power of two, so cell borders are exact in floating point."""
@@ -59,24 +79,27 @@ def cut_into_tiles(shapes: DataFrame, smallest_cell: float) -> Tiles:
         "uncut": F.when(is_giant, F.col("rings")),
         "rings": F.when(is_giant, dot).otherwise(F.col("rings")),
     }
-    size_bytes = F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE)
     rows, measured = measured_checkpoint(
         _tiles(placed.withColumns(deferred)),
         levels=F.collect_set("level"),
-        size_bytes=F.zeroifnull(size_bytes),
+        size_bytes=F.zeroifnull(_size_bytes()),
         giants=F.count("uncut"),
     )
     tiles = rows.where(F.isnull("uncut")).drop("uncut")
     if measured["giants"]:
         giants = rows.where(F.isnotnull("uncut")).withColumnRenamed("uncut", "rings")
         more, added = measured_checkpoint(
-            _tiles(giants.select(*placed.columns), spread=True), size_bytes=size_bytes
+            _tiles(giants.select(*placed.columns), spread=True), size_bytes=_size_bytes()
         )
         tiles = tiles.unionByName(more)
         measured["size_bytes"] += added["size_bytes"]
     return Tiles(tiles, sorted(measured["levels"]), measured["size_bytes"])
 
 
+def _size_bytes() -> Column:
+    return F.sum(F.size("edges").cast("long") * _BYTES_PER_EDGE + _BYTES_PER_TILE)
+
+
 def _tiles(shapes: DataFrame, spread: bool = False) -> DataFrame:
     pieces = _cut(_cut(shapes.withColumn("size", cell_size()), "x", spread), "y")
     # Whether a spot is inside is decided by the edges straight above it; the others can go.

@@ -77,3 +77,19 @@ def executed_plan(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def shuffled_rows(frame):
+    """Compute `frame` and count the rows that it writes to shuffles."""
+
+    def written(step):
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(step.children().apply(n)) for n in range(step.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

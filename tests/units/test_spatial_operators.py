@@ -9,13 +9,14 @@ import pytest
 
 from areal.functions import projection
 from areal.functions.geometry import RINGS
-from areal.operators import proximity
+from areal.operators import lookup, proximity
 from areal.operators.containment import with_containing_shape
 from areal.operators.outlines import shared_outlines
 from areal.operators.overlay import shared_areas, tile_pairs
 from areal.operators.proximity import index_points, index_sites, nearest_site, weight_within
 from areal.operators.tiles import cut_into_tiles
 from tests.support import plain_geometry as plain
+from tests.support.compare import shuffled_rows
 from tests.support.plain_geometry import box, star
 
 
@@ -26,6 +27,7 @@ def polygon(*corners):
 L_SHAPE = polygon((0, 0), (0, 3), (1, 3), (1, 1), (3, 1), (3, 0))
 U_SHAPE = polygon((0, 0), (0, 4), (1, 4), (1, 1), (4, 1), (4, 4), (5, 4), (5, 0))
 FRAME = [box(0, 0, 4, 4), box(1, 1, 3, 3)[::-1]]
+GRID = [(x, y) for x in range(20) for y in range(20)]
 
 # Two shapes, the area they share and the number of rings around it.
 KNOWN = {
@@ -103,6 +105,17 @@ def test_shared_areas_of_random_shapes_equal_clipping(spark, either_join):
     assert overlaid(spark, ones, others) == pytest.approx(plain.overlaps(ones, others, 1e-7))
 
 
+def test_a_few_odd_shapes_do_not_have_the_other_layer_shuffled_again(spark, monkeypatch):
+    lots = {f"{x} {y}": [box(x + 0.2, y + 0.2, x + 0.8, y + 0.8)] for x, y in GRID}
+    plots = tiled(spark, lots, "a")
+    zones = tiled(spark, lots | {str(n): [box(0, 0, n, n)] for n in (2, 8, 32, 128)}, "b")
+    monkeypatch.setattr(lookup, "_LARGEST_BROADCAST_BYTES", plots.size_bytes // 2)
+    pairs = tile_pairs(plots, zones).select("a", "b")
+    assert shuffled_rows(pairs) <= 4 * len(lots)
+    expected = [(f"{x} {y}", str(n)) for x, y in GRID for n in (2, 8, 32, 128) if max(x, y) < n]
+    assert sorted(pairs.collect()) == sorted(expected + [(lot, lot) for lot in lots])
+
+
 def test_outlines_of_random_shapes_enclose_their_shared_area(spark):
     ones, others = random_shapes(Random(3), 8), random_shapes(Random(3), 10)
     found = outlined(spark, ones, others)
@@ -128,6 +141,18 @@ def test_two_very_detailed_shapes_are_outlined_in_many_light_parts(spark):
     assert all(plain.furthest_outside(shape, vertices) < 1e-3 for shape in shapes.values())
 
 
+def test_outlines_shuffle_their_corners_and_not_their_slabs(spark):
+    bars = [box(1 + n / 100, 1 + n / 10, 9 + n / 100, 1.05 + n / 10) for n in range(100)]
+    layers = [
+        cut_into_tiles(spark.createDataFrame([(key, rings)], f"{key} string, rings {RINGS}"), 16)
+        for key, rings in (("a", bars), ("b", [box(0.5, 0.5, 15, 15)]))
+    ]
+    found = shared_outlines(*layers, ["a", "b"])
+    assert shuffled_rows(found) < 5 * 4 * len(bars)
+    rings = plain.points_of(found.first().rings)
+    assert sorted(sorted(ring[1:]) for ring in rings) == sorted(sorted(bar[1:]) for bar in bars)
+
+
 def test_a_long_river_is_cut_into_light_tiles(spark):
     bank = [(step / 10, step / 10 + 3 * math.sin(step / 20)) for step in range(5000)]
     river = [(x, y + 1) for x, y in bank] + bank[::-1]
