@@ -1,11 +1,15 @@
 """Point-in-polygon join."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areal.functions import geometry
-from areal.operators.lookup import fanned_out
-from areal.operators.tiles import Tiles, cell_size
+from areal.operators.lookup import fanned_out, fits_broadcast
+from areal.operators.tiles import CELL, Tiles, cell_size
+
+_BITMAP_WORDS = 1 << 18
 
 
 def distinct_shapes(shapes: DataFrame, label: str) -> DataFrame:
@@ -23,16 +27,49 @@ def with_containing_shape(points: DataFrame, shapes: Tiles, label: str) -> DataF
 
     Borders count as inside, the interior of holes does not. The rows of `points` must differ
     from each other: group repeats beforehand, which also defuses a much-reported location.
+
+    A point probes every level, but a probe is dropped as soon as it is known to miss. So the point
+    is shuffled about once to the tiles and once back, however many levels they have.
     """
     levels = F.lit(shapes.levels).cast("array<int>")
-    probes = points.withColumn("probed", F.explode_outer(levels))
-    size = cell_size("probed")
+    probes = points.withColumn("probed", F.explode_outer(levels)).withColumn("found", F.lit(None))
+    probed, size = F.col("probed"), cell_size("probed")
+    cell = [probed, F.floor(F.col("x") / size), F.floor(F.col("y") / size)]
     inside = [
-        F.col("level") == F.col("probed"),
-        F.col("cell_x") == F.floor(F.col("x") / size),
-        F.col("cell_y") == F.floor(F.col("y") / size),
+        *(F.col(name) == value for name, value in zip(CELL, cell, strict=True)),
         F.expr("x >= box.west AND x <= box.east AND y >= box.south AND y <= box.north"),
         geometry.covers("edges", "x", "y"),
     ]
-    hits = probes.join(shapes.join_side(), inside, "left")
-    return hits.groupBy(*points.columns).agg(F.min(label).alias(label))
+    waiting = [level for part in shapes.parts for level in part.levels]
+    # The probe of the last level stays even if it misses, so that no point is lost.
+    stays = F.isnotnull("found") | probed.eqNullSafe(waiting[-1] if waiting else None)
+    for part in shapes.parts:
+        if len(part.levels) > 1 and not fits_broadcast(part.rows, part.size_bytes):
+            probes = _without_empty_cells(probes, cell, part, stays)
+        waiting = waiting[len(part.levels) :]
+        probes = (
+            probes.join(part.join_side(), inside, "left")
+            .select(*points.columns, probed, F.coalesce("found", label).alias("found"))
+            .where(stays | probed.isin(waiting))
+        )
+    return probes.groupBy(*points.columns).agg(F.min("found").alias(label))
+
+
+def _without_empty_cells(
+    probes: DataFrame, cell: list[Column], shapes: Tiles, stays: Column
+) -> DataFrame:
+    """The probes for which `stays` holds, and those whose `cell` may have a tile.
+
+    The cells with tiles are hashed into a bitmap of fixed size. A collision only lets a probe pass.
+    """
+    word, bit = _bitmap_place(map(F.col, CELL))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = shapes.rows.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    word, bit = _bitmap_place(cell)
+    marked = probes.join(F.broadcast(bitmap), word == bitmap["word"], "left")
+    return marked.where(stays | (F.bit_get(bitmap["bits"], bit) == 1)).select(*probes.columns)
+
+
+def _bitmap_place(cell: Iterable[Column]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*(part.cast("long") for part in cell))
+    return F.pmod(hashed, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")

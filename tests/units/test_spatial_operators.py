@@ -173,6 +173,21 @@ def test_borders_are_inside_and_holes_are_not(spark, either_join):
     assert [expected[place] for place in ((1, 2), (4, 4), (5, 6))] == ["frame", "frame", "kite"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
+def test_a_point_is_not_shuffled_once_for_every_level(spark, monkeypatch, broadcast_bytes):
+    shapes = {f"lot {x} {y}": [box(x + 0.2, y + 0.2, x + 0.8, y + 0.8)] for x, y in GRID}
+    shapes |= {f"far {n}": [box(-1 - n, -1 - n, -1, -1)] for n in (8, 32, 128)}
+    shapes |= {"kiosk": [box(0.45, 0.45, 0.55, 0.55)], "park": [box(0, 0, 2, 2)]}
+    tiles = tiled(spark, shapes, "name")
+    monkeypatch.setattr(lookup, "_LARGEST_BROADCAST_BYTES", broadcast_bytes)
+    places = [(x + step, y + 0.5) for x, y in GRID for step in (0.1, 0.3, 0.5, 0.6, 0.7)]
+    places += [(-20.0, -20.0), (900.0, 900.0)]
+    found = with_containing_shape(spark.createDataFrame(places, ["x", "y"]), tiles, "name")
+    assert len(tiles.levels) == 6 and shuffled_rows(found) < 3 * len(places)
+    expected = zip(places, plain.smallest_covering(shapes, places), strict=True)
+    assert sorted(found.collect()) == sorted((*place, name) for place, name in expected)
+
+
 def scatter(random, count, x, y, spread):
     return [(random.gauss(x, spread), random.gauss(y, spread)) for _ in range(count)]
 
