@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from areal.llm.arrays import GOLDEN, bounds_of, mix, ranges
@@ -25,6 +26,11 @@ _WEIGHT_BITS = 22
 _BATCH = 4096
 
 
+def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Pick along the last axis. The indices are in range, and wrapping is cheaper than checking."""
+    return values.take(indices, axis=-1, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The words of some texts and an end after each: their hashes, last two bytes and bounds."""
@@ -68,7 +74,7 @@ class Classes:
 
     def runs(self, numbers: np.ndarray) -> np.ndarray:
         """The run of each word."""
-        distinct, codes = np.unique(numbers, return_inverse=True)
+        codes, distinct = pd.factorize(numbers)
         return (np.searchsorted(self.bounds, distinct, "right") - 1)[codes]
 
     def choices(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -78,25 +84,27 @@ class Classes:
         the word lies in that half.
         """
         tokens, within = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
-        low, high = self.bounds[:1], self.bounds[-1:]
+        low, high, before, after = self.bounds[:1], self.bounds[-1:], self.mass[:1], self.mass[-1:]
         while (divided := (high - low > 1) & (np.bincount(within, minlength=len(low)) > 0)).any():
-            if not (going := divided.take(within)).all():
-                going = np.flatnonzero(going)
-                tokens, numbers, within = (part.take(going) for part in (tokens, numbers, within))
-            within, low, high = bounds_of(divided).take(within), low[divided], high[divided]
+            if not divided.all():
+                within = _at(np.where(divided, divided.cumsum() - 1, -1), within)
+                going, kept = np.flatnonzero(within >= 0), np.flatnonzero(divided)
+                tokens, numbers, within = (_at(part, going) for part in (tokens, numbers, within))
+                low, high, before, after = (_at(part, kept) for part in (low, high, before, after))
 
-            before, after = (np.interp(edge, self.bounds, self.mass) for edge in (low, high))
             middle = np.interp((before + after) / 2, self.mass, self.bounds)
             middle = np.rint(middle).clip(low + 1, high - 1)
             between = np.interp(middle, self.bounds, self.mass)
             prior = np.log((after - between) / (between - before)).astype(np.float32)
-            upper = numbers >= middle.astype(numbers.dtype).take(within)
+            upper = numbers >= _at(middle.astype(numbers.dtype), within)
             # No two classes are halved at the same number.
             names = mix(middle.astype(np.uint64)) | 1
-            yield tokens, names.take(within), prior.take(within), upper
+            yield tokens, _at(names, within), _at(prior, within), upper
 
-            within = 2 * within + upper
-            low, high = (np.column_stack(pair).ravel() for pair in ((low, middle), (middle, high)))
+            within += within
+            within += upper
+            halves = (low, middle), (middle, high), (before, between), (between, after)
+            low, high, before, after = (np.column_stack(pair).ravel() for pair in halves)
 
 
 @dataclass(frozen=True)
@@ -128,8 +136,9 @@ class MaxEnt:
         """The natural log for each token. Unknown words are one word."""
         logs = np.zeros(len(tokens.numbers))
         for batch, cells, prior, upper in self._decisions(tokens):
-            against = (prior + self.weights.take(cells).sum(axis=0)) * (1 - 2 * upper.view(np.int8))
-            logs[batch] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            against = (prior + _at(self.weights, cells).sum(axis=0)) * (1 - 2 * upper.view(np.int8))
+            cost = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            logs[batch] = _at(logs, batch) - cost
         return logs
 
     def descend(self, state: np.ndarray, tokens: Numbered, rate: float) -> None:
@@ -140,12 +149,18 @@ class MaxEnt:
         batch, so that the summed gradient of a frequent feature cannot overshoot.
         """
         for _, cells, prior, upper in self._decisions(tokens):
-            before = state.take(cells)
+            before = _at(state, cells)
             gradient = upper - (1 + np.tanh((prior + before.real.sum(axis=0)) / 2)) / 2
-            np.add.at(state, cells.ravel(), np.complex64(1j))
-            seen = state.take(cells).imag
-            inertia = np.sqrt(seen + 16) / rate + len(cells) / 4 * (seen - before.imag)
-            np.add.at(state.real, cells.ravel(), (gradient / inertia).ravel())
+            np.add.at(state.imag, cells.ravel(), np.float32(1))
+            # Working in place leaves the processor's cache to the cells of the batch.
+            damping = before.imag.copy()
+            seen = state.take(cells, out=before, mode="wrap").imag.copy()
+            np.subtract(seen, damping, out=damping)
+            damping *= len(cells) / 4
+            inertia = np.sqrt(np.add(seen, 16, out=seen), out=seen)
+            inertia /= rate
+            inertia += damping
+            np.add.at(state.real, cells.ravel(), np.divide(gradient, inertia, out=inertia).ravel())
 
     def _features(self, tokens: Numbered) -> np.ndarray:
         """A row of 64-bit hashes per feature."""
@@ -166,7 +181,7 @@ class MaxEnt:
         for level in self.classes.choices(tokens.numbers):
             for start in range(0, len(level[0]), _BATCH):
                 batch, names, prior, upper = (part[start : start + _BATCH] for part in level)
-                cells = features.take(batch, axis=1)
+                cells = _at(features, batch)
                 cells *= names
                 cells >>= 64 - _WEIGHT_BITS
                 yield batch, cells.view(np.int64), prior, upper

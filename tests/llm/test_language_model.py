@@ -1,12 +1,13 @@
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from areal.llm.language_model import fit_language_model, score_texts
-from areal.llm.maxent import Numbered, Tokens
+from areal.llm.maxent import Classes, MaxEnt, Numbered, Tokens
 from areal.llm.queries import language_model_scores
 from tests.llm import plain
 from tests.support.compare import assert_same_rows, keyed, rows_of
@@ -54,6 +55,26 @@ def test_probabilities_sum_to_one_over_the_words_the_end_and_the_unknown(pattern
     assert np.exp(logs[tokens.bounds[:-1] + 2]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_class_takes_its_mass_from_its_parent_and_looks_up_only_its_middle():
+    classes = Classes.of(np.array([7]), np.array([1]), np.array([0]), 0.1)
+    with patch.object(np, "interp", wraps=np.interp) as looked_up:
+        levels = list(classes.choices(np.arange(8)))
+    assert sum(len(call.args[0]) for call in looked_up.call_args_list) == 2 * 7
+    for (_, _, prior, upper), bit in zip(levels, (4, 2, 1), strict=True):
+        assert upper.tolist() == [bool(number & bit) for number in range(8)]
+        assert prior == pytest.approx(0, abs=1e-6)
+
+
+def test_a_step_shrinks_with_the_times_seen_and_is_damped_by_those_in_its_batch():
+    classes = Classes.of(np.array([1]), np.array([1]), np.array([0]), 0.1)
+    network, ones = MaxEnt.untrained(classes), np.ones(9, np.int64)
+    state, weight = network.weights.astype(np.complex64), 0
+    for seen in (9, 18):
+        network.descend(state, Numbered(ones, ones, np.arange(10)), 0.5)
+        weight += 9 / (1 + math.exp(5 * weight)) / (math.sqrt(seen + 16) / 0.5 + 5 / 4 * 9)
+        assert state[state != 0].tolist() == pytest.approx([weight + seen * 1j] * 5)
+
+
 @pytest.mark.parametrize("trained", [slice(0), slice(3, None, 1)])
 def test_odd_rows(table, odd_docs, trained):
     model, docs = fit_language_model(table(odd_docs[trained])), [*odd_docs, (1, "THE unheard ID")]
