@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areal.llm.arrays import bounds_of, pack, row_sums, unpack
+from areal.llm.arrays import bounds_of, pack, row_sums, run_starts, unpack
 from areal.llm.maxent import CONTEXTS, Classes, MaxEnt, Numbered, Tokens
 from areal.llm.stages import (
     prefer_small_batches,
@@ -27,6 +28,7 @@ from areal.sources.tables import spread
 SMOOTHING = 0.1
 
 _CHUNKS_PER_COUNT = 32
+_AVERAGED_AT_ONCE = 1 << 15
 # Spark's increasing ids count the rows of a partition in this many low bits.
 _ROW_BITS = 33
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -37,15 +39,17 @@ class LanguageModel:
     """The `count` and `number` of every training `word`, the sum of the counts, and the network.
 
     The network has 17 MB of weights, and an entry for each pair of ending and count that occurs.
+    `kept_texts`, if asked for, has the `doc_id` and the word `numbers` of every training text.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     network: MaxEnt
+    kept_texts: DataFrame | None = None
 
 
 def fit_language_model(
-    docs: DataFrame, contexts=CONTEXTS, steps: int = 3, rate: float = 1.0
+    docs: DataFrame, contexts=CONTEXTS, steps: int = 3, rate: float = 1.0, keep_texts: bool = False
 ) -> LanguageModel:
     """Count all words of `docs`, then learn from every token once.
 
@@ -53,6 +57,9 @@ def fit_language_model(
     its own texts, and the changes are averaged (McDonald, Hall and Mann, 2010). The weights, though
     not the counts, therefore depend a little on how the table is split. Words are told apart by
     64-bit hashes. Repeated rows count each time. Without rows, every word is unknown.
+
+    With `keep_texts`, the numbered texts stay in the shared folder until the application ends, so
+    that `score_texts` can score them without splitting, shuffling and numbering them again.
     """
     prefer_small_batches(docs.sparkSession)
     texts = spread(id_and_text(docs))
@@ -67,29 +74,40 @@ def fit_language_model(
     schema = "doc_id long, numbers binary"
     numbered = _map_numbered(texts, vocabulary, tokens, packed, schema, SHARD_BYTES)
     network, turn = MaxEnt.untrained(classes, contexts), F.pmod(F.xxhash64("doc_id"), F.lit(steps))
-    with stored_meanwhile(numbered) as table:
+    with nullcontext(stored(numbered)[0]) if keep_texts else stored_meanwhile(numbered) as table:
         coded = spread(table).coalesce(max(texts.rdd.getNumPartitions(), 1))
         for step in range(steps):
             portion = coded.where(turn == step).select("numbers")
-            change = _mean_change(portion, network, rate / math.sqrt(step + 1))
-            network = replace(network, weights=network.weights + change)
-    return LanguageModel(vocabulary, tokens, network)
+            network.weights[:] += _mean_change(portion, network, rate / math.sqrt(step + 1))
+    return LanguageModel(vocabulary, tokens, network, table if keep_texts else None)
 
 
-def score_texts(model: LanguageModel, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_texts(
+    model: LanguageModel, docs: DataFrame, shard_bytes: int = SHARD_BYTES, with_kept: bool = False
+) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, and the log10 probability of the whole text.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then an end; a null
     or blank text is just the end. `score` is the model's, and `base_score` that of the smoothed
-    unigram counts. Every row is scored on its own, whatever its id.
+    unigram counts. Every row is scored on its own, whatever its id. `with_kept` scores the model's
+    `kept_texts` as well, just as if they were further rows of `docs`.
     """
+    if with_kept and model.kept_texts is None:
+        raise ValueError("the model was fitted without keep_texts")
     shared = shared_with_tasks(docs.sparkSession, model.network)
 
     def score(part: Numbered) -> pa.Table:
         return _scores(shared.value, part)
 
+    def score_kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in _unpacked(batches, shared.value.classes):
+            yield from score(part).add_column(0, "doc_id", rows["doc_id"]).to_batches()
+
     texts = id_and_text(docs)
-    return _map_numbered(texts, model.vocabulary, model.train_tokens, score, _SCORES, shard_bytes)
+    scores = _map_numbered(texts, model.vocabulary, model.train_tokens, score, _SCORES, shard_bytes)
+    if not with_kept:
+        return scores
+    return spread(model.kept_texts).mapInArrow(score_kept, _SCORES).unionByName(scores)
 
 
 def _numbered_words(counts: DataFrame) -> tuple[DataFrame, Classes]:
@@ -112,6 +130,16 @@ def _number_type(classes: Classes) -> np.dtype:
     return np.min_scalar_type(int(classes.bounds[-1]))
 
 
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], classes: Classes
+) -> Iterator[tuple[pa.RecordBatch, Numbered]]:
+    """Stored training texts a chunk at a time. Their words are all known, and so their endings."""
+    for batch in batches:
+        for rows in chunk_slices(batch["numbers"]):
+            numbers, bounds = unpack(batch["numbers"][rows], _number_type(classes))
+            yield batch[rows], Numbered(numbers, classes.endings[classes.runs(numbers)], bounds)
+
+
 def _map_numbered(
     texts: DataFrame,
     vocabulary: DataFrame,
@@ -131,8 +159,10 @@ def _map_numbered(
             yield from tally.messages(None, keys[order], numbers).to_batches()
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        hashes = [Tokens.of(chunk["text"]).hashes for chunk in chunks(rows.to_batches())]
-        keys = np.sort(pd.unique(np.concatenate(hashes)))
+        hashes = [Tokens.hashes_in(chunk["text"]) for chunk in chunks(rows.to_batches())]
+        hashes = np.concatenate(hashes)
+        hashes.sort()
+        keys = hashes[run_starts(hashes)]
         return keys, np.zeros(len(keys), np.int64)
 
     def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -168,20 +198,20 @@ def _mean_change(coded: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         start, size = shared.value, 1
         state = start.weights.astype(np.complex64)
-        for batch in batches:
-            for rows in chunk_slices(batch["numbers"]):
-                numbers, bounds = unpack(batch["numbers"][rows], _number_type(start.classes))
-                endings = start.classes.endings[start.classes.runs(numbers)]
-                start.descend(state, Numbered(numbers, endings, bounds), rate)
-                size += len(numbers)
+        for _, part in _unpacked(batches, start.classes):
+            start.descend(state, part, rate)
+            size += len(part.numbers)
         change = (state.real - start.weights).astype(np.float16)
         return np.append(change, np.float16(math.log(size)))
 
     def average(changes: np.ndarray) -> np.ndarray:
         sizes = np.exp(changes[:, -1].astype(np.float32))
-        mean = sum(change * share for change, share in zip(changes, sizes / sizes.sum()))
+        mean, shares = np.empty_like(changes[0]), sizes / sizes.sum()
+        for start in range(0, len(mean), _AVERAGED_AT_ONCE):
+            some = slice(start, start + _AVERAGED_AT_ONCE)
+            mean[some] = sum(change[some] * share for change, share in zip(changes, shares))
         mean[-1] = np.log(sizes.sum())
-        return mean.astype(np.float16)
+        return mean
 
     change = reduced(coded, descend, average)
     shared.destroy()
@@ -189,13 +219,13 @@ def _mean_change(coded: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
 
 
 def _scores(network: MaxEnt, tokens: Numbered) -> pa.Table:
-    counts = network.classes.counts[network.classes.runs(tokens.numbers)]
-    shares = (counts + SMOOTHING) / network.classes.mass[-1]
+    counts, runs = network.classes.counts, network.classes.runs(tokens.numbers)
+    logs = np.log10((counts + SMOOTHING) / network.classes.mass[-1])
     return pa.table(
         {
             "n_tokens": np.diff(tokens.bounds),
-            "n_known": row_sums(counts > 0, tokens.bounds),
-            "base_score": row_sums(np.log10(shares), tokens.bounds),
+            "n_known": row_sums((counts > 0)[runs], tokens.bounds),
+            "base_score": row_sums(logs[runs], tokens.bounds),
             "score": row_sums(network.log_probabilities(tokens), tokens.bounds) / math.log(10),
         }
     )

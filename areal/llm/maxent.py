@@ -11,12 +11,13 @@ class, to the unigram odds; without training the model is the unigram model.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from areal.llm.arrays import GOLDEN, bounds_of, mix, ranges
+from areal.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges
 from areal.llm.texts import NON_SPACE, Words
 
 # How far back the words of each feature lie: a bigram, a trigram, and a bigram that skips a word.
@@ -24,6 +25,9 @@ CONTEXTS = ((1,), (1, 2), (2,))
 
 _WEIGHT_BITS = 22
 _BATCH = 4096
+_SCORED_AT_ONCE = 32768
+# With this many tokens to a class, halving the empty ones too costs less than finding them.
+_CROWDED = 64
 
 
 def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
@@ -31,6 +35,37 @@ def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return values.take(indices, axis=-1, mode="wrap")
 
 
+def _in_order_at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Pick by rising indices, without a copy where they leave no gap."""
+    stretch = _as_slice(indices)
+    return values[..., stretch] if stretch else _at(values, indices)
+
+
+def _as_slice(rising: np.ndarray) -> slice | None:
+    """The same indices as a slice, if they leave no gap."""
+    first, last = int(rising[0]), int(rising[-1])
+    return slice(first, last + 1) if last - first < len(rising) else None
+
+
+def _cells(features: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Where the weight of each feature in the class of that name lies."""
+    cells = features * names
+    cells >>= 64 - _WEIGHT_BITS
+    return cells.view(np.int64)
+
+
+def _sorting(numbers: np.ndarray) -> np.ndarray:
+    """The order of natural numbers. Sorting them with their indices in the low bits is faster."""
+    bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(numbers, kind="stable")
+    return np.sort(numbers.astype(np.int64) << bits | np.arange(len(numbers))) & (1 << bits) - 1
+
+
+def _may_hold_tokens(classes: int, within: np.ndarray) -> np.ndarray | bool:
+    return len(within) > _CROWDED * classes or np.bincount(within, minlength=classes) > 0
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The words of some texts and an end after each: their hashes, last two bytes and bounds."""
@@ -49,6 +84,11 @@ class Tokens:
             words.bounds + np.arange(len(words.bounds)),
         )
 
+    @staticmethod
+    def hashes_in(texts: pa.Array) -> np.ndarray:
+        """Just the hashes that occur: those of the words, and that of the end once."""
+        return np.append(Words.of(texts, NON_SPACE).hashes(), np.uint64(0))
+
 
 @dataclass(frozen=True)
 class Classes:
@@ -74,8 +114,16 @@ class Classes:
 
     def runs(self, numbers: np.ndarray) -> np.ndarray:
         """The run of each word."""
-        codes, distinct = pd.factorize(numbers)
-        return (np.searchsorted(self.bounds, distinct, "right") - 1)[codes]
+        order, runs = _sorting(numbers), np.empty(len(numbers), np.int64)
+        runs[order] = owners(np.diff(np.searchsorted(_at(numbers, order), self.bounds)))
+        return runs
+
+    def rarest_last(self, numbers: np.ndarray) -> np.ndarray:
+        """An order of these words by their count, rounded to a power of two, and then by number."""
+        order = _sorting(numbers)
+        sizes = np.diff(np.searchsorted(_at(numbers, order), self.bounds))
+        rarity = np.repeat(-np.frexp(self.counts)[1].astype(np.int8), sizes)
+        return _at(order, np.argsort(rarity, kind="stable"))
 
     def choices(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level, for the tokens whose word is not yet alone in its class.
@@ -85,7 +133,7 @@ class Classes:
         """
         tokens, within = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
         low, high, before, after = self.bounds[:1], self.bounds[-1:], self.mass[:1], self.mass[-1:]
-        while (divided := (high - low > 1) & (np.bincount(within, minlength=len(low)) > 0)).any():
+        while (divided := (high - low > 1) & _may_hold_tokens(len(low), within)).any():
             if not divided.all():
                 within = _at(np.where(divided, divided.cumsum() - 1, -1), within)
                 going, kept = np.flatnonzero(within >= 0), np.flatnonzero(divided)
@@ -133,12 +181,26 @@ class MaxEnt:
         return cls(classes, contexts, np.zeros(1 << _WEIGHT_BITS, np.float32))
 
     def log_probabilities(self, tokens: Numbered) -> np.ndarray:
-        """The natural log for each token. Unknown words are one word."""
-        logs = np.zeros(len(tokens.numbers))
-        for batch, cells, prior, upper in self._decisions(tokens):
-            against = (prior + _at(self.weights, cells).sum(axis=0)) * (1 - 2 * upper.view(np.int8))
-            cost = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            logs[batch] = _at(logs, batch) - cost
+        """The natural log for each token. Unknown words are one word.
+
+        Tokens are taken in order of their words, so that neighbors share their classes and many of
+        their cells. A choice with log odds x against it has the probability
+        exp(-max(x, 0)) / (1 + exp(-|x|)). The divisors lie between 1 and 2, so their product is
+        safe, and one log serves all choices of a token.
+        """
+        order = self.classes.rarest_last(tokens.numbers)
+        numbers, features = _at(tokens.numbers, order), _at(self._features(tokens), order)
+        exponents, divisors = np.zeros(len(order)), np.ones(len(order))
+        for batch, names, prior, upper in self._batches(numbers, _SCORED_AT_ONCE):
+            cells = (_cells(_in_order_at(row, batch), names) for row in features)
+            against = reduce(iadd, (_at(self.weights, row) for row in cells))
+            against += prior
+            against *= 1 - 2 * upper.view(np.int8)
+            own = _as_slice(batch) or batch
+            exponents[own] -= np.maximum(against, 0)
+            divisors[own] *= np.add(1, np.exp(-np.abs(against)), dtype=np.float64)
+        logs = np.empty(len(order))
+        logs[order] = exponents - np.log(divisors)
         return logs
 
     def descend(self, state: np.ndarray, tokens: Numbered, rate: float) -> None:
@@ -148,14 +210,15 @@ class MaxEnt:
         one read fetches both. The step shrinks with those times, and is damped by the times in the
         batch, so that the summed gradient of a frequent feature cannot overshoot.
         """
-        for _, cells, prior, upper in self._decisions(tokens):
+        features = self._features(tokens)
+        for batch, names, prior, upper in self._batches(tokens.numbers, _BATCH):
+            cells = _cells(_in_order_at(features, batch), names)
             before = _at(state, cells)
-            gradient = upper - (1 + np.tanh((prior + before.real.sum(axis=0)) / 2)) / 2
             np.add.at(state.imag, cells.ravel(), np.float32(1))
+            seen = _at(state, cells).imag.copy()
+            gradient = upper - (1 + np.tanh((prior + before.sum(axis=0).real) / 2)) / 2
             # Working in place leaves the processor's cache to the cells of the batch.
-            damping = before.imag.copy()
-            seen = state.take(cells, out=before, mode="wrap").imag.copy()
-            np.subtract(seen, damping, out=damping)
+            damping = seen - before.imag
             damping *= len(cells) / 4
             inertia = np.sqrt(np.add(seen, 16, out=seen), out=seen)
             inertia /= rate
@@ -166,22 +229,18 @@ class MaxEnt:
         """A row of 64-bit hashes per feature."""
         sources = [(tokens.numbers, distances) for distances in self.contexts]
         sources += [(tokens.endings, single) for single in self.contexts if len(single) == 1]
-        position = ranges(0, np.diff(tokens.bounds))
-        features = np.empty((len(sources), len(position)), np.uint64)
+        features = np.empty((len(sources), len(tokens.numbers)), np.uint64)
         for row, (values, distances) in enumerate(sources):
-            features[row] = row + 1
+            hashes = np.full(1, row + 1, np.uint64)
             for distance in distances:
-                earlier = (np.roll(values, distance).astype(np.uint64) + 1) * (position >= distance)
-                features[row] = mix(features[row] * GOLDEN + earlier)
+                earlier = np.roll(values, distance).astype(np.uint64) + 1
+                earlier[ranges(tokens.bounds[:-1], np.diff(tokens.bounds).clip(max=distance))] = 0
+                hashes = mix(hashes * GOLDEN + earlier)
+            features[row] = hashes
         return features
 
-    def _decisions(self, tokens: Numbered) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch of choices: the tokens, their cells, the prior and the outcome."""
-        features = self._features(tokens)
-        for level in self.classes.choices(tokens.numbers):
-            for start in range(0, len(level[0]), _BATCH):
-                batch, names, prior, upper = (part[start : start + _BATCH] for part in level)
-                cells = _at(features, batch)
-                cells *= names
-                cells >>= 64 - _WEIGHT_BITS
-                yield batch, cells.view(np.int64), prior, upper
+    def _batches(self, numbers: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The `choices` of these words, at most `size` at a time."""
+        for level in self.classes.choices(numbers):
+            for start in range(0, len(level[0]), size):
+                yield tuple(part[start : start + size] for part in level)

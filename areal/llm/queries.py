@@ -93,9 +93,9 @@ def sampled_segmentations(
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a model of the documents that are not held out."""
     docs, tested = load_as_stored(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
-    model = fit_language_model(docs.where(~tested))
+    model = fit_language_model(docs.where(~tested), keep_texts=True)
     size = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(model, docs).select(
+    return score_texts(model, docs.where(tested), with_kept=True).select(
         "doc_id", tested, "n_tokens", "n_known", size, "base_score", "score"
     )
 

@@ -90,25 +90,30 @@ def reduced(
     """Combine the vectors, all of one fixed length, that `summarise` makes of the partitions.
 
     They meet in a tree and in a fixed order. A task stacks a few of them, and one is collected.
+    `summarise` runs outside the tasks only if there are no partitions, so that a broadcast which it
+    reads is not loaded, and then kept, in the calling process.
     """
-    nothing = summarise(iter(()))
-    kind, schema = nothing.dtype, "part long, cells binary"
+    schema = "part int, kind string, cells binary"
+
+    def row(part: int, cells: np.ndarray) -> pa.RecordBatch:
+        vector = {"kind": [cells.dtype.str], "cells": [cells.tobytes()]}
+        return pa.record_batch({"part": pa.array([part], pa.int32()), **vector})
 
     def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        yield pa.record_batch({"part": [part], "cells": [summarise(batches).tobytes()]})
+        yield row(TaskContext.get().partitionId(), summarise(batches))
 
     def branch(group: pa.Table) -> pa.Table:
-        cells = (group["cells"][row].as_buffer() for row in np.argsort(group["part"]))
-        total = combine(np.stack([np.frombuffer(part, kind) for part in cells]))
-        return pa.table({"part": [group["part"][0].as_py() // _FAN_IN], "cells": [total.tobytes()]})
+        cells = (group["cells"][index].as_buffer() for index in np.argsort(group["part"]))
+        total = combine(np.stack([np.frombuffer(part, group["kind"][0].as_py()) for part in cells]))
+        return pa.table(row(group["parent"][0].as_py(), total))
 
     level, count = rows.mapInArrow(leaf, schema), rows.rdd.getNumPartitions()
     while count > 1:
         count = math.ceil(count / _FAN_IN)
-        parents = level.withColumn("parent", F.expr(f"part div {_FAN_IN}"))
-        level = parents.groupBy("parent").applyInArrow(branch, schema)
+        parents = level.withColumn("parent", F.expr(f"int(part div {_FAN_IN})"))
+        groups = parents.repartitionById(count, "parent").groupBy("parent")
+        level = groups.applyInArrow(branch, schema)
     with _freeing_shuffles(rows.sparkSession):
         # The setting is read when a frame is made, so the collected one is made here.
-        roots = [np.frombuffer(root.cells, kind) for root in level.select("cells").collect()]
-    return combine(np.stack(roots or [nothing]))
+        roots = [np.frombuffer(*root) for root in level.select("cells", "kind").collect()]
+    return combine(np.stack(roots or [summarise(iter(()))]))

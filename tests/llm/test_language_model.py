@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from areal.llm import language_model
 from areal.llm.language_model import fit_language_model, score_texts
 from areal.llm.maxent import Classes, MaxEnt, Numbered, Tokens
 from areal.llm.queries import language_model_scores
+from areal.llm.tally import shard_count
 from tests.llm import plain
 from tests.support.compare import assert_same_rows, keyed, rows_of
 
@@ -85,6 +87,44 @@ def test_odd_rows(table, odd_docs, trained):
     assert score_texts(model, table([])).count() == 0
 
 
+@pytest.mark.parametrize("trained", [slice(0), slice(None)])
+def test_kept_texts_score_as_if_they_were_given_again(table, odd_docs, trained):
+    model = fit_language_model(table(odd_docs[trained]), keep_texts=True)
+    further = [(1, "THE unheard ID"), (906, "a row that comes twice")]
+    expected = rows_of(score_texts(model, table(odd_docs[trained] + further)))
+    rows = rows_of(score_texts(model, table(further), with_kept=True))
+    assert_same_rows(rows, expected, ["base_score", "score"])
+
+
+def test_texts_that_were_not_kept_cannot_be_scored(table, patterned):
+    with pytest.raises(ValueError, match="keep_texts"):
+        score_texts(patterned[1], table([]), with_kept=True)
+
+
+def test_every_text_is_scored_but_numbered_only_once(spark, table, tmp_path):
+    docs = [(n, f"w{n % 7} w{n}") for n in range(60)] + [(None, "no id"), (3, "w3 w3"), (4, None)]
+    table(docs).write.parquet(f"{tmp_path}/documents.parquet")
+    with patch.object(language_model, "shard_count", wraps=shard_count) as dealt:
+        assert len(language_model_scores(spark, str(tmp_path)).collect()) == len(docs)
+    assert sum(call.args[0].count() for call in dealt.call_args_list) == len(docs)
+
+
+def test_a_token_scores_the_sum_of_its_choices_in_whatever_order_it_is_taken():
+    draw = np.random.default_rng(5)
+    counts = np.array([1, 9000, 2, 40, 700])
+    classes = Classes.of(np.array([3000, 1, 500, 60, 4]), np.arange(5), counts, 0.1)
+    network = MaxEnt.untrained(classes)
+    network.weights[:] = draw.normal(0, 30, len(network.weights))
+    numbers = np.where(draw.random(70_000) < 0.3, 3001, draw.integers(0, 3566, 70_000))
+    tokens = Numbered(numbers, numbers % 11, np.array([0, 1, 3, 500, 70_000]))
+
+    features, expected = network._features(tokens), np.zeros(len(numbers))
+    for places, names, prior, upper in classes.choices(numbers):
+        odds = prior + network.weights[features[:, places] * names >> 42].sum(axis=0)
+        expected[places] -= np.logaddexp(0, np.where(upper, -odds, odds), dtype=np.float64)
+    np.testing.assert_allclose(network.log_probabilities(tokens), expected, atol=1e-6)
+
+
 def test_the_corpus(spark, corpus):
     rows = rows_of(language_model_scores(spark, corpus.path))
     assert all(row["held_out"] == (plain.fold(row["doc_id"], 10) == 0) for row in rows)
