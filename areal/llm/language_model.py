@@ -194,28 +194,27 @@ def _mean_change(coded: DataFrame, network: MaxEnt, rate: float) -> np.ndarray:
     """What the tasks' descents add to the weights, averaged by the tokens behind each."""
     shared = shared_with_tasks(coded.sparkSession, network)
 
-    # A change travels in half precision, followed by the log of its number of tokens.
+    # A change travels in half precision, in rows that each end with the log of its token count.
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         start, size = shared.value, 1
         state = start.weights.astype(np.complex64)
         for _, part in _unpacked(batches, start.classes):
             start.descend(state, part, rate)
             size += len(part.numbers)
-        change = (state.real - start.weights).astype(np.float16)
-        return np.append(change, np.float16(math.log(size)))
+        change = (state.real - start.weights).astype(np.float16).reshape(-1, _AVERAGED_AT_ONCE)
+        return np.column_stack([change, np.full(len(change), math.log(size), np.float16)])
 
     def average(changes: np.ndarray) -> np.ndarray:
-        sizes = np.exp(changes[:, -1].astype(np.float32))
+        sizes = np.exp(changes[:, 0, -1].astype(np.float32))
         mean, shares = np.empty_like(changes[0]), sizes / sizes.sum()
-        for start in range(0, len(mean), _AVERAGED_AT_ONCE):
-            some = slice(start, start + _AVERAGED_AT_ONCE)
-            mean[some] = sum(change[some] * share for change, share in zip(changes, shares))
-        mean[-1] = np.log(sizes.sum())
+        for row in range(len(mean)):
+            mean[row] = sum(change[row] * share for change, share in zip(changes, shares))
+        mean[:, -1] = np.log(sizes.sum())
         return mean
 
     change = reduced(coded, descend, average)
     shared.destroy()
-    return change[:-1].reshape(network.weights.shape)
+    return change[:, :-1].reshape(network.weights.shape)
 
 
 def _scores(network: MaxEnt, tokens: Numbered) -> pa.Table:

@@ -5,6 +5,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,11 @@ from areal.sources.files import OwnFolder
 from areal.sources.scratch import counted_table, shared_folder
 
 _FAN_IN = 4
+# Well below the 1 MB up to which Spark sends a task's result along with its status.
+_PIECE_BYTES = 256 << 10
+# Pieces are so small that one shuffle serves three levels of the tree.
+_PARTS_PER_PARENT = _FAN_IN**3
+_TASKS_PER_PARENT = 32
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,33 +93,50 @@ def reduced(
     summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     combine: Callable[[np.ndarray], np.ndarray] = np.add.reduce,
 ) -> np.ndarray:
-    """Combine the vectors, all of one fixed length, that `summarise` makes of the partitions.
+    """Combine the arrays, all of one fixed shape, that `summarise` makes of the partitions.
+
+    They are cut along their first axis into small pieces, so `combine` has to treat each entry of
+    that axis on its own. Like pieces meet in a tree and in a fixed order, a few to a stack. Many
+    tasks return a share each: a result of several MB from one task is fetched into native memory,
+    which the calling JVM does not give back, and so it would grow with every call.
 
-    They meet in a tree and in a fixed order. A task stacks a few of them, and one is collected.
     `summarise` runs outside the tasks only if there are no partitions, so that a broadcast which it
     reads is not loaded, and then kept, in the calling process.
     """
-    schema = "part int, kind string, cells binary"
+    schema = "part long, piece long, cells binary"
+
+    def row(part: int, piece: int, cells: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"part": [part], "piece": [piece], "cells": [pickle.dumps(cells)]})
 
-    def row(part: int, cells: np.ndarray) -> pa.RecordBatch:
-        vector = {"kind": [cells.dtype.str], "cells": [cells.tobytes()]}
-        return pa.record_batch({"part": pa.array([part], pa.int32()), **vector})
+    def in_order(table: pa.Table, key: str) -> Iterator[np.ndarray]:
+        return (pickle.loads(table["cells"][index].as_buffer()) for index in np.argsort(table[key]))
 
     def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield row(TaskContext.get().partitionId(), summarise(batches))
+        part, cells = TaskContext.get().partitionId(), summarise(batches)
+        pieces = max(min(cells.nbytes // _PIECE_BYTES, len(cells)), 1)
+        for piece, some in enumerate(np.array_split(cells, pieces)):
+            yield row(part, piece, some)
 
     def branch(group: pa.Table) -> pa.Table:
-        cells = (group["cells"][index].as_buffer() for index in np.argsort(group["part"]))
-        total = combine(np.stack([np.frombuffer(part, group["kind"][0].as_py()) for part in cells]))
-        return pa.table(row(group["parent"][0].as_py(), total))
+        totals = list(in_order(group, "part"))
+        while len(totals) > _FAN_IN:
+            totals = [combine(np.stack(few)) for few in batched(totals, _FAN_IN)]
+        parent, piece = group["parent"][0].as_py(), group["piece"][0].as_py()
+        return pa.table(row(parent, piece, combine(np.stack(totals))))
 
     level, count = rows.mapInArrow(leaf, schema), rows.rdd.getNumPartitions()
-    while count > 1:
-        count = math.ceil(count / _FAN_IN)
-        parents = level.withColumn("parent", F.expr(f"int(part div {_FAN_IN})"))
-        groups = parents.repartitionById(count, "parent").groupBy("parent")
+    while True:
+        count = max(math.ceil(count / _PARTS_PER_PARENT), 1)
+        parent = F.expr(f"part div {_PARTS_PER_PARENT}")
+        task = (parent * _TASKS_PER_PARENT + F.col("piece") % _TASKS_PER_PARENT).cast("int")
+        dealt = level.withColumns({"parent": parent, "task": task})
+        groups = dealt.repartitionById(count * _TASKS_PER_PARENT, "task").groupBy("task", "piece")
         level = groups.applyInArrow(branch, schema)
+        if count == 1:
+            break
     with _freeing_shuffles(rows.sparkSession):
         # The setting is read when a frame is made, so the collected one is made here.
-        roots = [np.frombuffer(*root) for root in level.select("cells", "kind").collect()]
-    return combine(np.stack(roots or [summarise(iter(()))]))
+        roots = level.select("piece", "cells").toArrow()
+    if not roots.num_rows:
+        return combine(np.stack([summarise(iter(()))]))
+    return np.concatenate(list(in_order(roots, "piece")))

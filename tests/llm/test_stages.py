@@ -1,3 +1,5 @@
+from itertools import batched
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -23,3 +25,32 @@ def test_without_partitions_the_result_is_the_summary_of_nothing(spark):
     marks = reduced(spark.range(0), lambda _: np.zeros(3, np.uint8), np.bitwise_or.reduce)
     assert marks.dtype == np.uint8
     assert marks.tolist() == [0] * 3
+
+
+@pytest.mark.parametrize("partitions", [1, 70])
+def test_a_large_sum_is_combined_in_small_pieces_and_no_task_returns_much_of_it(spark, partitions):
+    size = (1 << 19) + 5
+
+    def counted(batches):
+        return np.arange(size, dtype=np.complex128) * sum(len(batch) for batch in batches)
+
+    # The imaginary part tells which task added a cell up last.
+    def signed(stack):
+        total, context = stack.sum(axis=0), TaskContext.get()
+        return total.real + context.partitionId() * 1j if context else total
+
+    total = reduced(spark.range(100, numPartitions=partitions), counted, signed)
+    np.testing.assert_array_equal(total.real, np.arange(size) * 100)
+    assert np.bincount(total.imag.astype(int)).max() * total.itemsize < 512 << 10
+
+
+def test_summaries_meet_four_at_a_time_in_the_order_of_their_partitions(spark):
+    def weighed(stack):
+        return np.arange(1, len(stack) + 1) @ stack
+
+    expected = [np.array([part, 1]) for part in range(70)]
+    while len(expected) > 1:
+        expected = [weighed(np.stack(few)) for few in batched(expected, 4)]
+    rows = spark.range(70, numPartitions=70)
+    total = reduced(rows, lambda batches: np.append(list(batches)[0]["id"], 1), weighed)
+    assert total.tolist() == expected[0].tolist()
